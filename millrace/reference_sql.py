@@ -1,40 +1,22 @@
 """Plain SQL statements of what the jobs return, for checking them in another engine.
 
 Each package keeps one DuckDB query per job in its ``sql`` folder. They read the feeds as views
-under the feeds' names, and may use the shared relations in this package's ``sql`` folder.
+under the feeds' names, and may use the shared relations in ``records.sql``. A statement leaves
+out the columns whose values are not fixed, such as the surrogate key of a fact row.
 """
 
-import re
-from functools import cache
 from importlib.resources import files
 from types import ModuleType
 
 
 def statements(package: ModuleType) -> dict[str, str]:
     """A package's queries by job name, each complete and ready to run."""
-    return {name: _standalone(text) for name, text in _sql_files(package.__name__).items()}
-
-
-@cache
-def _sql_files(package: str) -> dict[str, str]:
-    found = (file for file in files(package).joinpath("sql").iterdir())
+    shared = files(__package__).joinpath("records.sql").read_text(encoding="utf-8")
+    found = sorted(files(package).joinpath("sql").iterdir(), key=lambda file: file.name)
     return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in sorted(found, key=lambda file: file.name)
+        file.name.removesuffix(".sql"): (
+            f"WITH\n{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        )
+        for file in found
         if file.name.endswith(".sql")
     }
-
-
-def _relations(text: str) -> dict[str, str]:
-    """The shared relations that a query needs, each after those that it needs itself."""
-    shared = _sql_files(__package__)
-    needed: dict[str, str] = {}
-    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-        if name in shared:
-            needed |= _relations(shared[name]) | {name: shared[name]}
-    return needed
-
-
-def _standalone(text: str) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _relations(text).items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text

@@ -1,5 +1 @@
-"""Scalar rules shared by the jobs.
-
-Each function takes and returns Spark SQL expression text, so the rules compose with the
-expressions in the configuration and run inside Spark's generated code.
-"""
+"""Scalar rules shared by the jobs, each composed of Spark's built-in column functions."""

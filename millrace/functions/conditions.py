@@ -1,31 +1,50 @@
-"""Conditions on rows, with the null handling that the warehouse's rules call for."""
+"""Conditions on rows, with the null handling that the warehouse's rules call for.
+
+A check is a SQL condition, as written in the configuration. Like a CHECK constraint it is only
+broken if it is false, so null passes.
+"""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, list(conditions) or [F.lit(True)])
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, list(conditions) or [F.lit(False)])
+
 
-from millrace.functions.text import listed, quote
+def is_true(condition: Column | str) -> Column:
+    """The condition with null counted as false."""
+    return F.coalesce(condition, F.lit(False))
 
 
-def present(columns: Iterable[str]) -> str:
+def present(columns: Iterable[str]) -> Column:
     """True if none of the columns is null."""
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+    return all_of(map(F.isnotnull, columns))
 
 
-def breaks(check: str) -> str:
-    """True only if the check is false: as with a CHECK constraint, null passes."""
-    return f"(({check}) <=> false)"
+def breaks(check: str) -> Column:
+    return F.expr(check).eqNullSafe(False)
 
 
-def passes(checks: Mapping[str, str]) -> str:
+def passes(checks: Mapping[str, str]) -> Column:
     """True if the row breaks none of the checks."""
-    return "(" + (" AND ".join(f"NOT {breaks(check)}" for check in checks.values()) or "true") + ")"
+    return all_of(~breaks(check) for check in checks.values())
 
 
-def broken_checks(checks: Mapping[str, str]) -> str:
+def broken_checks(checks: Mapping[str, str]) -> Column:
     """The names of the broken checks, in order and separated by commas; null if all hold."""
-    names = listed(f"IF({breaks(check)}, {quote(name)}, NULL)" for name, check in checks.items())
-    return f"nullif(concat_ws(',', {names}), '')"
+    names = (F.when(breaks(check), name) for name, check in checks.items())
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
-def quality_score(*required: str) -> str:
+def quality_score(*required: str) -> Column:
     """100 for a row with all its required ids, else 50."""
-    return f"CAST(IF({present(required)}, 100, 50) AS decimal(5,2))"
+    return F.when(present(required), 100).otherwise(50).cast("decimal(5,2)")

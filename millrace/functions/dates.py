@@ -1,57 +1,58 @@
 """Dates and times. Everything works on zone-less timestamps, whatever the session's zone."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
-START_OF_TIME = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+START_OF_TIME = datetime(1970, 1, 1)
+END_OF_TIME = datetime.max
 
 
-def instant(value: date | str) -> str:
-    """A zone-less timestamp literal."""
-    return f"TIMESTAMP_NTZ '{value}'"
+def instant(value: date) -> Column:
+    """A zone-less timestamp literal. ``lit`` alone would read it in the machine's time zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def ticks(timestamp: str, unit: str) -> str:
-    """The number of whole units, such as ``1 HOUR``, from the year 1 to the timestamp."""
-    return f"(({timestamp} - {_ORIGIN}) DIV INTERVAL {unit})"
+def ticks(timestamp: Column, unit: timedelta) -> Column:
+    """The number of whole units from the start of the year 1 to the timestamp."""
+    return F.call_function("div", timestamp - instant(datetime.min), F.lit(unit))
 
 
-def boundaries_between(start: str, end: str, unit: str) -> str:
+def boundaries_between(start: Column, end: Column, unit: timedelta) -> Column:
     """How many boundaries of the unit lie between two times: 23:59 to 00:00 is one hour."""
-    return f"({ticks(end, unit)} - {ticks(start, unit)})"
+    return ticks(end, unit) - ticks(start, unit)
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Elapsed whole seconds, rounded down also when negative."""
-    elapsed = f"CAST({end} - {start} AS decimal(20,6))"
-    return f"CAST(floor({elapsed}) AS bigint)"
+def whole_seconds(elapsed: Column) -> Column:
+    """An interval in seconds, rounded down also when it is negative."""
+    return F.floor(elapsed.cast("decimal(20,6)")).cast("bigint")
 
 
-def hour_start(timestamp: str) -> str:
-    midnight = f"CAST(to_date({timestamp}) AS timestamp_ntz)"
-    return f"({midnight} + make_dt_interval(0, hour({timestamp})))"
+def hour_start(timestamp: Column | str) -> Column:
+    midnight = F.to_date(timestamp).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(timestamp))
 
 
-def month_start(timestamp: str) -> str:
-    return f"trunc(to_date({timestamp}), 'MONTH')"
+def month_start(timestamp: Column | str) -> Column:
+    return F.trunc(F.to_date(timestamp), "month")
 
 
-def date_key(day: str) -> str:
+def date_key(day: Column | str) -> Column:
     """The day as the number yyyymmdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def fiscal_year(day: str) -> str:
+def fiscal_year(day: Column | str) -> Column:
     """Fiscal years start in July and bear the number of the year they end in."""
-    return f"year(add_months({day}, 6))"
+    return F.year(F.add_months(day, 6))
 
 
-def fiscal_quarter(day: str) -> str:
-    return f"quarter(add_months({day}, 6))"
+def fiscal_quarter(day: Column | str) -> Column:
+    return F.quarter(F.add_months(day, 6))
 
 
-def sunday_week(day: str) -> str:
+def sunday_week(day: Column | str) -> Column:
     """Week of the year where weeks start on Sunday and 1 January is always in week 1."""
-    return f"CAST((dayofyear({day}) + dayofweek(trunc({day}, 'YEAR')) + 5) DIV 7 AS int)"
+    lead_in = F.dayofweek(F.trunc(day, "year")) - 1
+    return F.ceil((F.dayofyear(day) + lead_in) / 7).cast("int")

@@ -1,36 +1,39 @@
 """Exact decimal arithmetic, currency codes and exchange rates."""
 
-from millrace.functions.text import quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from millrace.settings import BASE_CURRENCY
 
 # Up to ten digits, optionally followed by a point and up to eight decimals.
 _RATE_PATTERN = r"\A[0-9]{1,10}(\.[0-9]{1,8})?\z"
 
 
-def amount(value: str) -> str:
+def amount(value: Column) -> Column:
     """A computed amount: four places, halves rounded away from zero, and room for any sum."""
-    return f"CAST({value} AS decimal(38,4))"
+    return value.cast("decimal(38,4)")
 
 
-def amount_or_zero(value: str) -> str:
-    return amount(f"coalesce({value}, 0)")
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
 
 
-def total(value: str) -> str:
+def total(value: Column | str) -> Column:
     """Aggregate: the sum as an amount, 0 if there is nothing to add."""
-    return amount_or_zero(f"sum({value})")
+    return amount(or_zero(F.sum(value)))
 
 
-def clean_currency(code: str) -> str:
-    """The code trimmed and in upper case; null if nothing is left."""
-    return f"nullif(upper(trim({code})), '')"
+def worth(quantity: str, price: str) -> Column:
+    """Quantity times price as an amount; null if either is."""
+    return amount(F.col(quantity) * F.col(price))
 
 
-def currency_or_base(code: str) -> str:
-    return f"coalesce({clean_currency(code)}, {quote(BASE_CURRENCY)})"
+def currency_or_base(code: Column | str) -> Column:
+    """The code trimmed and in upper case; the base currency if nothing is left."""
+    return F.coalesce(F.nullif(F.upper(F.trim(code)), F.lit("")), F.lit(BASE_CURRENCY))
 
 
-def parse_rate(text: str) -> str:
+def parse_rate(text: Column | str) -> Column:
     """A rate written as a plain positive decimal; null for any other text."""
-    digits = f"nullif(regexp_extract(trim({text}), {quote(_RATE_PATTERN)}, 0), '')"
-    return f"nullif(CAST({digits} AS decimal(18,8)), 0)"
+    digits = F.trim(text)
+    return F.nullif(F.when(digits.rlike(_RATE_PATTERN), digits).cast("decimal(18,8)"), F.lit(0))

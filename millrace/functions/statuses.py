@@ -1,23 +1,26 @@
 """Translation of each system's status notation into workflow states."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from millrace.config.workflows import Lifecycle
-from millrace.functions.text import decoded, listed, quote
+from millrace.functions.text import decoded
 
 
-def workflow_state(lifecycle: Lifecycle) -> str:
+def workflow_state(lifecycle: Lifecycle) -> Column:
     """The state that a row's status names in the notation of its own system, else null."""
-    state = decoded(lifecycle.status_column, {name: name for name in lifecycle.transitions})
+    status = lifecycle.status_column
+    state = decoded(status, {name: name for name in lifecycle.transitions})
     for system, codes in lifecycle.notations.items():
-        coded = decoded(lifecycle.status_column, codes)
-        state = f"IF(source_system = {quote(system)}, {coded}, {state})"
+        state = F.when(F.col("source_system") == system, decoded(status, codes)).otherwise(state)
     return state
 
 
-def spells_exactly(lifecycle: Lifecycle, state: str) -> str:
+def spells_exactly(lifecycle: Lifecycle, state: str) -> Column:
     """True if a row's status is its system's notation for the state, to the letter."""
-    condition = f"{lifecycle.status_column} = {quote(state)}"
+    status = F.col(lifecycle.status_column)
+    spelled = status == state
     for system, codes in lifecycle.notations.items():
-        spellings = listed(quote(code) for code, meaning in codes.items() if meaning == state)
-        coded = f"{lifecycle.status_column} IN ({spellings})" if spellings else "false"
-        condition = f"IF(source_system = {quote(system)}, {coded}, {condition})"
-    return condition
+        coded = status.isin([code for code, meaning in codes.items() if meaning == state])
+        spelled = F.when(F.col("source_system") == system, coded).otherwise(spelled)
+    return spelled

@@ -1,39 +1,33 @@
-"""Text literals, keys and codes."""
+"""Keys and codes."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from millrace.settings import UNKNOWN
-
-
-def quote(value: str | None) -> str:
-    """A string literal, or a null of type string."""
-    if value is None:
-        return "CAST(NULL AS string)"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
-    return f"'{escaped}'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from millrace.functions.conditions import present
+from millrace.settings import UNKNOWN
 
-def listed(expressions: Iterable[str]) -> str:
-    return ", ".join(expressions)
+_ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
-def joined_key(columns: Iterable[str]) -> str:
-    """The columns joined by underscores; null if any of them is null."""
-    parts = ", '_', ".join(f"CAST({column} AS string)" for column in columns)
-    return f"concat({parts})"
+def joined_key(columns: Sequence[str]) -> Column:
+    """The columns as one text, joined by underscores; null if any of them is null."""
+    return F.when(present(columns), F.concat_ws("_", *columns))
 
 
-def folded(text: str) -> str:
+def folded(text: Column | str) -> Column:
     """Trimmed, with ASCII letters in lower case and every other character as it is."""
-    return f"translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
-def decoded(text: str, meanings: Mapping[str, str]) -> str:
+def decoded(text: Column | str, meanings: Mapping[str, str]) -> Column:
     """The meaning of a code, ignoring padding and ASCII case; null for any other text."""
-    pairs = listed(f"{folded(quote(code))}, {quote(value)}" for code, value in meanings.items())
-    return f"try_element_at(map({pairs}), {folded(text)})"
+    codes = [code.translate(_ASCII_LOWER) for code in meanings]
+    table = F.map_from_arrays(F.lit(codes), F.lit(list(meanings.values())))
+    return F.try_element_at(table, folded(text))
 
 
-def or_unknown(text: str) -> str:
-    return f"coalesce({text}, {quote(UNKNOWN)})"
+def or_unknown(text: Column | str) -> Column:
+    return F.coalesce(text, F.lit(UNKNOWN))

@@ -1,9 +1,13 @@
 """The canonical entities that every ERP's feeds are mapped onto."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from millrace.functions.conditions import quality_score
-from millrace.functions.money import amount, currency_or_base, parse_rate
+from millrace.functions.money import amount, currency_or_base, or_zero, parse_rate
 from millrace.functions.text import joined_key
 
 TEXT = "string"
@@ -17,7 +21,7 @@ class Entity:
 
     Attributes:
         columns: what a feed supplies, apart from source_system and the delivery columns.
-        derived: expressions over those columns.
+        derive: gives further columns by name, computed from those.
         tracked: for master data, the columns whose change opens a new version.
         surrogate_key: the name of a stable numeric id, if the canonical table has one.
     """
@@ -25,7 +29,7 @@ class Entity:
     name: str
     key: list[str]
     columns: dict[str, str]
-    derived: dict[str, str] = field(default_factory=dict)
+    derive: Callable[[], dict[str, Column]] = dict
     tracked: list[str] = field(default_factory=list)
     surrogate_key: str | None = None
 
@@ -38,6 +42,35 @@ def _decimals(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, DECIMAL)
 
 
+def _order_details() -> dict[str, Column]:
+    return {
+        "order_date": F.to_date("ordered_at"),
+        "currency_code": currency_or_base("source_currency"),
+        "exchange_rate": parse_rate("source_rate"),
+        "data_quality_score": quality_score("order_number", "customer_id"),
+    }
+
+
+def _invoice_details() -> dict[str, Column]:
+    """An ERP that records no payments can say nothing about what is outstanding."""
+    billed, has_payments = F.col("invoice_amount"), F.col("records_payments")
+    status = F.when(F.col("paid_amount") >= billed, "Paid").otherwise("Outstanding")
+    return {
+        "invoice_date": F.to_date("invoiced_at"),
+        "outstanding_amount": F.when(has_payments, amount(billed - or_zero("paid_amount"))),
+        "payment_status": F.when(has_payments, status),
+        "data_quality_score": quality_score("invoice_number"),
+    }
+
+
+def _reading_details() -> dict[str, Column]:
+    return {
+        "natural_key": joined_key(["product_sku", "warehouse_code"]),
+        "snapshot_date": F.to_date("last_updated"),
+        "data_quality_score": quality_score("product_sku", "warehouse_code"),
+    }
+
+
 ORDER = Entity(
     "sales_order",
     key=["source_system", "order_number"],
@@ -48,12 +81,7 @@ ORDER = Entity(
         "ship_date": "date",
         "total_amount": DECIMAL,
     },
-    derived={
-        "order_date": "to_date(ordered_at)",
-        "currency_code": currency_or_base("source_currency"),
-        "exchange_rate": parse_rate("source_rate"),
-        "data_quality_score": quality_score("order_number", "customer_id"),
-    },
+    derive=_order_details,
 )
 
 INVOICE = Entity(
@@ -67,15 +95,7 @@ INVOICE = Entity(
         "records_payments": "boolean",
         "names_customer": "boolean",
     },
-    derived={
-        "invoice_date": "to_date(invoiced_at)",
-        "outstanding_amount": amount(
-            "IF(records_payments, invoice_amount - coalesce(paid_amount, 0), NULL)"
-        ),
-        "payment_status": (
-            "IF(records_payments, IF(paid_amount >= invoice_amount, 'Paid', 'Outstanding'), NULL)"
-        ),
-    },
+    derive=_invoice_details,
     surrogate_key="invoice_key",
 )
 
@@ -111,7 +131,7 @@ PURCHASE_LINE = Entity(
         "po_date": "date",
         **_decimals("quantity_ordered", "quantity_received", "unit_cost", "line_amount"),
     },
-    derived={"currency_code": currency_or_base("source_currency")},
+    derive=lambda: {"currency_code": currency_or_base("source_currency")},
 )
 
 INVENTORY = Entity(
@@ -122,11 +142,7 @@ INVENTORY = Entity(
         **_decimals("quantity_on_hand", "quantity_reserved", "quantity_available", "unit_cost"),
         "last_updated": TIME,
     },
-    derived={
-        "natural_key": joined_key(["product_sku", "warehouse_code"]),
-        "snapshot_date": "to_date(last_updated)",
-        "data_quality_score": quality_score("product_sku", "warehouse_code"),
-    },
+    derive=_reading_details,
 )
 
 PRODUCT = Entity(

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from millrace.functions.text import listed
-from millrace.operators.frames import extend, project, union_all
+from millrace import settings
+from millrace.operators.frames import union_all
+from millrace.operators.joins import KeySet, lookup
 from millrace.operators.latest import last_per
-from millrace.operators.ordered import last_before, ordered
+from millrace.operators.ordered import LastBefore, ordered
 from millrace.storage.scratch import Scratch
 
 
@@ -20,31 +22,52 @@ def as_of(
     row_key: Sequence[str],
     attributes: Sequence[str],
 ) -> DataFrame:
-    """Add the struct ``version``: the attributes of record ``on`` at the time ``at``.
+    """Add the struct ``version``: the attributes of record ``on`` at the non-null time ``at``.
 
     That is its latest change with no time or one at or before ``at``; the struct is null if
-    there is none or it is a deletion. Rows and changes are sorted into one timeline per record
-    and each row takes the last change before it. So the work is a sort, not rows times
-    versions, and a popular record's timeline is sliced. ``row_key`` identifies a row, which
-    lets even the rows of one instant be cut apart.
+    there is none or it is a deletion. A record with few changes is found by an ordinary join
+    that tries each of its validity intervals. For a record with many, that would compare all
+    its rows with all its versions, so there rows and changes are sorted into one timeline.
+
+    Args:
+        row_key: identifies a row, which lets even the rows of one instant be sliced apart.
     """
-    per_instant = last_per(changes.where(f"{on} IS NOT NULL"), [on, "last_modified"], ["change_id"])
-    versions = project(
-        per_instant,
+    spark = rows.sparkSession
+    scratch = Scratch(spark)
+    versions = changes.where(F.isnotnull(on)).select(
         on,
-        _at="last_modified",
-        _is_row="false",
-        _change=f"struct(is_deleted, struct({listed(attributes)}) AS version)",
+        "change_id",
+        F.col("last_modified").alias("_from"),
+        F.when(~F.col("is_deleted"), F.struct(*attributes)).alias("version"),
     )
-    scratch = Scratch(rows.sparkSession)
-    events = scratch.pin(union_all([extend(rows, _at=at, _is_row="true"), versions]))
-    timelines = ordered(
-        events.rows.where(f"{on} IS NOT NULL"),
-        [on],
-        ["_at", "_is_row", *row_key],
-        size=events.size,
-        scratch=scratch,
+    busy = KeySet.of(versions, [on], scratch, settings.tuning(spark, settings.PROBED_VERSIONS))
+    if not busy.size:
+        return _by_interval(rows, versions, on, at)
+    probed = _by_interval(busy.omit(rows), busy.omit(versions), on, at)
+    merged = _by_timeline(busy.keep(rows), busy.keep(versions), on, at, row_key, scratch)
+    return probed.unionByName(merged)
+
+
+def _by_interval(rows: DataFrame, versions: DataFrame, on: str, at: str) -> DataFrame:
+    """Copies and changes that are overtaken in the same instant get empty intervals."""
+    history = Window.partitionBy(on).orderBy("_from", "change_id")
+    # Times are wrapped in structs because null then compares as the oldest.
+    start, time = F.struct("_from"), F.struct(F.col(at).alias("_from"))
+    intervals = versions.withColumn("_until", F.lead(start).over(history)).drop("change_id")
+    is_valid = (start <= time) & (F.isnull("_until") | (time < F.col("_until")))
+    return lookup(rows, intervals, [on], where=is_valid).drop("_from", "_until")
+
+
+def _by_timeline(
+    rows: DataFrame, versions: DataFrame, on: str, at: str, row_key: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Each row takes the last change before it; a change comes before a row of its instant."""
+    changes = last_per(versions, [on, "_from"], ["change_id"]).select(
+        on, "_from", F.lit(False).alias("_is_row"), F.struct("version").alias("_change")
     )
-    matched = timelines.scan(_valid=last_before("_change")).rows.where("_is_row")
-    every_row = union_all([matched, events.rows.where(f"{on} IS NULL")])
-    return project(every_row, *rows.columns, version="IF(_valid.is_deleted, NULL, _valid.version)")
+    probes = rows.withColumns({"_from": F.col(at), "_is_row": F.lit(True)})
+    events = scratch.pin(union_all([probes, changes]))
+    order = ["_from", "_is_row", *row_key]
+    timelines = ordered(events.rows, [on], order, scratch, size=events.size)
+    matched = timelines.scan(_valid=LastBefore("_change")).rows.where("_is_row")
+    return matched.select(*rows.columns, "_valid.version")

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.dates import instant, ticks
-from millrace.operators.frames import aggregate, extend, project
+from millrace.functions.dates import instant
 from millrace.operators.ordered import SLICE, ordered
 from millrace.storage.scratch import Scratch
 
@@ -21,34 +21,39 @@ FAN_IN = 128
 def batch_end(changes: DataFrame, time: str, size: int) -> datetime | None:
     """The time of the ``size``-th earliest distinct change, or of the last if there are fewer.
 
-    Every second that occurs holds at least one change. So the first ``size`` such seconds,
-    found by a cheap aggregate, bound the batch, and only their rows are deduplicated.
+    Only the first few days are deduplicated and sorted. An estimate per day suggests how many
+    that takes, and if it was too hopeful the next day is added, so the answer is exact. Every
+    day holds a change, which is why at most ``size`` days are collected.
     """
+    timed = changes.where(F.isnotnull(time)).select("change_id", time)
+    per_day = timed.groupBy(F.to_date(time)).agg(
+        F.approx_count_distinct("change_id").alias("changes"), F.max(time).alias("end")
+    )
+    days = per_day.orderBy("end").limit(size).collect()
+    for day, estimate in zip(days, accumulate(day.changes for day in days)):
+        is_last = day is days[-1]
+        if is_last or estimate >= 2 * size:
+            first = timed.where(F.col(time) <= instant(day.end)).distinct().sort(time).limit(size)
+            [(taken, end)] = first.agg(F.count("*"), F.max(time)).collect()
+            if is_last or taken == size:
+                return end
+    return None
 
-    def last_of_first(times: DataFrame) -> datetime | None:
-        return times.orderBy(time).limit(size).selectExpr(f"max({time})").collect()[0][0]
-
-    timed = changes.where(f"{time} IS NOT NULL").select("change_id", time)
-    by_second = extend(timed, _second=ticks(time, "1 SECOND"))
-    horizon = last_of_first(aggregate(by_second, ["_second"], **{time: f"max({time})"}))
-    if horizon is None:
-        return None
-    return last_of_first(timed.where(f"{time} <= {instant(horizon)}").distinct())
 
+def plan_batches(histogram: DataFrame, key: str, time: str, size: int) -> DataFrame:
+    """Cut each key's distinct times, given with their ``frequency``, into successive batches.
 
-def number_batches(histogram: DataFrame, keys: Sequence[str], time: str, size: int) -> DataFrame:
-    """Add ``batch_no``, from 1 per key, to rows of one distinct time and its ``frequency``.
+    Returns ``batch_no`` from 1, ``row_count``, ``first_time`` and ``last_time`` per batch.
 
     A batch closes with the first row that brings it to ``size``, so each boundary depends on
     the one before. To find them in parallel, progress is written as the single number
     ``closed batches * size + fill of the open batch``. Every slice first works out what it
     would add to that for each possible fill. Chaining these summaries gives the true progress
-    at the start of every slice, and then the slices number their own rows.
+    at the start of every slice, and then the slices cut their own rows.
     """
 
     def in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        order = pc.sort_indices(rows, [(time, "ascending")], null_placement="at_start")
-        rows = rows.take(order)
+        rows = rows.take(pc.array_sort_indices(rows[time], null_placement="at_start"))
         return rows, np.cumsum(rows["frequency"].to_numpy())
 
     def summarise(rows: pa.Table) -> pa.Table:
@@ -60,56 +65,70 @@ def number_batches(histogram: DataFrame, keys: Sequence[str], time: str, size: i
         progress = pa.array([closed * size + ends[-1] - opened])
         return rows.select(group).slice(0, 1).append_column("progress", progress)
 
-    def label(rows: pa.Table) -> pa.Table:
+    def cut(rows: pa.Table) -> pa.Table:
         rows, ends = in_order(rows)
         closed, fill = divmod(rows["start"][0].as_py(), size)
         bounds = [-fill]
         while bounds[-1] + size <= ends[-1]:
             bounds.append(ends[np.searchsorted(ends, bounds[-1] + size)])
-        numbers = pa.array(closed + np.searchsorted(bounds, ends))
-        return rows.select(columns).append_column("batch_no", numbers)
+        numbered = rows.append_column("batch_no", pa.array(closed + np.searchsorted(bounds, ends)))
+        pieces = numbered.group_by([key, "batch_no"], use_threads=False)
+        totals = pieces.aggregate([("frequency", "sum"), (time, "min"), (time, "max")])
+        return totals.rename_columns({f"{time}_min": "first", f"{time}_max": "last"})
 
-    group, columns = [*keys, SLICE], histogram.columns
+    group, types = [key, SLICE], dict(histogram.dtypes)
     scratch = Scratch(histogram.sparkSession)
     pinned = scratch.pin(histogram)
-    sliced = ordered(pinned.rows, keys, [time], size=pinned.size, scratch=scratch).rows
-    if SLICE in sliced.columns:
-        schema = _schema(sliced, group, StructField("progress", ArrayType(LongType())))
-        summaries = scratch.pin(
-            sliced.groupBy(group).applyInArrow(summarise, schema), last=f"max({SLICE})"
-        )
-        starts = _starts(summaries.rows, keys, size, summaries.metrics["last"])
-        started = sliced.join(starts, group)
+    times = ordered(pinned.rows, [key], [time], scratch, size=pinned.size)
+    if times.sliced:
+        summary = f"{key} {types[key]}, {SLICE} int, progress array<bigint>"
+        summaries = times.rows.groupBy(group).applyInArrow(summarise, summary)
+        stored = scratch.pin(summaries, last=F.max(SLICE))
+        started = times.rows.join(_starts(stored.rows, group, size, stored.metrics["last"]), group)
     else:
-        started = extend(sliced, **{SLICE: "0"}, start="0L")
-    schema = _schema(sliced, columns, StructField("batch_no", LongType()))
-    return started.groupBy(group).applyInArrow(label, schema)
-
-
-def _schema(rows: DataFrame, columns: Sequence[str], added: StructField) -> StructType:
-    return StructType([*(StructField(c, rows.schema[c].dataType) for c in columns), added])
+        started = times.rows.withColumns({SLICE: F.lit(0), "start": F.lit(0)})
+    piece = f"""{key} {types[key]}, batch_no bigint, frequency_sum bigint,
+        first {types[time]}, last {types[time]}"""
+    return (
+        started.groupBy(group)
+        .applyInArrow(cut, piece)
+        .groupBy(key, "batch_no")
+        .agg(
+            F.sum("frequency_sum").alias("row_count"),
+            F.min("first").alias("first_time"),
+            F.max("last").alias("last_time"),
+        )
+    )
 
 
-def _starts(summaries: DataFrame, keys: Sequence[str], size: int, last_slice: int) -> DataFrame:
-    """The progress at the start of each slice, by chaining summaries in a tree."""
+def _starts(summaries: DataFrame, group: Sequence[str], size: int, last_slice: int) -> DataFrame:
+    """The progress at the ``start`` of each slice, by chaining summaries in a tree."""
 
-    def after(progress: str) -> str:
-        return f"{progress} - {progress} % {size} + child.progress[int({progress} % {size})]"
+    def after(progress: Column, child: Column) -> Column:
+        fill = progress % size
+        return progress - fill + F.get(child["progress"], fill.cast("int"))
 
-    children = f"array_sort(collect_list(struct({SLICE} AS number, progress)))"
-    parents = aggregate(
-        extend(summaries, _parent=f"{SLICE} DIV {FAN_IN}"), [*keys, "_parent"], children=children
-    ).withColumnRenamed("_parent", SLICE)
+    key, zero = group[0], F.lit(0).cast("bigint")
+    children = F.sort_array(F.collect_list(F.struct(F.col(SLICE).alias("number"), "progress")))
+    parents = (
+        summaries.groupBy(key, F.floor(F.col(SLICE) / FAN_IN).alias("parent"))
+        .agg(children.alias("children"))
+        .withColumnRenamed("parent", SLICE)
+    )
     if last_slice < FAN_IN:
-        started = extend(parents, start="0L")
+        started = parents.withColumn("start", zero)
     else:
-        chained = f"""aggregate(children, sequence(0L, {size - 1}),
-            (fills, child) -> transform(fills, fill -> {after("fill")}))"""
-        upper = project(parents, *keys, SLICE, progress=chained)
-        started = parents.join(_starts(upper, keys, size, last_slice // FAN_IN), [*keys, SLICE])
-    each_start = f"""aggregate(children, array(start),
-        (starts, child) -> array_append(starts, {after("element_at(starts, -1)")}))"""
-    unpacked = extend(started, starts=each_start).selectExpr(
-        *keys, "starts", f"posexplode(children.number) AS (position, {SLICE})"
+        chained = F.aggregate(
+            "children",
+            F.sequence(zero, F.lit(size - 1)),
+            lambda fills, child: F.transform(fills, lambda fill: after(fill, child)),
+        )
+        upper = parents.select(*group, chained.alias("progress"))
+        started = parents.join(_starts(upper, group, size, last_slice // FAN_IN), list(group))
+    starts = F.aggregate(
+        "children",
+        F.array("start"),
+        lambda known, child: F.array_append(known, after(F.element_at(known, -1), child)),
     )
-    return project(unpacked, *keys, SLICE, start="starts[position]")
+    paired = started.select(key, F.col("children.number").alias(SLICE), starts.alias("start"))
+    return paired.select(key, F.inline(F.arrays_zip(SLICE, "start"))).where(F.isnotnull(SLICE))

@@ -5,19 +5,18 @@ number of passes grows with the logarithm of the longest chain, and the edges ne
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.frames import aggregate, project
 from millrace.operators.joins import lookup
 from millrace.storage.scratch import Scratch
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links between ``a`` and ``b``, each ``node`` with the least node it is connected to.
 
     That least node, the ``root``, has no row of its own.
     """
-    scratch = Scratch(links.sparkSession)
-    edges = project(links.where("a <> b"), node="greatest(a, b)", root="least(a, b)")
+    edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
         edges = scratch.pin(edges.distinct()).rows
         if _are_stars(edges):
@@ -27,18 +26,22 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """True if no node that points to a root has any other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    per_node = aggregate(ends, ["id"], unsettled="bool_or(points) AND count(*) > 1")
-    return per_node.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["node", "root"], "end", "id")
+    unsettled = F.bool_or(F.col("end") == "node") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
+def _least_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _skip_a_generation(edges: DataFrame) -> DataFrame:
     """Point each edge at its root's own least root, if it has one."""
-    above = aggregate(edges, ["node"], above="min(root)").withColumnRenamed("node", "root")
-    return project(lookup(edges, above, ["root"]), "node", root="coalesce(above, root)")
+    above = _least_roots(edges).withColumnRenamed("node", "root")
+    return lookup(edges, above, ["root"]).selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _join_rival_roots(edges: DataFrame) -> DataFrame:
     """Leave each node its least root, and point its other roots at that one."""
-    joined = lookup(edges, aggregate(edges, ["node"], least="min(root)"), ["node"])
-    return project(joined, node="IF(root = least, node, root)", root="least")
+    joined = lookup(edges, _least_roots(edges), ["node"])
+    return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root")

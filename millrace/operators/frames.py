@@ -1,41 +1,24 @@
-"""Shorthands for DataFrame calls that take SQL expressions."""
+"""Putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import listed, quote
-
-
-def named(**expressions: str) -> list[str]:
-    return [f"{sql} AS {name}" for name, sql in expressions.items()]
-
-
-def project(rows: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
-    """The given columns, followed by named expressions."""
-    return rows.selectExpr(*columns, *named(**expressions))
-
-
-def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """All columns, followed by new ones."""
-    return project(rows, "*", **expressions)
-
-
-def aggregate(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per group, with named aggregates."""
-    return rows.groupBy(*by).agg(*map(F.expr, named(**aggregates)))
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def constant_rows(spark: SparkSession, columns: Mapping[str, Column]) -> DataFrame:
+    """One row of constants, or several if one of them is exploded."""
+    return spark.range(1, numPartitions=1).withColumns(dict(columns)).drop("id")
+
+
 def totals_per(rows: DataFrame, label: str, labels: Iterable[str]) -> DataFrame:
     """The sums of all other columns per label, with zeros for the labels that have no rows."""
-    names = listed(map(quote, labels))
-    every_label = rows.sparkSession.sql(f"SELECT explode(array({names})) AS {label}")
-    sums = {column: f"coalesce(sum({column}), 0)" for column in rows.columns if column != label}
-    return aggregate(union_all([rows, every_label]), [label], **sums)
+    every_label = constant_rows(rows.sparkSession, {label: F.explode(F.lit(list(labels)))})
+    sums = [F.sum(column).alias(column) for column in rows.columns if column != label]
+    return union_all([rows, every_label]).groupBy(label).agg(*sums).fillna(0)

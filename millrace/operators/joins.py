@@ -1,53 +1,109 @@
-"""Joins for the two shapes that dominate a warehouse: lookups, and a batch against a table."""
+"""Joins that stay balanced when one key is very hot."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import settings
-from millrace.functions.text import listed
-from millrace.operators.frames import extend, project
+from millrace.functions.conditions import all_of
+from millrace.storage.scratch import Pinned, Scratch
 
+KEY_HASH = "_key_hash"
+PAIRS_PER_TILE = 1_000_000
 
-def key_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({listed(columns)})"
 
+def key_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns)
 
-def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
     """Join many rows to the members they refer to, where one member may be very popular.
 
     Spark broadcasts the members if their size allows it. Otherwise adaptive execution splits
     the partitions of hot keys, but only where both sides come straight from a shuffle and
     nothing downstream relies on its partitioning. Joining on the key's hash as well makes sure
-    of both, even next to an aggregate on the same key, and the sort compares numbers first.
+    of both, even next to a window or an aggregate on the same key.
+    """
+    if unlike := [c for c in on if rows.schema[c].dataType != members.schema[c].dataType]:
+        raise TypeError(f"{', '.join(unlike)} must have the same type on both sides of a lookup")
+    theirs = [f"_member_{column}" for column in on]
+    conditions = [key_hash(on) == key_hash(theirs)]
+    conditions += [F.expr(f"{own} = {their}") for own, their in zip(on, theirs)]
+    conditions += [] if where is None else [where]
+    members = members.withColumnsRenamed(dict(zip(on, theirs)))
+    return rows.join(members, all_of(conditions), how).drop(*theirs)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A many-to-many join whose large groups are shared out between tasks.
+
+    Both sides carry ``pairs``, the size of their group's output. A left row goes to one tile
+    of its group by the hash of ``spread_by``, and a right row to all of them. The number of
+    partitions is fixed, since Spark would merge them by their small input, not their output.
     """
-    left, right = (extend(side, _route=key_hash(on)) for side in (rows, members))
-    return left.join(right, ["_route", *on], how).drop("_route")
+    tiles = F.ceil(F.col("pairs") / PAIRS_PER_TILE)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one = left.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles))
+    every = right.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    one, every = (side.drop("pairs").repartition(partitions, on, "tile") for side in (one, every))
+    return one.join(every.hint("merge"), [on, "tile"]).drop("tile")
 
 
-def key_hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct hashes of the columns' values, nulls included."""
-    return project(rows, _key_hash=key_hash(columns)).distinct()
+@dataclass(frozen=True)
+class KeySet:
+    """Some values of key columns, for picking their rows out of a large table.
 
+    The keys are kept as hashes. Those have a fixed width, so their count proves whether they
+    are safe to broadcast; a larger set is joined by a shuffle. A collision adds all rows of
+    one more key to the set and never loses a row.
+    """
 
-def within(rows: DataFrame, columns: Sequence[str], hashes: DataFrame, size: int) -> DataFrame:
-    """The rows whose columns have one of the ``key_hashes``, of which there are ``size``.
+    columns: Sequence[str]
+    hashes: Pinned
 
-    Hashes have a fixed width, so their count proves whether they are safe to broadcast. A
-    collision lets all rows of one more key through; it never loses a row.
-    """
-    if size <= settings.tuning(rows.sparkSession, settings.BROADCAST_KEYS):
-        hashes = F.broadcast(hashes)
-    return rows.join(hashes, F.expr(f"{key_hash(columns)} = _key_hash"), "left_semi")
+    @classmethod
+    def of(
+        cls, rows: DataFrame, columns: Sequence[str], scratch: Scratch, more_than: int = 0
+    ) -> "KeySet":
+        """The keys, nulls included, that occur in more than the given number of rows."""
+        counted = rows.groupBy(key_hash(columns).alias(KEY_HASH)).count()
+        return cls(columns, scratch.pin(counted.where(F.col("count") > more_than).select(KEY_HASH)))
+
+    @property
+    def size(self) -> int:
+        return self.hashes.size
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= settings.tuning(self.hashes.rows.sparkSession, settings.BROADCAST_KEYS)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._join(rows, "left_semi")
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``keep`` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        hashes = F.broadcast(self.hashes.rows) if self.is_small else self.hashes.rows
+        return rows.join(hashes, key_hash(self.columns) == F.col(KEY_HASH), how)
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+def narrow_to_batch(
+    stored: DataFrame, batch: DataFrame, columns: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """Drop stored rows that cannot match a small batch while scanning, before any shuffle.
 
     A batch that is too large to broadcast leaves the table whole for the join that follows.
     """
-    size = batch.count()
-    if size > settings.tuning(stored.sparkSession, settings.BROADCAST_KEYS):
-        return stored
-    return within(stored, columns, key_hashes(batch, columns), size)
+    keys = KeySet.of(batch, columns, scratch)
+    return keys.keep(stored) if keys.is_small else stored

@@ -1,45 +1,40 @@
-"""Dense, repeatable surrogate keys."""
+"""Surrogate keys: dense and repeatable for dimensions, merely unique for the large tables."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.text import listed
-from millrace.operators.frames import extend
-from millrace.operators.ordered import SLICE, ordered
+from millrace.operators.ordered import SumBefore, ordered
 from millrace.storage.scratch import Scratch
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], column: str, *, after: int, size: int, scratch: Scratch
+def _with_key_column(rows: DataFrame, column: str) -> DataFrame:
+    return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("bigint"))
+
+
+def with_dense_keys(
+    rows: DataFrame, column: str, order: Sequence[str], after: int, scratch: Scratch
 ) -> DataFrame:
-    """Number ``size`` rows consecutively in a unique order, from ``after`` + 1.
+    """Number the rows that have no key yet consecutively in a unique order, from ``after`` + 1.
+
+    Ranges of the order are numbered in parallel. A number depends on nothing but the set of
+    rows, so a retried task or a rebuilt warehouse gives the same ones.
+    """
+    rows = _with_key_column(rows, column)
+    pinned = scratch.pin(rows.withColumn("_is_new", F.isnull(column)))
+    ranges = ordered(pinned.rows, ["_is_new"], order, scratch, size=pinned.size)
+    counted = ranges.scan(_before=SumBefore(F.lit(1))).rows
+    keyed = counted.withColumn(column, F.coalesce(column, F.col("_before") + (after + 1)))
+    return keyed.select(rows.columns)
+
+
+def with_unique_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
+    """Give the rows that have no key yet unique ones above ``after``, without any shuffle.
 
-    Slices of the order are numbered in parallel, each from the count of the rows before it;
-    only those counts, one per slice, are collected. A number depends on nothing but the set
-    of rows, so a retried task gives the same ones. The rows are read more than once and
-    should be pinned. Rows that make up a single slice are simply sorted.
+    Like an identity column, the keys have gaps and are only fixed once they are stored, so
+    this must be the last step before the write. Every task draws from a range of its own and
+    only one attempt of a task is committed, which keeps the keys unique if executors are lost.
     """
-    sliced = ordered(rows, [], order, size=size, scratch=scratch).rows
-    if SLICE not in sliced.columns:
-        only_slice = rows.repartition(1).sortWithinPartitions(*order)
-        return extend(only_slice, **{column: f"monotonically_increasing_id() + {after + 1}"})
-    counts = dict(sliced.groupBy(SLICE).count().collect())
-    offsets = accumulate((counts.get(number, 0) for number in range(max(counts))), initial=after)
-    start = f"array({listed(f'{offset}L' for offset in offsets)})[{SLICE}]"
-    position = f"row_number() OVER (PARTITION BY {SLICE} ORDER BY {listed(order)})"
-    return extend(sliced, **{column: f"{start} + {position}"}).drop(SLICE)
-
-
-def fill_keys(
-    rows: DataFrame, order: Sequence[str], column: str, *, after: int, scratch: Scratch
-) -> tuple[DataFrame, int]:
-    """Give the next free keys to rows whose key is null; also return the last key now in use."""
-    pinned = scratch.pin(rows, missing=f"count_if({column} IS NULL)")
-    missing = pinned.metrics["missing"]
-    new = pinned.rows.where(f"{column} IS NULL").drop(column)
-    keyed = number_rows(new, order, column, after=after, size=missing, scratch=scratch)
-    if missing < pinned.size:
-        keyed = keyed.unionByName(pinned.rows.where(f"{column} IS NOT NULL"))
-    return keyed, after + missing
+    fresh = F.monotonically_increasing_id() + (after + 1)
+    return _with_key_column(rows, column).withColumn(column, F.coalesce(column, fresh))

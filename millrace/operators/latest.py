@@ -2,27 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
-from millrace.functions.text import listed
-from millrace.operators.frames import extend, project
 
 # Changes are ordered by their time, null being oldest, and then by their id.
 CHANGE_ORDER = ("last_modified", "change_id")
-CHANGE_RANK = f"struct({listed(CHANGE_ORDER)})"
 
 
-def last_per(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def change_rank() -> Column:
+    """A value that compares as the changes are ordered."""
+    return F.struct(*CHANGE_ORDER)
+
+
+def last_per(rows: DataFrame, group: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """The last row of each group in the given order, nulls first.
 
     Spark plans a filter on rank 1 as a partial group limit before the shuffle. Every input
     partition sends at most one row per group, so a hot key is reduced where it is read, as
     in a partial aggregate, and columns that the caller does not use are still pruned.
     """
-    descending = listed(f"{column} DESC" for column in order)
-    rank = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {descending})"
-    return extend(rows, _rank=rank).where("_rank = 1").drop("_rank")
+    newest_first = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,6 +40,6 @@ def newer_than(
 
     Both sides hold one row per key. The ``carry`` columns are taken over from the stored row.
     """
-    ranks = project(stored, *key, *carry, _stored=CHANGE_RANK)
-    joined = incoming.join(ranks, list(key), "left")
-    return joined.where(f"_stored IS NULL OR {CHANGE_RANK} > _stored").drop("_stored")
+    rank = change_rank()
+    joined = incoming.join(stored.select(*key, *carry, rank.alias("_stored")), list(key), "left")
+    return joined.where(F.isnull("_stored") | (rank > F.col("_stored"))).drop("_stored")

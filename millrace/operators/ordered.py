@@ -3,142 +3,170 @@
 A window puts all rows of a key into one task. Here a long key is cut into slices, which are
 consecutive ranges of its order. Each slice is windowed on its own, and what lies outside it
 arrives as one pre-aggregated summary row per slice. The result is the same wherever the cuts
-fall, so they can be taken from a sample.
+fall, so they can be taken from a sample. Without any long key this is one plain window.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace import settings
-from millrace.functions.text import listed
-from millrace.operators.frames import aggregate, extend, project
-from millrace.operators.joins import key_hash
-from millrace.storage.scratch import Scratch
+from millrace.operators.joins import KEY_HASH, key_hash
+from millrace.operators.latest import last_per
+from millrace.storage.scratch import Pinned, Scratch
 
 SLICE = "_slice"
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_IS_LONG = "_is_long"
 
 
-class Fold(NamedTuple):
-    """How one value is carried along an order.
+class Fold(ABC):
+    """How one value is carried along an order."""
 
-    Attributes:
-        window: folds ``{value}`` over the rows of ``{over}``; also folds the slice summaries.
-        summary: the aggregate that reduces a slice, whose rows are ranked by ``{rank}``.
-        combine: joins the result ``{inside}`` a slice with the one from ``{outside}``.
-    """
+    def __init__(self, value: Column | str):
+        self.value = value
+
+    @abstractmethod
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        """Fold a value over the rows of a slice, or over the summaries of a key's slices."""
 
-    value: str
-    window: str
-    summary: str
-    combine: str
+    @abstractmethod
+    def summary(self, rank: Column) -> Column:
+        """The aggregate that stands for a whole slice, whose rows compare by ``rank``."""
 
+    def combine(self, inside: Column, outside: str) -> Column:
+        """Join the result within a row's slice with the one from the other slices, if any."""
+        return F.coalesce(inside, outside)
 
-def sum_before(value: str) -> Fold:
+
+class SumBefore(Fold):
     """The sum over all earlier rows, 0 for the first."""
-    window = f"coalesce(sum({{value}}) OVER ({{over}} {_BEFORE}), 0)"
-    return Fold(value, window, "sum({value})", "{inside} + {outside}")
 
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0))
+
+    def summary(self, rank: Column) -> Column:
+        return F.sum(self.value)
 
-def max_before(value: str) -> Fold:
+    def combine(self, inside: Column, outside: str) -> Column:
+        return inside + F.coalesce(outside, F.lit(0))
+
+
+class MaxBefore(Fold):
     """The greatest value among the earlier rows."""
-    window = f"max({{value}}) OVER ({{over}} {_BEFORE})"
-    return Fold(value, window, "max({value})", "greatest({inside}, {outside})")
 
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return F.max(value).over(_earlier(window))
+
+    def summary(self, rank: Column) -> Column:
+        return F.max(self.value)
 
-def last_before(value: str) -> Fold:
+    def combine(self, inside: Column, outside: str) -> Column:
+        return F.greatest(inside, outside)
+
+
+class LastBefore(Fold):
     """The value of the nearest earlier row where it is not null."""
-    window = f"last({{value}}, true) OVER ({{over}} {_BEFORE})"
-    summary = "max_by({value}, IF({value} IS NULL, NULL, {rank}))"
-    return Fold(value, window, summary, "coalesce({inside}, {outside})")
 
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(_earlier(window))
+
+    def summary(self, rank: Column) -> Column:
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), rank))
 
-def following(value: str) -> Fold:
+
+class Following(Fold):
     """The value of the next row. It must never be null; wrap it in a struct if it can be."""
-    window = "lead({value}) OVER ({over})"
-    return Fold(value, window, "min_by({value}, {rank})", "coalesce({inside}, {outside})")
+
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return F.lead(value).over(window)
+
+    def summary(self, rank: Column) -> Column:
+        return F.min_by(self.value, rank)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows with non-null ``keys`` and an ``order`` that is unique within each key.
 
-    If the rows have a ``SLICE`` column, it must never decrease along a key's order.
+    If they are ``sliced``, their ``SLICE`` column never decreases along a key's order.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-
-    def extend(self, **expressions: str) -> "Ordered":
-        return replace(self, rows=extend(self.rows, **expressions))
+    sliced: bool
 
     def scan(self, **folds: Fold) -> "Ordered":
         """Add one column per fold. Successive scans share one shuffle of the rows."""
-        if SLICE in self.rows.columns:
-            return replace(self, rows=self._scan_slices(folds))
-        over = _over(self.keys, self.order)
-        return self.extend(
-            **{name: f.window.format(value=f.value, over=over) for name, f in folds.items()}
-        )
-
-    def _scan_slices(self, folds: dict[str, Fold]) -> DataFrame:
-        group = [*self.keys, SLICE]
-        rank = f"struct({listed(self.order)})"
-        summaries, outside, results = {}, {}, {}
-        for name, fold in folds.items():
-            carried = f"_outside_{name}"
-            inside = fold.window.format(value=fold.value, over=_over(group, self.order))
-            summaries[name] = fold.summary.format(value=fold.value, rank=rank)
-            outside[carried] = fold.window.format(value=name, over=_over(self.keys, [SLICE]))
-            results[name] = fold.combine.format(inside=inside, outside=carried)
-        carries = project(aggregate(self.rows, group, **summaries), *group, **outside)
-        return extend(self.rows.join(carries, group, "left"), **results).drop(*outside)
-
-
-def _over(partition: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {listed(partition)} ORDER BY {listed(order)}"
+        window = Window.partitionBy(*self._group).orderBy(*self.order)
+        inside = {name: fold.over(fold.value, window) for name, fold in folds.items()}
+        if not self.sliced:
+            return replace(self, rows=self.rows.withColumns(inside))
+        carried = {f"_outside{name}": fold for name, fold in folds.items()}
+        whole = {name: folds[name].combine(inside[name], f"_outside{name}") for name in folds}
+        joined = self.rows.join(self._outside(carried), self._group, "left")
+        return replace(self, rows=joined.withColumns(whole).drop(*carried))
+
+    @property
+    def _group(self) -> list[str]:
+        return [*self.keys, _IS_LONG, SLICE] if self.sliced else list(self.keys)
+
+    def _outside(self, folds: dict[str, Fold]) -> DataFrame:
+        """For each slice of a long key, what the key's other slices contribute."""
+        rank = F.struct(*self.order)
+        summaries = [fold.summary(rank).alias(name) for name, fold in folds.items()]
+        slices = self.rows.where(_IS_LONG).groupBy(self._group).agg(*summaries)
+        window = Window.partitionBy(*self.keys).orderBy(SLICE)
+        return slices.withColumns({name: fold.over(name, window) for name, fold in folds.items()})
 
 
 def ordered_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: Column
 ) -> Ordered:
     """Slice by an expression, for rows of which any one range can hold only so many."""
-    return Ordered(extend(rows, **{SLICE: ranges}), keys, order)
+    return Ordered(rows.withColumns({_IS_LONG: F.lit(True), SLICE: ranges}), keys, order, True)
 
 
 def ordered(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    scratch: Scratch,
     *,
-    like: DataFrame | None = None,
     size: int | None = None,
-    scratch: Scratch | None = None,
+    tiebreak: str | None = None,
 ) -> Ordered:
     """Slice the keys that are too long for one task, and leave all others whole.
 
+    The rows are read more than once, so they should come straight from files.
+
     Args:
-        like: rows with a similar spread of keys and order that are cheaper to sample.
-        size: the number of those rows, if it is known.
+        size: the number of rows, if it is known.
+        tiebreak: of rows that are equal in keys and order, keep the greatest in this column.
     """
-    spark = rows.sparkSession
-    like = rows if like is None else like
-    size = like.count() if size is None else size
-    slice_rows = _slice_rows(spark, size)
+
+    def untied(tied: DataFrame) -> DataFrame:
+        return last_per(tied, [*keys, *order], [tiebreak]) if tiebreak else tied
+
+    size = rows.count() if size is None else size
+    slice_rows = _slice_rows(rows.sparkSession, size)
     if size > slice_rows:
-        points = _cut_points(like, keys, order, slice_rows)
-        cuts = (scratch or Scratch(spark)).pin(points, cut_count="max(size(cuts))")
-        if cut_count := cuts.metrics["cut_count"]:
-            rows = _with_slices(rows, [*keys, *order], cuts.rows, cut_count)
-    return Ordered(rows, keys, order)
+        points = _cut_points(rows, keys, order, slice_rows)
+        cuts = scratch.pin(points, cuts=F.sum(F.size("cuts")))
+        if cuts.size:
+            unique = scratch.pin(untied(rows)).rows if tiebreak else rows
+            return Ordered(_with_slices(unique, keys, order, cuts), keys, order, True)
+    return Ordered(untied(rows.repartition(*keys)), keys, order, False)
 
 
 def _slice_rows(spark: SparkSession, size: int) -> int:
@@ -146,28 +174,41 @@ def _slice_rows(spark: SparkSession, size: int) -> int:
     return max(settings.tuning(spark, settings.SLICE_ROWS), size // slices)
 
 
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(key_hash(keys).alias(KEY_HASH), *order)
+
+
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
 ) -> DataFrame:
-    """One row with the sorted cuts. The sample holds a fixed number of rows per slice."""
-    columns = [*keys, *order]
+    """One row per long key with its cuts. The sample holds a fixed number of rows per slice."""
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.where(f"pmod({key_hash(columns)}, {slice_rows // stride}) = 0")
-    points = f"sort_array(collect_set(struct({listed(columns)})))"
-    per_key = aggregate(
-        sample, keys, cuts=f"filter({points}, (point, i) -> i > 0 AND i % {stride} = 0)"
-    )
-    long_keys = per_key.where("size(cuts) > 0")
-    return aggregate(long_keys, [], cuts="sort_array(flatten(collect_list(cuts)))")
+    sample = rows.select(*keys, *order).sample(fraction=stride / slice_rows, seed=0)
+    points = F.sort_array(F.collect_list(_point(keys, order)))
+    cuts = F.filter(points, lambda _, place: (place > 0) & (place % stride == 0))
+    per_key = sample.groupBy(key_hash(keys).alias(KEY_HASH)).agg(cuts.alias("cuts"))
+    return per_key.where("size(cuts) > 0")
 
 
 def _with_slices(
-    rows: DataFrame, columns: Sequence[str], cuts: DataFrame, cut_count: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Pinned
 ) -> DataFrame:
-    """A row's slice is the number of cuts at or before it, found by binary search."""
-    rows = rows.withColumns({"_cuts": cuts.scalar(), SLICE: F.lit(0)})
-    for bit in reversed(range(cut_count.bit_length())):
-        further = f"{SLICE} + {1 << bit}"
-        reached = f"get(_cuts, {further} - 1) <= struct({listed(columns)})"
-        rows = rows.withColumn(SLICE, F.expr(f"IF({reached}, {further}, {SLICE})"))
-    return rows.drop("_cuts")
+    """A row's slice is the number of cuts at or before it, found by binary search.
+
+    There are about ``MAX_SLICES`` cuts at most, however many rows there are, and fewer long keys.
+    """
+    long_keys = F.broadcast(cuts.rows.select(KEY_HASH))
+    all_cuts = cuts.rows.select(F.sort_array(F.flatten(F.collect_list("cuts")))).scalar()
+    rows = rows.join(long_keys, key_hash(keys) == F.col(KEY_HASH), "left").withColumns(
+        {
+            _IS_LONG: F.isnotnull(KEY_HASH),
+            SLICE: F.lit(0),
+            "_cuts": all_cuts,
+            "_point": _point(keys, order),
+        }
+    )
+    for bit in reversed(range(cuts.metrics["cuts"].bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        reached = F.col(_IS_LONG) & (F.get("_cuts", further - 1) <= F.col("_point"))
+        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+    return rows.drop(KEY_HASH, "_cuts", "_point")

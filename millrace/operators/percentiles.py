@@ -1,19 +1,24 @@
 """Exact percentiles of whole numbers that never hold a group in memory."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.frames import aggregate
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import ordered_in_ranges, sum_before
+from millrace.operators.ordered import SumBefore, ordered_in_ranges
 
 # A slice of the histogram spans 2 ** 16 values, and so has at most that many rows.
 _RANGE_BITS = 16
 
 
 def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], **extra: str
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Linearly interpolated percentiles per key, exact to two decimals.
 
@@ -22,17 +27,17 @@ def exact_percentiles(
         percents: whole percentages by output column.
         extra: further aggregates over the histogram to take in the same pass.
     """
-    ranges = ordered_in_ranges(histogram, keys, [value], f"shiftright({value}, {_RANGE_BITS})")
-    ranked = ranges.scan(_first=sum_before("frequency")).rows
-    sized = lookup(ranked, aggregate(histogram, keys, _last="sum(frequency) - 1"), keys)
-    percentiles = {name: _interpolated(value, percent) for name, percent in percents.items()}
-    return aggregate(sized, keys, **extra, **percentiles)
-
-
-def _interpolated(value: str, percent: int) -> str:
-    """Weigh the values on both sides of the percentile's position, in hundredths."""
-    below = f"(_last * {percent}) DIV 100 - _first"
-    fraction = f"(_last * {percent}) % 100"
-    weight = f"""IF({below} BETWEEN 0 AND frequency - 1, 100 - {fraction}, 0)
-        + IF({below} + 1 BETWEEN 0 AND frequency - 1, {fraction}, 0)"""
-    return f"CAST(sum(CAST({value} AS decimal(20,0)) * int({weight})) * 0.01 AS decimal(18,2))"
+    ranges = ordered_in_ranges(histogram, keys, [value], F.shiftright(value, _RANGE_BITS))
+    ranked = ranges.scan(_first=SumBefore("frequency")).rows
+    sizes = histogram.groupBy(*keys).agg((F.sum("frequency") - 1).alias("_last"))
+    percentiles = [_interpolated(value, percent).alias(name) for name, percent in percents.items()]
+    return lookup(ranked, sizes, keys).groupBy(*keys).agg(*extra, *percentiles)
+
+
+def _interpolated(value: str, percent: int) -> Column:
+    """Weigh each value by how near its ranks come to the percentile's position, in hundredths."""
+    past_first = F.col("_last") * percent - F.col("_first") * 100
+    past_last = past_first - (F.col("frequency") - 1) * 100
+    distance = F.greatest(-past_first, past_last, F.lit(0))
+    weighted = F.when(distance < 100, F.col(value) * (100 - distance))
+    return (F.sum(weighted) * Decimal("0.01")).cast("decimal(18,2)")

@@ -10,82 +10,70 @@ element, which loses no pair.
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.frames import aggregate, extend, project, union_all
-from millrace.operators.joins import lookup
+from millrace.operators.frames import union_all
+from millrace.operators.joins import lookup, tiled_join
 from millrace.storage.scratch import Scratch
 
 MAX_DEPTH = 4
 # A bucket is split if its comparisons outnumber the entries of its parts this many times.
 SPLIT_GAIN = 16
-PAIRS_PER_TILE = 1_000_000
 
 
-def character_grams(text: str, width: int) -> str:
+def character_grams(text: Column, width: int) -> Column:
     """The sorted distinct substrings of ``width`` code points."""
-    return f"sort_array(array_distinct(regexp_extract_all({text}, '(?s)(?=(.{{{width}}})).', 1)))"
+    overlapping = F.lit(f"(?s)(?=(.{{{width}}})).")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, overlapping, 1)))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """A many-to-many join whose large groups are shared out between tasks.
-
-    Both sides carry ``pairs``, the size of their group's output. A left row goes to one tile
-    of its group by the hash of ``spread_by``, and a right row to all of them.
-    """
-    tiles = f"ceil(pairs / {PAIRS_PER_TILE})"
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = extend(left, tile=f"pmod(xxhash64({spread_by}), {tiles})").drop("pairs")
-    every = extend(right, tile=f"explode(sequence(0L, {tiles} - 1))").drop("pairs")
-    one, every = (side.repartition(partitions, on, "tile") for side in (one, every))
-    return one.join(every.hint("merge"), [on, "tile"]).drop("tile")
-
-
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs ``id_a``, ``id_b`` of one block with a Jaccard ``similarity`` of the threshold up.
+def similar_sets(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` of one block with a Jaccard ``similarity`` of the threshold up.
 
     Args:
         sets: a unique ``id``, a ``block`` and non-empty distinct ``elements``. No two sets of
             one block may be equal.
         threshold: above 0 and below 1.
     """
-    scratch = Scratch(sets.sparkSession)
     ranked = scratch.pin(_rarest_first(sets)).rows
     entries = _bucket_entries(ranked, threshold, scratch)
+    both_sizes = F.col("size_a") + F.col("size_b")
+    needed = _share(both_sizes, threshold / (1 + threshold))
 
-    def side(rows: DataFrame, suffix: str, *columns: str, shared: tuple = ()) -> DataFrame:
-        return project(rows, *shared, **{f"{name}_{suffix}": name for name in columns})
-
-    def enough(overlap: str) -> str:
-        share = threshold / (1 + threshold)
-        return f"{overlap} * {share.denominator}L >= (size_a + size_b) * {share.numerator}L"
-
-    bucket = ("bucket", "pairs")
-    larger = side(entries, "a", "id", "size", "reach", shared=bucket)
-    smaller = side(entries.where("can_be_smaller"), "b", "id", "size", "reach", shared=bucket)
+    larger = entries.selectExpr("bucket", "pairs", *_suffixed("a", "id", "size", "reach"))
+    smaller = entries.where("can_be_smaller")
+    smaller = smaller.selectExpr("bucket", "pairs", *_suffixed("b", "id", "size", "reach"))
     candidates = (
         tiled_join(larger, smaller, "bucket", "id_a")
-        .where(f"(size_b, id_b) < (size_a, id_a) AND {enough('least(reach_a, reach_b)')}")
+        .where(F.least("reach_a", "reach_b") >= needed)
+        .where("size_b < size_a OR size_b = size_a AND id_b < id_a")
         .select("id_a", "id_b")
         .distinct()
     )
-    for suffix in "ab":
-        whole = side(ranked, suffix, "id", "block", "size", "elements")
-        candidates = lookup(candidates, whole, [f"id_{suffix}"], "inner")
-    measured = extend(candidates, overlap="size(array_intersect(elements_a, elements_b))")
-    similar = measured.where(f"block_a = block_b AND {enough('overlap')}")
-    return project(similar, "id_a", "id_b", similarity="overlap / (size_a + size_b - overlap)")
+    for side in "ab":
+        whole = ranked.selectExpr(*_suffixed(side, "id", "block", "size", "elements"))
+        candidates = lookup(candidates, whole, [f"id_{side}"], "inner")
+    overlap = F.size(F.array_intersect("elements_a", "elements_b"))
+    similar = candidates.where("block_a = block_b").where(overlap >= needed)
+    return similar.select("id_a", "id_b", (overlap / (both_sizes - overlap)).alias("similarity"))
+
+
+def _suffixed(side: str, *columns: str) -> list[str]:
+    return [f"{column} AS {column}_{side}" for column in columns]
+
+
+def _share(count: Column, share: Fraction) -> Column:
+    """A share of a count, rounded up."""
+    return F.ceil(count.cast("bigint") * share.numerator / share.denominator).cast("int")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    members = project(sets, "id", "block", element="explode(elements)")
-    counted = lookup(members, aggregate(members, ["element"], uses="count(*)"), ["element"])
-    return aggregate(
-        counted,
-        ["id", "block"],
-        size="int(count(*))",
-        elements="sort_array(collect_list(struct(uses, element))).element",
-    )
+    members = sets.select("id", "block", F.explode("elements").alias("element"))
+    counted = lookup(members, members.groupBy("element").count(), ["element"])
+    elements = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    ranked = counted.groupBy("id", "block").agg(elements.alias("elements"))
+    return ranked.withColumn("size", F.size("elements"))
 
 
 def _bucket_entries(ranked: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -95,45 +83,30 @@ def _bucket_entries(ranked: DataFrame, threshold: Fraction, scratch: Scratch) ->
     with a partner. ``reach`` is the overlap that is still possible then, and ``ahead`` holds the
     elements that may come next. The smaller set of a pair can afford to miss fewer elements.
     """
-
-    def least_overlap(share: Fraction) -> str:
-        return f"int((size * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator})"
-
-    spare = f"(reach - {least_overlap(threshold)})"
+    size, reach, skipped = F.col("size"), F.col("reach"), F.col("pos")
+    spare = reach - _share(size, threshold)
+    can_be_smaller = reach >= _share(size, 2 * threshold / (1 + threshold))
+    # Two different sets that are similar enough share at least this many elements.
     depth = min(MAX_DEPTH, ceil(threshold / (1 - threshold)))
-    crowded = project(
-        extend(ranked, reach="size"),
-        "id",
-        "size",
-        "reach",
-        bucket="xxhash64(block)",
-        ahead=f"slice(elements, 1, {spare} + {depth})",
+    crowded = ranked.withColumn("reach", size).withColumns(
+        {"bucket": F.xxhash64("block"), "ahead": F.slice("elements", 1, spare + depth)}
     )
     settled = []
     for level in range(1, depth + 1):
-        steps = crowded.selectExpr("*", f"posexplode(slice(ahead, 1, {spare} + 1)) AS (skip, next)")
-        entries = extend(
-            project(
-                steps,
-                "id",
-                "size",
-                reach="reach - skip",
-                bucket="xxhash64(bucket, next)",
-                ahead="slice(ahead, skip + 2, size(ahead))",
-            ),
-            can_be_smaller=f"reach >= {least_overlap(2 * threshold / (1 + threshold))}",
+        entries = crowded.select("*", F.posexplode(F.slice("ahead", 1, spare + 1))).select(
+            "id",
+            "size",
+            (reach - skipped).alias("reach"),
+            F.xxhash64("bucket", "col").alias("bucket"),
+            F.slice("ahead", skipped + 2, F.size("ahead")).alias("ahead"),
         )
-        buckets = aggregate(
-            entries,
-            ["bucket"],
-            pairs="double(count(*) - 1) * count_if(can_be_smaller)",
-            parts=f"sum({spare} + 1)",
-        ).where("pairs > 0")
-        split = f"pairs > {SPLIT_GAIN} * parts" if level < depth else "false"
-        judged = lookup(entries, project(buckets, "bucket", "pairs", split=split), ["bucket"], "inner")
-        pinned = scratch.pin(judged, crowded="count_if(split)")
+        pairs = (F.count("*") - 1.0) * F.count_if(can_be_smaller)
+        split = (pairs > SPLIT_GAIN * F.sum(spare + 1)) & (level < depth)
+        buckets = entries.groupBy("bucket").agg(pairs.alias("pairs"), split.alias("split"))
+        judged = lookup(entries, buckets.where("pairs > 0"), ["bucket"], "inner")
+        pinned = scratch.pin(judged, crowded=F.count_if("split"))
         settled.append(pinned.rows.where("NOT split"))
         if not pinned.metrics["crowded"]:
             break
         crowded = pinned.rows.where("split")
-    return union_all(settled)
+    return union_all(settled).withColumn("can_be_smaller", can_be_smaller)

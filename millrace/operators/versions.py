@@ -1,15 +1,14 @@
 """Slowly changing records: building versions, comparing snapshots and auditing intervals."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
-from millrace.functions.dates import END_OF_TIME, START_OF_TIME
-from millrace.functions.text import listed, quote
-from millrace.operators.frames import aggregate, extend, project
-from millrace.operators.latest import last_per
-from millrace.operators.ordered import following, last_before, max_before, ordered, sum_before
+from millrace.functions.dates import END_OF_TIME, START_OF_TIME, instant
+from millrace.operators.ordered import Following, LastBefore, MaxBefore, SumBefore, ordered
 from millrace.storage.scratch import Scratch
 
 
@@ -18,7 +17,7 @@ def versions_from_history(
     key: Sequence[str],
     tracked: Sequence[str],
     attributes: Sequence[str],
-    scratch: Scratch | None = None,
+    scratch: Scratch,
 ) -> DataFrame:
     """Turn the whole change history of records into numbered, half-open validity intervals.
 
@@ -26,25 +25,65 @@ def versions_from_history(
     attributes of its last change. A deletion ends it. Changes without a time count as of 1970,
     and of several at one instant only the last delivered counts.
     """
-    timed = extend(changes.where(present(key)), _at=f"coalesce(last_modified, {START_OF_TIME})")
-    per_instant = last_per(timed, [*key, "_at"], ["change_id"])
+    changed_at = F.coalesce("last_modified", instant(START_OF_TIME))
+    timed = changes.select(*key, *attributes, "is_deleted", "change_id", changed_at.alias("_at"))
+    state, exists = F.struct("is_deleted", *tracked), ~F.col("is_deleted")
+    opens = exists & ~state.eqNullSafe(F.col("_previous"))
+    ends = exists & ~state.eqNullSafe(F.col("_next.state"))
+    opening_time = F.when(opens, F.col("_at"))
     history = (
-        ordered(per_instant, key, ["_at"], like=timed, scratch=scratch)
-        .extend(_state=f"struct(is_deleted, {listed(tracked)})")
-        .scan(_previous=last_before("_state"), _next=following("struct(_at, _state)"))
-        .extend(_opens="NOT is_deleted AND NOT _state <=> _previous")
-        .scan(_opened=sum_before("int(_opens)"), _opened_at=max_before("IF(_opens, _at, NULL)"))
+        ordered(timed.where(present(key)), key, ["_at"], scratch, tiebreak="change_id")
+        .scan(_previous=LastBefore(state), _next=Following(F.struct("_at", state.alias("state"))))
+        .scan(_opened=SumBefore(opens.cast("int")), _opened_at=MaxBefore(opening_time))
     )
-    return history.rows.where("NOT is_deleted AND NOT _state <=> _next._state").selectExpr(
+    return history.rows.where(ends).select(
         *key,
-        "int(_opened + int(_opens)) AS version_number",
-        "IF(_opens, _at, _opened_at) AS valid_from",
-        f"coalesce(_next._at, {END_OF_TIME}) AS valid_to",
-        "_next IS NULL AS is_current",
+        (F.col("_opened") + opens.cast("int")).cast("int").alias("version_number"),
+        F.coalesce(opening_time, "_opened_at").alias("valid_from"),
+        F.coalesce("_next._at", instant(END_OF_TIME)).alias("valid_to"),
+        F.isnull("_next").alias("is_current"),
         *attributes,
     )
 
 
+def open_versions(members: DataFrame, number: Column, at: datetime) -> DataFrame:
+    """Make rows the current versions from the given time on."""
+    return members.withColumns(
+        {
+            "version_number": number,
+            "valid_from": instant(at),
+            "valid_to": instant(END_OF_TIME),
+            "is_current": F.lit(True),
+        }
+    )
+
+
+def supersede(
+    current: DataFrame,
+    members: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    at: datetime,
+) -> DataFrame:
+    """The versions that a load of members opens, and the current ones that those close.
+
+    A member opens a version if it is new or differs in a tracked column. Opening and closing
+    happen at the same instant, so versions meet without gap or overlap. ``members`` has the
+    columns of ``current`` other than those of ``open_versions``.
+    """
+    versions = current.select(*key, F.struct("*").alias("old"))
+    paired = members.join(versions, list(key), "left")
+    changed = paired.where(F.isnull("old") | (F.struct(*tracked) != _fields("old", tracked)))
+    opened = open_versions(changed, F.coalesce("old.version_number", F.lit(0)) + 1, at)
+    closed = F.col("old").withField("valid_to", instant(at)).withField("is_current", F.lit(False))
+    return opened.select(F.inline(F.array_compact(F.array(F.struct(*current.columns), closed))))
+
+
+def _fields(row: str, names: Sequence[str]) -> Column:
+    """Some fields of a struct as one value. Structs compare with null equal to null."""
+    return F.struct(*(f"{row}.{name}" for name in names))
+
+
 def compare_snapshots(
     before: DataFrame, after: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
@@ -53,38 +92,42 @@ def compare_snapshots(
     ``change_type`` is 'new', 'absent', 'changed' or 'same'. Null equals only null, so a value
     that appears or disappears is a change.
     """
-    old = project(before, *key, old="struct(*)")
-    new = project(after, *key, new="struct(*)")
-    same = " AND ".join(f"old.{column} <=> new.{column}" for column in tracked)
-    return extend(
-        old.join(new, list(key), "full"),
-        change_type=f"""CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'absent'
-            WHEN {same} THEN 'same' ELSE 'changed' END""",
+    old = before.select(*key, F.struct("*").alias("old"))
+    new = after.select(*key, F.struct("*").alias("new"))
+    change_type = (
+        F.when(F.isnull("old"), "new")
+        .when(F.isnull("new"), "absent")
+        .when(_fields("old", tracked) == _fields("new", tracked), "same")
+        .otherwise("changed")
     )
+    return old.join(new, list(key), "full").withColumn("change_type", change_type)
 
 
-def changed_columns(tracked: Sequence[str]) -> str:
+def changed_columns(tracked: Sequence[str]) -> Column:
     """For a row of ``compare_snapshots``, the names of the tracked columns that differ."""
-    names = listed(f"IF(old.{name} <=> new.{name}, NULL, {quote(name)})" for name in tracked)
-    return f"IF(change_type = 'changed', array_compact(array({names})), array())"
+    changed = F.col("change_type") == "changed"
+    names = (F.when(changed & ~F.equal_null(f"old.{c}", f"new.{c}"), c) for c in tracked)
+    return F.array_compact(F.array(*names))
 
 
-def audit_intervals(versions: DataFrame, key: Sequence[str], tiebreak: str) -> DataFrame:
-    """Per key, count versions, current rows, overlaps and gaps.
+def audit_intervals(
+    versions: DataFrame, key: Sequence[str], tiebreak: str, scratch: Scratch
+) -> DataFrame:
+    """Per key of a stored table, count versions, current rows, overlaps and gaps.
 
     A version overlaps if it starts before the furthest end among the earlier ones and leaves a
     gap if it starts after it; a current version never ends. A sound key has exactly one current
     row and neither defect.
     """
-    intervals = ordered(versions, key, ["valid_from", tiebreak]).scan(
-        _reach=max_before("valid_to"), _endless=max_before("is_current")
+    intervals = ordered(versions, key, ["valid_from", tiebreak], scratch).scan(
+        _reach=MaxBefore("valid_to"), _endless=MaxBefore("is_current")
     )
-    counts = aggregate(
-        intervals.rows,
-        key,
-        versions="count(*)",
-        current_rows="count_if(is_current)",
-        overlap_count="count_if(_endless OR valid_from < _reach)",
-        gap_count="count_if(NOT _endless AND valid_from > _reach)",
+    start, reach, endless = F.col("valid_from"), F.col("_reach"), F.col("_endless")
+    counts = intervals.rows.groupBy(*key).agg(
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("current_rows"),
+        F.count_if(endless | (start < reach)).alias("overlap_count"),
+        F.count_if(~endless & (start > reach)).alias("gap_count"),
     )
-    return extend(counts, is_sound="current_rows = 1 AND overlap_count = 0 AND gap_count = 0")
+    is_sound = F.expr("current_rows = 1 AND overlap_count = 0 AND gap_count = 0")
+    return counts.withColumn("is_sound", is_sound)

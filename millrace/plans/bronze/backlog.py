@@ -4,18 +4,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, erp_feeds
-from millrace.functions.dates import instant, seconds_between
-from millrace.operators.batching import batch_end, number_batches
-from millrace.operators.frames import aggregate, extend, project, union_all
+from millrace.functions.dates import instant, whole_seconds
+from millrace.operators.batching import batch_end, plan_batches
+from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import max_before, ordered_in_ranges
+from millrace.operators.ordered import MaxBefore, ordered_in_ranges
 from millrace.session import together
 from millrace.settings import BATCH_SIZE
 from millrace.sources.landing import Landing
-
-_CHANGE = ["feed", "change_id", "record_key", "change_time"]
+from millrace.storage.scratch import Scratch
 
 
 def bronze_capped_batch(
@@ -29,12 +29,12 @@ def bronze_capped_batch(
     Changes that tie with the last one are all taken; otherwise the next load, which starts
     strictly after the new watermark, would lose them.
     """
-    landing = Landing(spark, data_dir)
+    landing, changed_at = Landing(spark, data_dir), F.col("change_time")
 
     def next_batch(feed: Feed) -> DataFrame:
-        due = landing.deliveries([feed]).where(f"change_time > {instant(watermark)}")
+        due = landing.deliveries([feed]).where(changed_at > instant(watermark))
         end = instant(batch_end(due, "change_time", batch_size) or watermark)
-        return project(due.where(f"change_time <= {end}"), *_CHANGE, next_watermark=end)
+        return due.where(changed_at <= end).drop("extracted_at").withColumn("next_watermark", end)
 
     batches = together(spark, (partial(next_batch, feed) for feed in erp_feeds()))
     return union_all(batches).distinct()
@@ -45,31 +45,32 @@ def bronze_backlog_batches(
 ) -> DataFrame:
     """Plan each feed's whole backlog as successive capped loads; untimed changes go first."""
     changes = Landing(spark, data_dir).deliveries()
-    histogram = aggregate(changes, ["feed", "change_time"], frequency="count(DISTINCT change_id)")
-    numbered = number_batches(histogram, ["feed"], "change_time", batch_size)
-    return aggregate(
-        project(numbered, "feed", "change_time", "frequency", batch_no="int(batch_no)"),
-        ["feed", "batch_no"],
-        row_count="sum(frequency)",
-        first_change_time="min(change_time)",
-        watermark="max(change_time)",
+    histogram = changes.groupBy("feed", "change_time").agg(
+        F.count_distinct("change_id").alias("frequency")
+    )
+    return plan_batches(histogram, "feed", "change_time", batch_size).selectExpr(
+        "feed",
+        "int(batch_no) AS batch_no",
+        "row_count",
+        "first_time AS first_change_time",
+        "last_time AS watermark",
     )
 
 
 def watermarks_by_poll(deliveries: DataFrame) -> DataFrame:
     """The watermark ``before`` and ``after`` each poll, if a feed is loaded at every poll."""
-    source = ["source_system", "source_table"]
-    polls = aggregate(deliveries, [*source, "extracted_at"], newest="max(change_time)")
-    daily = ordered_in_ranges(polls, source, ["extracted_at"], "to_date(extracted_at)")
-    marks = daily.scan(before=max_before("newest")).rows
-    return project(marks, *source, "extracted_at", "before", after="greatest(before, newest)")
+    polls = deliveries.groupBy("feed", "extracted_at").agg(F.max("change_time").alias("newest"))
+    daily = ordered_in_ranges(polls, ["feed"], ["extracted_at"], F.to_date("extracted_at"))
+    marks = daily.scan(before=MaxBefore("newest")).rows
+    return marks.selectExpr("feed", "extracted_at", "before", "greatest(before, newest) AS after")
 
 
 def watermark_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that arrive when the watermark has already passed them, and by how much."""
-    deliveries = Landing(spark, data_dir).deliveries()
-    poll = ["source_system", "source_table", "extracted_at"]
-    marks = project(watermarks_by_poll(deliveries), *poll, watermark="before")
-    missed = lookup(deliveries, marks, poll).where("coalesce(change_time, watermark) <= watermark")
-    once = missed.select(*_CHANGE, "extracted_at", "watermark").distinct()
-    return extend(once, seconds_behind=seconds_between("change_time", "watermark"))
+    deliveries, poll = Landing(spark, data_dir).deliveries(), ["feed", "extracted_at"]
+    marks = watermarks_by_poll(deliveries).selectExpr(*poll, "before AS watermark")
+    # Written out so that the planner sees their size and need not shuffle the deliveries.
+    marked = lookup(deliveries, Scratch(spark).pin(marks).rows, poll, "inner")
+    missed = marked.where("coalesce(change_time, watermark) <= watermark").distinct()
+    behind = F.col("watermark") - F.col("change_time")
+    return missed.withColumn("seconds_behind", whole_seconds(behind))

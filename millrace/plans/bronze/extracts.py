@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
 from millrace.config.feeds import Feed, all_feeds
-from millrace.functions.text import quote
-from millrace.operators.frames import extend, project, union_all
+from millrace.operators.frames import union_all
 from millrace.session import together
 from millrace.sources.landing import Landing
 from millrace.sources.payloads import from_payload, sender, to_payload
@@ -27,13 +27,14 @@ def extract_mapped(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
             raise ConfigError(f"source {feed.name} does not deliver {', '.join(missing)}")
 
     def extract(feed: Feed) -> DataFrame:
-        mapped = landing.read(feed).selectExpr(
-            f"{sender(feed)} AS source_system",
-            f"{quote(feed.source_table)} AS source_table",
+        changes = landing.read(feed).dropDuplicates(["change_id"])
+        mapped = changes.select(
+            sender(feed).alias("source_system"),
+            F.lit(feed.source_table).alias("source_table"),
             "change_id",
-            *(f"{source} AS {target}" for source, target in feed.column_mapping.items()),
+            *(F.col(source).alias(target) for source, target in feed.column_mapping.items()),
         )
-        return warehouse.store(f"extract_{feed.name}", mapped.distinct())
+        return warehouse.store(f"extract_{feed.name}", mapped)
 
     together(warehouse.spark, (partial(verify, feed) for feed in feeds))
     return union_all(together(warehouse.spark, (partial(extract, feed) for feed in feeds)))
@@ -55,9 +56,9 @@ def bronze_raw_payload(
 ) -> DataFrame:
     """Archive each change of a feed as JSON, then restore the typed rows from the archive alone."""
     feed = all_feeds()[feed_name]
-    changes = Landing(spark, data_dir).read(feed).distinct()
-    payloads = project(changes, raw_payload=to_payload(feed.types))
+    changes = Landing(spark, data_dir).read(feed).dropDuplicates(["change_id"])
+    payloads = changes.select(to_payload(feed.types).alias("raw_payload"))
     archive = Warehouse(spark, warehouse_dir).store(f"audit_{feed.name}", payloads)
-    restored = extend(archive, restored=from_payload("raw_payload", feed.schema))
+    restored = archive.withColumn("restored", from_payload("raw_payload", feed.schema))
     change_id, *others = (f"restored.{name}" for name in feed.types)
-    return restored.selectExpr(change_id, "raw_payload", *others)
+    return restored.select(change_id, "raw_payload", *others)

@@ -3,10 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import all_feeds, erp_feeds
-from millrace.functions.text import quote
-from millrace.operators.frames import project, union_all
+from millrace.operators.frames import union_all
 from millrace.plans.bronze.staging import Stage, load_bronze, stage_feed, stage_loads
 from millrace.settings import AS_OF, DOCUMENT_CUTOFF
 from millrace.sources.landing import Landing
@@ -24,8 +24,8 @@ def bronze_load(
     warehouse, feed = Warehouse(spark, warehouse_dir), all_feeds()[feed_name]
     for load, seen in Landing(spark, data_dir).replay(cutoff):
         stage_feed(warehouse, seen, feed, load)
-    return project(
-        Stage(warehouse).read(feed),
+    staged = Stage(warehouse).read(feed)
+    return staged.selectExpr(
         "change_id",
         "try_cast(load_id AS int) AS load_no",
         "source_system",
@@ -104,7 +104,7 @@ def bronze_late_row_recovery(
     return union_all(
         Stage(warehouse)
         .read(feed)
-        .where(f"load_id = {quote(recovery.id)}")
-        .selectExpr(f"{quote(feed.name)} AS feed", *columns)
+        .where(F.col("load_id") == recovery.id)
+        .select(F.lit(feed.name).alias("feed"), *columns)
         for feed in feeds
     )

@@ -5,14 +5,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, feeds_of
 from millrace.functions.conditions import broken_checks, passes
 from millrace.functions.dates import instant
-from millrace.functions.text import joined_key, quote
+from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
-from millrace.operators.frames import project
 from millrace.session import together
 from millrace.sources.payloads import as_letters, sender
 from millrace.sources.records import Records
@@ -50,14 +50,23 @@ class Stage(Records):
 
 def with_load_metadata(rows: DataFrame, feed: Feed, load: Load) -> DataFrame:
     """A feed's rows in the shape of its stage table."""
-    metadata = {
-        "source_system": sender(feed),
-        "natural_key": joined_key(feed.natural_key or feed.record_key),
-        "last_modified": feed.watermark_column,
-        "load_id": quote(load.id),
-        "loaded_at": instant(load.at),
-    }
-    return project(rows, *(name for name in feed.types if name not in metadata), **metadata)
+    return rows.selectExpr(*feed.types).withColumns(
+        {
+            "source_system": sender(feed),
+            "natural_key": joined_key(feed.natural_key or feed.record_key),
+            "last_modified": F.col(feed.watermark_column),
+            "load_id": F.lit(load.id),
+            "loaded_at": instant(load.at),
+        }
+    )
+
+
+def not_yet_staged(changes: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """The changes whose id the stage table does not hold."""
+    if not table.exists:
+        return changes
+    staged = table.read_near(changes, ["change_id"], scratch).select("change_id")
+    return changes.join(staged, "change_id", "left_anti")
 
 
 def stage_feed(
@@ -79,37 +88,37 @@ def stage_feed(
             by, which is how late arrivals are recovered.
     """
     table = stage_table(warehouse, feed)
-    watermark = table.state.get("watermark")
-    time = feed.watermark_column
+    stored_mark = table.state.get("watermark")
+    watermark = datetime.fromisoformat(stored_mark) if stored_mark else None
+    changed_at = F.col(feed.watermark_column)
 
     def due() -> DataFrame:
-        rows = source.read(feed)
         if watermark is None:
-            return rows
-        late = f"extracted_at >= {instant(recheck_from)}" if recheck_from else "false"
-        return rows.where(f"{time} > {instant(watermark)} OR {late}")
+            return source.read(feed)
+        is_due = changed_at > instant(watermark)
+        if recheck_from:
+            is_due |= F.col("extracted_at") >= instant(recheck_from)
+        return source.read(feed).where(is_due)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        rows = due().where(passes(feed.checks))
-        if table.exists and (watermark is None or recheck_from):
-            staged = table.read_near(rows, ["change_id"]).select("change_id")
-            rows = rows.join(staged, "change_id", "left_anti")
-        if batch_size and (end := batch_end(rows, time, batch_size)):
-            rows = rows.where(f"{time} <= {instant(end)} OR {time} IS NULL")
-        rows = with_load_metadata(rows.distinct(), feed, load)
-        draft = table.appending(rows, newest="max(last_modified)")
-        newest = draft.metrics["newest"]
-        reached = [mark for mark in (watermark, newest and newest.isoformat()) if mark]
-        draft.state = {
+        valid = due().where(passes(feed.checks))
+        rows = valid.dropDuplicates(["change_id"])
+        if watermark is None or recheck_from:
+            valid = rows = not_yet_staged(rows, table, scratch)
+        if batch_size and (end := batch_end(valid, feed.watermark_column, batch_size)):
+            rows = rows.where(changed_at.isNull() | (changed_at <= instant(end)))
+        draft = table.appending(with_load_metadata(rows, feed, load), newest=F.max(changed_at))
+        reached = max(filter(None, [watermark, draft.metrics["newest"]]), default=None)
+        draft.state |= {
             "source_system": feed.source_system,
             "source_table": feed.source_table,
-            "watermark_column": time,
-            "watermark": max(reached, default=None),
+            "watermark_column": feed.watermark_column,
+            "watermark": reached.isoformat() if reached else None,
         }
         return draft
 
     def rejects(since: Position) -> list[DataFrame]:
-        return [as_letters(due(), feed, broken_checks(feed.checks))]
+        return [as_letters(due().where(~passes(feed.checks)), feed, broken_checks(feed.checks))]
 
     return warehouse.load_table(table, load, prepare, rejects=rejects if feed.checks else None)
 
@@ -126,5 +135,7 @@ def load_bronze(
 
 def stage_loads(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """One row per published load of each feed, with its counts and the watermark it left."""
-    folders = [stage_table(warehouse, feed).commits.path for feed in feeds]
-    return warehouse.spark.read.schema(_LOAD_STATE).json(folders).select("state.*").distinct()
+    tables = [stage_table(warehouse, feed) for feed in feeds]
+    folders = [table.commits.path for table in tables if table.exists]
+    states = warehouse.spark.read.schema(_LOAD_STATE).json(folders).select("state.*")
+    return states.where("load_id IS NOT NULL").distinct()

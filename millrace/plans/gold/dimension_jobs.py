@@ -3,12 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.conditions import present
-from millrace.functions.text import quote
 from millrace.model import ORDER_LINE, PRODUCT, Entity
-from millrace.operators.frames import extend, project
-from millrace.operators.keys import number_rows
+from millrace.operators.keys import with_dense_keys
 from millrace.operators.versions import changed_columns, compare_snapshots
 from millrace.plans.gold.dimensions import (
     DIM_CUSTOMER,
@@ -82,18 +80,17 @@ def scd2_classify_changes(
     landing, tracked = Landing(spark, data_dir), DIM_PRODUCT.tracked
     before = landing.before(last_load).members(PRODUCT, "product_sku", *tracked)
     after = landing.members(PRODUCT, "product_sku", *tracked)
-    return project(
-        compare_snapshots(before, after, ["product_sku"], tracked),
+    return compare_snapshots(before, after, ["product_sku"], tracked).select(
         "product_sku",
         "change_type",
-        changed_columns=changed_columns(tracked),
-        old_cost="old.standard_cost",
-        new_cost="new.standard_cost",
+        changed_columns(tracked).alias("changed_columns"),
+        F.col("old.standard_cost").alias("old_cost"),
+        F.col("new.standard_cost").alias("new_cost"),
     )
 
 
 def key_map(warehouse: Warehouse, entity: Entity) -> Table:
-    return warehouse.table(f"gold_keys_{entity.name}", entity.key)
+    return warehouse.table(f"gold_keys_{entity.name}", entity.key, surrogate_key="surrogate_key")
 
 
 def extend_key_map(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
@@ -101,17 +98,12 @@ def extend_key_map(warehouse: Warehouse, source: Records, entity: Entity, load:
     table = key_map(warehouse, entity)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        seen = source.changes(entity, since).where(present(entity.key)).select(entity.key)
-        keys, after = seen.distinct(), table.state.get("last_key", 0)
+        seen = source.changes(entity, since).select(entity.key).dropna()
+        new = seen.distinct()
         if table.exists:
-            keys = keys.join(table.read_near(seen, entity.key), entity.key, "left_anti")
-        new = scratch.pin(keys)
-        numbered = number_rows(
-            new.rows, entity.key, "surrogate_key", after=after, size=new.size, scratch=scratch
-        )
-        draft = table.appending(extend(numbered, load_id=quote(load.id)))
-        draft.state = {"last_key": after + new.size}
-        return draft
+            new = new.join(table.read_near(seen, entity.key, scratch), entity.key, "left_anti")
+        numbered = with_dense_keys(new, "surrogate_key", entity.key, table.last_key, scratch)
+        return table.appending(numbered.withColumn("load_id", F.lit(load.id)))
 
     return warehouse.load_table(table, load, prepare, source.position(entity))
 
@@ -123,5 +115,5 @@ def surrogate_key_assignment(
     warehouse = Warehouse(spark, warehouse_dir)
     for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
         extend_key_map(warehouse, batch, ORDER_LINE, load)
-    stored = key_map(warehouse, ORDER_LINE).read()
-    return project(stored, *ORDER_LINE.key, "surrogate_key", load_no="try_cast(load_id AS int)")
+    keys = key_map(warehouse, ORDER_LINE).read()
+    return keys.selectExpr(*ORDER_LINE.key, "surrogate_key", "try_cast(load_id AS int) AS load_no")

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions import dates
-from millrace.functions.text import listed, or_unknown, quote
+from millrace.functions.text import or_unknown
 from millrace.model import CUSTOMER, LOCATION, ORDER, PRODUCT, PURCHASE_LINE, VENDOR, Entity
-from millrace.operators.frames import aggregate, extend, named, project, union_all
-from millrace.operators.keys import fill_keys
-from millrace.operators.versions import compare_snapshots
+from millrace.operators.frames import constant_rows, union_all
+from millrace.operators.keys import with_dense_keys
+from millrace.operators.versions import open_versions, supersede
 from millrace.plans.silver.orders import rate_quote
 from millrace.settings import (
     BASE_CURRENCY,
@@ -28,6 +29,8 @@ from millrace.storage.warehouse import Load, Position, Warehouse
 # The entities whose rows name currencies.
 PRICED_ENTITIES = (ORDER, PURCHASE_LINE)
 
+_QUOTE = "struct<ordered_at: timestamp_ntz, change_id: bigint, exchange_rate: decimal(18,8)>"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -48,12 +51,16 @@ class Dimension:
         return f"{self.entity.name}_key"
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(f"gold_dim_{self.entity.name}", [self.key])
+        return warehouse.table(f"gold_dim_{self.entity.name}", [self.key], surrogate_key=self.key)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The current version of each real member."""
+        return versions.where(f"is_current AND {self.key} <> {UNKNOWN_KEY}")
 
     def current_keys(self, warehouse: Warehouse) -> DataFrame:
-        """The surrogate key of each real member's current version, by natural id."""
-        current = self.table(warehouse).read().where(f"is_current AND {self.key} > 0")
-        return current.selectExpr(f"natural_key AS {self.id_column}", self.key)
+        """The surrogate key that a new fact row gets for each natural id."""
+        members = self.current(self.table(warehouse).read())
+        return members.selectExpr(f"natural_key AS {self.id_column}", self.key)
 
 
 DIM_PRODUCT = Dimension(
@@ -87,81 +94,44 @@ DIM_LOCATION = Dimension(
 DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_VENDOR, DIM_LOCATION)
 
 
+def _unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
+    """The row that facts point to when their id is null or names no member."""
+    columns = {
+        "natural_key": F.lit(UNKNOWN),
+        dimension.key: F.lit(UNKNOWN_KEY),
+        dimension.name_column: F.lit(UNKNOWN),
+    }
+    return open_versions(constant_rows(spark, columns), F.lit(0), dates.START_OF_TIME)
+
+
 def merge_dimension(warehouse: Warehouse, source: Records, dimension: Dimension, load: Load) -> int:
     """Open a version for each new or changed member and close the one it follows.
 
-    Both happen at the load's time, so versions meet without gap or overlap. Members that the
-    source has deleted stay current, as facts still refer to them. The first load also adds the
-    unknown member. Returns the number of rows opened or closed.
+    Members that the source has deleted stay current, as facts still refer to them. The first
+    load also adds the unknown member. Returns the number of rows opened or closed.
     """
-    table, key = dimension.table(warehouse), dimension.key
-    values = [dimension.name_column, *dimension.attributes]
-
-    def version(row: str, number: str, **fixed: str) -> list[str]:
-        columns = {
-            "natural_key": "natural_key",
-            "version_number": number,
-            key: "CAST(NULL AS bigint)",
-            **{name: f"{row}{name}" for name in values},
-            "valid_from": dates.instant(load.at),
-            "valid_to": dates.END_OF_TIME,
-            "is_current": "true",
-        }
-        return named(**columns | fixed)
-
-    def first_versions(members: DataFrame) -> DataFrame:
-        unknown = {
-            "natural_key": quote(UNKNOWN),
-            key: f"{UNKNOWN_KEY}L",
-            **dict.fromkeys(dimension.attributes, "NULL"),
-            dimension.name_column: quote(UNKNOWN),
-            "valid_from": dates.START_OF_TIME,
-        }
-        unknown_member = warehouse.spark.sql(f"SELECT {listed(version('', '0', **unknown))}")
-        return members.selectExpr(*version("", "1")).unionByName(unknown_member)
-
-    def next_versions(members: DataFrame) -> DataFrame:
-        current = table.read_near(members, ["natural_key"]).where(f"is_current AND {key} > 0")
-        compared = compare_snapshots(current, members, ["natural_key"], dimension.tracked)
-        opened = version("new.", "coalesce(old.version_number, 0) + 1")
-        closed = version(
-            "old.",
-            "old.version_number",
-            **{key: f"old.{key}"},
-            valid_from="old.valid_from",
-            valid_to=dates.instant(load.at),
-            is_current="false",
-        )
-        return (
-            compared.where("change_type IN ('new', 'changed')")
-            .selectExpr(f"inline(array(struct({listed(opened)}), struct({listed(closed)})))")
-            .where("version_number IS NOT NULL")
-        )
+    table, key, name = dimension.table(warehouse), dimension.key, dimension.name_column
+    values, validity = [name, *dimension.attributes], ["valid_from", "valid_to", "is_current"]
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         if load.at.isoformat() < table.state.get("loaded_at", ""):
             raise ValueError(f"{table.name} already holds a load later than {load.at}")
-        name = {dimension.name_column: or_unknown(dimension.name_column)}
-        live = source.live(dimension.entity, since)
-        members = project(live, "natural_key", *dimension.attributes, **name)
-        rows = next_versions(members) if table.exists else first_versions(members)
-        return _keyed_draft(table, rows, ["natural_key"], key, scratch)
+        live = source.live(dimension.entity, since).select("natural_key", *values)
+        members = live.withColumns({name: or_unknown(name), key: F.lit(None).cast("bigint")})
+        if table.exists:
+            current = dimension.current(table.read_near(members, ["natural_key"], scratch))
+            rows = supersede(current, members, ["natural_key"], dimension.tracked, load.at)
+        else:
+            first_versions = open_versions(members, F.lit(1), load.at)
+            rows = union_all([first_versions, _unknown_member(warehouse.spark, dimension)])
+        rows = rows.select("natural_key", "version_number", key, *values, *validity)
+        return table.upserting(with_dense_keys(rows, key, ["natural_key"], table.last_key, scratch))
 
     return warehouse.load_table(table, load, prepare, source.position(dimension.entity))
 
 
-def _keyed_draft(
-    table: Table, rows: DataFrame, order: Sequence[str], key: str, scratch: Scratch
-) -> Draft:
-    after = table.state.get("last_key", 0)
-    keyed, last_key = fill_keys(rows, order, key, after=after, scratch=scratch)
-    draft = table.upserting(keyed.selectExpr(*rows.columns))
-    draft.state = {"last_key": last_key}
-    return draft
-
-
 def currency_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold_dim_currency", ["currency_code"])
+    return warehouse.table("gold_dim_currency", ["currency_code"], surrogate_key="currency_key")
 
 
 def merge_currencies(
@@ -175,55 +145,62 @@ def merge_currencies(
 
     There is no history: a newer quote overwrites the rate. The winning quote is stored with
     the row, so an older one that arrives late does not. Quotes dated from ``as_of`` on, by
-    default the load's time, are not trusted.
+    default the load's time, are not trusted. The table is so small that it is rewritten whole.
     """
     table, as_of = currency_table(warehouse), as_of or load.at
-    is_base = f"currency_code = {quote(BASE_CURRENCY)}"
-    base = f"""SELECT {quote(BASE_CURRENCY)} AS currency_code, CAST(NULL AS bigint) AS currency_key,
-        CAST(NULL AS struct<
-            ordered_at: timestamp_ntz, change_id: bigint, exchange_rate: decimal(18,8)>) AS quote"""
+    code = F.col("currency_code")
+    is_base = code == BASE_CURRENCY
+    rate = F.when(is_base, 1).otherwise(F.col("quote.exchange_rate"))
+    quoted_at = F.when(is_base, dates.instant(as_of)).otherwise(F.col("quote.ordered_at"))
 
     def mentions(entity: Entity, since: Position) -> DataFrame:
-        quotes = {"quote": rate_quote(as_of)} if "exchange_rate" in entity.derived else {}
-        return project(source.changes(entity, since), "currency_code", **quotes)
+        quotes = [rate_quote(as_of).alias("quote")] if entity is ORDER else []
+        return source.changes(entity, since).where(~is_base).select(code, *quotes)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        seen = [warehouse.spark.sql(base), *(mentions(entity, since) for entity in entities)]
+        base = {
+            "currency_code": F.lit(BASE_CURRENCY),
+            "currency_key": F.lit(None).cast("bigint"),
+            "quote": F.lit(None).cast(_QUOTE),
+        }
+        seen = [constant_rows(warehouse.spark, base), *(mentions(e, since) for e in entities)]
         if table.exists:
-            seen.append(table.read().select("currency_code", "currency_key", "quote"))
-        newest = aggregate(
-            union_all(seen), ["currency_code"], currency_key="max(currency_key)", quote="max(quote)"
+            seen.append(table.read().select(*base))
+        merged = (
+            union_all(seen)
+            .groupBy(code)
+            .agg(F.max("currency_key").alias("currency_key"), F.max("quote").alias("quote"))
         )
-        rows = project(
-            newest,
-            "currency_code",
-            "currency_key",
-            currency_name=f"IF({is_base}, {quote(BASE_CURRENCY_NAME)}, currency_code)",
-            exchange_rate=f"CAST(IF({is_base}, 1, quote.exchange_rate) AS decimal(18,8))",
-            rate_date=f"to_date(IF({is_base}, {dates.instant(as_of)}, quote.ordered_at))",
-            quote="quote",
+        rows = merged.withColumns(
+            {
+                "currency_name": F.when(is_base, BASE_CURRENCY_NAME).otherwise(code),
+                "exchange_rate": rate.cast("decimal(18,8)"),
+                "rate_date": F.to_date(quoted_at),
+            }
         )
-        return _keyed_draft(table, rows, ["currency_code"], "currency_key", scratch)
+        keyed = with_dense_keys(rows, "currency_key", table.key, table.last_key, scratch)
+        return table.replacing(keyed)
 
     return warehouse.load_table(table, load, prepare, source.position(*entities))
 
 
 def calendar(spark: SparkSession, years: tuple[int, int] = CALENDAR_YEARS) -> DataFrame:
     """Every day of the years, both included, with its civil and fiscal periods."""
-    days = f"sequence(make_date({years[0]}, 1, 1), make_date({years[1]}, 12, 31))"
-    return project(
-        spark.sql(f"SELECT explode({days}) AS full_date"),
-        date_key=dates.date_key("full_date"),
-        full_date="full_date",
-        day_of_week="dayofweek(full_date)",
-        day_name="date_format(full_date, 'EEEE')",
-        month="month(full_date)",
-        month_name="date_format(full_date, 'MMMM')",
-        quarter="quarter(full_date)",
-        year="year(full_date)",
-        week_of_year=dates.sunday_week("full_date"),
-        fiscal_year=dates.fiscal_year("full_date"),
-        fiscal_quarter=dates.fiscal_quarter("full_date"),
+    span = F.sequence(F.lit(date(years[0], 1, 1)), F.lit(date(years[1], 12, 31)))
+    day = F.col("full_date")
+    return constant_rows(spark, {"full_date": F.explode(span)}).withColumns(
+        {
+            "date_key": dates.date_key(day),
+            "day_of_week": F.dayofweek(day),
+            "day_name": F.date_format(day, "EEEE"),
+            "month": F.month(day),
+            "month_name": F.date_format(day, "MMMM"),
+            "quarter": F.quarter(day),
+            "year": F.year(day),
+            "week_of_year": dates.sunday_week(day),
+            "fiscal_year": dates.fiscal_year(day),
+            "fiscal_quarter": dates.fiscal_quarter(day),
+        }
     )
 
 

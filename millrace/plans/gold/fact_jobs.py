@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.dates import instant
-from millrace.operators.frames import project
+from millrace.model import ORDER
 from millrace.operators.joins import lookup
 from millrace.operators.versions import compare_snapshots
 from millrace.plans.gold.dimensions import DIM_CUSTOMER, merge_dimension
@@ -21,7 +22,8 @@ from millrace.plans.gold.facts import (
     Fact,
 )
 from millrace.plans.gold.loading import load_gold, merge_fact, repair_late_members
-from millrace.settings import DIMENSION_CUTOFFS, DOCUMENT_CUTOFF
+from millrace.plans.silver.canonical import Silver, merge_records
+from millrace.settings import DIMENSION_CUTOFFS, DOCUMENT_CUTOFF, UNKNOWN_KEY
 from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.storage.warehouse import Warehouse
 
@@ -134,20 +136,29 @@ def gold_fact_shipment(
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge a new batch into the stored order fact and report what became of every order."""
+    """Merge a new batch into the stored order fact and report what became of every order.
+
+    The batch passes through the canonical orders, which remember deletions and change times.
+    So a late older row changes nothing, and only the orders that did change are rebuilt.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     fact = replace(ORDER_BOOK, name="order_totals", dimensions=[])
-    snapshots = []
-    for load, seen in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF):
-        merge_fact(warehouse, seen, fact, load)
-        snapshots.append(fact.table(warehouse).read())
     values = ["date_key", "customer_id", "total_amount", "order_status"]
-    return project(
-        compare_snapshots(*snapshots, fact.grain, values),
-        *fact.grain,
-        action="""CASE change_type WHEN 'new' THEN 'insert' WHEN 'absent' THEN 'delete'
-            WHEN 'changed' THEN 'update' ELSE 'keep' END""",
-        **{name: f"IF(new IS NULL, old.{name}, new.{name})" for name in (*values, fact.key)},
+    snapshots = []
+    for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
+        merge_records(warehouse, batch, ORDER, load)
+        merge_fact(warehouse, Silver(warehouse), fact, load)
+        snapshots.append(fact.table(warehouse).read().select(*fact.grain, *values, fact.key))
+    change = F.col("change_type")
+    action = (
+        F.when(change == "new", "insert")
+        .when(change == "absent", "delete")
+        .when(change == "changed", "update")
+        .otherwise("keep")
+    )
+    compared = compare_snapshots(*snapshots, fact.grain, values)
+    return compared.withColumn("last", F.coalesce("new", "old")).select(
+        *fact.grain, action.alias("action"), *(f"last.{name}" for name in (*values, fact.key))
     )
 
 
@@ -165,8 +176,8 @@ def late_dimension_repair(
     merge_dimension(warehouse, complete, DIM_CUSTOMER, late)
     repair_late_members(warehouse, ORDER_BOOK, DIM_CUSTOMER, late)
 
-    customers = DIM_CUSTOMER.table(warehouse).read()
-    latecomers = customers.where(f"valid_from > {instant(early.at)} OR customer_key < 0")
+    came_late = (F.col("valid_from") > instant(early.at)) | (F.col("customer_key") == UNKNOWN_KEY)
+    latecomers = DIM_CUSTOMER.table(warehouse).read().where(came_late)
     orders = ORDER_BOOK.table(warehouse).read().where("customer_id IS NOT NULL")
     return lookup(orders, latecomers, ["customer_key"], "inner").selectExpr(
         *ORDER_BOOK.grain,

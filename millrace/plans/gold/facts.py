@@ -4,12 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.conditions import broken_checks, passes, present
-from millrace.functions.dates import date_key
-from millrace.functions.money import amount, currency_or_base
+from millrace.functions.conditions import passes, present
+from millrace.functions.money import worth
 from millrace.model import DECIMAL, INVENTORY, ORDER, ORDER_LINE, PURCHASE_LINE, SHIPMENT, Entity
-from millrace.operators.frames import extend, project
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
 from millrace.plans.gold.dimensions import (
@@ -19,7 +18,7 @@ from millrace.plans.gold.dimensions import (
     DIM_VENDOR,
     Dimension,
 )
-from millrace.settings import UNKNOWN_KEY
+from millrace.settings import BASE_CURRENCY, UNKNOWN_KEY
 from millrace.sources.records import Records
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
@@ -28,6 +27,9 @@ POSITION = ["product_sku", "warehouse_code"]
 READING_ORDER = ["last_updated", "change_id"]
 STOCK_MEASURES = ["quantity_on_hand", "quantity_reserved", "quantity_available", "unit_cost"]
 
+ORDER_CHECKS = {"missing_date": "order_date IS NOT NULL", "negative_amount": "total_amount >= 0"}
+LINE_CHECKS = {"negative_measure": "least(quantity_ordered, unit_price, total_amount) >= 0"}
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -55,22 +57,18 @@ class Fact:
     priced: bool = True
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(f"gold_fact_{self.name}", self.grain, partition_by="month_key")
-
-    @property
-    def rejection(self) -> str:
-        """Why a built row cannot be loaded; null if it can."""
-        return broken_checks(self.checks)
+        name = f"gold_fact_{self.name}"
+        return warehouse.table(name, self.grain, partition_by="month_key", surrogate_key=self.key)
 
     def rows(self, source: Records) -> DataFrame:
-        """The rows that a load from the source would store, before any surrogate keys."""
+        """The rows that a load from the source would store, before any keys are added."""
         built = self.build(*(source.live(entity) for entity in self.entities))
-        return extend(built.where(passes(self.checks)), date_key=date_key(self.date))
+        return built.where(passes(self.checks))
 
 
-def _sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    measures = project(
-        lines,
+def line_measures(lines: DataFrame) -> DataFrame:
+    """Order lines under the column names of the sales fact."""
+    return lines.selectExpr(
         *ORDER_LINE.key,
         "product_sku",
         "quantity AS quantity_ordered",
@@ -79,46 +77,43 @@ def _sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "discount_amount",
         "tax_amount",
     )
-    headers = orders.selectExpr(
+
+
+def _sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    headers = orders.select(
         *ORDER.key, "order_date", "customer_id", "warehouse_code", "currency_code", "order_status"
     )
-    return lookup(measures, headers, ORDER.key)
+    return lookup(line_measures(lines), headers, ORDER.key)
+
+
+def _order_book(orders: DataFrame, *details: str) -> DataFrame:
+    columns = ["order_date", "customer_id", "total_amount", "order_status"]
+    return orders.select(*ORDER.key, *columns, *details)
 
 
 def _sales_headers(orders: DataFrame) -> DataFrame:
     """An order stands as a single line of one unit, for sources that deliver no lines."""
-    return project(
-        orders,
-        *ORDER.key,
-        "order_date",
-        "customer_id",
-        "warehouse_code",
-        "total_amount",
-        "currency_code",
-        "order_status",
-        order_line_number="1",
-        product_key=f"{UNKNOWN_KEY}L",
-        quantity_ordered=f"CAST(1 AS {DECIMAL})",
-        unit_price="total_amount",
-        discount_amount=f"CAST(0 AS {DECIMAL})",
+    return _order_book(orders, "warehouse_code", "currency_code").withColumns(
+        {
+            "order_line_number": F.lit(1),
+            "product_key": F.lit(UNKNOWN_KEY).cast("bigint"),
+            "quantity_ordered": F.lit(1).cast(DECIMAL),
+            "unit_price": F.col("total_amount"),
+            "discount_amount": F.lit(0).cast(DECIMAL),
+        }
     )
 
 
-def _order_book(orders: DataFrame) -> DataFrame:
-    return project(orders, *ORDER.key, "order_date", "customer_id", "total_amount", "order_status")
-
-
 def _closing_stock(readings: DataFrame) -> DataFrame:
     """The last reading per position and day. Incomplete readings all stay, to be rejected."""
     day = [*POSITION, "snapshot_date"]
-    unplaced = extend(readings, _alone=f"IF({present(day)}, NULL, inventory_id)")
-    return project(
-        last_per(unplaced, [*day, "_alone"], READING_ORDER),
+    unless_complete = F.when(~present(day), F.col("inventory_id"))
+    return last_per(readings, [*day, unless_complete], READING_ORDER).select(
         *day,
         "source_system",
         "inventory_id",
         *STOCK_MEASURES,
-        inventory_value=amount("quantity_on_hand * unit_cost"),
+        worth("quantity_on_hand", "unit_cost").alias("inventory_value"),
     )
 
 
@@ -139,18 +134,19 @@ def _purchases(lines: DataFrame) -> DataFrame:
 
 def with_unit_price(shipments: DataFrame, lines: DataFrame) -> DataFrame:
     """Shipment lines with the price of the order line that they serve, null without one."""
-    prices = project(lines, *ORDER.key, "unit_price", order_line_number="line_number")
+    prices = lines.selectExpr(*ORDER.key, "line_number AS order_line_number", "unit_price")
     return lookup(shipments, prices, [*ORDER.key, "order_line_number"])
 
 
 def _shipments(shipments: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    own = shipments.selectExpr("source_system", *SHIPMENT.columns)
-    headers = orders.selectExpr(*ORDER.key, "customer_id", "source_currency")
-    return extend(
-        lookup(with_unit_price(own, lines), headers, ORDER.key),
-        total_amount=amount("quantity_shipped * unit_price"),
-        currency_code=currency_or_base("source_currency"),
-    ).drop("source_currency")
+    priced = with_unit_price(shipments.select("source_system", *SHIPMENT.columns), lines)
+    headers = orders.select(*ORDER.key, "customer_id", "currency_code")
+    return lookup(priced, headers, ORDER.key).withColumns(
+        {
+            "total_amount": worth("quantity_shipped", "unit_price"),
+            "currency_code": F.coalesce("currency_code", F.lit(BASE_CURRENCY)),
+        }
+    )
 
 
 SALES = Fact(
@@ -161,15 +157,10 @@ SALES = Fact(
     entities=[ORDER_LINE, ORDER],
     build=_sales_lines,
     scope=ORDER.key,
-    checks={
-        "no_dated_order": "order_date IS NOT NULL",
-        "negative_measure": "least(quantity_ordered, unit_price, total_amount) >= 0",
-    },
+    checks={"no_dated_order": "order_date IS NOT NULL", **LINE_CHECKS},
     dimensions=[DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION],
 )
 
-ORDER_CHECKS = {"missing_date": "order_date IS NOT NULL", "negative_amount": "total_amount >= 0"}
-
 SALES_HEADER = Fact(
     "sales_header",
     key="sales_order_key",
@@ -204,7 +195,10 @@ STOCK = Fact(
     entities=[INVENTORY],
     build=_closing_stock,
     scope=[*POSITION, "snapshot_date"],
-    checks={"missing_position": present(POSITION), "missing_date": "snapshot_date IS NOT NULL"},
+    checks={
+        "missing_position": "product_sku IS NOT NULL AND warehouse_code IS NOT NULL",
+        "missing_date": "snapshot_date IS NOT NULL",
+    },
     dimensions=[DIM_PRODUCT, DIM_LOCATION],
     priced=False,
 )
@@ -237,3 +231,4 @@ SHIPMENTS = Fact(
 )
 
 STAR = (SALES, PROCUREMENT, SHIPMENTS, STOCK)
+FACTS = {fact.name: fact for fact in (*STAR, SALES_HEADER, ORDER_BOOK)}

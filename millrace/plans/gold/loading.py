@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions.conditions import broken_checks
 from millrace.functions.dates import date_key
-from millrace.functions.text import joined_key, quote
+from millrace.functions.text import joined_key
 from millrace.model import Entity
-from millrace.operators.frames import extend, project, union_all
-from millrace.operators.joins import key_hashes, lookup, within
-from millrace.operators.keys import fill_keys, number_rows
+from millrace.operators.frames import union_all
+from millrace.operators.joins import KeySet, lookup
+from millrace.operators.keys import with_unique_keys
 from millrace.operators.versions import compare_snapshots
 from millrace.plans.gold.dimensions import (
     DIMENSIONS,
@@ -27,7 +29,7 @@ from millrace.settings import UNKNOWN_KEY
 from millrace.sources.payloads import to_payload
 from millrace.sources.records import Records
 from millrace.storage.scratch import Scratch
-from millrace.storage.table import REMOVED, Draft, Table
+from millrace.storage.table import REJECTION, REMOVED, Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
 
@@ -38,102 +40,92 @@ def merge_fact(warehouse: Warehouse, source: Records, fact: Fact, load: Load) ->
     dimension for as long as it names the same member. Rejected rows become dead letters.
     """
     table = fact.table(warehouse)
-    key_order = [fact.date, *(column for column in fact.grain if column != fact.date)]
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         inputs = [source.live(entity) for entity in fact.entities]
         stored = table.read() if table.exists else None
         if since:
-            touched = scratch.pin(_touched_scopes(table, source, fact, since))
-            stored, *inputs = (
-                within(rows, fact.scope, touched.rows, touched.size) for rows in (stored, *inputs)
-            )
+            touched = _touched_scopes(table, source, fact, since, scratch)
+            stored, *inputs = map(touched.keep, [stored, *inputs])
         built = fact.build(*inputs)
-        judged = extend(_with_dimension_keys(warehouse, built, fact), _rejection=fact.rejection)
-        pinned = scratch.pin(judged, accepted="count_if(_rejection IS NULL)")
-        accepted = extend(
-            pinned.rows.where("_rejection IS NULL").drop("_rejection"), first_load_id=quote(load.id)
-        )
-
-        def write() -> Draft:
-            if stored is None:
-                last_key = pinned.metrics["accepted"]
-                rows = number_rows(
-                    accepted, key_order, fact.key, after=0, size=last_key, scratch=scratch
-                )
-            else:
-                differences = _differences(stored, accepted, fact, built.columns)
-                rows, last_key = fill_keys(
-                    differences, key_order, fact.key, after=table.state["last_key"], scratch=scratch
-                )
-            draft = table.upserting(rows)
-            draft.state = {"last_key": last_key}
-            return draft
-
-        def quarantine() -> int:
-            letters = project(
-                pinned.rows.where("_rejection IS NOT NULL"),
+        rows = _judged(_with_dimension_keys(warehouse, built, fact), fact, load)
+        if stored is not None:
+            accepted, rejected = rows.where(F.isnull(REJECTION)), rows.where(F.isnotnull(REJECTION))
+            rows = union_all([_differences(stored, accepted, fact, built.columns), rejected])
+        keyed = with_unique_keys(_by_month(rows), fact.key, table.last_key)
+        draft = table.upserting(keyed, rejected=F.count(REJECTION))
+        if draft.metrics["rejected"]:
+            letters = table.set_aside(draft).select(
                 "source_system",
-                source_table=quote(table.name),
-                source_id=joined_key(fact.entities[0].key),
-                payload=to_payload(built.columns),
-                error_message="_rejection",
+                F.lit(table.name).alias("source_table"),
+                joined_key(fact.entities[0].key).alias("source_id"),
+                to_payload(built.columns).alias("payload"),
+                F.col(REJECTION).alias("error_message"),
             )
-            return warehouse.dead_letters.file(table.name, [letters], load.at)
-
-        return together(warehouse.spark, [write, quarantine])[0]
+            warehouse.dead_letters.file(table.name, [letters], load.at)
+        return draft
 
     rejects = partial(source.rejects, fact.entities[0])
     return warehouse.load_table(table, load, prepare, source.position(*fact.entities), rejects)
 
 
-def _touched_scopes(table: Table, source: Records, fact: Fact, since: Position) -> DataFrame:
-    """Hashes of the scopes that changed records are in, or were in when they were loaded."""
+def _touched_scopes(
+    table: Table, source: Records, fact: Fact, since: Position, scratch: Scratch
+) -> KeySet:
+    """The scopes that changed records are in, or were in when they were loaded."""
     changed = [source.latest(entity, since) for entity in fact.entities]
     own_key = fact.entities[0].key
     if not set(fact.scope) <= set(own_key):
         moved = changed[0].select(own_key)
-        changed.append(table.read_near(moved, own_key).join(moved, own_key, "left_semi"))
-    return key_hashes(union_all(rows.select(fact.scope) for rows in changed), fact.scope)
+        changed.append(table.read_near(moved, own_key, scratch).join(moved, own_key, "left_semi"))
+    return KeySet.of(union_all(rows.select(fact.scope) for rows in changed), fact.scope, scratch)
 
 
 def _with_dimension_keys(warehouse: Warehouse, rows: DataFrame, fact: Fact) -> DataFrame:
-    columns, keys = rows.columns, [dimension.key for dimension in fact.dimensions]
+    keys = [dimension.key for dimension in fact.dimensions]
     for dimension in fact.dimensions:
         rows = lookup(rows, dimension.current_keys(warehouse), [dimension.id_column])
     if fact.priced:
         currencies = currency_table(warehouse).read().select("currency_code", "currency_key")
         rows = lookup(rows, currencies, ["currency_code"])
         keys.append("currency_key")
-    return project(
-        rows,
-        *columns,
-        **{key: f"coalesce({key}, {UNKNOWN_KEY})" for key in keys},
-        date_key=date_key(fact.date),
-        month_key=f"int({date_key(fact.date)} DIV 100)",
-    )
+    resolved = {key: F.coalesce(key, F.lit(UNKNOWN_KEY)) for key in keys}
+    return rows.withColumns({**resolved, "date_key": date_key(fact.date)})
+
+
+def _judged(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
+    """A row that breaks a check gets its reasons and no month, which sets it aside."""
+    month_key = F.when(F.isnull(REJECTION), F.expr("int(date_key DIV 100)"))
+    judged = rows.withColumn(REJECTION, broken_checks(fact.checks))
+    return judged.withColumns({"month_key": month_key, "first_load_id": F.lit(load.id)})
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Gather each month into few files that are sorted by day. Spark splits a large month."""
+    return rows.hint("rebalance", "month_key").sortWithinPartitions("month_key", "date_key")
 
 
 def _differences(
     stored: DataFrame, rebuilt: DataFrame, fact: Fact, compared: Sequence[str]
 ) -> DataFrame:
     """The rows to upsert or remove. Those that are new have no surrogate key yet."""
-    values = {name: f"IF(new IS NULL, old.{name}, new.{name})" for name in rebuilt.columns}
-    for dimension in fact.dimensions:
-        renamed = f"old IS NULL OR NOT old.{dimension.id_column} <=> new.{dimension.id_column}"
-        values[dimension.key] = f"IF({renamed}, new.{dimension.key}, old.{dimension.key})"
-    values |= {
-        "first_load_id": "coalesce(old.first_load_id, new.first_load_id)",
-        fact.key: f"old.{fact.key}",
-        REMOVED: "new IS NULL",
-    }
-    changes = compare_snapshots(stored, rebuilt, fact.grain, compared)
-    return project(changes.where("change_type <> 'same'"), **values)
 
+    def old_if(condition: Column, name: str) -> Column:
+        return F.when(condition, F.col(f"old.{name}")).otherwise(F.col(name))
 
-def awaiting_member(facts: DataFrame, dimension: Dimension) -> DataFrame:
-    """The fact rows that name a member which was unknown when they were loaded."""
-    return facts.where(f"{dimension.key} = {UNKNOWN_KEY} AND {dimension.id_column} IS NOT NULL")
+    existed, is_gone = F.isnotnull("old"), F.col(REMOVED)
+    kept = {name: old_if(is_gone, name) for name in (*fact.grain, "month_key")}
+    kept |= {"first_load_id": old_if(existed, "first_load_id"), fact.key: F.col(f"old.{fact.key}")}
+    for dimension in fact.dimensions:
+        same_member = existed & F.equal_null(f"old.{dimension.id_column}", dimension.id_column)
+        kept[dimension.key] = old_if(same_member, dimension.key)
+    return (
+        compare_snapshots(stored, rebuilt, fact.grain, compared)
+        .where("change_type <> 'same'")
+        .select("new.*", "old", F.isnull("new").alias(REMOVED))
+        .withColumns(kept)
+        .drop("old")
+    )
 
 
 def repair_late_members(warehouse: Warehouse, fact: Fact, dimension: Dimension, load: Load) -> int:
@@ -141,10 +133,10 @@ def repair_late_members(warehouse: Warehouse, fact: Fact, dimension: Dimension,
     table = fact.table(warehouse)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        waiting = awaiting_member(table.read(), dimension)
+        waiting = table.read().where(F.col(dimension.key) == UNKNOWN_KEY)
         members = dimension.current_keys(warehouse)
         repaired = lookup(waiting.drop(dimension.key), members, [dimension.id_column], "inner")
-        return table.upserting(repaired.selectExpr(*waiting.columns))
+        return table.upserting(_by_month(repaired.select(waiting.columns)))
 
     repair = Load(f"{load.id}/repair-{dimension.entity.name}", load.at)
     return warehouse.load_table(table, repair, prepare)
@@ -161,8 +153,7 @@ def load_gold(
 ) -> int:
     """Load the dimensions that the facts refer to, then the facts; return the rows written."""
     entities = entities_behind(facts)
-    steps = [partial(load_calendar, warehouse, load)]
-    steps += [
+    steps = [
         partial(merge_dimension, warehouse, source, dimension, load)
         for dimension in DIMENSIONS
         if dimension.entity in entities
@@ -170,6 +161,7 @@ def load_gold(
     if any(fact.priced for fact in facts):
         priced = [entity for entity in PRICED_ENTITIES if entity in entities]
         steps.append(partial(merge_currencies, warehouse, source, load, priced))
+    steps.append(partial(load_calendar, warehouse, load))
     with warehouse.step("gold_load", load) as run:
         run.rows = sum(together(warehouse.spark, steps))
         merges = (partial(merge_fact, warehouse, source, fact, load) for fact in facts)

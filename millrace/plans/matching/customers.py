@@ -3,14 +3,14 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.text import folded
 from millrace.model import CUSTOMER
 from millrace.operators.components import component_roots
-from millrace.operators.frames import aggregate, extend, project, union_all
-from millrace.operators.joins import lookup
-from millrace.operators.latest import CHANGE_ORDER, CHANGE_RANK
-from millrace.operators.similarity import character_grams, similar_sets, tiled_join
+from millrace.operators.joins import lookup, tiled_join
+from millrace.operators.latest import CHANGE_ORDER, change_rank
+from millrace.operators.similarity import character_grams, similar_sets
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
 from millrace.storage.scratch import Scratch
@@ -28,28 +28,25 @@ def golden_customers(source: Records, max_holders: int = MAX_HOLDERS) -> DataFra
     A contact links its holders to the least of them, not to each other, so there are no more
     links than contacts. The group takes its least id and its most recently changed name.
     """
-    live = source.members(
-        CUSTOMER,
-        "party_id",
-        "party_name",
-        *CHANGE_ORDER,
-        contacts=f"array({folded('email')}, regexp_replace(phone, '[^0-9]', ''))",
-    )
-    customers = Scratch(live.sparkSession).pin(live).rows
+    live = source.members(CUSTOMER, "party_id", "party_name", "email", "phone", *CHANGE_ORDER)
+    cleaned = {"email": folded("email"), "phone": F.regexp_replace("phone", "[^0-9]", "")}
+    scratch = Scratch(live.sparkSession)
+    customers = scratch.pin(live.withColumns(cleaned)).rows
+
     contact = ["kind", "contact"]
-    held = customers.selectExpr("party_id AS a", "posexplode(contacts) AS (kind, contact)")
-    holders = aggregate(held.where("contact <> ''"), contact, b="min(a)", holders="count(*)")
-    links = lookup(held, holders.where(f"holders BETWEEN 2 AND {max_holders}"), contact, "inner")
-    roots = project(component_roots(links), "root", party_id="node")
-    members = extend(customers.join(roots, "party_id", "left"), golden_id="nvl(root, party_id)")
-    groups = aggregate(
-        members,
-        ["golden_id"],
-        group_size="count(*)",
-        golden_name=f"max_by(party_name, nvl2(party_name, {CHANGE_RANK}, NULL))",
+    held = customers.unpivot("party_id", list(cleaned), *contact).where("contact <> ''")
+    holders = held.groupBy(contact).agg(F.min("party_id").alias("b"), F.count("*").alias("holders"))
+    shared = holders.where(F.col("holders").between(2, max_holders))
+    links = lookup(held, shared, contact, "inner").selectExpr("party_id AS a", "b")
+    roots = component_roots(links, scratch).withColumnRenamed("node", "party_id")
+
+    members = customers.join(roots, "party_id", "left")
+    members = members.withColumn("golden_id", F.coalesce("root", "party_id"))
+    if_named = F.when(F.isnotnull("party_name"), change_rank())
+    groups = members.groupBy("golden_id").agg(
+        F.count("*").alias("group_size"), F.max_by("party_name", if_named).alias("golden_name")
     )
-    grouped = lookup(members, groups, ["golden_id"])
-    return grouped.selectExpr("party_id", "golden_id", "group_size", "golden_name")
+    return lookup(members.select("party_id", "golden_id"), groups, ["golden_id"])
 
 
 def customer_golden_records(
@@ -66,35 +63,41 @@ def similar_customers(source: Records, threshold: Fraction = NAME_SIMILARITY) ->
     The search runs on distinct spellings, however many customers share one. Only the matches
     are expanded to pairs of customers, in tiles, so a common name does not fall to one task.
     """
-    name = "regexp_replace(trim(lower(party_name)), ' +', ' ')"
-    named = source.members(
-        CUSTOMER, "party_id", block="country", elements=character_grams(name, GRAM_WIDTH)
-    ).where("block IS NOT NULL AND size(elements) > 0")
+    name = F.regexp_replace(F.trim(F.lower("party_name")), " +", " ")
+    named = (
+        source.members(CUSTOMER, "party_id", "party_name", "country AS block")
+        .where(F.isnotnull("block") & (F.length(name) >= GRAM_WIDTH))
+        .select("party_id", "block", character_grams(name, GRAM_WIDTH).alias("elements"))
+    )
+    # A spelling is known by its least holder; the number of holders rides along in its id.
     spelling = ["block", "elements"]
-    spellings = aggregate(named, spelling, id="min(party_id)", holders="double(count(*))")
-    customers = Scratch(named.sparkSession).pin(lookup(named, spellings, spelling)).rows
-
-    distinct = customers.where("party_id = id")
-    alike = similar_sets(distinct.selectExpr("id", *spelling), threshold)
-    shared = project(distinct.where("holders > 1"), id_a="id", id_b="id", similarity="1D")
-    matches = union_all([alike, shared])
-    for side in "ab":
-        holders = project(distinct, **{f"id_{side}": "id", f"holders_{side}": "holders"})
-        matches = lookup(matches, holders, [f"id_{side}"], "inner")
-    sized = extend(matches, match="struct(id_a, id_b)", pairs="holders_a * holders_b")
-    matches = Scratch(named.sparkSession).pin(sized).rows
-
-    def holders_of(side: str, *columns: str) -> DataFrame:
-        held = lookup(customers, extend(matches, id=f"id_{side}"), ["id"], "inner")
-        return project(held, "match", "pairs", f"party_id AS {side}", *columns)
-
-    pairs = tiled_join(holders_of("a", "block", "similarity"), holders_of("b"), "match", "a")
-    return project(
-        pairs.where("match.id_a <> match.id_b OR a < b"),
-        party_id_a="least(a, b)",
-        party_id_b="greatest(a, b)",
-        country="block",
-        similarity="similarity",
+    identity = F.struct(F.min("party_id").alias("first"), F.count("*").alias("holders"))
+    spellings = named.groupBy(spelling).agg(identity.alias("id"))
+    scratch = Scratch(named.sparkSession)
+    customers = scratch.pin(lookup(named, spellings, spelling)).rows
+
+    distinct = customers.where("party_id = id.first").drop("party_id")
+    same = distinct.where("id.holders > 1").selectExpr("id AS id_a", "id AS id_b")
+    alike = similar_sets(distinct, threshold, scratch)
+    sized = alike.unionByName(same.withColumn("similarity", F.lit(1.0))).selectExpr(
+        "struct(id_a.first AS a, id_b.first AS b) AS match",
+        "double(id_a.holders) * id_b.holders AS pairs",
+        "similarity",
+    )
+    return _holder_pairs(customers, scratch.pin(sized).rows)
+
+
+def _holder_pairs(customers: DataFrame, matches: DataFrame) -> DataFrame:
+    """The pairs of customers behind each match of two spellings, or of one with itself."""
+
+    def holders(side: str, *columns: str) -> DataFrame:
+        spelled = customers.selectExpr(f"party_id AS {side}", "id.first", "block AS country")
+        matched = matches.withColumn("first", F.col(f"match.{side}"))
+        return lookup(spelled, matched, ["first"], "inner").select("match", "pairs", side, *columns)
+
+    pairs = tiled_join(holders("a", "country", "similarity"), holders("b"), "match", "a")
+    return pairs.where("match.a <> match.b OR a < b").selectExpr(
+        "least(a, b) AS party_id_a", "greatest(a, b) AS party_id_b", "country", "similarity"
     )
 
 

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, erp_feeds
-from millrace.functions.conditions import passes, present
+from millrace.functions.conditions import is_true, passes, present
 from millrace.functions.dates import instant
-from millrace.functions.text import joined_key, listed, quote
-from millrace.model import DECIMAL
-from millrace.operators.frames import extend, project, union_all
-from millrace.plans.bronze.staging import stage_table, with_load_metadata
+from millrace.functions.text import joined_key
+from millrace.model import DECIMAL, TEXT, TIME
+from millrace.operators.frames import union_all
+from millrace.plans.bronze.staging import not_yet_staged, stage_table, with_load_metadata
 from millrace.session import together
 from millrace.settings import MAX_RETRIES
 from millrace.sources.landing import FULL_LOAD, Landing
@@ -19,8 +20,7 @@ from millrace.sources.payloads import from_payload, object_fields
 from millrace.storage.scratch import Scratch
 from millrace.storage.warehouse import Load, Warehouse
 
-_FEED = "concat(source_system, '_', source_table)"
-_NUMBER = quote(r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z")
+_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _TO_THE_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -31,23 +31,23 @@ def count_retry(warehouse: Warehouse, load: Load, max_retries: int = MAX_RETRIES
     ``retried`` and ``abandoned``.
     """
     table, now = warehouse.dead_letters.table(), instant(load.at)
-    letters = table.read()
-    flagged = extend(
-        letters,
-        retried=f"resolved_at IS NULL AND retry_count < {max_retries} AND error_message IS NOT NULL",
-        abandoned=f"resolved_at IS NULL AND retry_count + int(retried) >= {max_retries}",
+    is_open, count = F.isnull("resolved_at"), F.col("retry_count")
+    retried = is_open & (count < max_retries) & F.isnotnull("error_message")
+    new_count = count + retried.cast("int")
+    abandoned = is_open & (new_count >= max_retries)
+    after = table.read().withColumns(
+        {
+            "retry_count": new_count,
+            "last_retry_at": F.when(retried, now).otherwise(F.col("last_retry_at")),
+            "resolved_at": F.when(abandoned, now).otherwise(F.col("resolved_at")),
+            "retried": retried,
+            "abandoned": abandoned,
+        }
     )
-    updates = {
-        "retry_count": "retry_count + int(retried)",
-        "last_retry_at": f"IF(retried, {now}, last_retry_at)",
-        "resolved_at": f"IF(abandoned, {now}, resolved_at)",
-    }
-    after = project(flagged, **{name: name for name in flagged.columns} | updates)
     with warehouse.step("retry_dead_letters", load) as run:
-        changed = after.where("retried OR abandoned").selectExpr(*letters.columns)
-        draft = table.upserting(changed, retried=f"count_if(last_retry_at = {now})")
-        table.publish(draft)
-        run.rows = draft.metrics["retried"]
+        changed = after.where("retried OR abandoned").drop("retried", "abandoned")
+        table.publish(table.upserting(changed))
+        run.rows = after.where("retried").count()
     return after
 
 
@@ -57,7 +57,7 @@ def retry_dead_letters(
     """Make one retry pass over the delivered dead letters."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dead_letters.adopt(Landing(spark, data_dir).table("dead_letter"))
-    return count_retry(warehouse, FULL_LOAD).selectExpr(
+    return count_retry(warehouse, FULL_LOAD).select(
         "dead_letter_id",
         "source_system",
         "source_table",
@@ -69,19 +69,17 @@ def retry_dead_letters(
     )
 
 
-def _typed(name: str, kind: str) -> str:
+def _typed(name: str, kind: str) -> Column:
     """A payload field in its column's type; null if it cannot be read as one."""
-    text = f"_texts.{name}"
+    text = F.col(f"texts.{name}")
     if kind.startswith("decimal"):
         # The text of a JSON number has been through a double; the decimal reading is exact.
-        exact = f"coalesce(_numbers.{name}, try_cast({text} AS {kind}))"
-        return f"IF({text} RLIKE {_NUMBER}, {exact}, NULL)"
-    if kind == "timestamp_ntz":
+        return F.when(text.rlike(_NUMBER), F.coalesce(f"numbers.{name}", text.try_cast(kind)))
+    if kind == TIME:
         # Only letters that this warehouse filed itself carry fractions of a second.
-        whole, exact = quote(_TO_THE_SECOND + r"\z"), quote(_TO_THE_SECOND + r"\.[0-9]{6}\z")
-        well_formed = f"{text} RLIKE {whole} OR step IS NOT NULL AND {text} RLIKE {exact}"
-        return f"IF({well_formed}, try_cast({text} AS {kind}), NULL)"
-    return f"try_cast({text} AS {kind})"
+        is_own = F.isnotnull("letter.step") & text.rlike(_TO_THE_SECOND + r"\.[0-9]{6}\z")
+        return F.when(text.rlike(_TO_THE_SECOND + r"\z") | is_own, text.try_cast(kind))
+    return text if kind == TEXT else text.try_cast(kind)
 
 
 def _decoded(letters: DataFrame, feed: Feed) -> DataFrame:
@@ -90,24 +88,26 @@ def _decoded(letters: DataFrame, feed: Feed) -> DataFrame:
     A payload without a change id gets a negative one made from its letter's id, which no real
     delivery has. Rows that this warehouse rejected stay invalid while they break the checks.
     """
-    decimals = listed(f"{c} {kind}" for c, kind in feed.types.items() if kind.startswith("decimal"))
-    parsed = extend(
-        letters,
-        letter="struct(*)",
-        _texts=object_fields("payload", feed.types),
-        _numbers=from_payload("payload", decimals or "unused int"),
+    decimals = [f"{name} {kind}" for name, kind in feed.types.items() if kind.startswith("decimal")]
+    parsed = letters.select(
+        F.struct("*").alias("letter"),
+        object_fields("payload", feed.types).alias("texts"),
+        from_payload("payload", ", ".join(decimals) or "change_id bigint").alias("numbers"),
     )
     columns = {name: _typed(name, kind) for name, kind in feed.types.items()}
-    defaults = {"change_id": "~dead_letter_id", "is_deleted": "false", "extracted_at": "created_at"}
-    columns |= {name: f"coalesce({columns[name]}, {value})" for name, value in defaults.items()}
-    rows = project(parsed, "letter", _readable="_texts IS NOT NULL", **columns)
-    complete = present([*feed.record_key, feed.watermark_column])
-    return extend(
-        rows,
-        outcome=f"""CASE WHEN NOT _readable THEN 'malformed'
-            WHEN {complete} AND (letter.step IS NULL OR {passes(feed.checks)}) THEN 'replayed'
-            ELSE 'invalid' END""",
+    defaults = {
+        "change_id": F.bitwise_not("letter.dead_letter_id"),
+        "is_deleted": F.lit(False),
+        "extracted_at": F.col("letter.created_at"),
+    }
+    columns |= {name: F.coalesce(columns[name], value) for name, value in defaults.items()}
+    is_complete = present([*feed.record_key, feed.watermark_column])
+    outcome = (
+        F.when(F.isnull("texts"), "malformed")
+        .when(is_complete & (F.isnull("letter.step") | passes(feed.checks)), "replayed")
+        .otherwise("invalid")
     )
+    return parsed.withColumns(columns).withColumn("outcome", outcome).drop("texts", "numbers")
 
 
 def replay_letters(
@@ -118,45 +118,39 @@ def replay_letters(
     Returns the outcome of every letter that was open. Watermarks do not move. If the job stops
     between staging and resolving, its rerun recognises the staged rows by their change ids.
     """
-    feeds = feeds or erp_feeds()
+    feeds, scratch = feeds or erp_feeds(), Scratch(warehouse.spark)
     table = warehouse.dead_letters.table()
     letters = table.read().where("resolved_at IS NULL")
+    feed_name, has_payload = joined_key(["source_system", "source_table"]), F.isnotnull("payload")
+    replayed = F.col("outcome") == "replayed"
 
     def restage(feed: Feed) -> DataFrame:
-        own = letters.where(f"payload IS NOT NULL AND {_FEED} = {quote(feed.name)}")
-        decoded = Scratch(warehouse.spark).pin(_decoded(own, feed)).rows
-        rows = decoded.where("outcome = 'replayed'").dropDuplicates(["change_id"])
+        own = letters.where(has_payload & (feed_name == feed.name))
+        decoded = scratch.pin(_decoded(own, feed)).rows
         stage = stage_table(warehouse, feed)
-        if stage.exists:
-            staged = stage.read_near(rows, ["change_id"]).select("change_id")
-            rows = rows.join(staged, "change_id", "left_anti")
+        rows = not_yet_staged(decoded.where(replayed).dropDuplicates(["change_id"]), stage, scratch)
         stage.publish(stage.appending(with_load_metadata(rows, feed, load)))
-        return project(
-            decoded,
+        amount = F.col(feed.amount_column) if feed.amount_column else F.lit(None)
+        return decoded.select(
             "letter",
             "outcome",
-            record_key=joined_key(feed.record_key),
-            change_time=feed.watermark_column,
-            amount=f"CAST({feed.amount_column or 'NULL'} AS {DECIMAL})",
+            F.when(replayed, joined_key(feed.record_key)).alias("record_key"),
+            F.when(replayed, F.col(feed.watermark_column)).alias("change_time"),
+            F.when(replayed, amount.cast(DECIMAL)).alias("amount"),
         )
 
     with warehouse.step("dead_letter_replay", load) as run:
-        decoded = union_all(together(warehouse.spark, (partial(restage, feed) for feed in feeds)))
-        resolved = {name: f"letter.{name}" for name in letters.columns}
-        resolved["resolved_at"] = instant(load.at)
-        draft = table.upserting(project(decoded.where("outcome = 'replayed'"), **resolved))
+        judged = union_all(together(warehouse.spark, (partial(restage, feed) for feed in feeds)))
+        resolved = judged.where(replayed).select("letter.*")
+        draft = table.upserting(resolved.withColumn("resolved_at", instant(load.at)))
         table.publish(draft)
         run.rows = draft.part.rows
 
-    known = f"({_FEED} IN ({listed(quote(feed.name) for feed in feeds)})) IS TRUE"
-    unusable = project(
-        letters.where(f"payload IS NULL OR NOT {known}"),
-        "dead_letter_id",
-        outcome="IF(payload IS NULL, 'no_payload', 'unknown_source')",
-    )
-    details = ("record_key", "change_time", "amount")
-    shown = {name: f"IF(outcome = 'replayed', {name}, NULL)" for name in details}
-    return union_all([project(decoded, "letter.dead_letter_id", "outcome", **shown), unusable])
+    is_known = is_true(feed_name.isin([feed.name for feed in feeds]))
+    reason = F.when(has_payload, "unknown_source").otherwise("no_payload").alias("outcome")
+    unusable = letters.where(~(has_payload & is_known)).select("dead_letter_id", reason)
+    details = ["outcome", "record_key", "change_time", "amount"]
+    return union_all([judged.select("letter.dead_letter_id", *details), unusable])
 
 
 def dead_letter_replay(

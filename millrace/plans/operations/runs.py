@@ -1,11 +1,12 @@
 """Reports on a run log, be it a delivered ``job_log`` or a warehouse's own."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.dates import boundaries_between, instant
-from millrace.operators.frames import aggregate, extend, project
 from millrace.operators.latest import last_per
 from millrace.operators.percentiles import exact_percentiles
 from millrace.settings import AS_OF
@@ -14,31 +15,43 @@ from millrace.storage.scratch import Scratch
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Load, Warehouse
 
-SUCCESS_TARGET = "0.995"
+SUCCESS_TARGET = Decimal("0.995")
+PERCENTS = (50, 95, 99)
 
-_DURATION = boundaries_between("start_time", "end_time", "1 MILLISECOND")
+_RECORD_ORDER = ["created_at", "log_id"]
 
 
 def _job_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).table("job_log")
 
 
+def _timed(records: DataFrame) -> DataFrame:
+    elapsed = boundaries_between(F.col("start_time"), F.col("end_time"), timedelta(milliseconds=1))
+    return records.withColumn("duration_ms", elapsed)
+
+
 def _runs(log: DataFrame) -> DataFrame:
-    return extend(last_per(log, ["job_id"], ["created_at", "log_id"]), duration_ms=_DURATION)
+    return last_per(log, ["job_id"], _RECORD_ORDER)
 
 
 def _successes(log: DataFrame) -> DataFrame:
-    return _runs(log).where("status = 'Success' AND end_time IS NOT NULL")
+    return _timed(_runs(log).where("status = 'Success' AND end_time IS NOT NULL"))
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    """The exact quotient with its fraction dropped; null if the divisor is 0."""
+    return F.call_function("div", dividend, F.nullif(divisor, F.lit(0)))
 
 
 def run_states(log: DataFrame) -> DataFrame:
     """The last record of every run, its duration, and how many records the run has."""
-    record = "struct(job_name, status, start_time, end_time, rows_processed, error_message)"
-    runs = aggregate(
-        log, ["job_id"], last=f"max_by({record}, struct(created_at, log_id))", records="count(*)"
+    shown = ["job_name", "status", "start_time", "end_time", "rows_processed", "error_message"]
+    runs = log.groupBy("job_id").agg(
+        F.max_by(F.struct(*shown), F.struct(*_RECORD_ORDER)).alias("last"),
+        F.count("*").alias("record_count"),
     )
-    duration = boundaries_between("last.start_time", "last.end_time", "1 MILLISECOND")
-    return project(runs, "job_id", "last.*", duration_ms=duration, record_count="records")
+    states = _timed(runs.select("job_id", "last.*", "record_count"))
+    return states.select("job_id", *shown, "duration_ms", "record_count")
 
 
 def job_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,26 +61,24 @@ def job_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_statistics(log: DataFrame, scratch: Scratch) -> DataFrame:
     """Durations, exact percentiles and rows of the successful runs per job and day."""
-    day = ["job_name", "run_date"]
-    histogram = aggregate(
-        extend(_successes(log), run_date="to_date(start_time)"),
-        [*day, "duration_ms"],
-        frequency="count(*)",
-        processed="sum(rows_processed)",
-    )
-    elapsed = "sum(CAST(duration_ms AS decimal(18,0)) * frequency)"
-    return exact_percentiles(
-        scratch.pin(histogram).rows,
-        day,
-        "duration_ms",
-        {f"p{percent}_duration_ms": percent for percent in (50, 95, 99)},
-        run_count="sum(frequency)",
-        total_rows="sum(processed)",
-        min_duration_ms="CAST(min(duration_ms) AS decimal(18,2))",
-        max_duration_ms="CAST(max(duration_ms) AS decimal(18,2))",
-        # Cut to thousandths before rounding: a decimal quotient would be rounded twice.
-        avg_duration_ms=f"CAST(({elapsed} * 1000 DIV sum(frequency)) * 0.001 AS decimal(18,2))",
+    day, duration = ["job_name", "run_date"], F.col("duration_ms")
+    histogram = (
+        _successes(log)
+        .groupBy("job_name", F.to_date("start_time").alias("run_date"), duration)
+        .agg(F.count("*").alias("frequency"), F.sum("rows_processed").alias("processed"))
     )
+    runs, elapsed = F.sum("frequency"), F.sum(duration.cast("decimal(18,0)") * F.col("frequency"))
+    # Cut to thousandths before rounding: a decimal quotient would be rounded twice.
+    mean = _quotient(elapsed * 1000, runs) * Decimal("0.001")
+    totals = [
+        runs.alias("run_count"),
+        F.sum("processed").alias("total_rows"),
+        F.min(duration).cast("decimal(18,2)").alias("min_duration_ms"),
+        F.max(duration).cast("decimal(18,2)").alias("max_duration_ms"),
+        mean.cast("decimal(18,2)").alias("avg_duration_ms"),
+    ]
+    percents = {f"p{percent}_duration_ms": percent for percent in PERCENTS}
+    return exact_percentiles(scratch.pin(histogram).rows, day, "duration_ms", percents, totals)
 
 
 def update_statistics(warehouse: Warehouse, log: DataFrame, load: Load) -> Table:
@@ -89,23 +100,22 @@ def job_stats_daily(
 
 def success_rates(log: DataFrame) -> DataFrame:
     """Outcomes per job and week, and the share of finished runs that succeeded."""
-    monday = "date_sub(to_date(start_time), weekday(to_date(start_time)))"
-    weeks = aggregate(
-        extend(_runs(log), week_start=monday),
-        ["job_name", "week_start"],
-        succeeded="count_if(status = 'Success')",
-        failed="count_if(status = 'Failed')",
-        cancelled="count_if(status = 'Cancelled')",
-        unfinished="count_if(status NOT IN ('Success', 'Failed', 'Cancelled'))",
-        last_error="max_by(error_message, IF(status = 'Failed', struct(start_time, log_id), NULL))",
-    )
-    finished = "nullif(succeeded + failed + cancelled, 0)"
-    return project(
-        weeks,
-        "* EXCEPT (last_error)",
-        success_rate=f"succeeded / {finished}",
-        meets_target=f"succeeded >= {SUCCESS_TARGET} * {finished}",
-        last_error="last_error",
+    day, status = F.to_date("start_time"), F.col("status")
+    if_failed = F.when(status == "Failed", F.struct("start_time", "log_id"))
+    succeeded = F.count_if(status == "Success")
+    finished = F.count_if(status.isin("Success", "Failed", "Cancelled"))
+    return (
+        _runs(log)
+        .groupBy("job_name", F.date_sub(day, F.weekday(day)).alias("week_start"))
+        .agg(
+            succeeded.alias("succeeded"),
+            F.count_if(status == "Failed").alias("failed"),
+            F.count_if(status == "Cancelled").alias("cancelled"),
+            (F.count("*") - finished).alias("unfinished"),
+            F.try_divide(succeeded, finished).alias("success_rate"),
+            F.when(finished > 0, succeeded >= finished * SUCCESS_TARGET).alias("meets_target"),
+            F.max_by("error_message", if_failed).alias("last_error"),
+        )
     )
 
 
@@ -118,17 +128,22 @@ def slow_jobs(
     log: DataFrame, as_of: datetime, days: int = 7, threshold_ms: int = 5000
 ) -> DataFrame:
     """The jobs whose recent successes took longer than the threshold on average, slowest first."""
-    recent = log.where(f"status = 'Success' AND start_time >= {instant(as_of - timedelta(days))}")
-    jobs = aggregate(
-        extend(recent, duration_ms=_DURATION),
-        ["job_name"],
-        execution_count="count(*)",
-        avg_duration_ms="sum(CAST(duration_ms AS decimal(28,0))) DIV nullif(count(duration_ms), 0)",
-        max_duration_ms="max(duration_ms)",
-        min_duration_ms="min(duration_ms)",
-        last_run="max(end_time)",
+    duration = F.col("duration_ms")
+    mean = _quotient(F.sum(duration.cast("decimal(18,0)")), F.count(duration))
+    recent = log.where(F.col("start_time") >= instant(as_of - timedelta(days)))
+    jobs = (
+        _timed(recent.where("status = 'Success'"))
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("execution_count"),
+            mean.alias("avg_duration_ms"),
+            F.max(duration).alias("max_duration_ms"),
+            F.min(duration).alias("min_duration_ms"),
+            F.max("end_time").alias("last_run"),
+        )
     )
-    return jobs.where(f"avg_duration_ms > {threshold_ms}").sort("avg_duration_ms", ascending=False)
+    slow = jobs.where(F.col("avg_duration_ms") > threshold_ms)
+    return slow.orderBy(F.desc("avg_duration_ms"), "job_name")
 
 
 def diag_slow_jobs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -138,15 +153,17 @@ def diag_slow_jobs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Duration percentiles per job, from mergeable summaries with a rank error of 1 / accuracy."""
-    jobs = aggregate(
-        _successes(log),
-        ["job_name"],
-        run_count="count(*)",
-        min_duration_ms="min(duration_ms)",
-        max_duration_ms="max(duration_ms)",
-        ranks=f"percentile_approx(duration_ms, array(0.5, 0.95, 0.99), {accuracy})",
+    ranks = F.percentile_approx("duration_ms", [percent / 100 for percent in PERCENTS], accuracy)
+    return (
+        _successes(log)
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.min("duration_ms").alias("min_duration_ms"),
+            F.max("duration_ms").alias("max_duration_ms"),
+            *(ranks[place].alias(f"p{percent}_ms") for place, percent in enumerate(PERCENTS)),
+        )
     )
-    return project(jobs, "* EXCEPT (ranks)", p50_ms="ranks[0]", p95_ms="ranks[1]", p99_ms="ranks[2]")
 
 
 def job_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,29 +175,26 @@ def duration_model(log: DataFrame, recent_from: datetime) -> DataFrame:
     """Per job, a least-squares line of duration on rows, and how recent runs compare with it.
 
     ``slowdown`` is the time that the recent runs took over the time that the line predicts.
+    Fitting and scoring only need sums, so both happen in one aggregate.
     """
-    runs = extend(_successes(log), trains=f"start_time < {instant(recent_from)}")
-    jobs = aggregate(
-        runs,
-        ["job_name"],
-        training_runs="count_if(trains)",
-        recent_runs="count_if(NOT trains)",
-        mean_rows="avg(IF(trains, rows_processed, NULL))",
-        mean_ms="avg(IF(trains, duration_ms, NULL))",
-        ms_per_row="coalesce(regr_slope(IF(trains, duration_ms, NULL), rows_processed), 0)",
-        recent_rows="sum(IF(trains, NULL, rows_processed))",
-        recent_ms="sum(IF(trains, NULL, double(duration_ms)))",
-    )
-    fitted = extend(jobs.where("training_runs > 0"), base_ms="mean_ms - ms_per_row * mean_rows")
-    expected = "(recent_runs * base_ms + ms_per_row * recent_rows)"
-    return project(
-        fitted,
-        "job_name",
-        "training_runs",
-        "recent_runs",
-        "base_ms",
-        "ms_per_row",
-        slowdown=f"IF({expected} > 0, recent_ms / {expected}, NULL)",
+    trains = F.col("start_time") < instant(recent_from)
+    rows, duration = F.col("rows_processed").cast("double"), F.col("duration_ms").cast("double")
+    x, y = F.when(trains, rows), F.when(trains, duration)
+    slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(0.0)
+    base = F.avg(y) - slope * F.avg(x)
+    recent_runs = F.count_if(~trains)
+    expected = recent_runs * base + slope * F.sum(F.when(~trains, rows))
+    return (
+        _successes(log)
+        .groupBy("job_name")
+        .agg(
+            F.count(x).alias("training_runs"),
+            recent_runs.alias("recent_runs"),
+            base.alias("base_ms"),
+            slope.alias("ms_per_row"),
+            F.when(expected > 0, F.sum(F.when(~trains, duration)) / expected).alias("slowdown"),
+        )
+        .where("training_runs > 0")
     )
 
 

@@ -3,11 +3,14 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.dates import boundaries_between, instant, seconds_between
-from millrace.operators.frames import aggregate, extend, project
+from millrace.config.feeds import all_feeds
+from millrace.functions.conditions import is_true
+from millrace.functions.dates import boundaries_between, instant, whole_seconds
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
+from millrace.plans.bronze.staging import stage_loads
 from millrace.settings import WATERMARK_RETENTION_DAYS
 from millrace.sources.landing import Landing
 from millrace.storage.scratch import Scratch
@@ -19,16 +22,21 @@ SOURCE = ["source_system", "source_table"]
 
 def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, how many changes landed within the 15-minute and 4-hour targets."""
-    deliveries = Landing(spark, data_dir).deliveries()
-    changes = project(deliveries, "feed", "change_id", "change_time", "extracted_at").distinct()
-    return aggregate(
-        extend(changes, landed_date="to_date(extracted_at)", lag="extracted_at - change_time"),
-        ["feed", "landed_date"],
-        changes="count(*)",
-        untimed="count_if(lag IS NULL)",
-        within_15_min="count_if(lag <= INTERVAL 15 MINUTES)",
-        within_4_hours="count_if(lag <= INTERVAL 4 HOURS)",
-        max_lag_seconds=f"max({seconds_between('change_time', 'extracted_at')})",
+    changes = Landing(spark, data_dir).deliveries().drop("record_key").distinct()
+    lag = F.col("extracted_at") - F.col("change_time")
+    return changes.groupBy("feed", F.to_date("extracted_at").alias("landed_date")).agg(
+        F.count("*").alias("changes"),
+        F.count_if(F.isnull("change_time")).alias("untimed"),
+        F.count_if(lag <= timedelta(minutes=15)).alias("within_15_min"),
+        F.count_if(lag <= timedelta(hours=4)).alias("within_4_hours"),
+        whole_seconds(F.max(lag)).alias("max_lag_seconds"),
+    )
+
+
+def published_watermarks(warehouse: Warehouse) -> DataFrame:
+    """One record per load of each stage table, with the watermark that it left."""
+    return stage_loads(warehouse, list(all_feeds().values())).selectExpr(
+        *SOURCE, "watermark_column", "watermark AS last_watermark_value", "loaded_at AS updated_at"
     )
 
 
@@ -37,12 +45,11 @@ def staleness(watermarks: DataFrame, as_of: datetime, threshold_hours: int = 24)
 
     A source that was never updated is stale too.
     """
-    hours = boundaries_between("updated_at", instant(as_of), "1 HOUR")
-    return extend(
-        last_per(watermarks, SOURCE, ["updated_at"]),
-        hours_since_update=hours,
-        status=f"IF({hours} <= {threshold_hours}, 'OK', 'STALE')",
-    ).sort("updated_at")
+    hours = boundaries_between(F.col("updated_at"), instant(as_of), timedelta(hours=1))
+    status = F.when(hours <= threshold_hours, "OK").otherwise("STALE")
+    newest = last_per(watermarks, SOURCE, ["updated_at", "last_watermark_value"])
+    aged = newest.withColumns({"hours_since_update": hours, "status": status})
+    return aged.orderBy("updated_at", *SOURCE)
 
 
 def watermark_history(warehouse: Warehouse) -> Table:
@@ -57,13 +64,14 @@ def purge_watermarks(
     A source's newest record never expires, since losing it would force a full reload.
     """
     table = watermark_history(warehouse)
-    newest = aggregate(history, SOURCE, _newest="max(updated_at)")
-    limit = f"least(_newest, {instant(load.at - timedelta(days))})"
-    judged = project(
-        lookup(history, newest, SOURCE), *history.columns, _expired=f"(updated_at < {limit}) IS TRUE"
-    )
+    # As a struct, a feed without a source system of its own still finds its records.
+    records = history.withColumn("source", F.struct(*SOURCE))
+    newest = records.groupBy("source").agg(F.max("updated_at").alias("newest"))
+    expired = F.col("updated_at") < F.least("newest", instant(load.at - timedelta(days)))
+    judged = lookup(records, newest, ["source"])
+    judged = judged.select(*history.columns, is_true(expired).alias("expired"))
     with warehouse.step("cleanup_old_watermarks", load) as run, Scratch(warehouse.spark) as scratch:
-        pinned = scratch.pin(judged, expired="count_if(_expired)")
-        table.publish(table.replacing(pinned.rows.where("NOT _expired").drop("_expired")))
+        pinned = scratch.pin(judged, expired=F.count_if("expired"))
+        table.publish(table.replacing(pinned.rows.where("NOT expired").drop("expired")))
         run.rows = pinned.metrics["expired"]
         return run.rows

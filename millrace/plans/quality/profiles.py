@@ -1,12 +1,16 @@
 """Profiles of what the feeds deliver: missing values, repeats and breadth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, erp_feeds
+from millrace.functions.conditions import present
 from millrace.functions.dates import month_start
-from millrace.functions.text import joined_key, listed, quote
-from millrace.operators.frames import aggregate, extend, project, union_all
+from millrace.functions.text import joined_key
+from millrace.operators.frames import union_all
+from millrace.operators.joins import KeySet
 from millrace.sources.landing import Landing
+from millrace.storage.scratch import Scratch
 
 # 2 ** 14 registers per sketch keep the standard error of a distinct count under 1 %.
 SKETCH_BITS = 14
@@ -14,21 +18,28 @@ SKETCH_BITS = 14
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Null and blank counts for every column, taken in one pass."""
-    per_column = listed(
-        f"""struct({quote(name)} AS column_name, count(*) AS row_count,
-            count(*) - count({name}) AS null_count,
-            {f"count_if(trim({name}) = '')" if kind == "string" else "0L"} AS blank_count)"""
-        for name, kind in rows.dtypes
+    blanks = [F.count_if(F.trim(c) == "") if t == "string" else F.lit(0) for c, t in rows.dtypes]
+    counts = rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit(rows.columns).alias("column_name"),
+        F.array(*map(F.count, rows.columns)).alias("filled"),
+        F.array(*blanks).alias("blank_count"),
+    )
+    per_column = F.inline(F.arrays_zip("column_name", "filled", "blank_count"))
+    return counts.select("row_count", per_column).selectExpr(
+        "column_name",
+        "row_count",
+        "row_count - filled AS null_count",
+        "blank_count",
+        "try_divide(row_count - filled, row_count) AS null_share",
     )
-    counts = project(rows, counts=f"array({per_column})").selectExpr("inline(counts)")
-    return extend(counts, null_share="try_divide(null_count, row_count)")
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and the blank values in every column of the ERP feeds."""
     landing = Landing(spark, data_dir)
     return union_all(
-        missing_values(landing.read(feed)).selectExpr(f"{quote(feed.name)} AS feed", "*")
+        missing_values(landing.read(feed)).select(F.lit(feed.name).alias("feed"), "*")
         for feed in erp_feeds()
     )
 
@@ -37,37 +48,37 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record versions that came more than once.
 
     Their ``kind`` is 'repeated' for one delivery seen again, 'resent' for the same content under
-    a new change id, and 'conflict' if the content differs.
+    a new change id, and 'conflict' if the content differs. A narrow first pass finds the
+    versions with several rows, and only the contents of those are compared.
     """
     landing = Landing(spark, data_dir)
 
     def contents(feed: Feed) -> DataFrame:
-        return project(
-            landing.read(feed),
+        return landing.read(feed).select(
+            F.lit(feed.name).alias("feed"),
+            joined_key(feed.record_key).alias("record_key"),
+            F.col(feed.watermark_column).alias("change_time"),
             "change_id",
-            feed=quote(feed.name),
-            record_key=joined_key(feed.record_key),
-            change_time=feed.watermark_column,
-            content=f"array({listed(f'string({name})' for name in [*feed.columns, 'is_deleted'])})",
+            F.struct(*feed.columns, "is_deleted").alias(feed.name),
         )
 
-    version = ["feed", "record_key", "change_time"]
-    rows = union_all(map(contents, erp_feeds())).dropna(subset=version)
-    variants = aggregate(
-        rows, [*version, "content"], copies="count(*)", changes="count(DISTINCT change_id)"
+    feeds, version = erp_feeds(), ["feed", "record_key", "change_time"]
+    rows = union_all(map(contents, feeds)).where(present(version))
+    repeated = KeySet.of(rows, version, Scratch(spark), more_than=1).keep(rows)
+    variants = repeated.groupBy(*version, *(feed.name for feed in feeds)).agg(
+        F.count("*").alias("copies"), F.count_distinct("change_id").alias("changes")
     )
-    versions = aggregate(
-        variants,
-        version,
-        row_count="sum(copies)",
-        change_count="sum(changes)",
-        variant_count="count(*)",
+    versions = variants.groupBy(version).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum("changes").alias("change_count"),
+        F.count("*").alias("variant_count"),
     )
-    return extend(
-        versions.where("row_count > 1"),
-        kind="""CASE WHEN variant_count > 1 THEN 'conflict'
-            WHEN change_count > 1 THEN 'resent' ELSE 'repeated' END""",
+    kind = (
+        F.when(F.col("variant_count") > 1, "conflict")
+        .when(F.col("change_count") > 1, "resent")
+        .otherwise("repeated")
     )
+    return versions.where("row_count > 1").withColumn("kind", kind)
 
 
 def feed_key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +87,16 @@ def feed_key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     One HyperLogLog sketch per month is built in a single pass; the running figure merges them.
     """
     # Keys are hashed first because the sketch would skip the empty string.
-    keys = project(
-        Landing(spark, data_dir).deliveries(),
-        "feed",
-        month=month_start("extracted_at"),
-        key="IF(record_key IS NULL, NULL, xxhash64(record_key))",
-    )
-    monthly = aggregate(
-        keys, ["feed", "month"], row_count="count(*)", sketch=f"hll_sketch_agg(key, {SKETCH_BITS})"
+    key = F.when(F.isnotnull("record_key"), F.xxhash64("record_key"))
+    deliveries = Landing(spark, data_dir).deliveries()
+    monthly = deliveries.groupBy("feed", month_start("extracted_at").alias("month")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(key, SKETCH_BITS).alias("sketch")
     )
-    to_date = "hll_union_agg(sketch) OVER (PARTITION BY feed ORDER BY month)"
-    return project(
-        monthly,
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("feed").orderBy("month"))
+    return monthly.select(
         "feed",
         "month",
         "row_count",
-        distinct_keys="hll_sketch_estimate(sketch)",
-        distinct_keys_to_date=f"hll_sketch_estimate({to_date})",
+        F.hll_sketch_estimate("sketch").alias("distinct_keys"),
+        F.hll_sketch_estimate(so_far).alias("distinct_keys_to_date"),
     )

@@ -3,18 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.conditions import passes, present
+from millrace.functions.conditions import any_of, is_true, passes, present
 from millrace.functions.dates import instant
-from millrace.functions.money import amount, amount_or_zero, total
-from millrace.functions.text import quote
+from millrace.functions.money import amount, or_zero, total
 from millrace.model import ORDER, ORDER_LINE
-from millrace.operators.frames import aggregate, extend, project, union_all
-from millrace.operators.latest import CHANGE_RANK
-from millrace.plans.gold.facts import ORDER_CHECKS, SALES
+from millrace.operators.frames import union_all
+from millrace.operators.latest import CHANGE_ORDER, change_rank
+from millrace.plans.gold.facts import LINE_CHECKS, ORDER_CHECKS, line_measures
 from millrace.settings import DOCUMENT_CUTOFF
 from millrace.sources.landing import Landing
-from millrace.sources.records import Records
+from millrace.sources.records import Records, newest_per_feed
 
 
 def lineage_trace(
@@ -26,97 +26,99 @@ def lineage_trace(
     stale if its newest change came too late for the watermark.
     """
     changes = Landing(spark, data_dir).changes(ORDER)
-    early = f"extracted_at < {instant(cutoff)}"
-    marks = aggregate(changes.where(early), ["feed"], mark="max(last_modified)").dropna().collect()
-    passed_by = " OR ".join(
-        f"feed = {quote(feed)} AND (last_modified > {instant(mark)}) IS NOT TRUE"
-        for feed, mark in marks
+    is_early = F.col("extracted_at") < instant(cutoff)
+    passed_by = any_of(
+        (F.col("feed") == feed) & ~is_true(F.col("last_modified") > instant(watermark))
+        for feed, watermark in newest_per_feed(changes.where(is_early), "last_modified").items()
     )
-    traced = project(
-        changes.where(present(ORDER.key)),
+    traced = changes.where(present(ORDER.key)).select(
         *ORDER.key,
-        "change_id",
-        "last_modified",
-        "is_deleted",
-        staged=f"{early} OR NOT ({passed_by or 'false'})",
-        loadable=passes(ORDER_CHECKS),
+        *CHANGE_ORDER,
+        (is_early | ~passed_by).alias("staged"),
+        (~F.col("is_deleted")).alias("exists"),
+        (~F.col("is_deleted") & passes(ORDER_CHECKS)).alias("loadable"),
     )
-    last_staged = f"IF(staged, {CHANGE_RANK}, NULL)"
-    orders = aggregate(
-        traced.distinct(),
-        ORDER.key,
-        source_changes="count(*)",
-        staged_changes="count_if(staged)",
-        in_silver=f"max_by(NOT is_deleted, {last_staged}) IS TRUE",
-        in_gold=f"max_by(NOT is_deleted AND loadable, {last_staged}) IS TRUE",
-        is_stale=f"NOT max_by(staged, {CHANGE_RANK})",
-    )
-    return project(
-        orders,
-        "* EXCEPT (is_stale)",
-        lost_at="""CASE WHEN staged_changes = 0 THEN 'bronze'
-            WHEN NOT in_silver THEN 'silver' WHEN NOT in_gold THEN 'gold' END""",
-        is_stale="is_stale",
+    if_staged = F.when(F.col("staged"), change_rank())
+    staged = F.count_if("staged")
+    in_silver, in_gold = (is_true(F.max_by(flag, if_staged)) for flag in ("exists", "loadable"))
+    lost_at = F.when(staged == 0, "bronze").when(~in_silver, "silver").when(~in_gold, "gold")
+    return (
+        traced.distinct()
+        .groupBy(ORDER.key)
+        .agg(
+            F.count("*").alias("source_changes"),
+            staged.alias("staged_changes"),
+            in_silver.alias("in_silver"),
+            in_gold.alias("in_gold"),
+            lost_at.alias("lost_at"),
+            (~F.max_by("staged", change_rank())).alias("is_stale"),
+        )
     )
 
 
-def reconciled_layers(source: Records, sales: DataFrame) -> DataFrame:
-    """Order counts and amounts per source and day in stage, in silver and in the sales fact."""
+def reconciled_layers(source: Records, sales_lines: DataFrame) -> DataFrame:
+    """Order counts and amounts per source and day in stage, in silver and in the sales fact.
+
+    The sales lines are summed per order first, and count under the day of their live order.
+    """
     day = ["source_system", "order_date"]
-    staged = source.changes(ORDER).select(*day, "feed", "change_id").distinct()
-    sold = aggregate(sales, [*day, "order_number"], lines="count(*)", sold="sum(total_amount)")
-    layers = [
-        project(staged, *day, layer="'stage'"),
-        project(source.live(ORDER), *day, layer="'silver'", ordered="total_amount"),
-        project(sold, *day, "lines", "sold", layer="'gold'"),
-    ]
-    totals = aggregate(
-        union_all(layers),
-        day,
-        stage_rows="count_if(layer = 'stage')",
-        silver_orders="count_if(layer = 'silver')",
-        silver_amount=total("ordered"),
-        gold_orders="count_if(layer = 'gold')",
-        gold_lines="coalesce(sum(lines), 0)",
-        gold_amount=total("sold"),
+    changes = source.changes(ORDER).groupBy(*day, "feed")
+    staged = changes.agg(F.count_distinct("change_id").alias("changes"))
+    sold = sales_lines.groupBy(ORDER.key).agg(
+        F.struct(F.count("*").alias("lines"), F.sum("total_amount").alias("amount")).alias("sold")
+    )
+    orders = (
+        source.live(ORDER)
+        .join(sold, ORDER.key, "left")
+        .selectExpr(*day, "order_number", "total_amount", "nvl2(order_date, sold, NULL) AS sold")
     )
-    return extend(
-        totals,
-        missing_orders="silver_orders - gold_orders",
-        missing_amount=amount("silver_amount - gold_amount"),
+    silver_orders, silver_amount = F.count("order_number"), total("total_amount")
+    gold_orders, gold_amount = F.count("sold"), total("sold.amount")
+    return (
+        union_all([staged, orders])
+        .groupBy(day)
+        .agg(
+            or_zero(F.sum("changes")).alias("stage_rows"),
+            silver_orders.alias("silver_orders"),
+            silver_amount.alias("silver_amount"),
+            gold_orders.alias("gold_orders"),
+            or_zero(F.sum("sold.lines")).alias("gold_lines"),
+            gold_amount.alias("gold_amount"),
+            (silver_orders - gold_orders).alias("missing_orders"),
+            amount(silver_amount - gold_amount).alias("missing_amount"),
+        )
     )
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile orders between stage, silver and gold per source and day."""
     landing = Landing(spark, data_dir)
-    return reconciled_layers(landing, SALES.rows(landing))
+    lines = line_measures(landing.live(ORDER_LINE)).where(passes(LINE_CHECKS))
+    return reconciled_layers(landing, lines)
 
 
 def mismatched_orders(source: Records) -> DataFrame:
     """The orders whose header and lines disagree, or that lack one of the two."""
-    headers = project(source.live(ORDER), *ORDER.key, "total_amount", is_header="true")
-    lines = project(source.live(ORDER_LINE), *ORDER.key, "line_amount", is_header="false")
-    orders = aggregate(
-        union_all([headers, lines]),
-        ORDER.key,
-        has_header="bool_or(is_header)",
-        header_total="max(total_amount)",
-        line_count="count_if(NOT is_header)",
-        lines_total=total("line_amount"),
+    headers = source.live(ORDER).selectExpr(*ORDER.key, "change_id", "total_amount AS header_total")
+    per_order = source.live(ORDER_LINE).groupBy(ORDER.key)
+    lines = per_order.agg(F.count("*").alias("lines"), F.sum("line_amount").alias("summed"))
+    lines_total = amount(or_zero("summed"))
+    difference = amount(or_zero("header_total") - lines_total)
+    issue = (
+        F.when(F.isnull("change_id"), "no_header")
+        .when(F.isnull("lines"), "no_lines")
+        .when(F.isnull("header_total"), "no_total")
+        .when(difference != 0, "mismatch")
     )
-    compared = extend(orders, difference=amount(f"{amount_or_zero('header_total')} - lines_total"))
-    issues = compared.selectExpr(
+    judged = headers.join(lines, ORDER.key, "full").select(
         *ORDER.key,
-        """CASE WHEN NOT has_header THEN 'no_header' WHEN line_count = 0 THEN 'no_lines'
-            WHEN header_total IS NULL THEN 'no_total' WHEN difference <> 0 THEN 'mismatch'
-            END AS issue""",
+        issue.alias("issue"),
         "header_total",
-        "line_count",
-        "lines_total",
-        "difference",
+        or_zero("lines").alias("line_count"),
+        lines_total.alias("lines_total"),
+        difference.alias("difference"),
     )
-    return issues.where("issue IS NOT NULL")
+    return judged.where("issue IS NOT NULL")
 
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

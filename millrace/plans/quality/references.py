@@ -1,14 +1,16 @@
 """References that lead nowhere: between canonical records, and from facts to dimensions."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.conditions import present
-from millrace.functions.text import listed, quote
+from millrace.functions.conditions import passes, present
 from millrace.model import (
     CUSTOMER,
+    ENTITIES,
     INVENTORY,
     INVOICE,
     LOCATION,
@@ -20,9 +22,9 @@ from millrace.model import (
     VENDOR,
     Entity,
 )
-from millrace.operators.frames import aggregate, project, totals_per, union_all
+from millrace.operators.frames import totals_per, union_all
 from millrace.plans.gold.dimensions import calendar, calendar_table, currency_table
-from millrace.plans.gold.facts import PROCUREMENT, SALES, SHIPMENTS, STAR, STOCK
+from millrace.plans.gold.facts import PROCUREMENT, SALES, SHIPMENTS, STAR, STOCK, Fact
 from millrace.plans.gold.loading import load_gold
 from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.sources.records import Records, supplied_by
@@ -30,81 +32,76 @@ from millrace.storage.warehouse import Warehouse
 
 
 class Reference(NamedTuple):
-    """Columns of a child table that should equal some row of ``parents``, column by column."""
+    """Columns of a child table that should equal the ``key`` of some row of a parent table."""
 
+    child: str
     columns: Sequence[str]
-    parents: DataFrame
-    applies: str = "true"
+    parent: str
+    key: Sequence[str]
+    applies: Column | None = None
 
 
-def audit_references(checks: Sequence[tuple[DataFrame, Mapping[str, Reference]]]) -> DataFrame:
+def audit_references(
+    tables: Mapping[str, DataFrame], references: Mapping[str, Reference]
+) -> DataFrame:
     """Count the children, null references and orphans of each named relation.
 
-    Every child table is read once for all its relations. Children and parents then meet in one
-    aggregate by referenced value, where the children of a hot parent arrive already counted.
+    Every table is read once for all the relations it takes part in. Children and parents then
+    meet in one aggregate by referenced value, where those of a hot parent arrive already counted.
     """
 
-    def value(columns: Sequence[str]) -> str:
-        texts = listed(f"string({column})" for column in columns)
-        return f"IF({present(columns)}, array({texts}), NULL)"
-
-    mentions, relations = [], []
-    for children, references in checks:
-        each = listed(
-            f"struct({quote(name)} AS relation, {value(r.columns)} AS value, {r.applies} AS child)"
-            for name, r in references.items()
-        )
-        mentions.append(children.selectExpr(f"inline(array({each}))").where("child"))
-        for name, (_, parents, _) in references.items():
-            relations.append(name)
-            mentions.append(
-                project(parents, relation=quote(name), value=value(parents.columns), child="false")
-            )
-    values = aggregate(
-        union_all(mentions), ["relation", "value"], uses="count_if(child)", alone="every(child)"
+    def mention(number: int, columns: Sequence[str], is_child: Column) -> Column:
+        texts = F.array(*(F.col(column).cast("string") for column in columns))
+        value = F.when(present(columns), texts).alias("value")
+        return F.struct(F.lit(number).alias("number"), value, is_child.alias("is_child"))
+
+    mentions = defaultdict(list)
+    for number, (child, columns, parent, key, applies) in enumerate(references.values()):
+        counts = F.lit(True) if applies is None else F.when(applies, True)
+        mentions[child].append(mention(number, columns, counts))
+        mentions[parent].append(mention(number, key, F.lit(False)))
+    values = (
+        union_all(tables[name].select(F.inline(F.array(*own))) for name, own in mentions.items())
+        .where("is_child IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(F.count_if("is_child").alias("uses"), F.every("is_child").alias("has_no_parent"))
     )
-    counts = project(
-        values,
-        "relation",
-        child_rows="uses",
-        null_refs="IF(value IS NULL, uses, 0)",
-        orphan_rows="IF(value IS NOT NULL AND alone, uses, 0)",
-        orphan_values="int(value IS NOT NULL AND alone)",
+    uses, is_orphan = F.col("uses"), F.isnotnull("value") & F.col("has_no_parent")
+    tallies = values.select(
+        F.get(F.lit(list(references)), "number").alias("relation"),
+        uses.alias("child_rows"),
+        F.when(F.isnull("value"), uses).alias("null_refs"),
+        F.when(is_orphan, uses).alias("orphan_rows"),
+        is_orphan.cast("int").alias("orphan_values"),
     )
-    return totals_per(counts, "relation", relations)
+    return totals_per(tallies, "relation", references)
 
 
 def canonical_references(source: Records) -> DataFrame:
     """Audit every reference between live canonical records."""
 
-    def to(entity: Entity, *columns: str, applies: str = "true") -> Reference:
-        return Reference(columns, source.live(entity).selectExpr(*entity.key), applies)
-
-    with_warehouse = supplied_by(ORDER, "warehouse_code")
-    order, product = to(ORDER, *ORDER.key), to(PRODUCT, "product_sku")
-    checks = [
-        (
-            ORDER,
-            {
-                "order_customer": to(CUSTOMER, "customer_id"),
-                "order_warehouse": to(LOCATION, "warehouse_code", applies=with_warehouse),
-            },
-        ),
-        (INVOICE, {"invoice_order": order}),
-        (ORDER_LINE, {"line_order": order, "line_product": product}),
-        (SHIPMENT, {"shipment_order_line": to(ORDER_LINE, *ORDER.key, "order_line_number")}),
-        (
-            INVENTORY,
-            {"inventory_product": product, "inventory_warehouse": to(LOCATION, "warehouse_code")},
-        ),
-        (PURCHASE_LINE, {"purchase_vendor": to(VENDOR, "vendor_id"), "purchase_product": product}),
-    ]
-    return audit_references([(source.live(entity), references) for entity, references in checks])
+    def refer(child: Entity, parent: Entity, *columns: str) -> Reference:
+        return Reference(child.name, columns, parent.name, parent.key)
+
+    order_warehouse = refer(ORDER, LOCATION, "warehouse_code")
+    references = {
+        "order_customer": refer(ORDER, CUSTOMER, "customer_id"),
+        "order_warehouse": order_warehouse._replace(applies=supplied_by(ORDER, "warehouse_code")),
+        "invoice_order": refer(INVOICE, ORDER, *ORDER.key),
+        "line_order": refer(ORDER_LINE, ORDER, *ORDER.key),
+        "line_product": refer(ORDER_LINE, PRODUCT, "product_sku"),
+        "shipment_order_line": refer(SHIPMENT, ORDER_LINE, *ORDER.key, "order_line_number"),
+        "inventory_product": refer(INVENTORY, PRODUCT, "product_sku"),
+        "inventory_warehouse": refer(INVENTORY, LOCATION, "warehouse_code"),
+        "purchase_vendor": refer(PURCHASE_LINE, VENDOR, "vendor_id"),
+        "purchase_product": refer(PURCHASE_LINE, PRODUCT, "product_sku"),
+    }
+    return audit_references({name: source.live(e) for name, e in ENTITIES.items()}, references)
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orphans of every reference between canonical tables, before facts are loaded."""
-    return canonical_references(Landing(spark, data_dir))
+    """Count the orphans of every reference between live records, before any are validated."""
+    return canonical_references(Landing(spark, data_dir, checked=False))
 
 
 def _by_table_and_key(audit: DataFrame) -> DataFrame:
@@ -115,44 +112,19 @@ def _by_table_and_key(audit: DataFrame) -> DataFrame:
     )
 
 
-def unresolved_fact_references(source: Records, days: DataFrame) -> DataFrame:
-    """Count the sales rows without a live member, and the other facts' rows without a day."""
-    members = {
-        f"fact_sales.{d.key}": Reference([d.id_column], source.members(d.entity, d.id_column))
-        for d in SALES.dimensions
-    }
-    dated = Reference(["date_key"], days.select("date_key"))
-    checks = [(SALES.rows(source), members)] + [
-        (fact.rows(source), {f"fact_{fact.name}.date_key": dated})
-        for fact in (STOCK, PROCUREMENT, SHIPMENTS)
-    ]
-    return project(
-        _by_table_and_key(audit_references(checks)),
-        "table_name",
-        "foreign_key",
-        issue_type="'orphaned'",
-        record_count="null_refs + orphan_rows",
-    )
-
-
-def diag_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact rows that point to no real customer, product, warehouse or calendar day."""
-    return unresolved_fact_references(Landing(spark, data_dir), calendar(spark))
-
-
 def star_references(warehouse: Warehouse) -> DataFrame:
     """Audit every key from the stored facts to the stored dimensions, which nothing enforces."""
-    checks = []
+    tables, references = {}, {}
     for fact in STAR:
-        targets = {"date_key": calendar_table(warehouse)}
-        targets |= {dimension.key: dimension.table(warehouse) for dimension in fact.dimensions}
-        targets |= {"currency_key": currency_table(warehouse)} if fact.priced else {}
-        references = {
-            f"fact_{fact.name}.{key}": Reference([key], table.read().select(key))
-            for key, table in targets.items()
-        }
-        checks.append((fact.table(warehouse).read(), references))
-    return _by_table_and_key(audit_references(checks))
+        child = fact.table(warehouse)
+        parents = {"date_key": calendar_table(warehouse)}
+        parents |= {dimension.key: dimension.table(warehouse) for dimension in fact.dimensions}
+        parents |= {"currency_key": currency_table(warehouse)} if fact.priced else {}
+        tables |= {table.name: table for table in (child, *parents.values())}
+        for key, parent in parents.items():
+            references[f"fact_{fact.name}.{key}"] = Reference(child.name, [key], parent.name, [key])
+    stored = {name: table.read() for name, table in tables.items()}
+    return _by_table_and_key(audit_references(stored, references))
 
 
 def dq_star_foreign_keys(
@@ -164,21 +136,61 @@ def dq_star_foreign_keys(
     return star_references(warehouse)
 
 
+def fact_days(source: Records, facts: Sequence[Fact] = STAR) -> dict[str, DataFrame]:
+    """By table name, the ``full_date`` of every row that a load of the fact would store."""
+
+    def rows(fact: Fact) -> DataFrame:
+        # Pricing a shipment line neither adds nor drops one, so its joins are left out.
+        if fact is SHIPMENTS:
+            return source.live(SHIPMENT).where(passes(fact.checks))
+        return fact.rows(source)
+
+    return {f"fact_{f.name}": rows(f).select(F.col(f.date).alias("full_date")) for f in facts}
+
+
+def _outside(days: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact, the ``count`` of rows on days that the calendar lacks."""
+    # A calendar is small whatever the size of the data: all dates there are number 3.7 million.
+    known = F.broadcast(days.select("full_date"))
+    lacking = (
+        rows.join(known, "full_date", "left_anti").select(F.lit(name).alias("table_name"))
+        for name, rows in facts.items()
+    )
+    return totals_per(union_all(lacking).withColumn("count", F.lit(1)), "table_name", facts)
+
+
+def unresolved_fact_references(source: Records, days: DataFrame) -> DataFrame:
+    """Count the sales rows without a live member, and the other facts' rows without a day."""
+    tables = {"sales": SALES.rows(source)}
+    tables |= {d.entity.name: source.live(d.entity) for d in SALES.dimensions}
+    members = {
+        f"fact_sales.{d.key}": Reference("sales", [d.id_column], d.entity.name, d.entity.key)
+        for d in SALES.dimensions
+    }
+    unnamed = _by_table_and_key(audit_references(tables, members)).selectExpr(
+        "table_name", "foreign_key", "null_refs + orphan_rows AS count"
+    )
+    undated = _outside(days, fact_days(source, [STOCK, PROCUREMENT, SHIPMENTS]))
+    return unnamed.unionByName(undated.withColumn("foreign_key", F.lit("date_key"))).selectExpr(
+        "table_name", "foreign_key", "'orphaned' AS issue_type", "count AS record_count"
+    )
+
+
+def diag_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fact rows that point to no real customer, product, warehouse or calendar day."""
+    return unresolved_fact_references(Landing(spark, data_dir), calendar(spark))
+
+
 def data_gaps(days: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the holes in a calendar, and per fact the rows whose ``date_key`` it lacks."""
-    successors = project(days, full_date="date_add(full_date, 1)")
+    """Count the holes in a calendar, and per fact the rows whose ``full_date`` it lacks."""
+    successors = days.selectExpr("date_add(full_date, 1) AS full_date")
     run_ends = successors.join(days, "full_date", "left_anti")
-    holes = project(
-        run_ends,
-        table_name="'dim_date'",
-        gap_type="'Missing dates'",
-        gap_count="greatest(count(*) - 1, 0)",
+    holes = run_ends.selectExpr(
+        "'dim_date' AS table_name",
+        "'Missing dates' AS gap_type",
+        "greatest(count(*) - 1, 0) AS gap_count",
     )
-    dated = Reference(["date_key"], days.select("date_key"))
-    undated = project(
-        audit_references([(rows, {name: dated}) for name, rows in facts.items()]),
-        table_name="relation",
-        gap_type="'Missing DateKey'",
-        gap_count="null_refs + orphan_rows",
+    undated = _outside(days, facts).selectExpr(
+        "table_name", "'Missing DateKey' AS gap_type", "count AS gap_count"
     )
     return holes.unionByName(undated)

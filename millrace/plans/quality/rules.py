@@ -3,30 +3,31 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.config.feeds import feeds_of
+from millrace.config.feeds import Feed, feeds_of
 from millrace.config.rules import value_rules
 from millrace.functions.conditions import breaks, broken_checks, passes
-from millrace.functions.text import listed, quote
 from millrace.model import ORDER
-from millrace.operators.frames import project, union_all
-from millrace.plans.gold.facts import ORDER_CHECKS
+from millrace.operators.frames import union_all
 from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.sources.payloads import to_payload
 from millrace.sources.records import Records, conform
 from millrace.storage.warehouse import Load, Warehouse
 
-ORDER_ADMISSION = {"missing_key": "order_number IS NOT NULL", **ORDER_CHECKS}
+ORDER_ADMISSION = {
+    "missing_key": "order_number IS NOT NULL",
+    "missing_date": "ordered_at IS NOT NULL",
+    "negative_amount": "total_amount >= 0",
+}
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Evaluate all of a table's rules in one pass and return one row per rule."""
-    outcomes = listed(
-        f"""struct({quote(name)} AS rule_name, count(*) AS checked_rows,
-            count_if({breaks(check)}) AS violations)"""
-        for name, check in rules.items()
-    )
-    return project(rows, outcomes=f"array({outcomes})").selectExpr("inline(outcomes)")
+    violations = [F.count_if(breaks(check)).alias(name) for name, check in rules.items()]
+    counts = rows.agg(F.count("*").alias("checked_rows"), *violations)
+    per_rule = counts.unpivot("checked_rows", None, "rule_name", "violations")
+    return per_rule.select("rule_name", "checked_rows", "violations")
 
 
 def dq_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,32 +43,25 @@ def quarantine_orders(warehouse: Warehouse, source: Records, load: Load) -> Data
 
     Those are also filed as dead letters, once however often the job runs.
     """
-    failing = union_all(
-        conform(
-            source.read(feed),
-            feed,
-            ORDER,
-            source_table=quote(feed.source_table),
-            payload=to_payload(feed.types),
-        ).where(f"NOT {passes(ORDER_ADMISSION)}")
-        for feed in feeds_of(ORDER.name)
-    )
-    letters = project(
-        failing,
-        "source_system",
-        "source_table",
-        "change_id",
-        "data_quality_score",
-        "payload",
-        source_id="order_number",
-        error_message=broken_checks(ORDER_ADMISSION),
+    admissible = passes(ORDER_ADMISSION)
+
+    def changes(feed: Feed) -> DataFrame:
+        details = {"source_table": F.lit(feed.source_table), "payload": to_payload(feed.types)}
+        return conform(source.read(feed).withColumns(details), feed, ORDER, *details)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["change_id", "feed"]).withColumns(ORDER.derive())
+
+    orders = union_all(map(changes, feeds_of(ORDER.name)))
+    passing = scored(orders.where(admissible).drop("source_table", "payload"))
+    letters = scored(orders.where(~admissible)).withColumns(
+        {"source_id": F.col("order_number"), "error_message": broken_checks(ORDER_ADMISSION)}
     )
-    passing = source.changes(ORDER).where(passes(ORDER_ADMISSION)).distinct()
     table = warehouse.table("checked_sales_order")
     warehouse.load_table(
         table, load, lambda *_: table.replacing(passing), rejects=lambda _: [letters]
     )
-    return letters.distinct().selectExpr(
+    return letters.selectExpr(
         "source_system",
         "change_id",
         "source_id",

@@ -1,33 +1,34 @@
 """Auditing document histories against the steps that their workflow allows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.config.feeds import feeds_of
 from millrace.config.workflows import Lifecycle, lifecycles
 from millrace.functions.conditions import present
 from millrace.functions.statuses import workflow_state
-from millrace.functions.text import listed, quote
 from millrace.model import ENTITIES
-from millrace.operators.frames import project, union_all
-from millrace.operators.ordered import last_before, ordered
+from millrace.operators.frames import union_all
+from millrace.operators.ordered import LastBefore, ordered
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
+from millrace.storage.scratch import Scratch
 
 
 def _states(source: Records, lifecycle: Lifecycle) -> DataFrame:
     entity = ENTITIES[lifecycle.entity]
-    usable = f"NOT is_deleted AND {present([*entity.key, 'last_modified'])}"
     has_lines = "line_number" in entity.key
-    return project(
-        source.changes(entity).where(usable),
+    usable = ~F.col("is_deleted") & present([*entity.key, "last_modified"])
+    changes = source.changes(entity).where(usable)
+    return changes.select(
         "feed",
         "change_id",
         "source_system",
-        change_time="last_modified",
-        entity=quote(entity.name),
-        document_number=lifecycle.number_column,
-        has_lines=str(has_lines),
-        line="line_number" if has_lines else "0",
-        to_state=f"coalesce({workflow_state(lifecycle)}, 'Other')",
+        F.col("last_modified").alias("change_time"),
+        F.col(lifecycle.number_column).alias("document_number"),
+        F.lit(has_lines).alias("has_lines"),
+        (F.col("line_number") if has_lines else F.lit(0)).alias("line"),
+        F.coalesce(workflow_state(lifecycle), F.lit("Other")).alias("to_state"),
     )
 
 
@@ -37,24 +38,29 @@ def forbidden_steps(source: Records) -> DataFrame:
     A status that names no state counts as 'Other'. A record may start in any state.
     """
     declared = lifecycles().values()
-    states = union_all(_states(source, lifecycle) for lifecycle in declared)
-    record = ["feed", "source_system", "document_number", "line"]
-    histories = ordered(states.distinct(), record, ["change_time", "change_id"], like=states)
-    allowed = listed(
-        quote(f"{lifecycle.entity}>{state}>{successor}")
+    allowed = [
+        f"{feed.name}>{state}>{successor}"
         for lifecycle in declared
+        for feed in feeds_of(lifecycle.entity)
         for state, successors in lifecycle.transitions.items()
         for successor in successors
+    ]
+    states = union_all(_states(source, lifecycle) for lifecycle in declared)
+    histories = ordered(
+        states,
+        keys=["document_number", "line", "source_system", "feed"],
+        order=["change_time", "change_id"],
+        scratch=Scratch(states.sparkSession),
+        tiebreak="change_id",
     )
-    steps = histories.scan(from_state=last_before("to_state")).rows.where("from_state <> to_state")
-    return project(
-        steps.where(f"concat_ws('>', entity, from_state, to_state) NOT IN ({allowed})"),
+    steps = histories.scan(from_state=LastBefore("to_state")).rows.where("from_state <> to_state")
+    return steps.where(~F.concat_ws(">", "feed", "from_state", "to_state").isin(allowed)).select(
         "feed",
         "change_id",
         "change_time",
         "source_system",
         "document_number",
-        "IF(has_lines, line, NULL) AS line_number",
+        F.when(F.col("has_lines"), F.col("line")).alias("line_number"),
         "from_state",
         "to_state",
     )

@@ -2,53 +2,59 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from millrace.config.workflows import lifecycles
-from millrace.functions.conditions import present
-from millrace.functions.dates import month_start
-from millrace.functions.money import amount, amount_or_zero, total
+from millrace.functions.conditions import is_true, present
+from millrace.functions.money import amount, or_zero, total, worth
 from millrace.functions.statuses import workflow_state
-from millrace.functions.text import listed
 from millrace.model import INVENTORY, PRODUCT, PURCHASE_LINE
-from millrace.operators.frames import aggregate, extend, project
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
 from millrace.plans.gold.facts import POSITION, READING_ORDER, STOCK
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
 
-_PER_POSITION = f"PARTITION BY {listed(POSITION)}"
-
 
 def month_end_values(source: Records, first_month: date, last_month: date) -> DataFrame:
     """Each warehouse's stock and value at every month end, from each product's last reading.
 
     A position is first reduced to one reading per month, with all earlier history as one
-    month, so its window is no longer than the report however many readings it has.
+    month, so its window is no longer than the report however many readings it has. What those
+    readings change is summed per warehouse, and only these sums are carried to later months.
     """
-    first, last = (month_start(f"DATE '{month}'") for month in (first_month, last_month))
-    readings = extend(
-        source.live(INVENTORY).where(present([*POSITION, "last_updated"])),
-        read_in=f"greatest({month_start('last_updated')}, add_months({first}, -1))",
-    )
-    closing = last_per(readings.where(f"read_in <= {last}"), [*POSITION, "read_in"], READING_ORDER)
-    spans = extend(
-        closing,
-        opens=f"greatest(read_in, {first})",
-        closes=f"nvl(add_months(lead(read_in) OVER ({_PER_POSITION} ORDER BY read_in), -1), {last})",
-        value=amount("quantity_on_hand * unit_cost"),
+    first, last = F.last_day(F.lit(first_month)), F.last_day(F.lit(last_month))
+    read_in = F.greatest(F.last_day("snapshot_date"), F.last_day(F.add_months(first, -1)))
+    readings = source.live(INVENTORY).where(present(POSITION) & (F.col("snapshot_date") <= last))
+    closing = last_per(readings.withColumn("read_in", read_in), [*POSITION, "read_in"], READING_ORDER)
+    months = Window.partitionBy(*POSITION).orderBy("read_in")
+
+    def rise(value: Column) -> Column:
+        return or_zero(value) - or_zero(F.lag(value).over(months))
+
+    steps = closing.select(
+        "warehouse_code",
+        "read_in",
+        F.lag("read_in").over(months).isNull().alias("is_first"),
+        rise(F.col("quantity_on_hand")).alias("quantity"),
+        rise(worth("quantity_on_hand", "unit_cost")).alias("value"),
     )
-    months = extend(
-        spans.where("opens <= closes"), month="explode(sequence(opens, closes, INTERVAL 1 MONTH))"
+    monthly = steps.groupBy("warehouse_code", "read_in").agg(
+        F.count("*").alias("readings"),
+        F.count_if("is_first").alias("new_products"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
     )
-    return aggregate(
-        extend(months, month_end="last_day(month)"),
-        ["warehouse_code", "month_end"],
-        products="count(*)",
-        carried_forward="count_if(read_in < month)",
-        quantity_on_hand=total("quantity_on_hand"),
-        inventory_value=total("value"),
+    later = F.sequence(F.lit(0), F.months_between(last, "read_in").cast("int"))
+    ends = F.transform(later, lambda ahead: F.last_day(F.add_months("read_in", ahead)))
+    carried = monthly.withColumn("month_end", F.explode(ends)).where(F.col("month_end") >= first)
+    fresh = F.when(F.col("read_in") == F.col("month_end"), F.col("readings")).otherwise(0)
+    return carried.groupBy("warehouse_code", "month_end").agg(
+        F.sum("new_products").alias("products"),
+        F.sum(F.col("new_products") - fresh).alias("carried_forward"),
+        total("quantity").alias("quantity_on_hand"),
+        total("value").alias("inventory_value"),
     )
 
 
@@ -67,20 +73,21 @@ def stock_movements(daily_stock: DataFrame) -> DataFrame:
 
     The inventory fact has one row per position and day, so the calendar bounds each window.
     """
-    days = f"OVER ({_PER_POSITION} ORDER BY snapshot_date)"
-    steps = project(
-        daily_stock.where("quantity_on_hand IS NOT NULL"),
+    days = Window.partitionBy(*POSITION).orderBy("snapshot_date")
+    quantity, change = F.col("quantity_on_hand"), F.col("quantity_change")
+    steps = daily_stock.where(quantity.isNotNull()).select(
         *STOCK.grain,
-        "quantity_on_hand",
-        previous_date=f"lag(snapshot_date) {days}",
-        quantity_change=amount(f"quantity_on_hand - coalesce(lag(quantity_on_hand) {days}, 0)"),
+        quantity,
+        F.lag("snapshot_date").over(days).alias("previous_date"),
+        amount(quantity - or_zero(F.lag(quantity).over(days))).alias("quantity_change"),
     )
-    return extend(
-        steps,
-        movement="""CASE WHEN previous_date IS NULL THEN 'opening'
-            WHEN quantity_change > 0 THEN 'in' WHEN quantity_change < 0 THEN 'out'
-            ELSE 'none' END""",
+    movement = (
+        F.when(F.isnull("previous_date"), "opening")
+        .when(change > 0, "in")
+        .when(change < 0, "out")
+        .otherwise("none")
     )
+    return steps.withColumn("movement", movement)
 
 
 def inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,29 +97,27 @@ def inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def present_levels(readings: DataFrame) -> DataFrame:
     """The last of the live readings per position, ignoring those dated after their delivery."""
-    credible = readings.where(f"{present(POSITION)} AND last_updated <= extracted_at")
+    credible = readings.where(present(POSITION)).where("last_updated <= extracted_at")
     return last_per(credible, POSITION, READING_ORDER)
 
 
 def shortfalls(source: Records) -> DataFrame:
     """The positions whose available stock is below their product's reorder point."""
-    state = workflow_state(lifecycles()[PURCHASE_LINE.name])
-    on_order = aggregate(
-        source.live(PURCHASE_LINE).where(f"{state} IN ('Submitted', 'Approved')"),
-        ["product_sku"],
-        awaited="sum(greatest(nvl(quantity_ordered, 0) - nvl(quantity_received, 0), 0))",
-    )
+    is_open = workflow_state(lifecycles()[PURCHASE_LINE.name]).isin("Submitted", "Approved")
+    awaited = F.greatest(or_zero("quantity_ordered") - or_zero("quantity_received"), F.lit(0))
+    purchases = source.live(PURCHASE_LINE).where(is_open)
+    on_order = purchases.groupBy("product_sku").agg(F.sum(awaited).alias("awaited"))
     limits = source.members(PRODUCT, "product_sku", "reorder_point", "minimum_stock")
     products = limits.join(on_order, "product_sku", "left")
     levels = lookup(present_levels(source.live(INVENTORY)), products, ["product_sku"], "inner")
-    return project(
-        levels.where("quantity_available < reorder_point"),
+    available, reorder_point = F.col("quantity_available"), F.col("reorder_point")
+    return levels.where(available < reorder_point).select(
         *POSITION,
-        "quantity_available",
-        "reorder_point",
-        shortfall=amount("reorder_point - quantity_available"),
-        below_minimum="(quantity_available < minimum_stock) IS TRUE",
-        quantity_on_order=amount_or_zero("awaited"),
+        available,
+        reorder_point,
+        amount(reorder_point - available).alias("shortfall"),
+        is_true(available < F.col("minimum_stock")).alias("below_minimum"),
+        amount(or_zero("awaited")).alias("quantity_on_order"),
     )
 
 

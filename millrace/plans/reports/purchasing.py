@@ -1,50 +1,58 @@
 """How well vendors deliver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.workflows import lifecycles
 from millrace.functions.money import total
 from millrace.functions.statuses import workflow_state
 from millrace.functions.text import or_unknown
 from millrace.model import PURCHASE_LINE, VENDOR
-from millrace.operators.frames import aggregate, project
 from millrace.operators.joins import lookup
 from millrace.plans.gold.facts import PROCUREMENT
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
 
 
+def _over_received_lines(quantity: str) -> Column:
+    return total(F.when(F.isnotnull("received_on"), F.col(quantity))).cast("double")
+
+
 def vendor_scores(source: Records) -> DataFrame:
     """Spend, fill rate and lead time per vendor and currency.
 
     A line is received when its history first shows it as Received or Closed; the two rates are
     taken over those lines only.
     """
-    state = workflow_state(lifecycles()[PURCHASE_LINE.name])
-    arrivals = source.changes(PURCHASE_LINE).where(
-        f"NOT is_deleted AND {state} IN ('Received', 'Closed')"
+    has_arrived = workflow_state(lifecycles()[PURCHASE_LINE.name]).isin("Received", "Closed")
+    receipts = (
+        source.changes(PURCHASE_LINE)
+        .where(has_arrived & ~F.col("is_deleted"))
+        .groupBy(PURCHASE_LINE.key)
+        .agg(F.to_date(F.min("last_modified")).alias("received_on"))
     )
-    receipts = aggregate(arrivals, PURCHASE_LINE.key, received_on="to_date(min(last_modified))")
-    lines = PROCUREMENT.rows(source).where("vendor_id IS NOT NULL")
-    scores = aggregate(
-        lines.join(receipts, PURCHASE_LINE.key, "left"),
-        ["vendor_id", "currency_code"],
-        line_count="count(*)",
-        spend=total("total_amount"),
-        received_lines="count(received_on)",
-        delivered=total("nvl2(received_on, quantity_received, 0)"),
-        asked_for=total("nvl2(received_on, quantity_ordered, 0)"),
-        avg_lead_days="avg(datediff(received_on, po_date))",
+    delivered, asked_for = map(_over_received_lines, ["quantity_received", "quantity_ordered"])
+    scores = (
+        PROCUREMENT.rows(source)
+        .where("vendor_id IS NOT NULL")
+        .join(receipts, PURCHASE_LINE.key, "left")
+        .groupBy("vendor_id", "currency_code")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("total_amount").alias("spend"),
+            F.count("received_on").alias("received_lines"),
+            F.try_divide(delivered, asked_for).alias("fill_rate"),
+            F.avg(F.datediff("received_on", "po_date")).alias("avg_lead_days"),
+        )
     )
-    return project(
-        lookup(scores, source.members(VENDOR, "vendor_id", "party_name"), ["vendor_id"]),
+    return lookup(scores, source.members(VENDOR, "vendor_id", "party_name"), ["vendor_id"]).select(
         "vendor_id",
         "currency_code",
-        f"{or_unknown('party_name')} AS vendor_name",
+        or_unknown("party_name").alias("vendor_name"),
         "line_count",
         "spend",
         "received_lines",
-        "try_divide(double(delivered), double(asked_for)) AS fill_rate",
+        "fill_rate",
         "avg_lead_days",
     )
 

@@ -3,23 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.money import total
+from millrace.functions.money import or_zero, total
 from millrace.functions.text import or_unknown
 from millrace.model import INVOICE, ORDER
-from millrace.operators.frames import aggregate, extend, project
 from millrace.operators.joins import lookup
 from millrace.settings import AS_OF
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records, supplied_by
 from millrace.storage.scratch import Scratch
 
-AGE_BANDS = {
-    "age_0_30": "age <= 30",
-    "age_31_60": "age BETWEEN 31 AND 60",
-    "age_61_90": "age BETWEEN 61 AND 90",
-    "age_over_90": "age > 90",
-}
 DEFAULT_DELAY_DAYS = 30.0
 MAX_DELAY_DAYS = 365
 
@@ -27,27 +21,30 @@ MAX_DELAY_DAYS = 365
 def payable_invoices(source: Records) -> DataFrame:
     """The dated live invoices of the ERPs that record payments, with their order's customer."""
     paying = supplied_by(INVOICE, "paid_amount")
-    invoices = source.live(INVOICE).where(f"{paying} AND invoice_date IS NOT NULL")
-    orders = source.live(ORDER).where(paying).selectExpr(*ORDER.key, "customer_id")
+    invoices = source.live(INVOICE).where(paying & F.isnotnull("invoice_date"))
+    orders = source.live(ORDER).where(paying).select(*ORDER.key, "customer_id")
     return lookup(invoices.drop("customer_id"), orders, ORDER.key)
 
 
 def ageing(source: Records, as_of: date) -> DataFrame:
     """Each customer's outstanding amounts by the age of their invoices."""
-    owed = project(
-        payable_invoices(source).where("outstanding_amount > 0"),
-        "invoice_date",
-        "outstanding_amount",
-        customer_id=or_unknown("customer_id"),
-        age=f"datediff(DATE '{as_of}', invoice_date)",
-    )
-    return aggregate(
-        owed,
-        ["customer_id"],
-        open_invoices="count(*)",
-        total_outstanding=total("outstanding_amount"),
-        oldest_invoice_date="min(invoice_date)",
-        **{name: total(f"IF({band}, outstanding_amount, 0)") for name, band in AGE_BANDS.items()},
+    owed, age = F.col("outstanding_amount"), F.datediff(F.lit(as_of), "invoice_date")
+    bands = {
+        "age_0_30": age <= 30,
+        "age_31_60": age.between(31, 60),
+        "age_61_90": age.between(61, 90),
+        "age_over_90": age > 90,
+    }
+    return (
+        payable_invoices(source)
+        .where(owed > 0)
+        .groupBy(or_unknown("customer_id").alias("customer_id"))
+        .agg(
+            F.count("*").alias("open_invoices"),
+            total(owed).alias("total_outstanding"),
+            F.min("invoice_date").alias("oldest_invoice_date"),
+            *(total(F.when(band, owed)).alias(name) for name, band in bands.items()),
+        )
     )
 
 
@@ -61,46 +58,36 @@ def predict_delays(settled: DataFrame, invoices: DataFrame) -> DataFrame:
 
     This is a Bühlmann-Straub credibility model. A customer's mean delay is pulled towards the
     typical customer's, the more so the fewer invoices it rests on and the less customers differ
-    compared with how much one customer's delays vary. Only five overall moments are collected.
+    compared with how much one customer's delays vary. Only three overall moments are collected.
     """
-    customers = aggregate(
-        settled,
-        ["customer_id"],
-        n="double(count(*))",
-        mean="avg(actual_days)",
-        spread="var_pop(actual_days)",
+    customers = settled.groupBy("customer_id").agg(
+        F.count("*").cast("double").alias("n"),
+        F.avg("actual_days").alias("mean"),
+        F.var_pop("actual_days").alias("spread"),
     )
-    moments = project(
-        customers,
-        typical="avg(mean)",
-        within="try_divide(sum(n * spread), sum(n - 1))",
-        scatter="sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n)",
-        exposure="sum(n) - sum(n * n) / sum(n)",
-        customers="count(*)",
-    ).first()
-    typical = DEFAULT_DELAY_DAYS if moments.typical is None else moments.typical
-    within = moments.within or 0.0
-    credibility = "0"
-    if moments.exposure:
-        between = (moments.scatter - (moments.customers - 1) * within) / moments.exposure
-        if between > 0:
-            credibility = f"n / (n + {within / between}D)"
-    habits = project(customers, "customer_id", habit=f"{credibility} * (mean - {typical}D)")
-    predicted = f"least(greatest({typical}D + coalesce(habit, 0), 0), {MAX_DELAY_DAYS})"
-    matched = lookup(invoices, habits, ["customer_id"])
-    return project(matched, *invoices.columns, predicted_days=predicted)
+    n, mean = F.col("n"), F.col("mean")
+    noise = or_zero(F.try_divide(F.sum(n * F.col("spread")), F.sum(n - 1)))
+    scatter = F.sum(n * mean * mean) - F.sum(n * mean) ** 2 / F.sum(n)
+    signal = F.try_divide(scatter - (F.count("*") - 1) * noise, F.sum(n) - F.sum(n * n) / F.sum(n))
+    [(typical, within, between)] = customers.agg(
+        F.coalesce(F.avg(mean), F.lit(DEFAULT_DELAY_DAYS)), noise, or_zero(signal)
+    ).collect()
+    credibility = n / (n + within / between) if between > 0 else F.lit(0)
+    habits = customers.select("customer_id", (credibility * (mean - typical)).alias("habit"))
+    # Rounding hides the last digits, which depend on the order in which sums were taken.
+    predicted = F.round(or_zero("habit") + typical, 4).alias("predicted_days")
+    return lookup(invoices, habits, ["customer_id"]).select(*invoices.columns, predicted)
 
 
 def payment_delays(source: Records, train_before: date) -> DataFrame:
     """Predicted and actual days to pay for the invoices dated from ``train_before`` on."""
-    delays = extend(payable_invoices(source), days="datediff(to_date(payment_date), invoice_date)")
-    settled = f"paid_amount >= invoice_amount AND days BETWEEN 0 AND {MAX_DELAY_DAYS}"
-    labelled = project(
-        delays,
-        "invoice_number AS invoice_id",
+    days = F.datediff(F.to_date("payment_date"), "invoice_date")
+    is_settled = (F.col("payment_status") == "Paid") & days.between(0, MAX_DELAY_DAYS)
+    labelled = payable_invoices(source).select(
+        F.col("invoice_number").alias("invoice_id"),
         "customer_id",
-        actual_days=f"IF({settled}, days, NULL)",
-        is_past=f"invoice_date < DATE '{train_before}'",
+        F.when(is_settled, days).alias("actual_days"),
+        (F.col("invoice_date") < train_before).alias("is_past"),
     )
     invoices = Scratch(labelled.sparkSession).pin(labelled).rows
     training = invoices.where("is_past AND actual_days IS NOT NULL")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import fiscal_quarter, fiscal_year
-from millrace.functions.money import amount, amount_or_zero, total
+from millrace.functions.money import amount, or_zero, total, worth
 from millrace.functions.text import or_unknown
 from millrace.model import INVOICE, ORDER, ORDER_LINE, PRODUCT, SHIPMENT
 from millrace.operators.asof import as_of
-from millrace.operators.frames import aggregate, extend, named, project
 from millrace.operators.joins import lookup
 from millrace.plans.gold.facts import SALES, with_unit_price
 from millrace.settings import CALENDAR_YEARS
@@ -22,36 +21,33 @@ def order_lifecycles(source: Records) -> DataFrame:
 
     Invoices and shipments are reduced to one row per order first, so nothing counts twice.
     """
-    invoiced = aggregate(
-        source.live(INVOICE),
-        ORDER.key,
-        invoices="count(*)",
-        invoiced="sum(invoice_amount)",
-        paid="sum(paid_amount)",
-        first_invoice="min(invoice_date)",
-        last_payment="to_date(max(payment_date))",
+    invoices = source.live(INVOICE)
+    invoiced = invoices.groupBy(ORDER.key).agg(
+        F.count("*").alias("invoices"),
+        F.sum("invoice_amount").alias("invoiced"),
+        F.sum("paid_amount").alias("paid"),
+        F.min("invoice_date").alias("first_invoice"),
+        F.to_date(F.max("payment_date")).alias("last_payment"),
     )
-    shipped = aggregate(
-        with_unit_price(source.live(SHIPMENT), source.live(ORDER_LINE)),
-        ORDER.key,
-        shipments="count(DISTINCT shipment_number)",
-        shipped="sum(quantity_shipped * unit_price)",
-        first_shipment="min(ship_date)",
+    shipments = with_unit_price(source.live(SHIPMENT), source.live(ORDER_LINE))
+    shipped = shipments.groupBy(ORDER.key).agg(
+        F.count_distinct("shipment_number").alias("shipments"),
+        F.sum(F.col("quantity_shipped") * F.col("unit_price")).alias("shipped"),
+        F.min("ship_date").alias("first_shipment"),
     )
     orders = source.live(ORDER).join(invoiced, ORDER.key, "left").join(shipped, ORDER.key, "left")
-    return project(
-        orders,
+    return orders.select(
         *ORDER.key,
         "order_date",
-        ordered_amount="total_amount",
-        invoice_count="coalesce(invoices, 0)",
-        invoiced_amount=amount_or_zero("invoiced"),
-        paid_amount=f"IF({supplied_by(INVOICE, 'paid_amount')}, {amount_or_zero('paid')}, NULL)",
-        shipment_count="coalesce(shipments, 0)",
-        shipped_amount=amount_or_zero("shipped"),
-        days_to_ship="datediff(first_shipment, order_date)",
-        days_to_invoice="datediff(first_invoice, order_date)",
-        days_to_pay="datediff(last_payment, order_date)",
+        F.col("total_amount").alias("ordered_amount"),
+        or_zero("invoices").alias("invoice_count"),
+        amount(or_zero("invoiced")).alias("invoiced_amount"),
+        F.when(supplied_by(INVOICE, "paid_amount"), amount(or_zero("paid"))).alias("paid_amount"),
+        or_zero("shipments").alias("shipment_count"),
+        amount(or_zero("shipped")).alias("shipped_amount"),
+        F.datediff("first_shipment", "order_date").alias("days_to_ship"),
+        F.datediff("first_invoice", "order_date").alias("days_to_invoice"),
+        F.datediff("last_payment", "order_date").alias("days_to_pay"),
     )
 
 
@@ -65,23 +61,26 @@ def order_to_cash(
 
 def line_fulfilment(source: Records) -> DataFrame:
     """Ordered against shipped quantity for each live order line that orders something."""
-    shipments = source.live(SHIPMENT).selectExpr(
-        *ORDER.key, "order_line_number AS line_number", "quantity_shipped", "ship_date"
+    shipments = source.live(SHIPMENT)
+    served = shipments.groupBy(*ORDER.key, F.col("order_line_number").alias("line_number")).agg(
+        F.sum("quantity_shipped").alias("sent"), F.max("ship_date").alias("last_ship_date")
     )
-    shipped = aggregate(
-        shipments, ORDER_LINE.key, sent="sum(quantity_shipped)", last_ship_date="max(ship_date)"
+    ordered, shipped = F.col("quantity"), or_zero("sent")
+    fulfilment = (
+        F.when(shipped <= 0, "open")
+        .when(shipped < ordered, "partial")
+        .when(shipped == ordered, "complete")
+        .otherwise("over")
     )
-    lines = source.live(ORDER_LINE).where("quantity > 0").join(shipped, ORDER_LINE.key, "left")
-    return project(
-        extend(lines, shipped=amount_or_zero("sent")),
+    lines = source.live(ORDER_LINE).where(ordered > 0)
+    return lines.join(served, ORDER_LINE.key, "left").select(
         *ORDER_LINE.key,
         "product_sku",
-        quantity_ordered="quantity",
-        quantity_shipped="shipped",
-        quantity_open=amount("greatest(quantity - shipped, 0)"),
-        fulfilment="""CASE WHEN shipped <= 0 THEN 'open' WHEN shipped < quantity THEN 'partial'
-            WHEN shipped = quantity THEN 'complete' ELSE 'over' END""",
-        last_ship_date="last_ship_date",
+        ordered.alias("quantity_ordered"),
+        amount(shipped).alias("quantity_shipped"),
+        amount(F.greatest(ordered - shipped, F.lit(0))).alias("quantity_open"),
+        fulfilment.alias("fulfilment"),
+        "last_ship_date",
     )
 
 
@@ -96,36 +95,38 @@ def fiscal_rollup(source: Records, years: tuple[int, int] = CALENDAR_YEARS) -> D
     An order lies in one currency and quarter, so orders are counted distinctly only at the two
     finest levels, and the quarters add up to the rest.
     """
-    sales = SALES.rows(source).where(f"year(order_date) BETWEEN {years[0]} AND {years[1]}")
-    lines = project(
-        lookup(sales, source.members(PRODUCT, "product_sku", "category"), ["product_sku"]),
-        *ORDER.key,
-        "currency_code",
-        "total_amount",
-        fiscal_year=fiscal_year("order_date"),
-        fiscal_quarter=fiscal_quarter("order_date"),
-        category=or_unknown("category"),
+    sales = SALES.rows(source).where(F.year("order_date").between(*years))
+    products = source.members(PRODUCT, "product_sku", "category")
+    lines = lookup(sales, products, ["product_sku"]).withColumns(
+        {
+            "fiscal_year": fiscal_year("order_date"),
+            "fiscal_quarter": fiscal_quarter("order_date"),
+            "category": or_unknown("category"),
+        }
     )
     quarter = ["currency_code", "fiscal_year", "fiscal_quarter"]
     finest = [*quarter, "category"]
-    measures = named(
-        lines="count(*)",
-        orders="count(DISTINCT source_system, order_number)",
-        sold="sum(total_amount)",
-    )
-    cells = lines.groupingSets([finest, quarter], *finest).agg(*map(F.expr, measures))
-    levels = project(
-        extend(cells, level="explode(IF(category IS NULL, array(0, 1, 2), array(3)))"),
-        "* EXCEPT (fiscal_year, fiscal_quarter)",
-        fiscal_year="IF(level >= 1, fiscal_year, NULL)",
-        fiscal_quarter="IF(level >= 2, fiscal_quarter, NULL)",
+    cells = lines.groupingSets([finest, quarter], *finest).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct(*ORDER.key).alias("orders"),
+        F.sum("total_amount").alias("sold"),
     )
-    return aggregate(
-        levels,
-        ["level", *finest],
-        line_count="sum(lines)",
-        order_count="sum(orders)",
-        total_amount=total("sold"),
+    levels = F.when(F.isnull("category"), F.lit([0, 1, 2])).otherwise(F.lit([3]))
+    level = F.col("level")
+    return (
+        cells.withColumn("level", F.explode(levels))
+        .groupBy(
+            level,
+            "currency_code",
+            F.when(level >= 1, F.col("fiscal_year")).alias("fiscal_year"),
+            F.when(level >= 2, F.col("fiscal_quarter")).alias("fiscal_quarter"),
+            "category",
+        )
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("orders").alias("order_count"),
+            total("sold").alias("total_amount"),
+        )
     )
 
 
@@ -136,24 +137,26 @@ def sales_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costed_lines(source: Records) -> DataFrame:
     """The lines of dated live orders, with their product as it was when they were ordered."""
-    orders = source.live(ORDER).where("ordered_at IS NOT NULL").selectExpr(*ORDER.key, "ordered_at")
-    lines = source.live(ORDER_LINE).selectExpr(*ORDER_LINE.key, "product_sku", "quantity")
+    orders = source.live(ORDER).where("ordered_at IS NOT NULL").select(*ORDER.key, "ordered_at")
+    lines = source.live(ORDER_LINE).select(*ORDER_LINE.key, "product_sku", "quantity")
+    products = source.changes(PRODUCT).selectExpr(
+        "*", "natural_key AS product_sku", "change_id AS product_change_id"
+    )
     costed = as_of(
         lookup(lines, orders, ORDER.key, "inner"),
-        source.changes(PRODUCT).withColumnRenamed("natural_key", "product_sku"),
+        products,
         on="product_sku",
         at="ordered_at",
         row_key=ORDER_LINE.key,
-        attributes=["change_id AS product_change_id", "product_name", "standard_cost", "list_price"],
+        attributes=["product_change_id", "product_name", "standard_cost", "list_price"],
     )
-    return project(
-        costed,
+    return costed.select(
         *ORDER_LINE.key,
         "ordered_at",
         "product_sku",
         "quantity",
         "version.*",
-        line_cost=amount("quantity * version.standard_cost"),
+        worth("quantity", "version.standard_cost").alias("line_cost"),
     )
 
 

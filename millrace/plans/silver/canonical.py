@@ -4,15 +4,14 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
-from millrace.functions.dates import END_OF_TIME
-from millrace.functions.text import quote
+from millrace.functions.dates import END_OF_TIME, instant
 from millrace.model import CUSTOMER, ENTITIES, ORDER, SHIPMENT, Entity
-from millrace.operators.frames import aggregate, extend, project
-from millrace.operators.joins import key_hashes, lookup, narrow_to_batch, within
-from millrace.operators.keys import fill_keys
-from millrace.operators.latest import CHANGE_RANK, latest, newer_than
+from millrace.operators.joins import KeySet, lookup, narrow_to_batch
+from millrace.operators.keys import with_unique_keys
+from millrace.operators.latest import CHANGE_ORDER, change_rank, latest, newer_than
 from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together
@@ -21,10 +20,17 @@ from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
+_SHIP_TO = [
+    "party_name AS ship_to_name",
+    "address AS ship_to_address",
+    "city AS ship_to_city",
+    "postal_code AS ship_to_postal_code",
+]
+
 
 def silver_table(warehouse: Warehouse, entity: Entity) -> Table:
     """The newest change of every record. Deleted records stay, closed, so none is revived."""
-    return warehouse.table(f"silver_{entity.name}", entity.key)
+    return warehouse.table(f"silver_{entity.name}", entity.key, surrogate_key=entity.surrogate_key)
 
 
 def history_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -48,12 +54,14 @@ class Silver(Stage):
 
 
 def _with_validity(records: DataFrame, load: Load) -> DataFrame:
-    return extend(
-        records,
-        valid_from="IF(is_deleted, NULL, last_modified)",
-        valid_to=f"IF(is_deleted, last_modified, {END_OF_TIME})",
-        is_current="NOT is_deleted",
-        load_id=quote(load.id),
+    is_current, changed_at = ~F.col("is_deleted"), F.col("last_modified")
+    return records.withColumns(
+        {
+            "valid_from": F.when(is_current, changed_at),
+            "valid_to": F.when(is_current, instant(END_OF_TIME)).otherwise(changed_at),
+            "is_current": is_current,
+            "load_id": F.lit(load.id),
+        }
     )
 
 
@@ -62,7 +70,7 @@ def merge_records(
     source: Records,
     entity: Entity,
     load: Load,
-    enrich: Callable[[DataFrame], DataFrame] | None = None,
+    enrich: Callable[[DataFrame, Position, Scratch], DataFrame] | None = None,
 ) -> int:
     """Upsert the source's new changes and return the number of records written.
 
@@ -74,40 +82,30 @@ def merge_records(
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         changes = source.changes(entity, since)
-        rows, state = latest(changes, entity.key), {}
+        rows = latest(changes, entity.key)
         if table.exists:
-            stored = table.read_near(changes, entity.key)
+            stored = table.read_near(changes, entity.key, scratch)
             rows = newer_than(rows, stored, entity.key, carry=[surrogate] if surrogate else [])
-        elif surrogate:
-            rows = extend(rows, **{surrogate: "CAST(NULL AS bigint)"})
+        rows = _with_validity(enrich(rows, since, scratch) if enrich else rows, load)
         if surrogate:
-            rows, state["last_key"] = fill_keys(
-                rows, entity.key, surrogate, after=table.state.get("last_key", 0), scratch=scratch
-            )
-        draft = table.upserting(_with_validity(enrich(rows) if enrich else rows, load))
-        draft.state = state
-        return draft
+            rows = with_unique_keys(rows, surrogate, table.last_key)
+        return table.upserting(rows)
 
     rejects = partial(source.rejects, entity)
     return warehouse.load_table(table, load, prepare, source.position(entity), rejects)
 
 
 def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load: Load) -> int:
-    """Upsert shipment lines with the address that their order's customer has in ``known``."""
-    since = silver_table(warehouse, SHIPMENT).state.get("inputs")
+    """Upsert shipment lines with the address that their order's customer has in ``known``.
+
+    A stored line keeps that address until the line itself changes.
+    """
 
-    def with_ship_to(lines: DataFrame) -> DataFrame:
+    def with_ship_to(lines: DataFrame, since: Position, scratch: Scratch) -> DataFrame:
         orders = known.live(ORDER).select(*ORDER.key, "customer_id")
         if since:
-            orders = narrow_to_batch(orders, source.changes(SHIPMENT, since), ORDER.key)
-        customers = known.members(
-            CUSTOMER,
-            "customer_id",
-            ship_to_name="party_name",
-            ship_to_address="address",
-            ship_to_city="city",
-            ship_to_postal_code="postal_code",
-        )
+            orders = narrow_to_batch(orders, source.changes(SHIPMENT, since), ORDER.key, scratch)
+        customers = known.members(CUSTOMER, "customer_id", *_SHIP_TO)
         addressed = lookup(lookup(lines, orders, ORDER.key), customers, ["customer_id"])
         return addressed.drop("customer_id")
 
@@ -131,23 +129,25 @@ def version_records(
 
         if not since:
             return table.replacing(versions(source.changes(entity)))
-        keys = source.changes(entity, since).where(present(entity.key)).select(entity.key)
-        touched = scratch.pin(keys.distinct())
-        hashes = key_hashes(touched.rows, entity.key)
-        rebuilt = versions(within(source.changes(entity), entity.key, hashes, touched.size))
-        return table.upserting(rebuilt, clearing=touched.rows)
+        touched = source.changes(entity, since).where(present(entity.key)).select(entity.key)
+        history = KeySet.of(touched, entity.key, scratch).keep(source.changes(entity))
+        return table.upserting(versions(history), clearing=touched.distinct())
 
     rejects = partial(source.rejects, entity) if quarantine else None
     return warehouse.load_table(table, load, prepare, source.position(entity), rejects)
 
 
-def append_new_records(table: Table, changes: DataFrame, load: Load) -> Draft:
+def append_new_records(warehouse: Warehouse, table: Table, changes: DataFrame, load: Load) -> int:
     """Insert-only load: the records live among the changes whose key the table does not hold."""
-    rows = latest(changes, table.key).where("NOT is_deleted")
-    if table.exists:
-        held = table.read_near(changes, table.key).select(table.key)
-        rows = rows.join(held, table.key, "left_anti")
-    return table.appending(_with_validity(rows, load))
+
+    def prepare(since: Position, scratch: Scratch) -> Draft:
+        rows = latest(changes, table.key).where("NOT is_deleted")
+        if table.exists:
+            held = table.read_near(changes, table.key, scratch).select(table.key)
+            rows = rows.join(held, table.key, "left_anti")
+        return table.appending(_with_validity(rows, load))
+
+    return warehouse.load_table(table, load, prepare)
 
 
 def close_deleted(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
@@ -156,21 +156,24 @@ def close_deleted(warehouse: Warehouse, source: Records, entity: Entity, load: L
     The version runs from the last real change to the first deletion after it. The row keeps
     the rank of its last deletion, so later merges treat it as before.
     """
-    table, key = silver_table(warehouse, entity), entity.key
-    values = [name for name in (*entity.columns, *entity.derived) if name not in key]
+    table, key, rank = silver_table(warehouse, entity), entity.key, change_rank()
+    values = [name for name in (*entity.columns, *entity.derive()) if name not in key]
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         stored = table.read()
         deleted = stored.where("is_deleted").drop(*values, "valid_from", "valid_to")
-        history = narrow_to_batch(source.changes(entity), deleted, key)
+        history = scratch.pin(KeySet.of(deleted, key, scratch).keep(source.changes(entity))).rows
         last_seen = latest(history.where("NOT is_deleted"), key)
-        deletions = lookup(
-            history.where("is_deleted"), project(last_seen, *key, _seen=CHANGE_RANK), key
-        ).where(f"_seen IS NULL OR {CHANGE_RANK} > _seen")
-        ends = aggregate(deletions, key, valid_to=f"min({CHANGE_RANK}).last_modified")
-        versions = project(last_seen, *key, *values, valid_from="last_modified")
+        deletions = history.where("is_deleted").select(*key, *CHANGE_ORDER)
+        ends = (
+            lookup(deletions, last_seen.select(*key, rank.alias("_seen")), key)
+            .where(F.isnull("_seen") | (rank > F.col("_seen")))
+            .groupBy(key)
+            .agg(F.min_by("last_modified", rank).alias("valid_to"))
+        )
+        versions = last_seen.selectExpr(*key, *values, "last_modified AS valid_from")
         closed = deleted.join(ends, key).join(versions, key, "left")
-        return table.upserting(closed.selectExpr(*stored.columns))
+        return table.upserting(closed.select(stored.columns))
 
     return warehouse.load_table(table, load, prepare)
 
@@ -181,14 +184,16 @@ def load_silver(
     entities: Sequence[Entity] = tuple(ENTITIES.values()),
     keep_history: bool = True,
 ) -> int:
-    """Carry newly staged rows into the canonical tables; return the number of rows written."""
-    stage, spark = Stage(warehouse), warehouse.spark
+    """Carry newly staged rows into the canonical tables; return the number of rows written.
 
-    def merge(*merged: Entity) -> int:
-        return sum(together(spark, (partial(merge_records, warehouse, stage, e, load) for e in merged)))
+    The tables load side by side, except that shipments wait for orders and customers.
+    """
+    stage, spark = Stage(warehouse), warehouse.spark
+    merge = partial(merge_records, warehouse, stage, load=load)
 
     def shipments() -> int:
-        return merge(ORDER, CUSTOMER) + merge_shipments(warehouse, stage, Silver(warehouse), load)
+        written = sum(together(spark, [partial(merge, ORDER), partial(merge, CUSTOMER)]))
+        return written + merge_shipments(warehouse, stage, Silver(warehouse), load)
 
     chained = (ORDER, CUSTOMER, SHIPMENT) if SHIPMENT in entities else ()
     steps = [shipments] if chained else []

@@ -1,11 +1,11 @@
 """Jobs that build the canonical tables from the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import all_feeds
-from millrace.functions.conditions import present
+from millrace.functions.conditions import any_of, present
 from millrace.functions.dates import instant, month_start
-from millrace.functions.text import quote
 from millrace.model import (
     CUSTOMER,
     ENTITIES,
@@ -18,7 +18,7 @@ from millrace.model import (
     VENDOR,
     Entity,
 )
-from millrace.operators.frames import aggregate, extend, project, totals_per, union_all
+from millrace.operators.frames import totals_per, union_all
 from millrace.plans.bronze.staging import load_bronze
 from millrace.plans.silver.canonical import (
     Silver,
@@ -32,6 +32,7 @@ from millrace.plans.silver.canonical import (
 )
 from millrace.settings import AS_OF, DOCUMENT_CUTOFF
 from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.sources.records import newest_per_feed
 from millrace.storage.warehouse import Load, Warehouse
 
 
@@ -92,7 +93,7 @@ def silver_inventory(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The valid stock readings after their corrections and deletions."""
-    return _merged(spark, data_dir, warehouse_dir, INVENTORY).selectExpr(
+    return _merged(spark, data_dir, warehouse_dir, INVENTORY).select(
         "inventory_id",
         "natural_key",
         "product_sku",
@@ -112,8 +113,8 @@ def silver_shipments(
     """The live shipment lines with the ship-to address of their order's customer."""
     warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
     merge_shipments(warehouse, landing, landing, FULL_LOAD)
-    return project(
-        Silver(warehouse).live(SHIPMENT),
+    shipments = Silver(warehouse).live(SHIPMENT)
+    return shipments.selectExpr(
         *SHIPMENT.key,
         "order_number AS order_natural_key",
         "ship_date",
@@ -162,8 +163,8 @@ def soft_delete_close(
     warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
     merge_records(warehouse, landing, ORDER, FULL_LOAD)
     close_deleted(warehouse, landing, ORDER, Load("close", AS_OF))
-    return project(
-        Silver(warehouse).latest(ORDER).where("is_deleted"),
+    closed = Silver(warehouse).latest(ORDER).where("is_deleted")
+    return closed.select(
         *ORDER.key,
         "customer_id",
         "total_amount",
@@ -184,19 +185,15 @@ def silver_append_new_keys(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("silver_sales_order_first_seen", ORDER.key)
     orders = Landing(spark, data_dir).changes(ORDER)
-    changes = extend(orders, load_month=month_start("extracted_at"))
-    months = aggregate(changes, ["feed"], month="max(load_month)").collect()
-    recent = [f"feed = {quote(feed)} AND extracted_at >= {instant(day)}" for feed, day in months]
-    in_latest_load = " OR ".join(recent) or "false"
-
-    def append(load: Load, condition: str) -> None:
-        batch = changes.where(condition)
-        warehouse.load_table(table, load, lambda *_: append_new_records(table, batch, load))
-
-    append(Load("earlier", AS_OF), f"NOT ({in_latest_load})")
-    append(Load("latest", AS_OF), in_latest_load)
-    return project(
-        table.read().where("load_id = 'latest'"),
+    changes = orders.withColumn("load_month", month_start("extracted_at"))
+    in_latest_load = any_of(
+        (F.col("feed") == feed) & (F.col("extracted_at") >= instant(newest.date().replace(day=1)))
+        for feed, newest in newest_per_feed(orders, "extracted_at").items()
+    )
+    append_new_records(warehouse, table, changes.where(~in_latest_load), Load("earlier", AS_OF))
+    append_new_records(warehouse, table, changes.where(in_latest_load), Load("latest", AS_OF))
+    appended = table.read().where("load_id = 'latest'")
+    return appended.selectExpr(
         *ORDER.key,
         "customer_id AS customer_natural_key",
         "order_date",
@@ -210,12 +207,12 @@ def silver_accounts(silver: Silver) -> DataFrame:
     """Per canonical table: the changes staged for it, those rejected, and its records."""
     parts = []
     for name, entity in ENTITIES.items():
-        rejected = f"int(NOT {present(entity.key)})"
-        staged = project(silver.changes(entity), changes_read="1", rejected_rows=rejected)
-        stored = project(
-            silver.latest(entity), current_rows="int(is_current)", deleted_records="int(is_deleted)"
+        rejected = (~present(entity.key)).cast("int").alias("rejected_rows")
+        staged = silver.changes(entity).select(F.lit(1).alias("changes_read"), rejected)
+        stored = silver.latest(entity).selectExpr(
+            "int(is_current) AS current_rows", "int(is_deleted) AS deleted_records"
         )
-        parts += [extend(rows, table_name=quote(name)) for rows in (staged, stored)]
+        parts.append(union_all([staged, stored]).withColumn("table_name", F.lit(name)))
     return totals_per(union_all(parts), "table_name", ENTITIES)
 
 

@@ -2,22 +2,21 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import feeds_of
 from millrace.config.workflows import lifecycles
-from millrace.functions.conditions import present
+from millrace.functions.conditions import any_of, present
 from millrace.functions.dates import instant
-from millrace.functions.money import amount
+from millrace.functions.money import worth
 from millrace.functions.statuses import workflow_state
-from millrace.functions.text import listed, quote
 from millrace.model import ORDER
-from millrace.operators.frames import aggregate, extend, project
 from millrace.operators.joins import lookup
-from millrace.operators.latest import CHANGE_RANK
+from millrace.operators.latest import change_rank
 from millrace.settings import AS_OF, BASE_CURRENCY, DEDUP_WINDOW_DAYS
 from millrace.sources.landing import Landing
-from millrace.sources.records import Records
+from millrace.sources.records import Records, newest_per_feed
 from millrace.storage.scratch import Scratch
 from millrace.storage.warehouse import Warehouse
 
@@ -25,17 +24,19 @@ from millrace.storage.warehouse import Warehouse
 def recent_orders(source: Records, days: int) -> DataFrame:
     """The newest row of each order changed within some days of its feed's newest change."""
     changes = source.changes(ORDER)
-    ends = aggregate(changes, ["feed"], newest="max(last_modified)").dropna().collect()
-    windows = [
-        f"feed = {quote(feed)} AND last_modified >= {instant(newest - timedelta(days))}"
-        for feed, newest in ends
-    ]
-    recent = changes.where(" OR ".join(windows) or "false").where(present(ORDER.key))
-    kept = "struct(change_id, last_modified, is_deleted, customer_id, total_amount, order_status)"
-    per_order = aggregate(
-        recent, ORDER.key, kept=f"max_by({kept}, {CHANGE_RANK})", rows_dropped="count(*) - 1"
+    in_window = any_of(
+        (F.col("feed") == feed) & (F.col("last_modified") >= instant(newest) - timedelta(days))
+        for feed, newest in newest_per_feed(changes, "last_modified").items()
+    )
+    row = F.struct(
+        "change_id", "last_modified", "is_deleted", "customer_id", "total_amount", "order_status"
+    )
+    return (
+        changes.where(in_window & present(ORDER.key))
+        .groupBy(ORDER.key)
+        .agg(F.max_by(row, change_rank()).alias("kept"), (F.count("*") - 1).alias("rows_dropped"))
+        .select(*ORDER.key, "kept.*", "rows_dropped")
     )
-    return per_order.selectExpr(*ORDER.key, "kept.*", "rows_dropped")
 
 
 def silver_dedup_window(
@@ -47,16 +48,21 @@ def silver_dedup_window(
 
 def golden_orders(source: Records) -> DataFrame:
     """One row per order number: the ERP that changed it last wins, then the one listed first."""
-    systems = f"array({listed(quote(feed.source_system) for feed in feeds_of(ORDER.name))})"
-    row = "struct(source_system, customer_id, order_date, total_amount, order_status, last_modified)"
-    merged = aggregate(
-        extend(source.live(ORDER), _place=f"array_position({systems}, source_system)"),
-        ["order_number"],
-        winner=f"max_by({row}, struct(last_modified, -_place))",
-        sources="sort_array(collect_list(struct(_place, source_system))).source_system",
-        totals_differ="min(struct(total_amount)) <> max(struct(total_amount))",
+    systems = F.lit([feed.source_system for feed in feeds_of(ORDER.name)])
+    precedence = F.struct("last_modified", -F.array_position(systems, F.col("source_system")))
+    values = ["customer_id", "order_date", "total_amount", "order_status", "last_modified"]
+    # In a struct, a null total is a value like any other.
+    total = F.struct("total_amount")
+    return (
+        source.live(ORDER)
+        .groupBy("order_number")
+        .agg(
+            F.max_by(F.struct("source_system", *values), precedence).alias("winner"),
+            F.array_intersect(systems, F.collect_set("source_system")).alias("sources"),
+            (F.min(total) != F.max(total)).alias("totals_differ"),
+        )
+        .select("order_number", "winner.*", "sources", "totals_differ")
     )
-    return merged.selectExpr("order_number", "winner.*", "sources", "totals_differ")
 
 
 def cross_erp_order_merge(
@@ -69,13 +75,12 @@ def cross_erp_order_merge(
 
 def order_states(source: Records) -> DataFrame:
     """Each live order's raw status and the workflow state that it stands for, if any."""
-    orders = extend(source.live(ORDER), _state=workflow_state(lifecycles()[ORDER.name]))
-    return project(
-        orders,
+    orders = source.live(ORDER).withColumn("state", workflow_state(lifecycles()[ORDER.name]))
+    return orders.selectExpr(
         *ORDER.key,
-        source_status="order_status",
-        order_status="_state",
-        is_mapped="_state IS NOT NULL",
+        "order_status AS source_status",
+        "state AS order_status",
+        "state IS NOT NULL AS is_mapped",
     )
 
 
@@ -88,39 +93,40 @@ def order_status_canonical(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     states = warehouse.store("silver_order_status", order_states(Landing(spark, data_dir)))
-    unmapped = states.where("NOT is_mapped")
-    counts = aggregate(unmapped, ["source_system", "source_status"], orders="count(*)")
-    warehouse.store("unmapped_order_status", counts)
+    unmapped = states.where("NOT is_mapped").groupBy("source_system", "source_status")
+    warehouse.store("unmapped_order_status", unmapped.agg(F.count("*").alias("orders")))
     return states
 
 
-def rate_quote(as_of: datetime) -> str:
+def rate_quote(as_of: datetime) -> Column:
     """What an order change says about its currency's rate, as a struct that sorts by age."""
-    usable = f"NOT is_deleted AND exchange_rate IS NOT NULL AND ordered_at < {instant(as_of)}"
-    return f"IF({usable}, struct(ordered_at, change_id, exchange_rate), NULL)"
+    is_past = F.col("ordered_at") < instant(as_of)
+    usable = is_past & ~F.col("is_deleted") & F.isnotnull("exchange_rate")
+    return F.when(usable, F.struct("ordered_at", "change_id", "exchange_rate"))
 
 
 def converted_orders(source: Records, as_of: datetime) -> DataFrame:
     """Live orders in the base currency, at their own rate or else their currency's newest."""
-    changes = source.changes(ORDER)
-    rates = aggregate(changes, ["currency_code"], newest=f"max({rate_quote(as_of)}).exchange_rate")
+    is_base = F.col("currency_code") == BASE_CURRENCY
+    foreign = source.changes(ORDER).where(~is_base)
+    newest = F.max(rate_quote(as_of))["exchange_rate"].alias("newest")
     # Written out so that the planner sees their size and need not shuffle the orders.
-    sized_rates = Scratch(changes.sparkSession).pin(rates).rows
-    rated = extend(
-        lookup(source.live(ORDER), sized_rates, ["currency_code"]),
-        rate_source=f"""CASE WHEN currency_code = {quote(BASE_CURRENCY)} THEN 'base'
-            WHEN exchange_rate IS NOT NULL THEN 'order'
-            WHEN newest IS NOT NULL THEN 'latest' ELSE 'none' END""",
+    rates = Scratch(foreign.sparkSession).pin(foreign.groupBy("currency_code").agg(newest)).rows
+    rate = F.when(is_base, 1).otherwise(F.coalesce("exchange_rate", "newest"))
+    origin = (
+        F.when(is_base, "base")
+        .when(F.isnotnull("exchange_rate"), "order")
+        .when(F.isnotnull("newest"), "latest")
+        .otherwise("none")
     )
-    rate = "CAST(IF(rate_source = 'base', 1, coalesce(exchange_rate, newest)) AS decimal(18,8))"
-    return rated.selectExpr(
+    rated = lookup(source.live(ORDER), rates, ["currency_code"]).select(
         *ORDER.key,
         "currency_code",
         "total_amount",
-        f"{rate} AS exchange_rate",
-        "rate_source",
-        f"{amount(f'total_amount * {rate}')} AS amount_usd",
+        rate.cast("decimal(18,8)").alias("exchange_rate"),
+        origin.alias("rate_source"),
     )
+    return rated.withColumn("amount_usd", worth("total_amount", "exchange_rate"))
 
 
 def orders_in_base_currency(

@@ -27,14 +27,18 @@ WATERMARK_RETENTION_DAYS = 30
 SLICE_ROWS = "spark.millrace.sliceRows"
 BROADCAST_KEYS = "spark.millrace.broadcastKeys"
 PRUNE_ABOVE_ROWS = "spark.millrace.pruneAboveRows"
+PROBED_VERSIONS = "spark.millrace.probedVersions"
 
+# These choose between plans; none of them changes a result.
 _TUNING_DEFAULTS = {
-    # Ordered work on more rows than this is cut into slices that run in parallel.
-    SLICE_ROWS: 20_000,
+    # A key with more rows than this has its ordered work cut into slices that run in parallel.
+    SLICE_ROWS: 100_000,
     # At most this many eight-byte key hashes are broadcast to narrow a table to a batch.
     BROADCAST_KEYS: 4_000_000,
     # Narrowing a stored table before a merge only pays above this many rows.
-    PRUNE_ABOVE_ROWS: 500_000,
+    PRUNE_ABOVE_ROWS: 5_000_000,
+    # An as-of join tries a record's versions one by one up to this many, and sorts beyond it.
+    PROBED_VERSIONS: 128,
 }
 
 

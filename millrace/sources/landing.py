@@ -5,12 +5,13 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import settings
 from millrace.config.feeds import Feed, all_feeds, erp_feeds
 from millrace.functions.dates import instant
-from millrace.functions.text import joined_key, quote
-from millrace.operators.frames import project, union_all
+from millrace.functions.text import joined_key
+from millrace.operators.frames import union_all
 from millrace.sources.records import Records
 from millrace.storage.warehouse import Load, Position
 
@@ -42,6 +43,7 @@ class Landing(Records):
     folder: str
     start: datetime | None = None
     end: datetime | None = None
+    checked: bool = True
 
     def path(self, name: str, file_format: str = "parquet") -> str:
         return f"{self.folder}/{name}.{file_format}"
@@ -51,15 +53,15 @@ class Landing(Records):
 
     def read(self, feed: Feed, since: Position | None = None) -> DataFrame:
         if feed.format == "jdbc":
-            typed = {name: f"CAST({name} AS {kind})" for name, kind in feed.types.items()}
-            rows = project(self.as_delivered(feed), **typed)
+            typed = [F.col(name).cast(kind).alias(name) for name, kind in feed.types.items()]
+            rows = self.as_delivered(feed).select(typed)
         else:
             path = self.path(feed.name, feed.format)
             rows = self.spark.read.load(path, feed.format, feed.schema, **feed.options)
         if self.start:
-            rows = rows.where(f"extracted_at >= {instant(self.start)}")
+            rows = rows.where(F.col("extracted_at") >= instant(self.start))
         if self.end:
-            rows = rows.where(f"extracted_at < {instant(self.end)}")
+            rows = rows.where(F.col("extracted_at") < instant(self.end))
         return rows
 
     def as_delivered(self, feed: Feed) -> DataFrame:
@@ -76,19 +78,19 @@ class Landing(Records):
     def deliveries(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
         """What the rows of all ERP feeds have in common: which change came when."""
         return union_all(
-            self.read(feed).selectExpr(
-                f"{quote(feed.name)} AS feed",
-                f"{quote(feed.source_system)} AS source_system",
-                f"{quote(feed.source_table)} AS source_table",
+            self.read(feed).select(
+                F.lit(feed.name).alias("feed"),
                 "change_id",
-                f"{joined_key(feed.record_key)} AS record_key",
-                f"{feed.watermark_column} AS change_time",
+                joined_key(feed.record_key).alias("record_key"),
+                F.col(feed.watermark_column).alias("change_time"),
                 "extracted_at",
             )
             for feed in feeds or erp_feeds()
         )
 
-    def replay(self, *cutoffs: datetime, only_new: bool = False) -> Iterator[tuple[Load, "Landing"]]:
+    def replay(
+        self, *cutoffs: datetime, only_new: bool = False
+    ) -> Iterator[tuple[Load, "Landing"]]:
         """Loads '1', '2', ... as they would have run at the cutoffs, then one at the present.
 
         Each comes with the rows it would have seen, or with ``only_new`` those that arrived

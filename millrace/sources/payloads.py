@@ -2,54 +2,58 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed
-from millrace.functions.text import joined_key, listed, quote
-from millrace.operators.frames import project
+from millrace.functions.text import joined_key
 
-# Spark's default would cut times to milliseconds and accept JSON that is not valid.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_WRITING = f"map('timestampNTZFormat', {quote(_TIME_FORMAT)}, 'ignoreNullFields', 'false')"
-_READING = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark's defaults would cut times to milliseconds and accept JSON that is not valid.
+_WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+_READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def to_payload(columns: Iterable[str]) -> str:
+def to_payload(columns: Iterable[str]) -> Column:
     """The columns as a one-line JSON object from which they can be restored exactly."""
-    return f"to_json(struct({listed(columns)}), {_WRITING})"
+    return F.to_json(F.struct(*columns), _WRITING)
 
 
-def from_payload(payload: str, schema: str) -> str:
-    return f"from_json({payload}, {quote(schema)}, {_READING})"
+def from_payload(payload: Column | str, schema: str) -> Column:
+    return F.from_json(payload, schema, _READING)
 
 
-def object_fields(payload: str, fields: Iterable[str]) -> str:
+def object_fields(payload: str, fields: Iterable[str]) -> Column:
     """The fields as a struct of texts; null unless the payload is one complete JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the payload is
     parsed as the first of two array elements. The second holds the payload's own digest, which
     the payload cannot forge, and is only reached if nothing else stands in between.
     """
-    digest = f"md5({payload})"
-    framed = f"""concat('[', {payload}, ',{{"_digest":"', {digest}, '"}}]')"""
-    members = listed(f"{field}: string" for field in [*fields, "_digest"])
+    digest = F.md5(payload)
+    framed = F.format_string('[%s,{"_digest":"%s"}]', payload, digest)
+    members = ", ".join(f"{field}: string" for field in [*fields, "_digest"])
     parsed = from_payload(framed, f"array<struct<{members}>>")
-    intact = f"size(pair) = 2 AND get(pair, 1)._digest = {digest}"
-    return f"transform(array({parsed}), pair -> IF({intact}, get(pair, 0), NULL))[0]"
 
+    def first_if_intact(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_digest"] == digest), F.get(pair, 0))
 
-def sender(feed: Feed) -> str:
+    # Passing the result through a function has it parsed once, however often it is used.
+    return F.transform(F.array(parsed), first_if_intact)[0]
+
+
+def sender(feed: Feed) -> Column:
     """The source system of a feed's row."""
-    return quote(feed.source_system) if feed.source_system else "source_system"
-
-
-def as_letters(rows: DataFrame, feed: Feed, reason: str) -> DataFrame:
-    """Dead letters, with the feed's own columns as payload, for rows that have a reason."""
-    return project(
-        rows.where(f"{reason} IS NOT NULL"),
-        source_system=sender(feed),
-        source_table=quote(feed.source_table),
-        source_id=joined_key(feed.record_key),
-        payload=to_payload(feed.types),
-        error_message=reason,
+    return F.lit(feed.source_system) if feed.source_system else F.col("source_system")
+
+
+def as_letters(rows: DataFrame, feed: Feed, reason: Column) -> DataFrame:
+    """Make a feed's rows into dead letters, with the feed's own columns as payload."""
+    return rows.withColumns(
+        {
+            "source_system": sender(feed),
+            "source_table": F.lit(feed.source_table),
+            "source_id": joined_key(feed.record_key),
+            "payload": to_payload(feed.types),
+            "error_message": reason,
+        }
     )

@@ -1,33 +1,34 @@
 """Feed rows seen as canonical records, wherever the rows are kept."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
 from millrace.config.feeds import Feed, feeds_of
-from millrace.functions.conditions import broken_checks, passes, present
-from millrace.functions.text import listed, quote
+from millrace.functions.conditions import broken_checks, passes
 from millrace.model import Entity
-from millrace.operators.frames import extend, project, union_all
+from millrace.operators.frames import union_all
 from millrace.operators.latest import latest
 from millrace.sources.payloads import as_letters, sender
 from millrace.storage.warehouse import Position
 
 
-def claim(feed: Feed, entity_name: str) -> str:
-    """The condition under which a row of the feed is a change of the entity."""
-    return f"({feed.entities[entity_name].get('where', 'true')})"
-
-
-def supplied_by(entity: Entity, column: str) -> str:
+def supplied_by(entity: Entity, column: str) -> Column:
     """True for rows from the source systems that deliver this column of the entity."""
     systems = [feed.source_system for feed in feeds_of(entity.name) if feed.supplies(column)]
-    return f"source_system IN ({listed(map(quote, systems))})" if systems else "false"
+    return F.col("source_system").isin(systems)
+
+
+def newest_per_feed(changes: DataFrame, time: str) -> dict[str, datetime]:
+    """The greatest time in each feed that has any. One value per configured feed is collected."""
+    return dict(changes.groupBy("feed").agg(F.max(time).alias("newest")).dropna().collect())
 
 
-def conform(rows: DataFrame, feed: Feed, entity: Entity, **extra: str) -> DataFrame:
-    """Map a feed's valid rows onto an entity; ``extra`` are expressions over the feed's columns.
+def conform(rows: DataFrame, feed: Feed, entity: Entity, *kept: str) -> DataFrame:
+    """Map a feed's rows onto the supplied columns of an entity, and keep some further ones.
 
     A canonical column takes its configured expression, else the feed's column of the same
     name, else null.
@@ -35,19 +36,22 @@ def conform(rows: DataFrame, feed: Feed, entity: Entity, **extra: str) -> DataFr
     mapping = feed.entities[entity.name].get("columns", {})
     if unknown := sorted(mapping.keys() - entity.columns.keys()):
         raise ConfigError(f"feed {feed.name} maps {', '.join(unknown)}, not in {entity.name}")
-    supplied = {name: name for name in feed.columns} | mapping
-    changes = project(
-        rows.where(f"{claim(feed, entity.name)} AND {passes(feed.checks)}"),
-        f"{sender(feed)} AS source_system",
-        *(f"CAST({supplied.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in entity.columns.items()),
-        f"{quote(feed.name)} AS feed",
-        "change_id",
-        f"{feed.watermark_column} AS last_modified",
-        "is_deleted",
-        "extracted_at",
-        **extra,
+    given = {name: name for name in feed.columns} | mapping
+    typed = [f"CAST({given.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in entity.columns.items()]
+    return (
+        rows.where(feed.claim(entity.name))
+        .withColumns({"source_system": sender(feed), "feed": F.lit(feed.name)})
+        .selectExpr(
+            "source_system",
+            *typed,
+            "feed",
+            "change_id",
+            f"{feed.watermark_column} AS last_modified",
+            "is_deleted",
+            "extracted_at",
+            *kept,
+        )
     )
-    return extend(changes, **entity.derived) if entity.derived else changes
 
 
 class Records(ABC):
@@ -58,6 +62,9 @@ class Records(ABC):
     any other returns all it has.
     """
 
+    # Whether rows that break their feed's checks are left out.
+    checked = True
+
     @abstractmethod
     def read(self, feed: Feed, since: Position | None = None) -> DataFrame:
         """A feed's rows in their own columns."""
@@ -67,9 +74,15 @@ class Records(ABC):
         return {}
 
     def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """Every change that passes its feed's checks, from all of the entity's feeds."""
-        feeds = feeds_of(entity.name)
-        return union_all(conform(self.read(feed, since), feed, entity) for feed in feeds)
+        """Every change of the entity, from all of its feeds."""
+
+        def from_feed(feed: Feed) -> DataFrame:
+            rows = self.read(feed, since)
+            valid = rows.where(passes(feed.checks)) if self.checked and feed.checks else rows
+            return conform(valid, feed, entity)
+
+        changes, derived = union_all(map(from_feed, feeds_of(entity.name))), entity.derive()
+        return changes.withColumns(derived) if derived else changes
 
     def latest(self, entity: Entity, since: Position | None = None) -> DataFrame:
         """The newest change of each record, deletions included."""
@@ -79,9 +92,9 @@ class Records(ABC):
         """The records whose newest change is not a deletion."""
         return self.latest(entity, since).where("NOT is_deleted")
 
-    def members(self, entity: Entity, id_column: str, *columns: str, **renamed: str) -> DataFrame:
+    def members(self, entity: Entity, id_column: str, *columns: str) -> DataFrame:
         """Live master records, with their id under the name by which documents refer to it."""
-        return project(self.live(entity), f"natural_key AS {id_column}", *columns, **renamed)
+        return self.live(entity).selectExpr(f"natural_key AS {id_column}", *columns)
 
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
         """Per feed, dead letters for the rows that can become no record of the entity.
@@ -90,11 +103,12 @@ class Records(ABC):
         """
         letters = []
         for feed in feeds_of(entity.name):
-            claimed = f"({' OR '.join(claim(feed, name) for name in feed.entities)}) <=> true"
-            own = claim(feed, entity.name)
+            claimed = f"({' OR '.join(map(feed.claim, feed.entities))}) IS TRUE"
+            own = feed.claim(entity.name)
             if entity.name == next(iter(feed.entities)):
                 own = f"{own} OR NOT {claimed}"
-            checks = {"missing_key": present(feed.record_key), "unknown_kind": claimed}
-            rows = self.read(feed, since).where(own)
-            letters.append(as_letters(rows, feed, broken_checks(checks | feed.checks)))
+            has_key = " AND ".join(f"{column} IS NOT NULL" for column in feed.record_key)
+            checks = {"missing_key": has_key, "unknown_kind": claimed, **feed.checks}
+            failing = self.read(feed, since).where(own).where(~passes(checks))
+            letters.append(as_letters(failing, feed, broken_checks(checks)))
         return letters

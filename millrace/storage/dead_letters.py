@@ -5,10 +5,10 @@ from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.dates import instant
-from millrace.functions.text import listed, quote
-from millrace.operators.frames import extend, union_all
+from millrace.operators.frames import constant_rows, union_all
 from millrace.storage.table import Draft, Table
 
 # What a caller says about each letter; the table adds ids, times and the retry count.
@@ -37,19 +37,20 @@ class DeadLetters:
         if not letters:
             return 0
         table = self.table()
-        digest = f"sha2(to_json(array({quote(step)}, {listed(CONTENT)})), 256)"
-        new = extend(union_all(letters).select(CONTENT).distinct(), fingerprint=digest)
+        digest = F.sha2(F.to_json(F.array(F.lit(step), *CONTENT)), 256)
+        new = union_all(letters).select(CONTENT).distinct()
+        new = new.withColumns({"step": F.lit(step), "fingerprint": digest, "at": instant(at)})
         if table.state.get(step):
-            filed = table.read().where(f"step = {quote(step)}").select("fingerprint")
+            filed = table.read().where(F.col("step") == step).select("fingerprint")
             new = new.join(filed, "fingerprint", "left_anti")
         rows = new.selectExpr(
             "shiftrightunsigned(xxhash64(fingerprint), 1) AS dead_letter_id",
             *CONTENT,
-            f"{instant(at)} AS created_at",
+            "at AS created_at",
             "0 AS retry_count",
             "CAST(NULL AS timestamp_ntz) AS last_retry_at",
             "CAST(NULL AS timestamp_ntz) AS resolved_at",
-            f"{quote(step)} AS step",
+            "step",
             "fingerprint",
         )
         draft = table.appending(rows)
@@ -60,8 +61,8 @@ class DeadLetters:
     def file_failure(self, step: str, job_id: str, error: Exception, at: datetime) -> None:
         """Add a letter without a payload for a step that failed as a whole."""
         values = ["warehouse", step, job_id, None, str(error)]
-        columns = [f"{quote(value)} AS {name}" for name, value in zip(CONTENT, values)]
-        self.file(step, [self._spark.sql(f"SELECT {listed(columns)}")], at)
+        columns = {name: F.lit(value).cast("string") for name, value in zip(CONTENT, values)}
+        self.file(step, [constant_rows(self._spark, columns)], at)
 
     def adopt(self, letters: DataFrame) -> int:
         """Take over letters filed elsewhere, with their ids and retry history."""
@@ -78,4 +79,5 @@ class DeadLetters:
             table = self.table()
             if draft.part.rows or not table.exists:
                 table.publish(draft)
+                table.merge_small_parts()
         return draft.part.rows

@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -5,10 +5,11 @@ gives the planner its true size.
 """
 
 import tempfile
+from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
@@ -18,11 +19,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may lack it."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
         folder = context.getCheckpointDir()
@@ -30,12 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def write_measured(
-    rows: DataFrame, path: str, partition_by: str | None = None, **metrics: str
+    rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None
 ) -> dict[str, Any]:
-    """Write rows to a new Parquet folder, taking ``rows`` and other aggregates on the way."""
+    """Write rows to a new Parquet folder, and take aggregates of them in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    observed = rows.observe(observation, F.expr("count(*) AS rows"), *aggregates)
+    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
@@ -54,14 +54,15 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder: TemporaryFolder | None = None
+        self._making = Lock()
 
-    def pin(self, rows: DataFrame, **metrics: str) -> Pinned:
-        if self._folder is None:
-            self._folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+    def pin(self, rows: DataFrame, **metrics: Column) -> Pinned:
+        with self._making:
+            self._folder = self._folder or TemporaryFolder(self._spark, shared_folder(self._spark))
         path = f"{self._folder.path}/{uuid4().hex}"
-        measured = write_measured(rows, path, **metrics)
+        measured = write_measured(rows, path, {"size": F.count("*"), **metrics})
         stored = self._spark.read.schema(rows.schema).parquet(path)
-        return Pinned(stored, measured["rows"], measured)
+        return Pinned(stored, measured["size"], measured)
 
     def __enter__(self) -> "Scratch":
         return self

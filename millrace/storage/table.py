@@ -4,8 +4,8 @@ Plain Parquet has no transactions and no MERGE. So every load writes a new folde
 visible when a small numbered commit file names that folder. The same file carries the load's
 state, such as its watermark, which therefore can never disagree with the rows.
 
-An upsert writes only the rows that changed. Readers let those override the older rows with the
-same key, and small folders are merged when there are too many of them.
+An upsert writes only the rows that changed, and readers let those override the older rows with
+the same key.
 """
 
 import json
@@ -14,18 +14,20 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import settings
-from millrace.functions.text import listed
-from millrace.operators.frames import extend, union_all
-from millrace.operators.joins import narrow_to_batch
+from millrace.operators.frames import union_all
+from millrace.operators.joins import lookup, narrow_to_batch
 from millrace.storage.files import Folder
-from millrace.storage.scratch import write_measured
+from millrace.storage.scratch import Scratch, write_measured
 
 # A boolean column that marks an upserted row as the removal of its key.
 REMOVED = "_removed"
+# A text column that says why a row has no partition value and is only set aside.
+REJECTION = "_rejection"
 _WRITTEN_IN = "_commit"
 
 MAX_PARTS = 32
@@ -51,6 +53,8 @@ class Commit:
 
     number: int = 0
     schema: dict | None = None
+    key: Sequence[str] = ()
+    partition_by: str | None = None
     parts: Sequence[Part] = ()
     load_ids: Sequence[str] = ()
     state: dict[str, Any] = field(default_factory=dict)
@@ -61,7 +65,7 @@ class Draft:
     """Rows that are written but not yet visible, and the state to publish with them."""
 
     part: Part
-    schema: dict
+    schema: StructType
     metrics: dict[str, Any]
     replaces: Sequence[Part] = ()
     state: dict[str, Any] = field(default_factory=dict)
@@ -70,7 +74,10 @@ class Draft:
 class Table:
     """A table with one writer at a time and any number of readers.
 
-    An upsert replaces all stored rows that share a ``key`` with one of its own.
+    Args:
+        key: an upsert replaces all stored rows that share these columns with one of its own.
+        partition_by: a column that gets one folder per value.
+        surrogate_key: a column whose greatest value so far is kept as ``last_key``.
     """
 
     def __init__(
@@ -79,14 +86,16 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: str | None = None,
+        surrogate_key: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
-        self.key = list(key)
-        self.partition_by = partition_by
         self.commits = Folder(spark, f"{path}/commits")
         self.head = self._newest_commit()
+        self.key = list(self.head.key or key)
+        self.partition_by = self.head.partition_by or partition_by
+        self.surrogate_key = surrogate_key
 
     @property
     def exists(self) -> bool:
@@ -96,6 +105,10 @@ class Table:
     def state(self) -> dict[str, Any]:
         return self.head.state
 
+    @property
+    def last_key(self) -> int:
+        return self.state.get("last_key", 0)
+
     @property
     def last_change(self) -> int:
         """The number of the last commit that brought rows."""
@@ -114,31 +127,39 @@ class Table:
         rows = self._resolve([part for part in self.head.parts if part.commit > since])
         return rows.where(f"{_WRITTEN_IN} > {since} AND NOT {REMOVED}").drop(REMOVED, _WRITTEN_IN)
 
-    def read_near(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def read_near(self, batch: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
         """At least the rows that agree with some row of the batch in the given columns."""
         stored = sum(part.rows for part in self.head.parts)
         if stored <= settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS):
             return self.read()
-        return narrow_to_batch(self.read(), batch, columns)
+        return narrow_to_batch(self.read(), batch, columns, scratch)
 
-    def appending(self, rows: DataFrame, **metrics: str) -> Draft:
+    def appending(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write additional rows. In a table with a key, their keys must be new."""
-        overrides = any(part.overrides for part in self.head.parts)
-        return self._write(self._stamped(rows), overrides, (), metrics)
+        return self._write(self._stamped(rows), metrics)
 
-    def upserting(self, rows: DataFrame, clearing: DataFrame | None = None, **metrics: str) -> Draft:
+    def upserting(
+        self, rows: DataFrame, clearing: DataFrame | None = None, **metrics: Column
+    ) -> Draft:
         """Write rows that replace, or if marked ``REMOVED`` delete, those with their key.
 
         The keys in ``clearing`` lose their stored rows even if they get no new ones.
         """
+        rows = self._stamped(rows)
         if clearing is not None:
-            marked = [extend(rows, **{REMOVED: "false"}), extend(clearing, **{REMOVED: "true"})]
-            rows = union_all(marked)
-        return self._write(self._stamped(rows), bool(self.head.parts), (), metrics)
+            rows = union_all([rows, self._stamped(clearing.withColumn(REMOVED, F.lit(True)))])
+        return self._write(rows, metrics, overrides=bool(self.head.parts))
 
-    def replacing(self, rows: DataFrame, **metrics: str) -> Draft:
+    def replacing(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write rows that take the place of the whole table."""
-        return self._write(self._stamped(rows), False, self.head.parts, metrics)
+        return self._write(self._stamped(rows), metrics, replaces=self.head.parts)
+
+    def set_aside(self, draft: Draft) -> DataFrame:
+        """The rows of a draft whose partition value is null.
+
+        Readers never see these. So one pass both loads rows and sorts out the rejected ones.
+        """
+        return self._scan([draft.part], draft.schema).where(F.isnull(self.partition_by))
 
     def publish(self, draft: Draft, load_id: str | None = None) -> None:
         """Make a draft visible, unless the table has changed since it was opened."""
@@ -147,7 +168,9 @@ class Table:
         load_ids = [*head.load_ids, load_id] if load_id else head.load_ids
         commit = Commit(
             number=head.number + 1,
-            schema=draft.schema,
+            schema=StructType([f for f in draft.schema if f.name != REJECTION]).jsonValue(),
+            key=self.key,
+            partition_by=self.partition_by,
             parts=[*parts, draft.part] if draft.part.rows else parts,
             load_ids=load_ids[-REMEMBERED_LOADS:],
             state=head.state | draft.state,
@@ -157,48 +180,63 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self.name} was changed by another load") from error
         self.head = commit
-        if len(commit.parts) > MAX_PARTS:
-            self._merge_parts(_small_tail(commit.parts))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers have no overrides to apply."""
         if len(self.head.parts) > 1:
-            self._merge_parts(self.head.parts)
+            self._merge(self.head.parts)
+
+    def merge_small_parts(self) -> None:
+        """Keep frequent loads from piling up folders, without rewriting the large old ones."""
+        if len(self.head.parts) > MAX_PARTS:
+            self._merge(_small_tail(self.head.parts))
 
-    def _merge_parts(self, tail: Sequence[Part]) -> None:
+    def _merge(self, tail: Sequence[Part]) -> None:
         whole = len(tail) == len(self.head.parts)
         rows = self._resolve(tail)
         rows = rows.where(f"NOT {REMOVED}") if whole else rows
         rows = rows.hint("rebalance", *filter(None, [self.partition_by]))
-        draft = self._write(rows, tail[-1].overrides and not whole, tail, {})
+        overrides = not whole and any(part.overrides for part in tail)
+        draft = self._write(rows, {}, overrides, replaces=tail)
         draft.part = draft.part._replace(commit=max(part.commit for part in tail))
         self.publish(draft)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        marker = [] if REMOVED in rows.columns else [f"false AS {REMOVED}"]
-        return rows.selectExpr("*", *marker, f"{self.head.number + 1} AS {_WRITTEN_IN}")
+        marker = {} if REMOVED in rows.columns else {REMOVED: F.lit(False)}
+        return rows.withColumns({**marker, _WRITTEN_IN: F.lit(self.head.number + 1)})
 
     def _write(
-        self, rows: DataFrame, overrides: bool, replaces: Sequence[Part], metrics: dict[str, str]
+        self,
+        rows: DataFrame,
+        metrics: dict[str, Column],
+        overrides: bool = False,
+        replaces: Sequence[Part] = (),
     ) -> Draft:
         folder = f"part=p{uuid4().hex}"
-        measured = write_measured(rows, f"{self.path}/data/{folder}", self.partition_by, **metrics)
+        metrics = {"rows": F.count(self.partition_by or "*"), **metrics}
+        if self.surrogate_key:
+            metrics["last_key"] = F.greatest(F.max(self.surrogate_key), F.lit(self.last_key))
+        measured = write_measured(rows, f"{self.path}/data/{folder}", metrics, self.partition_by)
         part = Part(folder, measured["rows"], self.head.number + 1, overrides)
-        return Draft(part, rows.schema.jsonValue(), measured, replaces)
+        state = {"last_key": measured["last_key"]} if self.surrogate_key else {}
+        return Draft(part, rows.schema, measured, replaces, state)
 
     def _resolve(self, parts: Sequence[Part]) -> DataFrame:
-        base = self._scan([part for part in parts if not part.overrides])
-        overriding = [part for part in parts if part.overrides]
-        if not overriding:
-            return base
-        written = newest = self._scan(overriding)
-        if len(overriding) > 1:
-            age = f"rank() OVER (PARTITION BY {listed(self.key)} ORDER BY {_WRITTEN_IN} DESC)"
-            newest = written.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
-        return newest.unionByName(base.join(written.select(self.key), self.key, "left_anti"))
-
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts that no later one among them overrides."""
         schema = StructType.fromJson(self.head.schema)
+
+        def published(chosen: Sequence[Part]) -> DataFrame:
+            rows = self._scan(chosen, schema)
+            return rows.where(F.isnotnull(self.partition_by)) if self.partition_by else rows
+
+        overriding = [part for part in parts[1:] if part.overrides]
+        if not overriding:
+            return published(parts)
+        newest = published(overriding).groupBy(self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
+        is_older = F.col(_WRITTEN_IN) < F.col("_newest")
+        return lookup(published(parts), newest, self.key, "left_anti", where=is_older)
+
+    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
         data = f"{self.path}/data"

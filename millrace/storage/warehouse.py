@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import together
 from millrace.storage.dead_letters import DeadLetters
+from millrace.storage.files import Folder
 from millrace.storage.run_log import Run, RunLog, utc_now
 from millrace.storage.scratch import Scratch, shared_folder
 from millrace.storage.table import Draft, Table
@@ -20,6 +21,8 @@ logger = logging.getLogger(__name__)
 # How far a table has read its inputs: the last commit taken from each, by table name.
 Position = dict[str, int]
 
+_FILED = "The failure was filed as a dead letter."
+
 
 @dataclass(frozen=True)
 class Load:
@@ -38,21 +41,27 @@ class Warehouse:
         self.run_log = RunLog(spark, f"{self.root}/run_log")
         self.dead_letters = DeadLetters(spark, f"{self.root}/dead_letter")
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: str | None = None) -> Table:
-        """Open a table at its newest commit."""
-        return Table(self.spark, f"{self.root}/{name}", key, partition_by)
+    def table(self, name: str, key: Sequence[str] = (), **layout: str | None) -> Table:
+        """Open a table at its newest commit. To read one, its name is enough."""
+        return Table(self.spark, f"{self.root}/{name}", key, **layout)
+
+    def tables(self) -> list[Table]:
+        """Every table that has been loaded."""
+        found = map(self.table, Folder(self.spark, self.root).names())
+        return [table for table in found if table.exists]
 
     @contextmanager
     def step(self, name: str, load: Load) -> Iterator[Run]:
-        """Log a unit of work. If it fails, also file a dead letter, then raise its error."""
+        """Log a unit of work. If it fails, also file a dead letter, then raise its error.
+
+        Steps can be nested. All of them log the failure, and the innermost files the letter.
+        """
         with self.run_log.run(name, load.id) as run:
             try:
                 yield run
             except Exception as error:
-                try:
-                    self.dead_letters.file_failure(name, run.job_id, error, load.at)
-                except Exception:
-                    logger.exception("could not file the dead letter of %s", name)
+                if _FILED not in getattr(error, "__notes__", ()):
+                    self._file_failure(run, error, load)
                 raise
 
     def load_table(
@@ -73,6 +82,7 @@ class Warehouse:
             since = table.state.get("inputs", {})
             if table.has_load(load.id) or (inputs and inputs == since):
                 return 0
+            table.merge_small_parts()
             tasks = [lambda: prepare(since, scratch)]
             if rejects:
                 tasks.append(lambda: self.dead_letters.file(table.name, rejects(since), load.at))
@@ -84,12 +94,25 @@ class Warehouse:
                 "rows_written": draft.part.rows,
                 "rows_rejected": sum(rejected),
             }
-            table.publish(draft, load.id)
+            self.publish(table, draft, load)
             run.rows = draft.part.rows
             return run.rows
 
+    def publish(self, table: Table, draft: Draft, load: Load) -> None:
+        """The last act of a step: show its rows and state to readers."""
+        table.publish(draft, load.id)
+        logger.info("load %s wrote %d rows to %s", load.id, draft.part.rows, table.name)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table as a logged step and return what was stored."""
         table = self.table(name)
-        self.load_table(table, Load(), lambda since, scratch: table.replacing(rows))
+        self.load_table(table, Load(), lambda *_: table.replacing(rows))
         return table.read()
+
+    def _file_failure(self, run: Run, error: Exception, load: Load) -> None:
+        """Whatever broke the step may break this too, and must not hide the first error."""
+        try:
+            self.dead_letters.file_failure(run.job_name, run.job_id, error, load.at)
+            error.add_note(_FILED)
+        except Exception:
+            logger.exception("could not file the dead letter of %s", run.job_name)

@@ -1,13 +1,14 @@
 """Hourly failure alerts from the stream of run log records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import hour_start
-from millrace.operators.frames import aggregate, extend
-from millrace.operators.joins import lookup
+from millrace.operators.joins import KeySet
+from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
-from millrace.storage.warehouse import Load, Warehouse
+from millrace.storage.warehouse import Load, Position, Warehouse
 from millrace.streaming.streams import Streams
 
 _HOUR = ["job_name", "window_start"]
@@ -17,27 +18,39 @@ def alert_table(warehouse: Warehouse) -> Table:
     return warehouse.table("job_failure_alerts", _HOUR)
 
 
+def _outcomes(log: DataFrame) -> DataFrame:
+    succeeded, failed = F.col("status") == "Success", F.col("status") == "Failed"
+    return log.where(succeeded | failed).select(
+        "job_name",
+        hour_start("created_at").alias("window_start"),
+        "job_id",
+        succeeded.alias("succeeded"),
+        F.when(failed, F.col("created_at")).alias("first_failure"),
+        F.when(failed, F.struct("created_at", "log_id", "error_message")).alias("last_failure"),
+    )
+
+
 def _per_run(outcomes: DataFrame) -> DataFrame:
     """One row per run and hour. Its own results can be merged again, in any grouping."""
-    return aggregate(
-        outcomes,
-        [*_HOUR, "job_id"],
-        succeeded="max(succeeded)",
-        first_failure="min(first_failure)",
-        last_failure="max(last_failure)",
+    return outcomes.groupBy("job_id", *_HOUR).agg(
+        F.max("succeeded").alias("succeeded"),
+        F.min("first_failure").alias("first_failure"),
+        F.max("last_failure").alias("last_failure"),
     )
 
 
 def _alerts(outcomes: DataFrame) -> DataFrame:
-    hours = aggregate(
-        _per_run(outcomes),
-        _HOUR,
-        failed_runs="count(first_failure)",
-        successful_runs="count_if(succeeded)",
-        first_failure_at="min(first_failure)",
-        last_error="max(last_failure).error_message",
+    return (
+        _per_run(outcomes)
+        .groupBy(_HOUR)
+        .agg(
+            F.count("first_failure").alias("failed_runs"),
+            F.count_if("succeeded").alias("successful_runs"),
+            F.min("first_failure").alias("first_failure_at"),
+            F.max("last_failure")["error_message"].alias("last_error"),
+        )
+        .where("failed_runs > 0")
     )
-    return hours.where("failed_runs > 0")
 
 
 def start_failure_alerts(streams: Streams) -> StreamingQuery:
@@ -47,26 +60,20 @@ def start_failure_alerts(streams: Streams) -> StreamingQuery:
     outcomes per run, and the hours that it touches are counted again from those.
     """
     warehouse = streams.warehouse
-    closings = extend(
-        streams.control_table("job_log").where("status IN ('Failed', 'Success')"),
-        window_start=hour_start("created_at"),
-        succeeded="status = 'Success'",
-        first_failure="IF(status = 'Failed', created_at, NULL)",
-        last_failure="IF(status = 'Failed', struct(created_at, log_id, error_message), NULL)",
-    )
 
     def update(batch: DataFrame, load: Load) -> None:
         outcomes, alerts = warehouse.table("job_outcomes"), alert_table(warehouse)
 
-        def recount(*_) -> Draft:
-            hours = batch.select(_HOUR).distinct()
-            touched = lookup(outcomes.read_near(hours, _HOUR), hours, _HOUR, "left_semi")
-            return alerts.upserting(_alerts(touched))
+        def recount(since: Position, scratch: Scratch) -> Draft:
+            rows = outcomes.read()
+            if alerts.exists:
+                rows = KeySet.of(batch, _HOUR, scratch).keep(rows)
+            return alerts.upserting(_alerts(rows))
 
         warehouse.load_table(outcomes, load, lambda *_: outcomes.appending(_per_run(batch)))
         warehouse.load_table(alerts, load, recount)
 
-    return streams.each_batch("failure_alerts", closings, update)
+    return streams.each_batch("failure_alerts", _outcomes(streams.control_table("job_log")), update)
 
 
 def stream_job_failure_alerts(

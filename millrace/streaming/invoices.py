@@ -1,50 +1,42 @@
 """Invoice streams: suppressing re-deliveries, and matching invoices with shipped orders."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.config.workflows import lifecycles
+from millrace.functions.conditions import all_of, present
 from millrace.functions.dates import ticks
 from millrace.functions.statuses import spells_exactly
 from millrace.model import INVOICE, ORDER
-from millrace.operators.frames import aggregate, extend, project, union_all
-from millrace.operators.joins import lookup
+from millrace.operators.frames import union_all
+from millrace.operators.joins import KeySet
 from millrace.sources.records import Records
+from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
-from millrace.storage.warehouse import Load, Warehouse
+from millrace.storage.warehouse import Load, Position, Warehouse
 from millrace.streaming.streams import Streams
 
-MATCH_DAYS = 14
+MATCH_WINDOW = timedelta(days=14)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PERIOD = [*ORDER.key, "period"]
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB rather than on the executors' heaps."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+def invoice_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("streamed_invoices", partition_by="change_month")
 
 
 def start_invoice_dedup(streams: Streams) -> StreamingQuery:
     """Append each distinct invoice row once, however far apart its copies arrive.
 
-    The state is an aggregate rather than ``dropDuplicates``, which would shuffle every copy of
-    a row to one task. A row is new if the first batch that it was seen in is also the last.
+    No horizon would let a state store forget a row, so the table itself is the memory. Copies
+    share their change time, and a batch is only compared with the months that it has rows of.
     """
     warehouse = streams.warehouse
-    rows = project(
-        streams.changes(INVOICE).where("invoice_number IS NOT NULL"),
+    invoices = streams.changes(INVOICE).where("invoice_number IS NOT NULL")
+    rows = invoices.selectExpr(
         *INVOICE.key,
         "order_number",
         "invoiced_at AS invoice_date",
@@ -56,20 +48,24 @@ def start_invoice_dedup(streams: Streams) -> StreamingQuery:
         "currency_code",
         "last_modified",
         "is_deleted",
+        "coalesce(year(last_modified) * 100 + month(last_modified), 0) AS change_month",
     )
-    stamped = extend(rows, batch_time="current_timestamp()")
-    sightings = aggregate(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)")
 
     def append(batch: DataFrame, load: Load) -> None:
-        table = warehouse.table("streamed_invoices")
-        new = batch.where("is_new").drop("is_new")
-        if table.has_load(load.id):
-            # The state of a batch is only saved by computing it, so a repeat must run too.
-            new.write.format("noop").mode("append").save()
-        warehouse.load_table(table, load, lambda *_: table.appending(new))
+        table = invoice_table(warehouse)
 
-    with _state_on_disk(warehouse.spark):
-        return streams.each_batch("invoice_dedup", sightings, append, mode="update")
+        def prepare(since: Position, scratch: Scratch) -> Draft:
+            new = batch.distinct()
+            if table.exists:
+                distinct = scratch.pin(new, months=F.collect_set("change_month"))
+                stored = table.read_near(distinct.rows, INVOICE.key, scratch)
+                in_reach = F.col("change_month").isin(distinct.metrics["months"])
+                new = distinct.rows.subtract(stored.where(in_reach))
+            return table.appending(new.hint("rebalance", "change_month"))
+
+        warehouse.load_table(table, load, prepare)
+
+    return streams.each_batch("invoice_dedup", rows, append)
 
 
 def stream_dedup_invoices(
@@ -78,61 +74,52 @@ def stream_dedup_invoices(
     """Take in the invoice rows that have arrived, without copies, and return all kept so far."""
     streams = Streams.open(spark, data_dir, warehouse_dir)
     start_invoice_dedup(streams).awaitTermination()
-    return streams.warehouse.table("streamed_invoices").read()
+    return invoice_table(streams.warehouse).read().drop("change_month")
 
 
-def _billing_events(source: Records, days: int) -> DataFrame:
-    """Shipments of orders and changes of invoices, each in its numbered period of ``days``."""
+def _billing_events(source: Records, window: timedelta) -> DataFrame:
+    """Shipments of orders and changes of invoices, each in its numbered period of one window."""
     shipped = source.changes(ORDER).where(spells_exactly(lifecycles()[ORDER.name], "Shipped"))
     invoiced = source.changes(INVOICE)
     shared = [*ORDER.key, "feed", "change_id", "last_modified", "is_deleted"]
     events = union_all(
         [
-            project(shipped, *shared, is_invoice="false"),
-            project(invoiced, *shared, "invoice_number", "invoice_amount", is_invoice="true"),
+            shipped.selectExpr(*shared, "false AS is_invoice"),
+            invoiced.selectExpr(*shared, "true AS is_invoice", "invoice_number", "invoice_amount"),
         ]
     )
-    usable = events.where("NOT is_deleted AND order_number IS NOT NULL AND last_modified IS NOT NULL")
-    return extend(usable.drop("is_deleted"), period=ticks("last_modified", f"{days} DAYS"))
+    usable = events.where(~F.col("is_deleted") & present(["order_number", "last_modified"]))
+    return usable.drop("is_deleted").withColumn("period", ticks(F.col("last_modified"), window))
+
 
+def _by_shipping_period(events: DataFrame) -> DataFrame:
+    """An invoice can follow a shipment of its own period or of the one before."""
+    period = F.col("period")
+    periods = F.when(F.col("is_invoice"), F.array(period, period - 1)).otherwise(F.array(period))
+    return events.withColumn("period", F.explode(periods))
 
-def _matches(events: DataFrame, periods: DataFrame, days: int) -> DataFrame:
-    """The shipments in some periods of some orders, each with the invoices that follow in time.
 
-    Such an invoice lies in the shipment's period or the next. So the range condition is an
-    equi-join on the period, and a long-lived order is never compared with all its history.
+def _matches(events: DataFrame, window: timedelta) -> DataFrame:
+    """Each shipment with the invoice changes that follow it within the window.
+
+    The range condition becomes an equi-join on the shipping period, so a long-lived order is
+    never compared with all its history.
     """
-    shipments = project(
-        lookup(events.where("NOT is_invoice"), periods, _PERIOD, "left_semi"),
-        *_PERIOD,
-        order_change_id="change_id",
-        shipped_at="last_modified",
-    )
-    invoices = project(
-        events.where("is_invoice"),
-        "invoice_number",
-        "invoice_amount",
-        invoice_system="source_system",
-        invoice_order="order_number",
-        serves_period="explode(array(period, period - 1))",
-        invoice_change_id="change_id",
-        invoiced_at="last_modified",
-    )
-    in_time = F.expr(
-        f"""source_system = invoice_system AND order_number = invoice_order
-        AND period = serves_period
-        AND invoiced_at BETWEEN shipped_at AND shipped_at + INTERVAL {days} DAYS"""
-    )
-    return shipments.join(invoices, in_time, "left").selectExpr(
-        "source_system",
-        "order_change_id",
-        "invoice_change_id",
-        "order_number",
-        "shipped_at",
-        "invoice_number",
-        "invoiced_at",
-        "invoice_amount",
-        "period",
+    shipments = events.where("NOT is_invoice").alias("shipment")
+    invoices = events.where("is_invoice").alias("invoice")
+    same_period = all_of(F.col(f"shipment.{name}") == F.col(f"invoice.{name}") for name in _PERIOD)
+    shipped_at = F.col("shipment.last_modified")
+    in_time = F.col("invoice.last_modified").between(shipped_at, shipped_at + window)
+    return shipments.join(invoices, same_period & in_time, "left").selectExpr(
+        "shipment.source_system",
+        "shipment.change_id AS order_change_id",
+        "invoice.change_id AS invoice_change_id",
+        "shipment.order_number",
+        "shipment.last_modified AS shipped_at",
+        "invoice.invoice_number",
+        "invoice.last_modified AS invoiced_at",
+        "invoice.invoice_amount",
+        "shipment.period",
     )
 
 
@@ -140,33 +127,34 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table("order_invoice_match", _PERIOD)
 
 
-def start_invoice_matching(streams: Streams, days: int = MATCH_DAYS) -> StreamingQuery:
+def start_invoice_matching(streams: Streams, window: timedelta = MATCH_WINDOW) -> StreamingQuery:
     """Keep every shipment matched with the invoice changes of the days after it.
 
     A stream-to-stream outer join would have to give up on late invoices. Here the events are
     stored, and each batch rematches just the periods that it touches, which also withdraws the
     unmatched row of a shipment whose invoice has come after all.
     """
-    warehouse = streams.warehouse
+    warehouse, event_id = streams.warehouse, ["change_id", "feed"]
 
     def match(batch: DataFrame, load: Load) -> None:
         events, matches = warehouse.table("billing_events"), match_table(warehouse)
 
-        def remember(*_) -> Draft:
-            new, event_id = batch.distinct(), ["feed", "change_id"]
+        def remember(since: Position, scratch: Scratch) -> Draft:
+            new = batch.dropDuplicates(event_id)
             if events.exists:
-                new = new.join(events.read_near(batch, event_id), event_id, "left_anti")
-            return events.appending(new.selectExpr(*batch.columns))
+                new = new.join(events.read_near(batch, event_id, scratch), event_id, "left_anti")
+            return events.appending(new)
 
-        def rematch(*_) -> Draft:
-            reach = "explode(IF(is_invoice, array(period, period - 1), array(period)))"
-            touched = project(batch, *ORDER.key, period=reach).distinct()
-            return matches.upserting(_matches(events.read_near(batch, ORDER.key), touched, days))
+        def rematch(since: Position, scratch: Scratch) -> Draft:
+            rows = _by_shipping_period(events.read())
+            if matches.exists:
+                rows = KeySet.of(_by_shipping_period(batch), _PERIOD, scratch).keep(rows)
+            return matches.upserting(_matches(rows, window))
 
         warehouse.load_table(events, load, remember)
         warehouse.load_table(matches, load, rematch)
 
-    return streams.each_batch("invoice_matching", _billing_events(streams, days), match)
+    return streams.each_batch("invoice_matching", _billing_events(streams, window), match)
 
 
 def stream_order_invoice_match(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.model import ORDER
-from millrace.operators.frames import project
 from millrace.plans.silver.canonical import Silver, merge_records
 from millrace.sources.records import Records
 from millrace.storage.warehouse import Load
@@ -60,8 +59,8 @@ def stream_silver_order_upsert(
     """Merge the order changes that have arrived since the last run, and return the live orders."""
     streams = Streams.open(spark, data_dir, warehouse_dir)
     start_order_upsert(streams).awaitTermination()
-    return project(
-        Silver(streams.warehouse).live(ORDER),
+    orders = Silver(streams.warehouse).live(ORDER)
+    return orders.selectExpr(
         *ORDER.key,
         "change_id",
         "customer_id AS customer_natural_key",

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.conditions import present
 from millrace.model import INVENTORY
-from millrace.operators.joins import lookup
+from millrace.operators.joins import KeySet
 from millrace.plans.gold.facts import POSITION, STOCK_MEASURES
 from millrace.plans.reports.inventory import present_levels
 from millrace.plans.silver.canonical import merge_records, silver_table
@@ -31,17 +30,16 @@ def update_levels(warehouse: Warehouse, batch: Records, load: Load) -> None:
 
     def shown(rows: DataFrame) -> DataFrame:
         last = present_levels(rows.where("is_current"))
-        return last.selectExpr(*POSITION, "inventory_id", "last_updated", *STOCK_MEASURES)
+        return last.select(*POSITION, "inventory_id", "last_updated", *STOCK_MEASURES)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         if not levels.exists:
             return levels.replacing(shown(readings.read()))
         changes = batch.changes(INVENTORY)
-        changed_ids = changes.select(INVENTORY.key).distinct()
-        left = levels.read_near(changes, INVENTORY.key).join(changed_ids, INVENTORY.key, "left_semi")
-        positions = changes.select(POSITION).union(left.select(POSITION)).where(present(POSITION))
-        touched = scratch.pin(positions.distinct()).rows
-        nearby = lookup(readings.read_near(touched, POSITION), touched, POSITION, "left_semi")
+        shaken = KeySet.of(changes, INVENTORY.key, scratch).keep(levels.read())
+        positions = changes.select(POSITION).union(shaken.select(POSITION))
+        touched = scratch.pin(positions.dropna().distinct()).rows
+        nearby = KeySet.of(touched, POSITION, scratch).keep(readings.read())
         return levels.upserting(shown(nearby), clearing=touched)
 
     warehouse.load_table(levels, load, prepare)

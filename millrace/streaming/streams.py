@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.config.feeds import Feed, feeds_of
 from millrace.model import Entity
-from millrace.operators.frames import project, union_all
+from millrace.operators.frames import union_all
 from millrace.sources.landing import CONTROL_SCHEMAS, Landing
 from millrace.sources.records import Records
 from millrace.storage.files import Folder
@@ -44,7 +45,7 @@ class Streams(Records):
     def bundled(self, entity: Entity) -> DataFrame:
         """The raw rows of an entity's feeds as one stream, with one struct column per feed."""
         feeds = feeds_of(entity.name)
-        return union_all(project(self.read(feed), **{feed.name: "struct(*)"}) for feed in feeds)
+        return union_all(self.read(feed).select(F.struct("*").alias(feed.name)) for feed in feeds)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -25,18 +25,22 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def not_null(columns: Iterable[str]) -> str:
+    """The check that none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
 def present(columns: Iterable[str]) -> Column:
-    """True if none of the columns is null."""
-    return all_of(map(F.isnotnull, columns))
+    return F.expr(not_null(columns))
 
 
 def breaks(check: str) -> Column:
-    return F.expr(check).eqNullSafe(False)
+    return F.expr(f"({check}) IS FALSE")
 
 
 def passes(checks: Mapping[str, str]) -> Column:
     """True if the row breaks none of the checks."""
-    return all_of(~breaks(check) for check in checks.values())
+    return F.expr(" AND ".join(f"({check}) IS NOT FALSE" for check in checks.values()) or "true")
 
 
 def broken_checks(checks: Mapping[str, str]) -> Column:

@@ -10,8 +10,8 @@ END_OF_TIME = datetime.max
 
 
 def instant(value: date) -> Column:
-    """A zone-less timestamp literal. ``lit`` alone would read it in the machine's time zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A zone-less timestamp literal. ``lit`` would read it in the machine's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def ticks(timestamp: Column, unit: timedelta) -> Column:

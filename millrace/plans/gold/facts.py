@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import passes, present
+from millrace.functions.conditions import not_null, passes, present
 from millrace.functions.money import worth
 from millrace.model import DECIMAL, INVENTORY, ORDER, ORDER_LINE, PURCHASE_LINE, SHIPMENT, Entity
 from millrace.operators.joins import lookup
@@ -195,10 +195,7 @@ STOCK = Fact(
     entities=[INVENTORY],
     build=_closing_stock,
     scope=[*POSITION, "snapshot_date"],
-    checks={
-        "missing_position": "product_sku IS NOT NULL AND warehouse_code IS NOT NULL",
-        "missing_date": "snapshot_date IS NOT NULL",
-    },
+    checks={"missing_position": not_null(POSITION), "missing_date": "snapshot_date IS NOT NULL"},
     dimensions=[DIM_PRODUCT, DIM_LOCATION],
     priced=False,
 )

@@ -194,3 +194,12 @@ def data_gaps(days: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", "'Missing DateKey' AS gap_type", "count AS gap_count"
     )
     return holes.unionByName(undated)
+
+
+def calendar_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with each day's rows per fact, so that days without data stand out."""
+    facts = fact_days(Landing(spark, data_dir))
+    rows = union_all(days.withColumn("fact", F.lit(name)) for name, days in facts.items())
+    counts = {f"{name.removeprefix('fact_')}_rows": F.col("fact") == name for name in facts}
+    per_day = rows.groupBy("full_date").agg(*(F.count_if(c).alias(n) for n, c in counts.items()))
+    return calendar(spark).join(per_day, "full_date", "left").fillna(0, list(counts))

@@ -1,14 +1,16 @@
 """Feed rows seen as canonical records, wherever the rows are kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
-from millrace.config.feeds import Feed, feeds_of
-from millrace.functions.conditions import broken_checks, passes
+from millrace.config.feeds import Feed, erp_feeds, feeds_of
+from millrace.functions.conditions import broken_checks, not_null, passes
+from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
 from millrace.operators.latest import latest
@@ -73,6 +75,19 @@ class Records(ABC):
         """Where the store now stands for these entities; empty if it keeps no track."""
         return {}
 
+    def deliveries(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
+        """What the rows of all ERP feeds have in common: which change came when."""
+        return union_all(
+            self.read(feed).select(
+                F.lit(feed.name).alias("feed"),
+                "change_id",
+                joined_key(feed.record_key).alias("record_key"),
+                F.col(feed.watermark_column).alias("change_time"),
+                "extracted_at",
+            )
+            for feed in feeds or erp_feeds()
+        )
+
     def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
         """Every change of the entity, from all of its feeds."""
 
@@ -107,8 +122,8 @@ class Records(ABC):
             own = feed.claim(entity.name)
             if entity.name == next(iter(feed.entities)):
                 own = f"{own} OR NOT {claimed}"
-            has_key = " AND ".join(f"{column} IS NOT NULL" for column in feed.record_key)
-            checks = {"missing_key": has_key, "unknown_kind": claimed, **feed.checks}
+            checks = {"missing_key": not_null(feed.record_key), "unknown_kind": claimed}
+            checks |= feed.checks
             failing = self.read(feed, since).where(own).where(~passes(checks))
             letters.append(as_letters(failing, feed, broken_checks(checks)))
         return letters

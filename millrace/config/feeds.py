@@ -50,9 +50,9 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
-    def claim(self, entity: str) -> str:
-        """The SQL condition under which a row of the feed is a change of the entity."""
-        return f"({self.entities[entity].get('where', 'true')})"
+    def claim(self, entity: str) -> str | None:
+        """The SQL condition under which a row is a change of the entity; None if all rows are."""
+        return self.entities[entity].get("where")
 
     def supplies(self, canonical_column: str) -> bool:
         """Whether the feed has the column under that name or maps something onto it."""

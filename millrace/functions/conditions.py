@@ -43,6 +43,11 @@ def passes(checks: Mapping[str, str]) -> Column:
     return F.expr(" AND ".join(f"({check}) IS NOT FALSE" for check in checks.values()) or "true")
 
 
+def fails(checks: Mapping[str, str]) -> Column:
+    """A filter for the rows that break a check, in a form that lets a scan skip clean files."""
+    return F.expr(" OR ".join(f"NOT ({check})" for check in checks.values()) or "false")
+
+
 def broken_checks(checks: Mapping[str, str]) -> Column:
     """The names of the broken checks, in order and separated by commas; null if all hold."""
     names = (F.when(breaks(check), name) for name, check in checks.items())

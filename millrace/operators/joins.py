@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import settings
-from millrace.functions.conditions import all_of
 from millrace.storage.scratch import Pinned, Scratch
 
 KEY_HASH = "_key_hash"
@@ -29,17 +29,17 @@ def lookup(
 
     Spark broadcasts the members if their size allows it. Otherwise adaptive execution splits
     the partitions of hot keys, but only where both sides come straight from a shuffle and
-    nothing downstream relies on its partitioning. Joining on the key's hash as well makes sure
-    of both, even next to a window or an aggregate on the same key.
+    nothing downstream relies on its partitioning. So each lookup also joins on a hash of the
+    key that is its own, and shares no partitioning with a window, aggregate or other lookup.
     """
     if unlike := [c for c in on if rows.schema[c].dataType != members.schema[c].dataType]:
         raise TypeError(f"{', '.join(unlike)} must have the same type on both sides of a lookup")
-    theirs = [f"_member_{column}" for column in on]
-    conditions = [key_hash(on) == key_hash(theirs)]
-    conditions += [F.expr(f"{own} = {their}") for own, their in zip(on, theirs)]
-    conditions += [] if where is None else [where]
-    members = members.withColumnsRenamed(dict(zip(on, theirs)))
-    return rows.join(members, all_of(conditions), how).drop(*theirs)
+    renamed = {column: f"_member_{column}" for column in on}
+    seed = F.lit(crc32(",".join(members.columns).encode()))
+    matches = F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())
+    matches &= F.expr(" AND ".join(f"{own} = {theirs}" for own, theirs in renamed.items()))
+    condition = matches if where is None else matches & where
+    return rows.join(members.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, feeds_of
-from millrace.functions.conditions import broken_checks, passes
+from millrace.functions.conditions import fails, passes
 from millrace.functions.dates import instant
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
 from millrace.session import together
-from millrace.sources.payloads import as_letters, sender
-from millrace.sources.records import Records
+from millrace.sources.payloads import letter, sender
+from millrace.sources.records import FeedRows
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -32,7 +32,7 @@ def stage_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"bronze_{feed.name}")
 
 
-class Stage(Records):
+class Stage(FeedRows):
     """The staged rows of a warehouse."""
 
     def __init__(self, warehouse: Warehouse):
@@ -71,7 +71,7 @@ def not_yet_staged(changes: DataFrame, table: Table, scratch: Scratch) -> DataFr
 
 def stage_feed(
     warehouse: Warehouse,
-    source: Records,
+    source: FeedRows,
     feed: Feed,
     load: Load,
     batch_size: int | None = None,
@@ -118,13 +118,13 @@ def stage_feed(
         return draft
 
     def rejects(since: Position) -> list[DataFrame]:
-        return [as_letters(due().where(~passes(feed.checks)), feed, broken_checks(feed.checks))]
+        return [due().where(fails(feed.checks)).withColumns(letter(feed, feed.checks))]
 
     return warehouse.load_table(table, load, prepare, rejects=rejects if feed.checks else None)
 
 
 def load_bronze(
-    warehouse: Warehouse, source: Records, feeds: Sequence[Feed], load: Load, **options
+    warehouse: Warehouse, source: FeedRows, feeds: Sequence[Feed], load: Load, **options
 ) -> int:
     """Stage feeds side by side under one load id; ``options`` are those of ``stage_feed``."""
     with warehouse.step("bronze_load", load) as run:

@@ -13,7 +13,7 @@ from millrace.operators.frames import constant_rows, union_all
 from millrace.plans.bronze.staging import Stage, stage_feed, stage_table
 from millrace.plans.silver.canonical import merge_records, silver_table
 from millrace.sources.landing import FULL_LOAD, Landing
-from millrace.sources.records import Records
+from millrace.sources.records import FeedRows
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Warehouse
 
@@ -44,7 +44,7 @@ class Step(NamedTuple):
     current: str
 
 
-def document_steps(warehouse: Warehouse, source: Records, load: Load) -> list[Step]:
+def document_steps(warehouse: Warehouse, source: FeedRows, load: Load) -> list[Step]:
     """Stage the order and invoice feeds one by one, then merge their canonical tables."""
     staging = [
         Step(
@@ -67,7 +67,7 @@ def document_steps(warehouse: Warehouse, source: Records, load: Load) -> list[St
     return staging + merging
 
 
-def _attempt(number: int, warehouse: Warehouse, source: Records, load: Load) -> list[DataFrame]:
+def _attempt(number: int, warehouse: Warehouse, source: FeedRows, load: Load) -> list[DataFrame]:
     """Run steps up to a planned stop. Each gives its outcome and a snapshot of its table."""
     tallies = []
     for step in document_steps(warehouse, source, load):

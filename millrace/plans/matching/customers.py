@@ -22,7 +22,9 @@ GRAM_WIDTH = 3
 NAME_SIMILARITY = Fraction(4, 5)
 
 
-def golden_customers(source: Records, max_holders: int = MAX_HOLDERS) -> DataFrame:
+def golden_customers(
+    source: Records, scratch: Scratch, max_holders: int = MAX_HOLDERS
+) -> DataFrame:
     """Map each live customer to its group: all ids connected by shared emails or phones.
 
     A contact links its holders to the least of them, not to each other, so there are no more
@@ -30,7 +32,6 @@ def golden_customers(source: Records, max_holders: int = MAX_HOLDERS) -> DataFra
     """
     live = source.members(CUSTOMER, "party_id", "party_name", "email", "phone", *CHANGE_ORDER)
     cleaned = {"email": folded("email"), "phone": F.regexp_replace("phone", "[^0-9]", "")}
-    scratch = Scratch(live.sparkSession)
     customers = scratch.pin(live.withColumns(cleaned)).rows
 
     contact = ["kind", "contact"]
@@ -53,8 +54,9 @@ def customer_golden_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store and return the cross-reference from customer ids to golden ids."""
-    golden = golden_customers(Landing(spark, data_dir))
-    return Warehouse(spark, warehouse_dir).store("silver_golden_customer", golden)
+    with Scratch(spark) as scratch:
+        golden = golden_customers(Landing(spark, data_dir), scratch)
+        return Warehouse(spark, warehouse_dir).store("silver_golden_customer", golden)
 
 
 def similar_customers(source: Records, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:

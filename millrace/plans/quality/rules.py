@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed, feeds_of
 from millrace.config.rules import value_rules
-from millrace.functions.conditions import breaks, broken_checks, passes
+from millrace.functions.conditions import breaks, broken_checks, fails, passes
 from millrace.model import ORDER
 from millrace.operators.frames import union_all
 from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.sources.payloads import to_payload
-from millrace.sources.records import Records, conform
+from millrace.sources.records import FeedRows, conform
 from millrace.storage.warehouse import Load, Warehouse
 
 ORDER_ADMISSION = {
@@ -38,12 +38,11 @@ def dq_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_orders(warehouse: Warehouse, source: Records, load: Load) -> DataFrame:
+def quarantine_orders(warehouse: Warehouse, source: FeedRows, load: Load) -> DataFrame:
     """Store the admissible order changes with their score, and return all others with reasons.
 
     Those are also filed as dead letters, once however often the job runs.
     """
-    admissible = passes(ORDER_ADMISSION)
 
     def changes(feed: Feed) -> DataFrame:
         details = {"source_table": F.lit(feed.source_table), "payload": to_payload(feed.types)}
@@ -53,8 +52,8 @@ def quarantine_orders(warehouse: Warehouse, source: Records, load: Load) -> Data
         return rows.dropDuplicates(["change_id", "feed"]).withColumns(ORDER.derive())
 
     orders = union_all(map(changes, feeds_of(ORDER.name)))
-    passing = scored(orders.where(admissible).drop("source_table", "payload"))
-    letters = scored(orders.where(~admissible)).withColumns(
+    passing = scored(orders.where(passes(ORDER_ADMISSION)).drop("source_table", "payload"))
+    letters = scored(orders.where(fails(ORDER_ADMISSION))).withColumns(
         {"source_id": F.col("order_number"), "error_message": broken_checks(ORDER_ADMISSION)}
     )
     table = warehouse.table("checked_sales_order")

@@ -1,15 +1,27 @@
-WITH documents (feed, document) AS (
-    SELECT 'sage_sales_orders', to_json(t) FROM sage_sales_orders t
-    UNION ALL SELECT 'sage_invoices', to_json(t) FROM sage_invoices t
-    UNION ALL SELECT 'sap_sales_orders', to_json(t) FROM sap_sales_orders t
-    UNION ALL SELECT 'sap_invoices', to_json(t) FROM sap_invoices t
-    UNION ALL SELECT 'custom_inventory', to_json(t) FROM custom_inventory t
-),
-cells AS (
-    SELECT feed, column_name, json_extract_string(document, column_name) AS cell
-    FROM (SELECT *, unnest(json_keys(document)) AS column_name FROM documents)
+WITH counted AS (
+    UNPIVOT (
+        SELECT 'sage_sales_orders' AS feed,
+            [count(*), count(COLUMNS(*)), count(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''))]
+        FROM sage_sales_orders
+        UNION ALL BY NAME
+        SELECT 'sage_invoices' AS feed,
+            [count(*), count(COLUMNS(*)), count(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''))]
+        FROM sage_invoices
+        UNION ALL BY NAME
+        SELECT 'sap_sales_orders' AS feed,
+            [count(*), count(COLUMNS(*)), count(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''))]
+        FROM sap_sales_orders
+        UNION ALL BY NAME
+        SELECT 'sap_invoices' AS feed,
+            [count(*), count(COLUMNS(*)), count(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''))]
+        FROM sap_invoices
+        UNION ALL BY NAME
+        SELECT 'custom_inventory' AS feed,
+            [count(*), count(COLUMNS(*)), count(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''))]
+        FROM custom_inventory
+    )
+    ON COLUMNS(* EXCLUDE feed) INTO NAME column_name VALUE counts
 )
-SELECT feed, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-    count(*) FILTER (trim(cell, ' ') = '') AS blank_count, null_count / row_count AS null_share
-FROM cells
-GROUP BY feed, column_name
+SELECT feed, column_name, counts[1] AS row_count, counts[1] - counts[2] AS null_count,
+    counts[2] - counts[3] AS blank_count, null_count / nullif(row_count, 0) AS null_share
+FROM counted

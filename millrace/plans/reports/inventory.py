@@ -27,7 +27,8 @@ def month_end_values(source: Records, first_month: date, last_month: date) -> Da
     first, last = F.last_day(F.lit(first_month)), F.last_day(F.lit(last_month))
     read_in = F.greatest(F.last_day("snapshot_date"), F.last_day(F.add_months(first, -1)))
     readings = source.live(INVENTORY).where(present(POSITION) & (F.col("snapshot_date") <= last))
-    closing = last_per(readings.withColumn("read_in", read_in), [*POSITION, "read_in"], READING_ORDER)
+    readings = readings.withColumn("read_in", read_in)
+    closing = last_per(readings, [*POSITION, "read_in"], READING_ORDER)
     months = Window.partitionBy(*POSITION).orderBy("read_in")
 
     def rise(value: Column) -> Column:

@@ -32,7 +32,7 @@ PROBED_VERSIONS = "spark.millrace.probedVersions"
 # These choose between plans; none of them changes a result.
 _TUNING_DEFAULTS = {
     # A key with more rows than this has its ordered work cut into slices that run in parallel.
-    SLICE_ROWS: 100_000,
+    SLICE_ROWS: 20_000,
     # At most this many eight-byte key hashes are broadcast to narrow a table to a batch.
     BROADCAST_KEYS: 4_000_000,
     # Narrowing a stored table before a merge only pays above this many rows.

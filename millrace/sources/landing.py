@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace import settings
 from millrace.config.feeds import Feed, all_feeds
 from millrace.functions.dates import instant
-from millrace.sources.records import Records
+from millrace.sources.records import FeedRows
 from millrace.storage.warehouse import Load, Position
 
 # The one load that takes in a whole landing folder at once.
@@ -31,7 +31,7 @@ CONTROL_SCHEMAS = {
 
 
 @dataclass(frozen=True)
-class Landing(Records):
+class Landing(FeedRows):
     """A folder with one file or subfolder ``<feed>.<format>`` per feed.
 
     It can be limited to the rows extracted from ``start`` and before ``end``.

@@ -1,11 +1,12 @@
 """Rows as JSON payloads, for the audit archive and the dead letters."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.config.feeds import Feed
+from millrace.functions.conditions import broken_checks
 from millrace.functions.text import joined_key
 
 # Spark's defaults would cut times to milliseconds and accept JSON that is not valid.
@@ -46,14 +47,12 @@ def sender(feed: Feed) -> Column:
     return F.lit(feed.source_system) if feed.source_system else F.col("source_system")
 
 
-def as_letters(rows: DataFrame, feed: Feed, reason: Column) -> DataFrame:
-    """Make a feed's rows into dead letters, with the feed's own columns as payload."""
-    return rows.withColumns(
-        {
-            "source_system": sender(feed),
-            "source_table": F.lit(feed.source_table),
-            "source_id": joined_key(feed.record_key),
-            "payload": to_payload(feed.types),
-            "error_message": reason,
-        }
-    )
+def letter(feed: Feed, checks: Mapping[str, str]) -> dict[str, Column]:
+    """The dead letter for a row of the feed that breaks some checks, with the row as payload."""
+    return {
+        "source_system": sender(feed),
+        "source_table": F.lit(feed.source_table),
+        "source_id": joined_key(feed.record_key),
+        "payload": to_payload(feed.types),
+        "error_message": broken_checks(checks),
+    }

@@ -9,72 +9,58 @@ from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
 from millrace.config.feeds import Feed, erp_feeds, feeds_of
-from millrace.functions.conditions import broken_checks, not_null, passes
+from millrace.functions.conditions import fails, not_null, passes
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
 from millrace.operators.latest import latest
-from millrace.sources.payloads import as_letters, sender
+from millrace.sources.payloads import letter, sender
 from millrace.storage.warehouse import Position
 
 
-def supplied_by(entity: Entity, column: str) -> Column:
-    """True for rows from the source systems that deliver this column of the entity."""
-    systems = [feed.source_system for feed in feeds_of(entity.name) if feed.supplies(column)]
-    return F.col("source_system").isin(systems)
+class Records(ABC):
+    """A store of canonical changes, and the records that follow from them.
 
+    Every job takes its input from here, so it runs alike on raw feeds and on a warehouse. A
+    store that knows what it gained after a ``Position`` returns only that when given ``since``;
+    any other returns all it has.
+    """
 
-def newest_per_feed(changes: DataFrame, time: str) -> dict[str, datetime]:
-    """The greatest time in each feed that has any. One value per configured feed is collected."""
-    return dict(changes.groupBy("feed").agg(F.max(time).alias("newest")).dropna().collect())
+    @abstractmethod
+    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        """Every change of the entity, from all of its feeds."""
 
+    @abstractmethod
+    def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
+        """Dead letters for the rows that can become no record of the entity."""
 
-def conform(rows: DataFrame, feed: Feed, entity: Entity, *kept: str) -> DataFrame:
-    """Map a feed's rows onto the supplied columns of an entity, and keep some further ones.
+    def position(self, *entities: Entity) -> Position:
+        """Where the store now stands for these entities; empty if it keeps no track."""
+        return {}
 
-    A canonical column takes its configured expression, else the feed's column of the same
-    name, else null.
-    """
-    mapping = feed.entities[entity.name].get("columns", {})
-    if unknown := sorted(mapping.keys() - entity.columns.keys()):
-        raise ConfigError(f"feed {feed.name} maps {', '.join(unknown)}, not in {entity.name}")
-    given = {name: name for name in feed.columns} | mapping
-    typed = [f"CAST({given.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in entity.columns.items()]
-    return (
-        rows.where(feed.claim(entity.name))
-        .withColumns({"source_system": sender(feed), "feed": F.lit(feed.name)})
-        .selectExpr(
-            "source_system",
-            *typed,
-            "feed",
-            "change_id",
-            f"{feed.watermark_column} AS last_modified",
-            "is_deleted",
-            "extracted_at",
-            *kept,
-        )
-    )
+    def latest(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        """The newest change of each record, deletions included."""
+        return latest(self.changes(entity, since), entity.key)
+
+    def live(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        """The records whose newest change is not a deletion."""
+        return self.latest(entity, since).where("NOT is_deleted")
 
+    def members(self, entity: Entity, id_column: str, *columns: str) -> DataFrame:
+        """Live master records, with their id under the name by which documents refer to it."""
+        return self.live(entity).selectExpr(f"natural_key AS {id_column}", *columns)
 
-class Records(ABC):
-    """Canonical changes and records on top of some store of feed rows.
 
-    Every job takes its input from here, so it runs alike on raw feeds and on a warehouse. A
-    store that knows what it gained after a ``Position`` returns only that when given ``since``;
-    any other returns all it has.
-    """
+class FeedRows(Records):
+    """A store that holds the rows as their feeds deliver them."""
 
-    # Whether rows that break their feed's checks are left out.
+    # Whether rows that break their feed's checks are left out of the changes.
     checked = True
 
     @abstractmethod
     def read(self, feed: Feed, since: Position | None = None) -> DataFrame:
         """A feed's rows in their own columns."""
 
-    def position(self, *entities: Entity) -> Position:
-        """Where the store now stands for these entities; empty if it keeps no track."""
-        return {}
-
     def deliveries(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
         """What the rows of all ERP feeds have in common: which change came when."""
         return union_all(
@@ -89,41 +75,74 @@ class Records(ABC):
         )
 
     def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """Every change of the entity, from all of its feeds."""
-
         def from_feed(feed: Feed) -> DataFrame:
             rows = self.read(feed, since)
-            valid = rows.where(passes(feed.checks)) if self.checked and feed.checks else rows
-            return conform(valid, feed, entity)
-
-        changes, derived = union_all(map(from_feed, feeds_of(entity.name))), entity.derive()
-        return changes.withColumns(derived) if derived else changes
-
-    def latest(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """The newest change of each record, deletions included."""
-        return latest(self.changes(entity, since), entity.key)
-
-    def live(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """The records whose newest change is not a deletion."""
-        return self.latest(entity, since).where("NOT is_deleted")
+            if claim := feed.claim(entity.name):
+                rows = rows.where(claim)
+            if self.checked and feed.checks:
+                rows = rows.where(passes(feed.checks))
+            return conform(rows, feed, entity)
 
-    def members(self, entity: Entity, id_column: str, *columns: str) -> DataFrame:
-        """Live master records, with their id under the name by which documents refer to it."""
-        return self.live(entity).selectExpr(f"natural_key AS {id_column}", *columns)
+        return with_derived(union_all(map(from_feed, feeds_of(entity.name))), entity)
 
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
-        """Per feed, dead letters for the rows that can become no record of the entity.
-
-        A feed's first entity also answers for the rows that none of its entities claims.
-        """
         letters = []
         for feed in feeds_of(entity.name):
-            claimed = f"({' OR '.join(map(feed.claim, feed.entities))}) IS TRUE"
-            own = feed.claim(entity.name)
-            if entity.name == next(iter(feed.entities)):
-                own = f"{own} OR NOT {claimed}"
-            checks = {"missing_key": not_null(feed.record_key), "unknown_kind": claimed}
-            checks |= feed.checks
-            failing = self.read(feed, since).where(own).where(~passes(checks))
-            letters.append(as_letters(failing, feed, broken_checks(checks)))
+            checks = admission(feed)
+            failing = self.read(feed, since).where(in_charge(feed, entity) & fails(checks))
+            letters.append(failing.withColumns(letter(feed, checks)))
         return letters
+
+
+def conform(rows: DataFrame, feed: Feed, entity: Entity, *kept: str) -> DataFrame:
+    """Map a feed's rows onto the supplied columns of an entity, and keep some further ones.
+
+    A canonical column takes its configured expression, else the feed's column of the same
+    name, else null.
+    """
+    mapping = feed.entities[entity.name].get("columns", {})
+    if unknown := sorted(mapping.keys() - entity.columns.keys()):
+        raise ConfigError(f"feed {feed.name} maps {', '.join(unknown)}, not in {entity.name}")
+    given = {name: name for name in feed.columns} | mapping
+    typed = [f"CAST({given.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in entity.columns.items()]
+    return rows.withColumns({"source_system": sender(feed), "feed": F.lit(feed.name)}).selectExpr(
+        "source_system",
+        *typed,
+        "feed",
+        "change_id",
+        f"{feed.watermark_column} AS last_modified",
+        "is_deleted",
+        "extracted_at",
+        *kept,
+    )
+
+
+def with_derived(changes: DataFrame, entity: Entity) -> DataFrame:
+    derived = entity.derive()
+    return changes.withColumns(derived) if derived else changes
+
+
+def admission(feed: Feed) -> dict[str, str]:
+    """The checks that a row must pass to be a change of some record."""
+    claims = [feed.claim(name) for name in feed.entities]
+    kind = {"unknown_kind": f"(({') OR ('.join(claims)})) IS TRUE"} if all(claims) else {}
+    return {"missing_key": not_null(feed.record_key), **kind, **feed.checks}
+
+
+def in_charge(feed: Feed, entity: Entity) -> Column:
+    """The rows that an entity's load answers for: its own, and for the first also the unclaimed."""
+    own = F.expr(feed.claim(entity.name) or "true")
+    is_claimed = admission(feed).get("unknown_kind")
+    is_first = entity.name == next(iter(feed.entities))
+    return own | ~F.expr(is_claimed) if is_claimed and is_first else own
+
+
+def supplied_by(entity: Entity, column: str) -> Column:
+    """True for rows from the source systems that deliver this column of the entity."""
+    systems = [feed.source_system for feed in feeds_of(entity.name) if feed.supplies(column)]
+    return F.col("source_system").isin(systems)
+
+
+def newest_per_feed(changes: DataFrame, time: str) -> dict[str, datetime]:
+    """The greatest time in each feed that has any. One value per configured feed is collected."""
+    return dict(changes.groupBy("feed").agg(F.max(time).alias("newest")).dropna().collect())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import together
 from millrace.storage.dead_letters import DeadLetters
-from millrace.storage.files import Folder
+from millrace.storage.files import Folder, TemporaryFolder
 from millrace.storage.run_log import Run, RunLog, utc_now
 from millrace.storage.scratch import Scratch, shared_folder
 from millrace.storage.table import Draft, Table
@@ -33,11 +33,11 @@ class Load:
 
 
 class Warehouse:
-    """Without a ``root``, a new empty warehouse is made in the shared checkpoint folder."""
+    """Without a ``root`` it is new, lies in the shared folder and ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}").rstrip("/")
+        self.root = (root or TemporaryFolder(spark, shared_folder(spark)).path).rstrip("/")
         self.run_log = RunLog(spark, f"{self.root}/run_log")
         self.dead_letters = DeadLetters(spark, f"{self.root}/dead_letter")
 
@@ -80,7 +80,7 @@ class Warehouse:
         """
         with self.step(table.name, load) as run, Scratch(self.spark) as scratch:
             since = table.state.get("inputs", {})
-            if table.has_load(load.id) or (inputs and inputs == since):
+            if table.has_load(load.id) or (inputs and inputs.items() <= since.items()):
                 return 0
             table.merge_small_parts()
             tasks = [lambda: prepare(since, scratch)]
@@ -88,7 +88,7 @@ class Warehouse:
                 tasks.append(lambda: self.dead_letters.file(table.name, rejects(since), load.at))
             draft, *rejected = together(self.spark, tasks)
             draft.state |= {
-                "inputs": inputs or since,
+                "inputs": since | (inputs or {}),
                 "load_id": load.id,
                 "loaded_at": load.at.isoformat(),
                 "rows_written": draft.part.rows,

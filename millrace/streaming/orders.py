@@ -7,7 +7,7 @@ from millrace.model import ORDER
 from millrace.plans.silver.canonical import Silver, merge_records
 from millrace.sources.records import Records
 from millrace.storage.warehouse import Load
-from millrace.streaming.streams import Bundle, Streams
+from millrace.streaming.streams import Batch, Streams
 
 
 def _staged_orders(source: Records) -> DataFrame:
@@ -48,9 +48,9 @@ def start_order_upsert(streams: Streams) -> StreamingQuery:
     """Merge each batch of order changes into the canonical table, as the batch load does."""
 
     def merge(batch: DataFrame, load: Load) -> None:
-        merge_records(streams.warehouse, Bundle(batch), ORDER, load)
+        merge_records(streams.warehouse, Batch(batch), ORDER, load)
 
-    return streams.each_batch("order_upsert", streams.bundled(ORDER), merge)
+    return streams.each_batch("order_upsert", streams.judged(ORDER), merge)
 
 
 def stream_silver_order_upsert(

@@ -12,7 +12,7 @@ from millrace.sources.records import Records
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
-from millrace.streaming.streams import Bundle, Streams
+from millrace.streaming.streams import Batch, Streams
 
 
 def levels_table(warehouse: Warehouse) -> Table:
@@ -47,9 +47,9 @@ def update_levels(warehouse: Warehouse, batch: Records, load: Load) -> None:
 
 def start_stock_levels(streams: Streams) -> StreamingQuery:
     def update(batch: DataFrame, load: Load) -> None:
-        update_levels(streams.warehouse, Bundle(batch), load)
+        update_levels(streams.warehouse, Batch(batch), load)
 
-    return streams.each_batch("stock_levels", streams.bundled(INVENTORY), update)
+    return streams.each_batch("stock_levels", streams.judged(INVENTORY), update)
 
 
 def stream_stock_levels(

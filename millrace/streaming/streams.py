@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.config.feeds import Feed, feeds_of
+from millrace.functions.conditions import fails
 from millrace.model import Entity
 from millrace.operators.frames import union_all
 from millrace.sources.landing import CONTROL_SCHEMAS, Landing
-from millrace.sources.records import Records
+from millrace.sources.payloads import letter
+from millrace.sources.records import FeedRows, Records, admission, conform, in_charge, with_derived
 from millrace.storage.files import Folder
 from millrace.storage.warehouse import Load, Position, Warehouse
 
 
 @dataclass(frozen=True)
-class Streams(Records):
+class Streams(FeedRows):
     """The files arriving in a landing folder as streams into a warehouse.
 
     Attributes:
@@ -42,14 +44,21 @@ class Streams(Records):
     def control_table(self, name: str) -> DataFrame:
         return self._files(name, "parquet", CONTROL_SCHEMAS[name], {})
 
-    def bundled(self, entity: Entity) -> DataFrame:
-        """The raw rows of an entity's feeds as one stream, with one struct column per feed."""
-        feeds = feeds_of(entity.name)
-        return union_all(self.read(feed).select(F.struct("*").alias(feed.name)) for feed in feeds)
+    def judged(self, entity: Entity) -> DataFrame:
+        """The rows of an entity as one stream. Those that cannot be loaded carry a ``letter``."""
+
+        def from_feed(feed: Feed) -> DataFrame:
+            checks = admission(feed)
+            content = F.struct(*(value.alias(name) for name, value in letter(feed, checks).items()))
+            rows = self.read(feed).where(in_charge(feed, entity))
+            marked = rows.withColumn("letter", F.when(fails(checks), content))
+            return conform(marked, feed, entity, "letter")
+
+        return union_all(map(from_feed, feeds_of(entity.name)))
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self._folder(name).path}/checkpoint"
+        checkpoint = self._checkpoint(name).path
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def each_batch(
@@ -62,9 +71,9 @@ class Streams(Records):
         """Run every batch as a load.
 
         A batch that is repeated after a stop has the same load id, so the tables that already
-        hold it are skipped. A stream whose folder was reset gets new ids.
+        hold it are skipped. A stream whose checkpoint was reset gets new ids.
         """
-        folder = self._folder(name)
+        folder = self._checkpoint(name)
         if not folder.has("id"):
             folder.create("id", uuid4().hex)
         stream_id = folder.read("id")
@@ -74,7 +83,7 @@ class Streams(Records):
 
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(as_load))
 
-    def _folder(self, name: str) -> Folder:
+    def _checkpoint(self, name: str) -> Folder:
         return Folder(self.warehouse.spark, f"{self.warehouse.root}/streams/{name}")
 
     def _files(self, name: str, file_format: str, schema: str, options: dict) -> DataFrame:
@@ -84,11 +93,14 @@ class Streams(Records):
         return reader.load(pattern, file_format, schema)
 
 
-class Bundle(Records):
-    """One batch of ``Streams.bundled``."""
+class Batch(Records):
+    """One batch of ``Streams.judged``."""
 
-    def __init__(self, batch: DataFrame):
-        self._batch = batch
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
 
-    def read(self, feed: Feed, since: Position | None = None) -> DataFrame:
-        return self._batch.where(f"{feed.name} IS NOT NULL").selectExpr(f"{feed.name}.*")
+    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        return with_derived(self._rows.where("letter IS NULL").drop("letter"), entity)
+
+    def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
+        return [self._rows.where("letter IS NOT NULL").select("letter.*")]

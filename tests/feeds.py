@@ -74,6 +74,7 @@ _LAGS += [timedelta(days=days) for days in (14, 30, 45)]
 _AMOUNTS = [Decimal(text) for text in "0 0.0005 0.5 1 1 2.5 7 10 10 12.3457 100 250 -3".split()]
 _AMOUNTS += [Decimal("9999999999.9999"), None]
 _STATES = "Draft Submitted Confirmed Shipped Shipped Invoiced Approved Received Closed".split()
+_JOBS = ["bronze_sap_invoices", "bronze_sage_invoices", "x", "X"]
 _NAMES = ["Alder Forge Works Ltd", " alder  forge works ltd", "Alder Forge Works Ltd.", "Ab", ""]
 _NAMES += ['Émile "Gears", SA', "émile gears sa", "Birch Valve Company", "Birch Valve Compan", None]
 
@@ -116,7 +117,8 @@ def _changes(random: Random, feed: Feed, size: int) -> list[dict]:
     for change_id in random.sample(range(10 * size), size):
         row = {column: _value(random, column, kind) for column, kind in feed.columns.items()}
         landed = random.choice(_INSTANTS)
-        changed = random.choice(_FAR_OFF) if random.random() < 0.1 else landed - random.choice(_LAGS)
+        is_far_off = random.random() < 0.1
+        changed = random.choice(_FAR_OFF) if is_far_off else landed - random.choice(_LAGS)
         row |= {feed.watermark_column: changed, "is_deleted": random.random() < 0.15}
         resent = random.choice(rows) if rows and random.random() < 0.1 else row
         rows.append(resent | {"change_id": change_id, "extracted_at": landed})
@@ -131,7 +133,7 @@ def _job_log(random: Random, size: int) -> list[dict]:
         rows.append(
             {
                 "log_id": log_id,
-                "job_name": random.choice(["bronze_sap_invoices", "bronze_sage_invoices", "x", "X"]),
+                "job_name": random.choice(_JOBS),
                 "job_id": random.choice(_ids("J", 150)) or "none",
                 "start_time": start,
                 "end_time": random.choice([end] * 9 + [None]),
@@ -148,7 +150,8 @@ def _dead_letters(random: Random, size: int) -> list[dict]:
     rows = []
     for letter_id in range(size):
         feed = random.choice(erp_feeds())
-        times = ["2025-03-09T02:30:00"] * 6 + ["2025-02-30T00:00:00", "2025-03-09 02:30:00", 5, None]
+        times = ["2025-03-09T02:30:00"] * 6
+        times += ["2025-02-30T00:00:00", "2025-03-09 02:30:00", 5, None]
         fields = {
             feed.record_key[0]: random.choice(["K1", "K2", "K3", "", None]),
             feed.watermark_column: random.choice(times),
@@ -156,7 +159,8 @@ def _dead_letters(random: Random, size: int) -> list[dict]:
             "extra": {"nested": [1, "}"]},
         }
         whole = json.dumps(fields)
-        broken = [whole[:-1], f"{whole} and more", f"{whole},{whole}", f"[{whole}]", "null", "", None]
+        broken = [whole[:-1], f"{whole} and more", f"{whole},{whole}", f"[{whole}]"]
+        broken += ["null", "", None]
         rows.append(
             {
                 "dead_letter_id": letter_id,

@@ -103,6 +103,7 @@ def test_a_mapping_of_a_missing_column_is_refused_before_any_load(spark, warehou
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_a_new_erp_needs_only_configuration(spark, tmp_path, monkeypatch, file_format):
+    mapping = {"order_number": "nr", "total_amount": "cents * 0.01"}
     source = {
         "source_system": "mill",
         "source_table": "orders",
@@ -110,7 +111,7 @@ def test_a_new_erp_needs_only_configuration(spark, tmp_path, monkeypatch, file_f
         "columns": {"nr": "int", "cents": "bigint", "stamp": "timestamp_ntz"},
         "record_key": ["nr"],
         "watermark_column": "stamp",
-        "entities": {"sales_order": {"columns": {"order_number": "nr", "total_amount": "cents * 0.01"}}},
+        "entities": {"sales_order": {"columns": mapping}},
     }
     sources = {ORDERS.name: read_config("sources.json")[ORDERS.name], "mill_orders": source}
     (tmp_path / "sources.json").write_text(json.dumps(sources))

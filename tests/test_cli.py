@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from millrace import catalog, cli
@@ -16,6 +18,11 @@ def test_jobs_are_listed_with_their_purposes(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_writes_its_result_and_registers_its_view(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["run", "view_invoices_list", "--landing", awkward, "--output", output])

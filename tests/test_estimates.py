@@ -46,7 +46,8 @@ def test_key_counts_are_within_five_percent(spark, folder):
         exact = set(keys[feed, month]) - {None}
         so_far[feed] |= exact
         assert count == len(keys[feed, month])
-        assert (distinct, to_date) == pytest.approx((len(exact), len(so_far[feed])), rel=0.05, abs=3)
+        assert distinct == pytest.approx(len(exact), rel=0.05, abs=3)
+        assert to_date == pytest.approx(len(so_far[feed]), rel=0.05, abs=3)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -74,7 +74,8 @@ def test_a_retry_pass_is_stored_and_logged(spark, warehouse, awkward):
     stored, shown = warehouse.dead_letters.read(), result.columns[:-2]
     assert rows_of(stored, *shown) == rows_of(result, *shown)
     others = ["dead_letter_id", "payload", "error_message", "created_at"]
-    assert rows_of(stored, *others) == rows_of(Landing(spark, awkward).table("dead_letter"), *others)
+    delivered = Landing(spark, awkward).table("dead_letter")
+    assert rows_of(stored, *others) == rows_of(delivered, *others)
     retried = result.where("retried").count()
     assert logged(warehouse, FULL_LOAD.id) == {"retry_dead_letters": ("Success", retried)}
 

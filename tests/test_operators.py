@@ -29,8 +29,8 @@ def hour(number: int | None) -> datetime | None:
 def test_sliced_folds_equal_plain_windows(strained):
     random = Random(0)
     rows = [
-        (random.choice(["hot", "hot", "warm", f"k{place % 300}"]), place, random.choice([None, 1, 9]))
-        for place in range(1200)
+        (random.choice(["hot", "hot", "warm", f"k{n % 300}"]), n, random.choice([None, 1, 9]))
+        for n in range(1200)
     ]
     frame = strained.createDataFrame([*rows, ("hot", None, 5)], "key string, place int, value int")
     sliced = ordered(frame, ["key"], ["place"], Scratch(strained))
@@ -78,10 +78,10 @@ def test_as_of_equals_brute_force_for_quiet_and_busy_records(strained):
         (random.choice(ids), number, hour(random.choice([None, *range(40)])), random.random() < 0.2)
         for number in range(200)
     ]
-    rows = [(number, random.choice([*ids, "absent"]), hour(number % 45 - 2)) for number in range(400)]
+    rows = [(n, random.choice([*ids, "absent"]), hour(n % 45 - 2)) for n in range(400)]
 
     def valid(record: str | None, time: datetime) -> int | None:
-        ranked = [(at or datetime.min, number, gone) for own, number, at, gone in changes if own == record]
+        ranked = [(at or datetime.min, n, gone) for own, n, at, gone in changes if own == record]
         _, number, gone = max((c for c in ranked if c[0] <= time), default=(None, None, True))
         return None if gone or record is None else number
 
@@ -144,7 +144,8 @@ def test_similar_sets_lose_no_pair_when_buckets_are_split(strained, monkeypatch,
     monkeypatch.setattr(similarity, "SPLIT_GAIN", 1)
     monkeypatch.setattr(joins, "PAIRS_PER_TILE", 50)
     random = Random(3)
-    drawn = {(random.choice("ab"), frozenset(random.sample(range(14), n % 12 + 1))) for n in range(500)}
+    sizes = [n % 12 + 1 for n in range(500)]
+    drawn = {(random.choice("ab"), frozenset(random.sample(range(14), size))) for size in sizes}
     sets = list(enumerate(drawn))
     frame = strained.createDataFrame(
         [(number, block, list(elements)) for number, (block, elements) in sets],
@@ -172,7 +173,7 @@ def test_percentiles_are_exact_across_ranges(spark):
         below, above = (sorted(values) * 2)[place : place + 2]
         return below + (above - below) * part
 
-    rows = [(key, *counted) for key, values in groups.items() for counted in Counter(values).items()]
+    rows = [(key, *pair) for key, values in groups.items() for pair in Counter(values).items()]
     histogram = spark.createDataFrame(rows, "key string, value bigint, frequency bigint")
     percents = {f"p{percent}": percent for percent in (0, 50, 95, 99, 100)}
     found = exact_percentiles(histogram, ["key"], "value", percents).collect()
@@ -195,7 +196,8 @@ def test_interval_audit_tells_overlaps_from_gaps(spark):
         for key, spans in intervals.items()
         for start, end in spans
     ]
-    schema = "key string, id int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    schema = """key string, id int,
+        valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"""
     audit = audit_intervals(spark.createDataFrame(rows, schema), ["key"], "id", Scratch(spark))
     assert {key: counts for key, *counts in audit.collect()} == {
         "sound": [2, 1, 0, 0, True],

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.model import CUSTOMER
+from millrace.model import CUSTOMER, INVENTORY
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
 from millrace.plans.gold.fact_jobs import star_of
@@ -27,7 +27,14 @@ def test_records_are_filtered_pruned_and_reduced_before_the_shuffle(spark, awkwa
     cities = Landing(spark, awkward).members(CUSTOMER, "id", "city")
     assert "EqualTo(party_type,customer)" in plan_of(cities)
     assert "address" not in plan_of(cities)
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(cities, "simple"))
+    reduced_first = r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial"
+    assert re.search(reduced_first, plan_of(cities, "simple"))
+
+
+def test_the_search_for_rejects_can_skip_clean_files(spark, awkward, plan_of):
+    [letters] = Landing(spark, awkward).rejects(INVENTORY)
+    pushed = re.search("PushedFilters: .*", plan_of(letters))[0]
+    assert "IsNull(inventory_id)" in pushed and "LessThan(quantity_on_hand,0.0000)" in pushed
 
 
 def test_feeds_that_cannot_contribute_are_not_read(spark, awkward, plan_of):
@@ -35,16 +42,18 @@ def test_feeds_that_cannot_contribute_are_not_read(spark, awkward, plan_of):
     assert "sage_invoices" in plan and "sap_" not in plan
 
 
-def test_a_hot_key_in_a_lookup_is_split_even_beside_a_window_on_that_key(spark, plan_of):
+def test_a_hot_key_in_a_lookup_is_split_even_beside_other_work_on_that_key(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(100_000, numPartitions=8).selectExpr("IF(id % 20 > 0, 0, id) AS key", "id")
-    members = last_per(session.range(5000).selectExpr("id AS key", "id AS version"), ["key"], ["version"])
-    totals = lookup(rows, members, ["key"]).groupBy("key").agg(F.sum("id"), F.max("version"))
+    versions = session.range(5000).selectExpr("id AS key", "id AS version")
+    members = last_per(versions, ["key"], ["version"])
+    twice = lookup(lookup(rows, members, ["key"]), members.toDF("key", "again"), ["key"])
+    totals = twice.groupBy("key").agg(F.sum("id"), F.max("version"), F.max("again"))
     totals.collect()
-    assert "SortMergeJoin(skew=true)" in plan_of(totals)
+    assert plan_of(totals, "simple").count("SortMergeJoin(skew=true)") == 2
 
 
 def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, awkward, plan_of):

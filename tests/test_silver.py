@@ -41,7 +41,7 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, warehouse, tm
 
 
 def test_rows_that_belong_to_no_record_become_dead_letters(spark, warehouse, tmp_path):
-    parties = [("customer", "C1"), ("customer", None), ("vendor", None), ("robot", "R"), (None, "N")]
+    parties = [("customer", "C"), ("customer", None), ("vendor", None), ("robot", "R"), (None, "N")]
     rows = [change("2025-01-01", party_type=kind, party_id=name) for kind, name in parties]
     landing = Landing(spark, write_tables(tmp_path, {"party_master": rows}))
     assert [merge_records(warehouse, landing, CUSTOMER, Load()) for _ in range(2)] == [1, 0]
@@ -82,4 +82,5 @@ def test_unmapped_statuses_are_counted(spark, warehouse, tmp_path):
     ]
     order_status_canonical(spark, orders(spark, tmp_path / "feed", *rows).folder, warehouse.root)
     unmapped = warehouse.table("unmapped_order_status").read()
-    assert dict(unmapped.select("source_status", "orders").collect()) == {"On Hold": 2, "A": 1, None: 1}
+    counts = dict(unmapped.select("source_status", "orders").collect())
+    assert counts == {"On Hold": 2, "A": 1, None: 1}

@@ -41,8 +41,9 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(strained, tmp_path, job,
     first, second, third = dealt(awkward_tables(seed=3), 3)
     job(strained, write_tables(folder, first), root)
     interrupt(strained, start, write_tables(folder, second), root)
-    job(strained, write_tables(folder, third), root)
-    assert_matches_statement(job, job(strained, folder, root), folder)
+    assert_matches_statement(job, job(strained, write_tables(folder, third), root), folder)
+    without_new_input = job(strained, folder, root)
+    assert_matches_statement(job, without_new_input, folder)
 
 
 def test_staging_resumes_from_its_checkpoint(strained, tmp_path):
@@ -58,10 +59,10 @@ def test_arrivals_keep_counting_an_open_hour_across_a_crash(strained, tmp_path):
     job, tables = arrivals.stream_feed_arrivals, awkward_tables(seed=3)
 
     def landed(recently: bool) -> dict:
-        return {
-            feed.name: [r for r in tables[feed.name] if (r["extracted_at"] > at("2025-12-31")) == recently]
-            for feed in erp_feeds()
-        }
+        def wanted(row: dict) -> bool:
+            return (row["extracted_at"] > at("2025-12-31")) == recently
+
+        return {feed.name: list(filter(wanted, tables[feed.name])) for feed in erp_feeds()}
 
     second, third = dealt(landed(recently=True), 2)
     job(strained, write_tables(folder, landed(recently=False)), root)

@@ -26,7 +26,7 @@ def with_dense_keys(
     ranges = ordered(pinned.rows, ["_is_new"], order, scratch, size=pinned.size)
     counted = ranges.scan(_before=SumBefore(F.lit(1))).rows
     keyed = counted.withColumn(column, F.coalesce(column, F.col("_before") + (after + 1)))
-    return keyed.select(rows.columns)
+    return keyed.selectExpr(*rows.columns)
 
 
 def with_unique_keys(rows: DataFrame, column: str, after: int) -> DataFrame:

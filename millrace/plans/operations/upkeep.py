@@ -13,6 +13,7 @@ from millrace.plans.gold.loading import repair_late_members
 from millrace.plans.operations.dead_letters import count_retry, replay_letters
 from millrace.plans.operations.runs import slow_jobs, success_rates, update_statistics
 from millrace.plans.operations.watermarks import published_watermarks, purge_watermarks, staleness
+from millrace.plans.quality.constraints import constraint_violations
 from millrace.plans.quality.reconciliation import reconciled_layers
 from millrace.plans.quality.references import data_gaps, star_references
 from millrace.plans.silver.canonical import Silver
@@ -69,6 +70,7 @@ def health_reports(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame
         "Weeks below the success target": success_rates(log).where("NOT meets_target"),
         "Open dead letters": letters.where("resolved_at IS NULL").groupBy("step").count(),
         "Calendar gaps": data_gaps(calendar_table(warehouse).read(), days),
+        "Broken constraints": constraint_violations(warehouse).where("violations > 0"),
         "Foreign keys": star_references(warehouse),
         "Unsound dimension members": unsound_members(warehouse),
         "Days with orders missing from gold": layers.where("missing_orders > 0"),

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import passes, present
+from millrace.functions.conditions import not_null, passes
 from millrace.model import (
     CUSTOMER,
     ENTITIES,
@@ -51,8 +51,8 @@ def audit_references(
     """
 
     def mention(number: int, columns: Sequence[str], is_child: Column) -> Column:
-        texts = F.array(*(F.col(column).cast("string") for column in columns))
-        value = F.when(present(columns), texts).alias("value")
+        texts = ", ".join(f"string({column})" for column in columns)
+        value = F.expr(f"IF({not_null(columns)}, array({texts}), NULL) AS value")
         return F.struct(F.lit(number).alias("number"), value, is_child.alias("is_child"))
 
     mentions = defaultdict(list)

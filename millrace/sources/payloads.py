@@ -16,7 +16,7 @@ _READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def to_payload(columns: Iterable[str]) -> Column:
     """The columns as a one-line JSON object from which they can be restored exactly."""
-    return F.to_json(F.struct(*columns), _WRITING)
+    return F.to_json(F.expr(f"struct({', '.join(columns)})"), _WRITING)
 
 
 def from_payload(payload: Column | str, schema: str) -> Column:

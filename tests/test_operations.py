@@ -1,14 +1,15 @@
-"""Dead letters, watermark records and calendar gaps."""
+"""Dead letters, watermark records, constraints and calendar gaps."""
 
 import json
 from decimal import Decimal
 
 from millrace.config.feeds import all_feeds
 from millrace.plans.bronze.staging import stage_table
-from millrace.plans.gold.dimensions import calendar
+from millrace.plans.gold.dimensions import calendar, currency_table
 from millrace.plans.operations.dead_letters import dead_letter_replay, retry_dead_letters
 from millrace.plans.operations.runs import update_statistics
 from millrace.plans.operations.watermarks import purge_watermarks, staleness, watermark_history
+from millrace.plans.quality.constraints import constraint_violations
 from millrace.plans.quality.references import data_gaps
 from millrace.settings import AS_OF
 from millrace.sources.landing import FULL_LOAD, Landing
@@ -117,6 +118,14 @@ def test_staleness_counts_clock_hours_oldest_first(spark):
     ]
 
 
+def test_the_constraint_audit_finds_rows_that_went_around_the_loads(spark, warehouse):
+    rows = [("EUR", 1, 1), ("EUR", 2, -1), ("EUR", 3, None), ("GBP", 3, 1)]
+    table, columns = currency_table(warehouse), ["currency_code", "currency_key", "exchange_rate"]
+    table.publish(table.appending(spark.createDataFrame(rows, columns)))
+    found = constraint_violations(warehouse).select("rule_name", "violations")
+    assert dict(found.collect()) == {"positive_rate": 1, "unique_code": 2, "unique_key": 1}
+
+
 def test_gaps_count_holes_rather_than_days(spark):
     whole = calendar(spark, (2024, 2024))
     holed = whole.where("month <> 2 AND date_key <> 20240704")

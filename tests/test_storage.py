@@ -5,9 +5,11 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
+from millrace.operators.keys import with_unique_keys
 from millrace.storage import table as table_module
 from millrace.storage.scratch import Scratch, shared_folder
 from millrace.storage.table import REJECTION, REMOVED, ConcurrentLoadError
@@ -82,6 +84,21 @@ def test_rows_without_a_partition_are_set_aside_and_override_nothing(spark, ware
     assert table.set_aside(draft).select("id", REJECTION).collect() == [(2, "bad")]
 
 
+def test_tasks_that_die_while_writing_leave_counts_exact_and_keys_unique(spark, warehouse):
+    def die_once_at_the_end(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() < 2:
+            raise RuntimeError("a made-up loss of the executor")
+
+    rows = spark.range(200_000, numPartitions=4).mapInArrow(die_once_at_the_end, "id bigint")
+    table = warehouse.table("t", surrogate_key="key")
+    draft = table.appending(with_unique_keys(rows, "key", after=0))
+    table.publish(draft)
+    stored = table.read().agg(F.count("*"), F.count_distinct("key"), F.max("key")).first()
+    assert draft.part.rows == 200_000 and stored == (200_000, 200_000, table.last_key)
+
+
 def test_a_failure_is_logged_at_every_level_and_filed_once(warehouse):
     load, message = Load("broken"), "it's a \\ ${made-up} failure"
     with pytest.raises(ValueError), warehouse.step("job", load), warehouse.step("step", load):

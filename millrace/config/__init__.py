@@ -19,6 +19,7 @@ class ConfigError(ValueError):
 def read_config(file_name: str) -> dict:
     """The site's version of a configuration file if there is one, else the packaged one."""
     folder = os.environ.get(CONFIG_DIR_VARIABLE)
-    if folder and Path(folder, file_name).is_file():
-        return json.loads(Path(folder, file_name).read_text(encoding="utf-8"))
-    return json.loads(files(__name__).joinpath(file_name).read_text(encoding="utf-8"))
+    is_replaced = folder and Path(folder, file_name).is_file()
+    file = Path(folder, file_name) if is_replaced else files(__name__).joinpath(file_name)
+    entries = json.loads(file.read_text(encoding="utf-8"))
+    return {name: entry for name, entry in entries.items() if name != "_comment"}

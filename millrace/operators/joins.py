@@ -98,12 +98,10 @@ class KeySet:
         return rows.join(hashes, key_hash(self.columns) == F.col(KEY_HASH), how)
 
 
-def narrow_to_batch(
-    stored: DataFrame, batch: DataFrame, columns: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """Drop stored rows that cannot match a small batch while scanning, before any shuffle.
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The stored rows within the span of the batch's values in an integer column.
 
-    A batch that is too large to broadcast leaves the table whole for the join that follows.
+    The bounds reach the scan as constants, so it skips whatever lies wholly outside them.
     """
-    keys = KeySet.of(batch, columns, scratch)
-    return keys.keep(stored) if keys.is_small else stored
+    [(low, high)] = batch.agg(F.min(column) - margin, F.max(column) + margin).collect()
+    return stored.where(F.col(column).between(low, high))

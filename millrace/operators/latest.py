@@ -28,6 +28,11 @@ def last_per(rows: DataFrame, group: Sequence[Column | str], order: Sequence[str
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def without_copies(changes: DataFrame, *within: str) -> DataFrame:
+    """One row per change id. ``dropDuplicates`` is slower, as it aggregates every column."""
+    return last_per(changes, ["change_id", *within], ["change_id"])
+
+
 def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest change of each record, be it a deletion. Rows without a key have no record."""
     return last_per(changes.where(present(key)), key, CHANGE_ORDER)

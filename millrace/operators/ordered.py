@@ -21,6 +21,8 @@ from millrace.storage.scratch import Pinned, Scratch
 SLICE = "_slice"
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
+# Slices are hashed to partitions, so it takes many of them to fill those evenly.
+SLICES_PER_PARTITION = 16
 
 _IS_LONG = "_is_long"
 
@@ -170,7 +172,8 @@ def ordered(
 
 
 def _slice_rows(spark: SparkSession, size: int) -> int:
-    slices = min(MAX_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     return max(settings.tuning(spark, settings.SLICE_ROWS), size // slices)
 
 

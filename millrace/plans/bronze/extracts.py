@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.config import ConfigError
 from millrace.config.feeds import Feed, all_feeds
 from millrace.operators.frames import union_all
+from millrace.operators.latest import without_copies
 from millrace.session import together
 from millrace.sources.landing import Landing
 from millrace.sources.payloads import from_payload, sender, to_payload
@@ -27,7 +28,7 @@ def extract_mapped(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
             raise ConfigError(f"source {feed.name} does not deliver {', '.join(missing)}")
 
     def extract(feed: Feed) -> DataFrame:
-        changes = landing.read(feed).dropDuplicates(["change_id"])
+        changes = without_copies(landing.read(feed))
         mapped = changes.select(
             sender(feed).alias("source_system"),
             F.lit(feed.source_table).alias("source_table"),
@@ -56,7 +57,7 @@ def bronze_raw_payload(
 ) -> DataFrame:
     """Archive each change of a feed as JSON, then restore the typed rows from the archive alone."""
     feed = all_feeds()[feed_name]
-    changes = Landing(spark, data_dir).read(feed).dropDuplicates(["change_id"])
+    changes = without_copies(Landing(spark, data_dir).read(feed))
     payloads = changes.select(to_payload(feed.types).alias("raw_payload"))
     archive = Warehouse(spark, warehouse_dir).store(f"audit_{feed.name}", payloads)
     restored = archive.withColumn("restored", from_payload("raw_payload", feed.schema))

@@ -13,6 +13,7 @@ from millrace.functions.dates import instant
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
+from millrace.operators.latest import without_copies
 from millrace.session import together
 from millrace.sources.payloads import letter, sender
 from millrace.sources.records import FeedRows
@@ -102,7 +103,7 @@ def stage_feed(
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         valid = due().where(passes(feed.checks))
-        rows = valid.dropDuplicates(["change_id"])
+        rows = without_copies(valid)
         if watermark is None or recheck_from:
             valid = rows = not_yet_staged(rows, table, scratch)
         if batch_size and (end := batch_end(valid, feed.watermark_column, batch_size)):

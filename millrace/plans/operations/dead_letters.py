@@ -12,6 +12,7 @@ from millrace.functions.dates import instant
 from millrace.functions.text import joined_key
 from millrace.model import DECIMAL, TEXT, TIME
 from millrace.operators.frames import union_all
+from millrace.operators.latest import without_copies
 from millrace.plans.bronze.staging import not_yet_staged, stage_table, with_load_metadata
 from millrace.session import together
 from millrace.settings import MAX_RETRIES
@@ -128,7 +129,7 @@ def replay_letters(
         own = letters.where(has_payload & (feed_name == feed.name))
         decoded = scratch.pin(_decoded(own, feed)).rows
         stage = stage_table(warehouse, feed)
-        rows = not_yet_staged(decoded.where(replayed).dropDuplicates(["change_id"]), stage, scratch)
+        rows = not_yet_staged(without_copies(decoded.where(replayed)), stage, scratch)
         stage.publish(stage.appending(with_load_metadata(rows, feed, load)))
         amount = F.col(feed.amount_column) if feed.amount_column else F.lit(None)
         return decoded.select(

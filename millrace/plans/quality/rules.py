@@ -10,9 +10,10 @@ from millrace.config.rules import value_rules
 from millrace.functions.conditions import breaks, broken_checks, fails, passes
 from millrace.model import ORDER
 from millrace.operators.frames import union_all
+from millrace.operators.latest import without_copies
 from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.sources.payloads import to_payload
-from millrace.sources.records import FeedRows, conform
+from millrace.sources.records import FeedRows, conform, with_derived
 from millrace.storage.warehouse import Load, Warehouse
 
 ORDER_ADMISSION = {
@@ -49,7 +50,7 @@ def quarantine_orders(warehouse: Warehouse, source: FeedRows, load: Load) -> Dat
         return conform(source.read(feed).withColumns(details), feed, ORDER, *details)
 
     def scored(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["change_id", "feed"]).withColumns(ORDER.derive())
+        return with_derived(without_copies(rows, "feed"), ORDER)
 
     orders = union_all(map(changes, feeds_of(ORDER.name)))
     passing = scored(orders.where(passes(ORDER_ADMISSION)).drop("source_table", "payload"))

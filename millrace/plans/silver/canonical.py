@@ -1,6 +1,6 @@
 """Merging changes into the canonical tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import present
 from millrace.functions.dates import END_OF_TIME, instant
 from millrace.model import CUSTOMER, ENTITIES, ORDER, SHIPMENT, Entity
-from millrace.operators.joins import KeySet, lookup, narrow_to_batch
+from millrace.operators.frames import union_all
+from millrace.operators.joins import KeySet, lookup
 from millrace.operators.keys import with_unique_keys
 from millrace.operators.latest import CHANGE_ORDER, change_rank, latest, newer_than
 from millrace.operators.versions import versions_from_history
@@ -20,12 +21,13 @@ from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
-_SHIP_TO = [
-    "party_name AS ship_to_name",
-    "address AS ship_to_address",
-    "city AS ship_to_city",
-    "postal_code AS ship_to_postal_code",
-]
+# A customer's columns, with their names on a shipment line.
+_SHIP_TO = {
+    "party_name": "ship_to_name",
+    "address": "ship_to_address",
+    "city": "ship_to_city",
+    "postal_code": "ship_to_postal_code",
+}
 
 
 def silver_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -65,30 +67,27 @@ def _with_validity(records: DataFrame, load: Load) -> DataFrame:
     )
 
 
-def merge_records(
-    warehouse: Warehouse,
-    source: Records,
-    entity: Entity,
-    load: Load,
-    enrich: Callable[[DataFrame, Position, Scratch], DataFrame] | None = None,
-) -> int:
+def _winners(table: Table, changes: DataFrame, load: Load, scratch: Scratch) -> DataFrame:
+    """Each record's newest change, if it outranks the stored row, ready to be stored."""
+    rows = latest(changes, table.key)
+    if table.exists:
+        carry = [table.surrogate_key] if table.surrogate_key else []
+        rows = newer_than(rows, table.read_near(changes, table.key, scratch), table.key, carry)
+    return _with_validity(rows, load)
+
+
+def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
     """Upsert the source's new changes and return the number of records written.
 
     A change is only written if it outranks the stored row, so the table is the same in
     whatever order and batches the changes arrive. Rows without a key become dead letters.
     """
     table = silver_table(warehouse, entity)
-    surrogate = entity.surrogate_key
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        changes = source.changes(entity, since)
-        rows = latest(changes, entity.key)
-        if table.exists:
-            stored = table.read_near(changes, entity.key, scratch)
-            rows = newer_than(rows, stored, entity.key, carry=[surrogate] if surrogate else [])
-        rows = _with_validity(enrich(rows, since, scratch) if enrich else rows, load)
-        if surrogate:
-            rows = with_unique_keys(rows, surrogate, table.last_key)
+        rows = _winners(table, source.changes(entity, since), load, scratch)
+        if entity.surrogate_key:
+            rows = with_unique_keys(rows, entity.surrogate_key, table.last_key)
         return table.upserting(rows)
 
     rejects = partial(source.rejects, entity)
@@ -98,18 +97,39 @@ def merge_records(
 def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load: Load) -> int:
     """Upsert shipment lines with the address that their order's customer has in ``known``.
 
-    A stored line keeps that address until the line itself changes.
+    A stored line is written again if a change of its order or customer gives it a new address,
+    so it does not matter which of the three arrives first.
     """
+    table, address = silver_table(warehouse, SHIPMENT), F.struct(*_SHIP_TO.values())
 
-    def with_ship_to(lines: DataFrame, since: Position, scratch: Scratch) -> DataFrame:
-        orders = known.live(ORDER).select(*ORDER.key, "customer_id")
-        if since:
-            orders = narrow_to_batch(orders, source.changes(SHIPMENT, since), ORDER.key, scratch)
-        customers = known.members(CUSTOMER, "customer_id", *_SHIP_TO)
-        addressed = lookup(lookup(lines, orders, ORDER.key), customers, ["customer_id"])
-        return addressed.drop("customer_id")
+    def addressed(lines: DataFrame, orders: DataFrame) -> DataFrame:
+        customers = known.members(CUSTOMER, "customer_id", *_SHIP_TO).withColumnsRenamed(_SHIP_TO)
+        placed = lookup(lines, orders.select(*ORDER.key, "customer_id"), ORDER.key)
+        return lookup(placed, customers, ["customer_id"]).drop("customer_id")
 
-    return merge_records(warehouse, source, SHIPMENT, load, with_ship_to)
+    def prepare(since: Position, scratch: Scratch) -> Draft:
+        new = _winners(table, source.changes(SHIPMENT, since), load, scratch)
+        orders = known.live(ORDER)
+        if not table.exists:
+            return table.upserting(addressed(new, orders))
+        new, stored = scratch.pin(new).rows, table.read()
+        if since:
+            touched = _touched_orders(new, known, since, scratch)
+            stored, orders = touched.keep(stored), touched.keep(orders)
+        others = stored.join(new, SHIPMENT.key, "left_anti").withColumn("_was", address)
+        lines = addressed(union_all([new, others.drop(*_SHIP_TO.values())]), orders)
+        return table.upserting(lines.where(~F.equal_null("_was", address)).drop("_was"))
+
+    inputs = source.position(SHIPMENT) | known.position(ORDER, CUSTOMER)
+    return warehouse.load_table(table, load, prepare, inputs, partial(source.rejects, SHIPMENT))
+
+
+def _touched_orders(lines: DataFrame, known: Records, since: Position, scratch: Scratch) -> KeySet:
+    """The orders that the lines name, that have changed, or whose customer has."""
+    customers = known.latest(CUSTOMER, since).selectExpr("natural_key AS customer_id")
+    theirs = KeySet.of(customers, ["customer_id"], scratch).keep(known.latest(ORDER))
+    touched = (rows.select(ORDER.key) for rows in (lines, known.latest(ORDER, since), theirs))
+    return KeySet.of(union_all(touched), ORDER.key, scratch)
 
 
 def version_records(

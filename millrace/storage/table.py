@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from millrace import settings
 from millrace.operators.frames import union_all
-from millrace.operators.joins import lookup, narrow_to_batch
+from millrace.operators.joins import KeySet, lookup
 from millrace.storage.files import Folder
 from millrace.storage.scratch import Scratch, write_measured
 
@@ -128,11 +128,16 @@ class Table:
         return rows.where(f"{_WRITTEN_IN} > {since} AND NOT {REMOVED}").drop(REMOVED, _WRITTEN_IN)
 
     def read_near(self, batch: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
-        """At least the rows that agree with some row of the batch in the given columns."""
+        """At least the rows that agree with some row of the batch in the given columns.
+
+        A large table drops the others while it is scanned, before any shuffle. A batch with too
+        many keys to broadcast leaves it whole for the join that follows.
+        """
         stored = sum(part.rows for part in self.head.parts)
         if stored <= settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS):
             return self.read()
-        return narrow_to_batch(self.read(), batch, columns, scratch)
+        keys = KeySet.of(batch, columns, scratch)
+        return keys.keep(self.read()) if keys.is_small else self.read()
 
     def appending(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write additional rows. In a table with a key, their keys must be new."""

@@ -1,6 +1,6 @@
 """Near-real-time loads with Structured Streaming.
 
-Changes can land weeks late and none may be lost, so the streams that load data set no watermark
-and keep what they must remember in tables. Their results are the same however the input is
-ordered, cut into batches or interrupted.
+Changes can land weeks late and none may be lost, so these streams set no watermark. Whatever
+grows with the data is remembered in tables rather than in a state store. Their results are the
+same however the input is ordered, cut into batches or interrupted.
 """

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.dates import hour_start
-from millrace.operators.joins import KeySet
+from millrace.functions.dates import date_key, hour_start
+from millrace.operators.joins import KeySet, in_range_of
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -23,6 +23,7 @@ def _outcomes(log: DataFrame) -> DataFrame:
     return log.where(succeeded | failed).select(
         "job_name",
         hour_start("created_at").alias("window_start"),
+        date_key(F.to_date("created_at")).alias("date_key"),
         "job_id",
         succeeded.alias("succeeded"),
         F.when(failed, F.col("created_at")).alias("first_failure"),
@@ -32,7 +33,7 @@ def _outcomes(log: DataFrame) -> DataFrame:
 
 def _per_run(outcomes: DataFrame) -> DataFrame:
     """One row per run and hour. Its own results can be merged again, in any grouping."""
-    return outcomes.groupBy("job_id", *_HOUR).agg(
+    return outcomes.groupBy("date_key", "job_id", *_HOUR).agg(
         F.max("succeeded").alias("succeeded"),
         F.min("first_failure").alias("first_failure"),
         F.max("last_failure").alias("last_failure"),
@@ -67,10 +68,11 @@ def start_failure_alerts(streams: Streams) -> StreamingQuery:
         def recount(since: Position, scratch: Scratch) -> Draft:
             rows = outcomes.read()
             if alerts.exists:
-                rows = KeySet.of(batch, _HOUR, scratch).keep(rows)
+                rows = KeySet.of(batch, _HOUR, scratch).keep(in_range_of(rows, batch, "date_key"))
             return alerts.upserting(_alerts(rows))
 
-        warehouse.load_table(outcomes, load, lambda *_: outcomes.appending(_per_run(batch)))
+        runs = _per_run(batch).sortWithinPartitions("date_key")
+        warehouse.load_table(outcomes, load, lambda *_: outcomes.appending(runs))
         warehouse.load_table(alerts, load, recount)
 
     return streams.each_batch("failure_alerts", _outcomes(streams.control_table("job_log")), update)

@@ -6,41 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.dates import START_OF_TIME, instant, whole_seconds
+from millrace.functions.dates import hour_start, whole_seconds
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Load, Warehouse
 from millrace.streaming.streams import Streams
 
 LAG_TARGET = timedelta(minutes=15)
 
+_HOUR = "window_start"
+
 
 def arrival_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("feed_arrivals", ["feed", "window_start"])
+    return warehouse.table("feed_arrivals", ["feed", _HOUR])
 
 
-def start_feed_arrivals(streams: Streams, patience: str = "2 days") -> StreamingQuery:
+def start_feed_arrivals(streams: Streams) -> StreamingQuery:
     """Keep the rows and the worst lag of each feed and hour of extraction up to date.
 
-    Unlike change times, extraction times rise with arrival. So this stream can use a watermark
-    and forget an hour once it is ``patience`` behind; a file that lands later is not counted.
+    The aggregate's state is one row per feed and hour. That grows with the calendar and not
+    with the data, so no hour is ever closed and a late file is still counted.
     """
     warehouse = streams.warehouse
     lag = F.col("extracted_at") - F.col("change_time")
-    # A watermark needs a time with a zone, so the zone-less times are read as UTC and back.
-    seconds = whole_seconds(F.col("extracted_at") - instant(START_OF_TIME))
-    hour_start = instant(START_OF_TIME) + F.make_dt_interval(secs=F.unix_seconds("window.start"))
-    hours = (
-        streams.deliveries()
-        .withColumn("landed_at", F.timestamp_seconds(seconds))
-        .withWatermark("landed_at", patience)
-        .groupBy("feed", F.window("landed_at", "1 hour"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(lag > LAG_TARGET).alias("over_target"),
-            whole_seconds(F.max(lag)).alias("max_lag_seconds"),
-        )
-        .withColumn("window", hour_start)
-        .withColumnRenamed("window", "window_start")
+    per_hour = streams.deliveries().groupBy("feed", hour_start("extracted_at").alias(_HOUR))
+    hours = per_hour.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(lag > LAG_TARGET).alias("over_target"),
+        whole_seconds(F.max(lag)).alias("max_lag_seconds"),
     )
 
     def update(batch: DataFrame, load: Load) -> None:

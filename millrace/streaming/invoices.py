@@ -12,7 +12,8 @@ from millrace.functions.dates import ticks
 from millrace.functions.statuses import spells_exactly
 from millrace.model import INVOICE, ORDER
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet
+from millrace.operators.joins import KeySet, in_range_of
+from millrace.operators.latest import without_copies
 from millrace.sources.records import Records
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
@@ -140,16 +141,17 @@ def start_invoice_matching(streams: Streams, window: timedelta = MATCH_WINDOW) -
         events, matches = warehouse.table("billing_events"), match_table(warehouse)
 
         def remember(since: Position, scratch: Scratch) -> Draft:
-            new = batch.dropDuplicates(event_id)
+            new = without_copies(batch, "feed")
             if events.exists:
-                new = new.join(events.read_near(batch, event_id, scratch), event_id, "left_anti")
-            return events.appending(new)
+                new = new.join(in_range_of(events.read(), batch, "period"), event_id, "left_anti")
+            return events.appending(new.sortWithinPartitions("period"))
 
         def rematch(since: Position, scratch: Scratch) -> Draft:
-            rows = _by_shipping_period(events.read())
-            if matches.exists:
-                rows = KeySet.of(_by_shipping_period(batch), _PERIOD, scratch).keep(rows)
-            return matches.upserting(_matches(rows, window))
+            if not matches.exists:
+                return matches.replacing(_matches(_by_shipping_period(events.read()), window))
+            nearby = _by_shipping_period(in_range_of(events.read(), batch, "period", margin=1))
+            touched = KeySet.of(_by_shipping_period(batch), _PERIOD, scratch)
+            return matches.upserting(_matches(touched.keep(nearby), window))
 
         warehouse.load_table(events, load, remember)
         warehouse.load_table(matches, load, rematch)

@@ -18,6 +18,9 @@ from millrace.sources.records import FeedRows, Records, admission, conform, in_c
 from millrace.storage.files import Folder
 from millrace.storage.warehouse import Load, Position, Warehouse
 
+# By default Spark would ignore a file that was written a week before the newest one it has seen.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Streams(FeedRows):
@@ -89,8 +92,8 @@ class Streams(FeedRows):
     def _files(self, name: str, file_format: str, schema: str, options: dict) -> DataFrame:
         # The file source wants a folder or a pattern; the pattern matches a single file too.
         pattern = self.landing.path(f"{{{name}}}", file_format)
-        reader = self.landing.spark.readStream.options(**self.limits, **options)
-        return reader.load(pattern, file_format, schema)
+        settings = _FILES_OF_ANY_AGE | self.limits | options
+        return self.landing.spark.readStream.load(pattern, file_format, schema, **settings)
 
 
 class Batch(Records):

@@ -1,16 +1,20 @@
 """Streams give the same result however their input is ordered, cut up or interrupted."""
 
+import os
+import time
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.config.feeds import erp_feeds
+from millrace.model import ORDER
 from millrace.plans.loads.restart import PlannedStop
 from millrace.sources.landing import Landing
 from millrace.storage.warehouse import Warehouse
 from millrace.streaming import alerts, arrivals, invoices, orders, stock
 from millrace.streaming.streams import Streams
 from tests.compare import assert_matches_statement
-from tests.feeds import at, awkward_tables, dealt, write_tables
+from tests.feeds import awkward_tables, dealt, write_tables
 
 
 class DyingWarehouse(Warehouse):
@@ -34,6 +38,7 @@ def interrupt(spark, start, folder: str, root: str) -> None:
         (invoices.stream_order_invoice_match, invoices.start_invoice_matching),
         (stock.stream_stock_levels, stock.start_stock_levels),
         (alerts.stream_job_failure_alerts, alerts.start_failure_alerts),
+        (arrivals.stream_feed_arrivals, arrivals.start_feed_arrivals),
     ],
 )
 def test_shuffled_deliveries_and_a_crash_change_nothing(strained, tmp_path, job, start):
@@ -46,25 +51,29 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(strained, tmp_path, job,
     assert_matches_statement(job, without_new_input, folder)
 
 
-def test_staging_resumes_from_its_checkpoint(strained, tmp_path):
-    folder, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+def test_staging_resumes_from_its_checkpoint_and_takes_files_of_any_age(strained, tmp_path):
+    folder, root = tmp_path / "landing", str(tmp_path / "warehouse")
     job = orders.stream_bronze_orders
-    for delivery in dealt(awkward_tables(seed=3), 2):
-        job(strained, write_tables(folder, delivery), root)
-    assert_matches_statement(job, job(strained, folder, root), folder)
-
-
-def test_arrivals_keep_counting_an_open_hour_across_a_crash(strained, tmp_path):
-    folder, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
-    job, tables = arrivals.stream_feed_arrivals, awkward_tables(seed=3)
-
-    def landed(recently: bool) -> dict:
-        def wanted(row: dict) -> bool:
-            return (row["extracted_at"] > at("2025-12-31")) == recently
-
-        return {feed.name: list(filter(wanted, tables[feed.name])) for feed in erp_feeds()}
-
-    second, third = dealt(landed(recently=True), 2)
-    job(strained, write_tables(folder, landed(recently=False)), root)
-    interrupt(strained, arrivals.start_feed_arrivals, write_tables(folder, second), root)
-    assert_matches_statement(job, job(strained, write_tables(folder, third), root), folder)
+    first, second = dealt(awkward_tables(seed=3), 2)
+    job(strained, write_tables(folder, first), root)
+    taken = set(folder.glob("*/*"))
+    write_tables(folder, second)
+    long_ago = time.time() - timedelta(days=400).total_seconds()
+    for file in set(folder.glob("*/*")) - taken:
+        os.utime(file, (long_ago, long_ago))
+    for _ in range(2):
+        assert_matches_statement(job, job(strained, str(folder), root), folder)
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_null_keys_are_filed(spark, warehouse, tmp_path):
+    tables = awkward_tables(seed=3)
+    for delivery in dealt(tables, 3):
+        landing = Landing(spark, write_tables(tmp_path / "landing", delivery))
+    streams = Streams(landing, warehouse, limits={"maxFilesPerTrigger": "2"})
+    query = orders.start_order_upsert(streams)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    job = orders.stream_silver_order_upsert
+    assert_matches_statement(job, job(spark, landing.folder, warehouse.root), landing.folder)
+    keyless = landing.changes(ORDER).where("order_number IS NULL").distinct()
+    assert warehouse.dead_letters.read().count() == keyless.count() > 0

@@ -1,7 +1,7 @@
 """Connected components by alternating star contractions.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of the longest chain, and the edges never multiply.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A
+pass roughly halves every chain, and the edges never multiply.
 """
 
 from pyspark.sql import DataFrame

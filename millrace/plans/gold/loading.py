@@ -42,14 +42,11 @@ def merge_fact(warehouse: Warehouse, source: Records, fact: Fact, load: Load) ->
     table = fact.table(warehouse)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        inputs = [source.live(entity) for entity in fact.entities]
-        stored = table.read() if table.exists else None
-        if since:
-            touched = _touched_scopes(table, source, fact, since, scratch)
-            stored, *inputs = map(touched.keep, [stored, *inputs])
-        built = fact.build(*inputs)
+        touched = _touched_scopes(table, source, fact, since, scratch).keep if since else None
+        built = fact.build(*(source.live(entity, only=touched) for entity in fact.entities))
         rows = _judged(_with_dimension_keys(warehouse, built, fact), fact, load)
-        if stored is not None:
+        if table.exists:
+            stored = table.read(only=touched)
             accepted, rejected = rows.where(F.isnull(REJECTION)), rows.where(F.isnotnull(REJECTION))
             rows = union_all([_differences(stored, accepted, fact, built.columns), rejected])
         keyed = with_unique_keys(_by_month(rows), fact.key, table.last_key)

@@ -10,7 +10,7 @@ from millrace.functions.conditions import present
 from millrace.functions.dates import END_OF_TIME, instant
 from millrace.model import CUSTOMER, ENTITIES, ORDER, SHIPMENT, Entity
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, lookup
+from millrace.operators.joins import KeySet, Narrowing, lookup
 from millrace.operators.keys import with_unique_keys
 from millrace.operators.latest import CHANGE_ORDER, change_rank, latest, newer_than
 from millrace.operators.versions import versions_from_history
@@ -43,9 +43,11 @@ def history_table(warehouse: Warehouse, entity: Entity) -> Table:
 class Silver(Stage):
     """A warehouse's stored records, with its staged rows as their history."""
 
-    def latest(self, entity: Entity, since: Position | None = None) -> DataFrame:
+    def latest(
+        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+    ) -> DataFrame:
         table = silver_table(self.warehouse, entity)
-        return table.read((since or {}).get(table.name, 0))
+        return table.read((since or {}).get(table.name, 0), only)
 
     def position(self, *entities: Entity) -> Position:
         tables = [silver_table(self.warehouse, entity) for entity in entities]
@@ -109,13 +111,11 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         new = _winners(table, source.changes(SHIPMENT, since), load, scratch)
-        orders = known.live(ORDER)
         if not table.exists:
-            return table.upserting(addressed(new, orders))
-        new, stored = scratch.pin(new).rows, table.read()
-        if since:
-            touched = _touched_orders(new, known, since, scratch)
-            stored, orders = touched.keep(stored), touched.keep(orders)
+            return table.upserting(addressed(new, known.live(ORDER)))
+        new = scratch.pin(new).rows
+        touched = _touched_orders(new, known, since, scratch).keep if since else None
+        stored, orders = table.read(only=touched), known.live(ORDER, only=touched)
         others = stored.join(new, SHIPMENT.key, "left_anti").withColumn("_was", address)
         lines = addressed(union_all([new, others.drop(*_SHIP_TO.values())]), orders)
         return table.upserting(lines.where(~F.equal_null("_was", address)).drop("_was"))
@@ -127,7 +127,7 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
 def _touched_orders(lines: DataFrame, known: Records, since: Position, scratch: Scratch) -> KeySet:
     """The orders that the lines name, that have changed, or whose customer has."""
     customers = known.latest(CUSTOMER, since).selectExpr("natural_key AS customer_id")
-    theirs = KeySet.of(customers, ["customer_id"], scratch).keep(known.latest(ORDER))
+    theirs = known.latest(ORDER, only=KeySet.of(customers, ["customer_id"], scratch).keep)
     touched = (rows.select(ORDER.key) for rows in (lines, known.latest(ORDER, since), theirs))
     return KeySet.of(union_all(touched), ORDER.key, scratch)
 

@@ -13,6 +13,7 @@ from millrace.functions.conditions import fails, not_null, passes
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
+from millrace.operators.joins import Narrowing
 from millrace.operators.latest import latest
 from millrace.sources.payloads import letter, sender
 from millrace.storage.warehouse import Position
@@ -38,13 +39,18 @@ class Records(ABC):
         """Where the store now stands for these entities; empty if it keeps no track."""
         return {}
 
-    def latest(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """The newest change of each record, deletions included."""
-        return latest(self.changes(entity, since), entity.key)
+    def latest(
+        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+    ) -> DataFrame:
+        """The newest change of each record, deletions included, or ``only`` some of those."""
+        records = latest(self.changes(entity, since), entity.key)
+        return only(records) if only else records
 
-    def live(self, entity: Entity, since: Position | None = None) -> DataFrame:
+    def live(
+        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+    ) -> DataFrame:
         """The records whose newest change is not a deletion."""
-        return self.latest(entity, since).where("NOT is_deleted")
+        return self.latest(entity, since, only).where("NOT is_deleted")
 
     def members(self, entity: Entity, id_column: str, *columns: str) -> DataFrame:
         """Live master records, with their id under the name by which documents refer to it."""

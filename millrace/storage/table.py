@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from millrace import settings
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, lookup
+from millrace.operators.joins import KeySet, Narrowing, lookup
 from millrace.storage.files import Folder
 from millrace.storage.scratch import Scratch, write_measured
 
@@ -117,27 +117,24 @@ class Table:
     def has_load(self, load_id: str) -> bool:
         return load_id in self.head.load_ids
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The published rows, or only those written after a commit.
+    def read(self, since: int = 0, only: Narrowing | None = None) -> DataFrame:
+        """The published rows as a snapshot, which later loads do not change.
 
-        The result is a snapshot: later loads do not change it.
+        Args:
+            since: leave out what this commit and earlier ones wrote.
+            only: applied at the scan, so that the other rows never meet the overrides.
         """
         if not self.exists:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        rows = self._resolve([part for part in self.head.parts if part.commit > since])
+        rows = self._resolve([part for part in self.head.parts if part.commit > since], only)
         return rows.where(f"{_WRITTEN_IN} > {since} AND NOT {REMOVED}").drop(REMOVED, _WRITTEN_IN)
 
     def read_near(self, batch: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
-        """At least the rows that agree with some row of the batch in the given columns.
-
-        A large table drops the others while it is scanned, before any shuffle. A batch with too
-        many keys to broadcast leaves it whole for the join that follows.
-        """
+        """At least the rows that agree with some row of the batch in the given columns."""
         stored = sum(part.rows for part in self.head.parts)
         if stored <= settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS):
             return self.read()
-        keys = KeySet.of(batch, columns, scratch)
-        return keys.keep(self.read()) if keys.is_small else self.read()
+        return self.read(only=KeySet.of(batch, columns, scratch).near)
 
     def appending(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write additional rows. In a table with a key, their keys must be new."""
@@ -226,7 +223,7 @@ class Table:
         state = {"last_key": measured["last_key"]} if self.surrogate_key else {}
         return Draft(part, rows.schema, measured, replaces, state)
 
-    def _resolve(self, parts: Sequence[Part]) -> DataFrame:
+    def _resolve(self, parts: Sequence[Part], only: Narrowing | None = None) -> DataFrame:
         """The rows of some parts that no later one among them overrides."""
         schema = StructType.fromJson(self.head.schema)
 
@@ -234,12 +231,13 @@ class Table:
             rows = self._scan(chosen, schema)
             return rows.where(F.isnotnull(self.partition_by)) if self.partition_by else rows
 
+        rows = only(published(parts)) if only else published(parts)
         overriding = [part for part in parts[1:] if part.overrides]
         if not overriding:
-            return published(parts)
+            return rows
         newest = published(overriding).groupBy(self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
         is_older = F.col(_WRITTEN_IN) < F.col("_newest")
-        return lookup(published(parts), newest, self.key, "left_anti", where=is_older)
+        return lookup(rows, newest, self.key, "left_anti", where=is_older)
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:

@@ -36,10 +36,10 @@ def update_levels(warehouse: Warehouse, batch: Records, load: Load) -> None:
         if not levels.exists:
             return levels.replacing(shown(readings.read()))
         changes = batch.changes(INVENTORY)
-        shaken = KeySet.of(changes, INVENTORY.key, scratch).keep(levels.read())
+        shaken = levels.read(only=KeySet.of(changes, INVENTORY.key, scratch).keep)
         positions = changes.select(POSITION).union(shaken.select(POSITION))
         touched = scratch.pin(positions.dropna().distinct()).rows
-        nearby = KeySet.of(touched, POSITION, scratch).keep(readings.read())
+        nearby = readings.read(only=KeySet.of(touched, POSITION, scratch).keep)
         return levels.upserting(shown(nearby), clearing=touched)
 
     warehouse.load_table(levels, load, prepare)

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
             # A task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Tests run much different code once, which is not worth optimising.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",

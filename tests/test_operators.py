@@ -212,7 +212,7 @@ def test_interval_audit_tells_overlaps_from_gaps(spark):
 def test_key_set_splits_rows_whether_or_not_it_is_broadcast(strained, wanted):
     rows = strained.range(100).selectExpr("nullif(id, 0) AS key", "id")
     keys = KeySet.of(rows.where(F.col("id") < wanted), ["key"], Scratch(strained))
-    assert keys.is_small == (wanted == 5)
+    assert wanted <= keys.near(rows).count() <= wanted + 2
     assert values_of(keys.keep(rows), "id") == list(range(wanted))
     assert values_of(keys.omit(rows), "id") == list(range(wanted, 100))
 

@@ -12,6 +12,8 @@ from millrace.plans.gold.fact_jobs import star_of
 from millrace.plans.gold.facts import PROCUREMENT
 from millrace.plans.reports.receivables import receivables_ageing
 from millrace.sources.landing import Landing
+from millrace.storage.scratch import Scratch
+from millrace.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -56,6 +58,15 @@ def test_a_hot_key_in_a_lookup_is_split_even_beside_other_work_on_that_key(spark
     assert plan_of(totals, "simple").count("SortMergeJoin(skew=true)") == 2
 
 
+def test_a_large_batch_narrows_a_table_before_its_overrides_are_joined(strained, plan_of):
+    table = Warehouse(strained).table("t", ["id"])
+    for size in (1000, 100):
+        table.publish(table.upserting(strained.range(size)))
+    near = table.read_near(strained.range(50), ["id"], Scratch(strained))
+    top_down = r"(?s)SortMergeJoin.*LeftAnti.*Exchange.*BroadcastHashJoin.*LeftSemi.*FileScan"
+    assert re.search(top_down, plan_of(near, "simple"))
+
+
 def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, awkward, plan_of):
     stored = PROCUREMENT.table(star_of(spark, awkward, None, PROCUREMENT)).read()
     assert re.search(r"PartitionFilters: .*= 202512", plan_of(stored.where("month_key = 202512")))

@@ -16,19 +16,13 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     That least node, the ``root``, has no row of its own.
     """
-    edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while True:
-        edges = scratch.pin(edges.distinct()).rows
-        if _are_stars(edges):
-            return edges
-        edges = _join_rival_roots(_skip_a_generation(edges))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """True if no node that points to a root has any other edge."""
-    ends = edges.unpivot([], ["node", "root"], "end", "id")
-    unsettled = F.bool_or(F.col("end") == "node") & (F.count("*") > 1)
-    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    ends = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = scratch.pin(ends, moved=F.count("*"))
+    while edges.metrics["moved"]:
+        contracted = _join_rival_roots(_skip_a_generation(edges.rows))
+        distinct = contracted.groupBy("node", "root").agg(F.max("moved").alias("moved"))
+        edges = scratch.pin(distinct, moved=F.count_if("moved"))
+    return edges.rows.select("node", "root")
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
@@ -38,10 +32,13 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _skip_a_generation(edges: DataFrame) -> DataFrame:
     """Point each edge at its root's own least root, if it has one."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
-    return lookup(edges, above, ["root"]).selectExpr("node", "coalesce(least, root) AS root")
+    return lookup(edges, above, ["root"]).selectExpr(
+        "node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved"
+    )
 
 
 def _join_rival_roots(edges: DataFrame) -> DataFrame:
     """Leave each node its least root, and point its other roots at that one."""
-    joined = lookup(edges, _least_roots(edges), ["node"])
-    return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root")
+    return lookup(edges, _least_roots(edges), ["node"]).selectExpr(
+        "IF(root = least, node, root) AS node", "least AS root", "moved OR root <> least AS moved"
+    )

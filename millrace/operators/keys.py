@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import SumBefore, ordered
-from millrace.storage.scratch import Scratch
+from millrace.storage.scratch import Pinned, Scratch
 
 
 def _with_key_column(rows: DataFrame, column: str) -> DataFrame:
@@ -18,15 +17,27 @@ def with_dense_keys(
 ) -> DataFrame:
     """Number the rows that have no key yet consecutively in a unique order, from ``after`` + 1.
 
-    Ranges of the order are numbered in parallel. A number depends on nothing but the set of
-    rows, so a retried task or a rebuilt warehouse gives the same ones.
+    Spark sorts the rows into ranges, and each range is numbered from the count of the rows
+    before it. A number depends on nothing but the set of rows, so a retried task or a rebuilt
+    warehouse gives the same ones.
     """
-    rows = _with_key_column(rows, column)
-    pinned = scratch.pin(rows.withColumn("_is_new", F.isnull(column)))
-    ranges = ordered(pinned.rows, ["_is_new"], order, scratch, size=pinned.size)
-    counted = ranges.scan(_before=SumBefore(F.lit(1))).rows
-    keyed = counted.withColumn(column, F.coalesce(column, F.col("_before") + (after + 1)))
-    return keyed.selectExpr(*rows.columns)
+    new_first = _with_key_column(rows, column).orderBy(F.isnotnull(column), *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = scratch.pin(new_first.withColumns(places), last=F.max("_place"))
+    fresh = _without_gaps(placed) + (after + 1)
+    return placed.rows.withColumn(column, F.coalesce(column, fresh)).drop(*places)
+
+
+def _without_gaps(placed: Pinned) -> Column:
+    """Places run on within a range and jump between ranges. One row per range is collected."""
+    if not placed.size or placed.metrics["last"] == placed.size - 1:
+        return F.col("_place")
+    ranges = sorted(placed.rows.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    jumps, rows_before = [0] * (ranges[-1][0] + 1), 0
+    for number, first_place, size in ranges:
+        jumps[number] = first_place - rows_before
+        rows_before += size
+    return F.col("_place") - F.get(F.lit(jumps), "_range")
 
 
 def with_unique_keys(rows: DataFrame, column: str, after: int) -> DataFrame:

@@ -55,12 +55,15 @@ def test_sliced_folds_equal_plain_windows(strained):
     assert rows_of(scanned.rows, *plain.columns) == rows_of(plain, *plain.columns)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_dense_keys_follow_the_order_whatever_the_partitioning(strained, partitions):
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_dense_keys_follow_the_order_whatever_the_partitioning(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     names = [f"n{number}" for number in range(500)] + ["", "é", "\U0001f600", "￥"]
     rows = [(name, None) for name in names] + [("kept", 3)]
-    frame = strained.createDataFrame(rows, "name string, id bigint").repartition(partitions)
-    keyed = with_dense_keys(frame, "id", ["name"], 10, Scratch(strained))
+    frame = session.createDataFrame(rows, "name string, id bigint")
+    keyed = with_dense_keys(frame, "id", ["name"], 10, Scratch(session))
     expected = {name: number for number, name in enumerate(sorted(names), start=11)}
     assert dict(keyed.collect()) == expected | {"kept": 3}
 

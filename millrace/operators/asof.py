@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace import settings
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, lookup
+from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
+from millrace.operators.narrowing import KeySet
 from millrace.operators.ordered import LastBefore, ordered
 from millrace.storage.scratch import Scratch
 

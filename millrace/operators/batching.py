@@ -1,20 +1,22 @@
 """Cutting changes into bounded batches without ever splitting those that share a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import accumulate
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace import settings
 from millrace.functions.dates import instant
-from millrace.operators.ordered import SLICE, ordered
 from millrace.storage.scratch import Scratch
 
-# How many slice summaries one task chains together.
+# How many slices a partition is cut into at most, and how many summaries one task chains.
 FAN_IN = 128
 
 
@@ -40,95 +42,112 @@ def batch_end(changes: DataFrame, time: str, size: int) -> datetime | None:
     return None
 
 
-def plan_batches(histogram: DataFrame, key: str, time: str, size: int) -> DataFrame:
-    """Cut each key's distinct times, given with their ``frequency``, into successive batches.
+def plan_batches(histogram: DataFrame, size: int) -> DataFrame:
+    """Cut each ``feed``'s distinct values of ``time``, given with their ``frequency``, in batches.
 
     Returns ``batch_no`` from 1, ``row_count``, ``first_time`` and ``last_time`` per batch.
 
     A batch closes with the first row that brings it to ``size``, so each boundary depends on
     the one before. To find them in parallel, progress is written as the single number
-    ``closed batches * size + fill of the open batch``. Every slice first works out what it
-    would add to that for each possible fill. Chaining these summaries gives the true progress
-    at the start of every slice, and then the slices cut their own rows.
+    ``closed batches * size + fill of the open batch``. Every slice of the sorted times first
+    works out what it would add to that for each possible fill. Chaining these summaries gives
+    the true progress at the start of every slice, and then the slices cut their own rows.
     """
+    slices = Scratch(histogram.sparkSession).pin(_slices(histogram, size), last=F.max("slice"))
+    starts = _starts(slices.rows, size, slices.metrics["last"] or 0)
+    pieces = _pieces(slices.rows.join(starts, ["feed", "slice"], "left"), size)
+    return pieces.groupBy("feed", "batch_no").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+
 
-    def in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        rows = rows.take(pc.array_sort_indices(rows[time], null_placement="at_start"))
-        return rows, np.cumsum(rows["frequency"].to_numpy())
+def _slices(histogram: DataFrame, size: int) -> DataFrame:
+    """One row per slice: its ``times``, their ``frequencies``, and its ``progress`` by fill."""
+    least_rows = settings.tuning(histogram.sparkSession, settings.SLICE_ROWS)
 
-    def summarise(rows: pa.Table) -> pa.Table:
-        _, ends = in_order(rows)
-        opened, closed = -np.arange(size), np.zeros(size, np.int64)
+    def progress(frequencies: np.ndarray) -> np.ndarray:
+        ends, opened, closed = np.cumsum(frequencies), -np.arange(size), np.zeros(size, np.int64)
         while (full := opened + size <= ends[-1]).any():
             opened[full] = ends[np.searchsorted(ends, opened[full] + size)]
             closed += full
-        progress = pa.array([closed * size + ends[-1] - opened])
-        return rows.select(group).slice(0, 1).append_column("progress", progress)
-
-    def cut(rows: pa.Table) -> pa.Table:
-        rows, ends = in_order(rows)
-        closed, fill = divmod(rows["start"][0].as_py(), size)
-        bounds = [-fill]
-        while bounds[-1] + size <= ends[-1]:
-            bounds.append(ends[np.searchsorted(ends, bounds[-1] + size)])
-        numbered = rows.append_column("batch_no", pa.array(closed + np.searchsorted(bounds, ends)))
-        pieces = numbered.group_by([key, "batch_no"], use_threads=False)
-        totals = pieces.aggregate([("frequency", "sum"), (time, "min"), (time, "max")])
-        return totals.rename_columns({f"{time}_min": "first", f"{time}_max": "last"})
-
-    group, types = [key, SLICE], dict(histogram.dtypes)
-    scratch = Scratch(histogram.sparkSession)
-    pinned = scratch.pin(histogram)
-    times = ordered(pinned.rows, [key], [time], scratch, size=pinned.size)
-    if times.sliced:
-        summary = f"{key} {types[key]}, {SLICE} int, progress array<bigint>"
-        summaries = times.rows.groupBy(group).applyInArrow(summarise, summary)
-        stored = scratch.pin(summaries, last=F.max(SLICE))
-        started = times.rows.join(_starts(stored.rows, group, size, stored.metrics["last"]), group)
-    else:
-        started = times.rows.withColumns({SLICE: F.lit(0), "start": F.lit(0)})
-    piece = f"""{key} {types[key]}, batch_no bigint, frequency_sum bigint,
-        first {types[time]}, last {types[time]}"""
-    return (
-        started.groupBy(group)
-        .applyInArrow(cut, piece)
-        .groupBy(key, "batch_no")
-        .agg(
-            F.sum("frequency_sum").alias("row_count"),
-            F.min("first").alias("first_time"),
-            F.max("last").alias("last_time"),
-        )
-    )
-
-
-def _starts(summaries: DataFrame, group: Sequence[str], size: int, last_slice: int) -> DataFrame:
+        return closed * size + ends[-1] - opened
+
+    def packed(rows: pa.Table, number: int) -> pa.RecordBatch:
+        frequencies = rows["frequency"].to_numpy()
+        times = pa.ListArray.from_arrays([0, len(rows)], rows["time"].combine_chunks())
+        columns = {"feed": [rows["feed"][0].as_py()], "slice": [number], "times": times}
+        columns |= {"frequencies": [frequencies], "progress": [progress(frequencies)]}
+        return pa.record_batch(columns)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        partition = pa.Table.from_batches(received)
+        for feed in partition["feed"].unique():
+            rows = partition.filter(pc.equal(partition["feed"], feed))
+            step = max(least_rows, ceil(len(rows) / FAN_IN))
+            first_number = TaskContext.get().partitionId() * FAN_IN
+            for number, offset in enumerate(range(0, len(rows), step), first_number):
+                yield packed(rows.slice(offset, step), number)
+
+    schema = """feed string, slice bigint, times array<timestamp_ntz>,
+        frequencies array<bigint>, progress array<bigint>"""
+    return histogram.orderBy("time").mapInArrow(pack, schema)
+
+
+def _starts(slices: DataFrame, size: int, last_slice: int) -> DataFrame:
     """The progress at the ``start`` of each slice, by chaining summaries in a tree."""
 
     def after(progress: Column, child: Column) -> Column:
         fill = progress % size
         return progress - fill + F.get(child["progress"], fill.cast("int"))
 
-    key, zero = group[0], F.lit(0).cast("bigint")
-    children = F.sort_array(F.collect_list(F.struct(F.col(SLICE).alias("number"), "progress")))
-    parents = (
-        summaries.groupBy(key, F.floor(F.col(SLICE) / FAN_IN).alias("parent"))
-        .agg(children.alias("children"))
-        .withColumnRenamed("parent", SLICE)
+    zero = F.lit(0).cast("bigint")
+    parents = slices.groupBy("feed", F.floor(F.col("slice") / FAN_IN).alias("parent")).agg(
+        F.sort_array(F.collect_list(F.struct("slice", "progress"))).alias("children")
     )
     if last_slice < FAN_IN:
         started = parents.withColumn("start", zero)
     else:
-        chained = F.aggregate(
-            "children",
-            F.sequence(zero, F.lit(size - 1)),
-            lambda fills, child: F.transform(fills, lambda fill: after(fill, child)),
+        chained = F.transform(
+            F.sequence(zero, F.lit(size - 1)), lambda fill: F.aggregate("children", fill, after)
         )
-        upper = parents.select(*group, chained.alias("progress"))
-        started = parents.join(_starts(upper, group, size, last_slice // FAN_IN), list(group))
+        upper = parents.select("feed", F.col("parent").alias("slice"), chained.alias("progress"))
+        above = _starts(upper, size, last_slice // FAN_IN).withColumnRenamed("slice", "parent")
+        started = parents.join(above, ["feed", "parent"], "left")
     starts = F.aggregate(
         "children",
         F.array("start"),
         lambda known, child: F.array_append(known, after(F.element_at(known, -1), child)),
     )
-    paired = started.select(key, F.col("children.number").alias(SLICE), starts.alias("start"))
-    return paired.select(key, F.inline(F.arrays_zip(SLICE, "start"))).where(F.isnotnull(SLICE))
+    paired = started.select("feed", "children.slice", starts.alias("start"))
+    return paired.select("feed", F.inline(F.arrays_zip("slice", "start"))).dropna()
+
+
+def _pieces(slices: DataFrame, size: int) -> DataFrame:
+    """The part of each batch that lies in each slice."""
+
+    def cut(row: pa.StructScalar) -> pa.Table:
+        frequencies = row["frequencies"].values
+        ends = np.cumsum(frequencies.to_numpy())
+        closed, fill = divmod(row["start"].as_py(), size)
+        bounds = [-fill]
+        while bounds[-1] + size <= ends[-1]:
+            bounds.append(ends[np.searchsorted(ends, bounds[-1] + size)])
+        numbers = closed + np.searchsorted(bounds, ends)
+        rows = pa.table({"batch_no": numbers, "count": frequencies, "time": row["times"].values})
+        totals = [("count", "sum"), ("time", "min"), ("time", "max")]
+        pieces = rows.group_by("batch_no", use_threads=False).aggregate(totals)
+        pieces = pieces.select(["batch_no", "count_sum", "time_min", "time_max"])
+        return pieces.add_column(0, "feed", pa.repeat(row["feed"], len(pieces)))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from cut(row).to_batches()
+
+    schema = """feed string, batch_no bigint, row_count bigint,
+        first_time timestamp_ntz, last_time timestamp_ntz"""
+    return slices.drop("progress").mapInArrow(cut_all, schema)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace import settings
-from millrace.operators.joins import KEY_HASH, key_hash
 from millrace.operators.latest import last_per
+from millrace.operators.narrowing import KEY_HASH, key_hash
 from millrace.storage.scratch import Pinned, Scratch
 
 SLICE = "_slice"

@@ -1,7 +1,7 @@
 """The warehouse's jobs, one package per layer or concern.
 
 A function that takes ``(spark, data_dir)`` is a complete job over a landing folder and returns
-its result. Those that store tables also take a ``warehouse_dir``; without one they work in a new
-warehouse under ``spark.checkpoint.dir``. The functions beside them take DataFrames, ``Records``
-or a ``Warehouse`` and are what a scheduler or notebook composes.
+its result. Those that store tables also take a ``warehouse_dir``; without one they work in a
+throwaway one under ``spark.checkpoint.dir``. The functions beside them take DataFrames,
+``Records`` or a ``Warehouse`` and are what a scheduler or notebook composes.
 """

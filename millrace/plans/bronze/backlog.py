@@ -43,12 +43,16 @@ def bronze_capped_batch(
 def bronze_backlog_batches(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Plan each feed's whole backlog as successive capped loads; untimed changes go first."""
+    """Plan each feed's whole backlog as successive capped loads; untimed changes go first.
+
+    A batch closes at ``batch_size`` changes but takes all that tie with its last, and its greatest
+    change time is the watermark that the next one starts from.
+    """
     changes = Landing(spark, data_dir).deliveries()
-    histogram = changes.groupBy("feed", "change_time").agg(
+    histogram = changes.groupBy("feed", F.col("change_time").alias("time")).agg(
         F.count_distinct("change_id").alias("frequency")
     )
-    return plan_batches(histogram, "feed", "change_time", batch_size).selectExpr(
+    return plan_batches(histogram, batch_size).selectExpr(
         "feed",
         "int(batch_no) AS batch_no",
         "row_count",
@@ -66,7 +70,11 @@ def watermarks_by_poll(deliveries: DataFrame) -> DataFrame:
 
 
 def watermark_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that arrive when the watermark has already passed them, and by how much."""
+    """The changes that arrive when the watermark has already passed them, and by how much.
+
+    Each feed is taken to be loaded at every poll. A change is missed if it has no time, or none
+    later than everything polled before it. These are the rows to reload.
+    """
     deliveries, poll = Landing(spark, data_dir).deliveries(), ["feed", "extracted_at"]
     marks = watermarks_by_poll(deliveries).selectExpr(*poll, "before AS watermark")
     # Written out so that the planner sees their size and need not shuffle the deliveries.

@@ -55,7 +55,11 @@ def bronze_raw_payload(
     warehouse_dir: str | None = None,
     feed_name: str = "sap_sales_orders",
 ) -> DataFrame:
-    """Archive each change of a feed as JSON, then restore the typed rows from the archive alone."""
+    """Archive each change of a feed as JSON, then restore the typed rows from the archive alone.
+
+    The archive keeps what the source sent, deletions and rows without a key too, so a load can be
+    audited or repeated after a mapping has changed.
+    """
     feed = all_feeds()[feed_name]
     changes = without_copies(Landing(spark, data_dir).read(feed))
     payloads = changes.select(to_payload(feed.types).alias("raw_payload"))

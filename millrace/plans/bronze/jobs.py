@@ -74,7 +74,11 @@ def bronze_load_custom_inventory(
 def run_bronze_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage all ERP feeds twice and report each load's counts and resulting watermark."""
+    """Stage all ERP feeds twice and report each load's counts and resulting watermark.
+
+    The second load takes only changes after the first one's watermark. Changes that arrive behind
+    it are passed by; ``bronze_late_row_recovery`` brings those in.
+    """
     warehouse, feeds = Warehouse(spark, warehouse_dir), erp_feeds()
     for load, seen in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF):
         load_bronze(warehouse, seen, feeds, load)

@@ -14,6 +14,7 @@ from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
 from millrace.operators.latest import without_copies
+from millrace.operators.narrowing import in_range_of
 from millrace.session import together
 from millrace.sources.payloads import letter, sender
 from millrace.sources.records import FeedRows
@@ -102,7 +103,11 @@ def stage_feed(
         return source.read(feed).where(is_due)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        valid = due().where(passes(feed.checks))
+        arrived = due()
+        valid = arrived.where(passes(feed.checks))
+        if watermark and feed.format == "parquet":
+            # Spark skips no row groups by zone-less times, but it does by ids, which rise as well.
+            valid = in_range_of(valid, arrived, "change_id")
         rows = without_copies(valid)
         if watermark is None or recheck_from:
             valid = rows = not_yet_staged(rows, table, scratch)

@@ -76,7 +76,10 @@ def gold_dim_currency(
 def scd2_classify_changes(
     spark: SparkSession, data_dir: str, last_load: datetime = DIMENSION_CUTOFFS[-1]
 ) -> DataFrame:
-    """Preview a product load: each product as new, changed, same or absent, and what differs."""
+    """Preview a product load: each product as new, changed, same or absent, and what differs.
+
+    Nothing is written, so a mass change in a source can be caught before it opens versions.
+    """
     landing, tracked = Landing(spark, data_dir), DIM_PRODUCT.tracked
     before = landing.before(last_load).members(PRODUCT, "product_sku", *tracked)
     after = landing.members(PRODUCT, "product_sku", *tracked)
@@ -111,7 +114,10 @@ def extend_key_map(warehouse: Warehouse, source: Records, entity: Entity, load:
 def surrogate_key_assignment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give order lines dense, repeatable surrogate keys that later loads leave unchanged."""
+    """Give order lines dense, repeatable surrogate keys that later loads leave unchanged.
+
+    Each load numbers its new lines in key order from the last key given. Deleted lines keep theirs.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
         extend_key_map(warehouse, batch, ORDER_LINE, load)

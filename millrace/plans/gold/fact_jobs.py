@@ -52,7 +52,11 @@ def _references(fact: Fact) -> list[str]:
 def gold_fact_sales_header(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The sales fact at order grain, keyed to the current customers and locations."""
+    """The sales fact at order grain, keyed to the current customers and locations.
+
+    Each order stands as one line of one unit of the unknown product. Orders without a date or with
+    a negative total are rejected.
+    """
     return _loaded(spark, data_dir, warehouse_dir, SALES_HEADER).selectExpr(
         *SALES_HEADER.grain,
         "order_line_number",
@@ -72,7 +76,11 @@ def gold_fact_sales_header(
 def gold_fact_sales_line(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The sales fact at order-line grain; date, customer and currency come from the order."""
+    """The sales fact at order-line grain; date, customer and currency come from the order.
+
+    Lines without a dated live order, or with a negative quantity, price or amount, are rejected. An
+    id that names no member gets the key -1, and the line stays.
+    """
     return _loaded(spark, data_dir, warehouse_dir, SALES).selectExpr(
         *SALES.grain,
         "date_key",
@@ -91,7 +99,10 @@ def gold_fact_sales_line(
 def gold_fact_inventory(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The inventory fact: closing stock and its value per product, warehouse and day."""
+    """The inventory fact: closing stock and its value per product, warehouse and day.
+
+    The closing stock is the day's last reading. A day without a reading has no row.
+    """
     return _loaded(spark, data_dir, warehouse_dir, STOCK).selectExpr(
         *POSITION, "date_key", *_references(STOCK), *STOCK_MEASURES, "inventory_value"
     )
@@ -100,7 +111,10 @@ def gold_fact_inventory(
 def gold_fact_procurement(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The procurement fact at purchase-line grain, keyed to vendors and products."""
+    """The procurement fact at purchase-line grain, keyed to vendors and products.
+
+    Lines without a date or with a negative quantity are rejected.
+    """
     return _loaded(spark, data_dir, warehouse_dir, PROCUREMENT).selectExpr(
         *PROCUREMENT.grain,
         "date_key",
@@ -118,7 +132,11 @@ def gold_fact_procurement(
 def gold_fact_shipment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The shipment fact at line grain, priced from the order line that each line serves."""
+    """The shipment fact at line grain, priced from the order line that each line serves.
+
+    Lines without a date or with a negative quantity are rejected. One whose order or order line is
+    missing stays, without a customer or a price.
+    """
     return _loaded(spark, data_dir, warehouse_dir, SHIPMENTS).selectExpr(
         *SHIPMENTS.grain,
         "date_key",

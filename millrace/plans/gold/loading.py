@@ -11,8 +11,9 @@ from millrace.functions.dates import date_key
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, lookup
+from millrace.operators.joins import lookup
 from millrace.operators.keys import with_unique_keys
+from millrace.operators.narrowing import KeySet
 from millrace.operators.versions import compare_snapshots
 from millrace.plans.gold.dimensions import (
     DIMENSIONS,

@@ -53,7 +53,11 @@ def golden_customers(
 def customer_golden_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the cross-reference from customer ids to golden ids."""
+    """Store and return the cross-reference from customer ids to golden ids.
+
+    One company often has an id in each ERP. Ids are joined through chains of shared emails and
+    phone numbers, ignoring contacts that too many hold to mean anything.
+    """
     with Scratch(spark) as scratch:
         golden = golden_customers(Landing(spark, data_dir), scratch)
         return Warehouse(spark, warehouse_dir).store("silver_golden_customer", golden)
@@ -104,5 +108,8 @@ def _holder_pairs(customers: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def customer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest customers that are probably the same company because their names nearly agree."""
+    """Suggest customers that are probably the same company because their names nearly agree.
+
+    The pairs are for a person to review, and catch duplicates that share no contact.
+    """
     return similar_customers(Landing(spark, data_dir))

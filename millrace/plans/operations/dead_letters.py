@@ -29,10 +29,11 @@ def count_retry(warehouse: Warehouse, load: Load, max_retries: int = MAX_RETRIES
     """Count one more retry on the open letters and close those that have used up theirs.
 
     Only the changed letters are written. Returns all letters as they now stand, with the flags
-    ``retried`` and ``abandoned``.
+    ``retried`` and ``abandoned``. A load counts once, however often it is run.
     """
-    table, now = warehouse.dead_letters.table(), instant(load.at)
-    is_open, count = F.isnull("resolved_at"), F.col("retry_count")
+    table, now, pass_id = warehouse.dead_letters.table(), instant(load.at), f"{load.id}/retry"
+    is_open = F.lit(False) if table.has_load(pass_id) else F.isnull("resolved_at")
+    count = F.col("retry_count")
     retried = is_open & (count < max_retries) & F.isnotnull("error_message")
     new_count = count + retried.cast("int")
     abandoned = is_open & (new_count >= max_retries)
@@ -47,7 +48,7 @@ def count_retry(warehouse: Warehouse, load: Load, max_retries: int = MAX_RETRIES
     )
     with warehouse.step("retry_dead_letters", load) as run:
         changed = after.where("retried OR abandoned").drop("retried", "abandoned")
-        table.publish(table.upserting(changed))
+        table.publish(table.upserting(changed), pass_id)
         run.rows = after.where("retried").count()
     return after
 
@@ -55,7 +56,11 @@ def count_retry(warehouse: Warehouse, load: Load, max_retries: int = MAX_RETRIES
 def retry_dead_letters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Make one retry pass over the delivered dead letters."""
+    """Make one retry pass over the delivered dead letters.
+
+    A letter that has used up its retries is closed as abandoned, so the open ones stay worth a
+    look.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dead_letters.adopt(Landing(spark, data_dir).table("dead_letter"))
     return count_retry(warehouse, FULL_LOAD).select(
@@ -157,7 +162,11 @@ def replay_letters(
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Send the usable payloads of the delivered dead letters back to staging."""
+    """Send the usable payloads of the delivered dead letters back to staging.
+
+    Each open letter ends as 'no_payload', 'unknown_source', 'malformed' (no complete JSON object),
+    'invalid' (no key or no real change time) or 'replayed'.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dead_letters.adopt(Landing(spark, data_dir).table("dead_letter"))
     return replay_letters(warehouse, FULL_LOAD)

@@ -55,7 +55,10 @@ def run_states(log: DataFrame) -> DataFrame:
 
 
 def job_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce start and closing records to the present state of every run."""
+    """Reduce start and closing records to the present state of every run.
+
+    A run that never closed stays 'Running', and of two closing records the later counts.
+    """
     return run_states(_job_log(spark, data_dir))
 
 
@@ -93,7 +96,7 @@ def update_statistics(warehouse: Warehouse, log: DataFrame, load: Load) -> Table
 def job_stats_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fill the daily performance table and return it."""
+    """Fill the daily performance table: durations, percentiles and rows per job and day."""
     warehouse = Warehouse(spark, warehouse_dir)
     return update_statistics(warehouse, _job_log(spark, data_dir), FULL_LOAD).read()
 
@@ -120,7 +123,10 @@ def success_rates(log: DataFrame) -> DataFrame:
 
 
 def job_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each job's weekly success rate against the target of 99.5 percent."""
+    """Measure each job's weekly success rate against the target of 99.5 percent.
+
+    Weeks start on Monday. Runs that have not finished count neither for nor against a job.
+    """
     return success_rates(_job_log(spark, data_dir))
 
 

@@ -21,7 +21,10 @@ SOURCE = ["source_system", "source_table"]
 
 
 def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and day, how many changes landed within the 15-minute and 4-hour targets."""
+    """Per feed and day, how many changes landed within the 15-minute and 4-hour targets.
+
+    A change's lag runs from its change time to its extraction. Copies count once.
+    """
     changes = Landing(spark, data_dir).deliveries().drop("record_key").distinct()
     lag = F.col("extracted_at") - F.col("change_time")
     return changes.groupBy("feed", F.to_date("extracted_at").alias("landed_date")).agg(

@@ -8,7 +8,7 @@ from millrace.functions.conditions import present
 from millrace.functions.dates import month_start
 from millrace.functions.text import joined_key
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet
+from millrace.operators.narrowing import KeySet
 from millrace.sources.landing import Landing
 from millrace.storage.scratch import Scratch
 
@@ -36,7 +36,10 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing and the blank values in every column of the ERP feeds."""
+    """Count the missing and the blank values in every column of the ERP feeds.
+
+    A blank is a text that is empty or holds only spaces, and so slips past a null check.
+    """
     landing = Landing(spark, data_dir)
     return union_all(
         missing_values(landing.read(feed)).select(F.lit(feed.name).alias("feed"), "*")

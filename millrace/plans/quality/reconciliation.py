@@ -91,7 +91,11 @@ def reconciled_layers(source: Records, sales_lines: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile orders between stage, silver and gold per source and day."""
+    """Reconcile orders between stage, silver and gold per source and day.
+
+    ``missing_orders`` and ``missing_amount`` are what silver holds and gold does not, which narrows
+    a wrong total down to a day. Amounts stay in their own currencies.
+    """
     landing = Landing(spark, data_dir)
     lines = line_measures(landing.live(ORDER_LINE)).where(passes(LINE_CHECKS))
     return reconciled_layers(landing, lines)
@@ -122,5 +126,9 @@ def mismatched_orders(source: Records) -> DataFrame:
 
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders whose total is not the sum of their lines."""
+    """Find the orders whose total is not the sum of their lines.
+
+    The ``issue`` is 'no_header', 'no_lines', 'no_total' or 'mismatch'. These orders make header and
+    line reports disagree.
+    """
     return mismatched_orders(Landing(spark, data_dir))

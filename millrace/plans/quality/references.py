@@ -100,7 +100,10 @@ def canonical_references(source: Records) -> DataFrame:
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orphans of every reference between live records, before any are validated."""
+    """Count the orphans of every reference between live records, before any are validated.
+
+    A null reference is counted apart from an orphan, which names a parent that does not exist.
+    """
     return canonical_references(Landing(spark, data_dir, checked=False))
 
 
@@ -177,7 +180,10 @@ def unresolved_fact_references(source: Records, days: DataFrame) -> DataFrame:
 
 
 def diag_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact rows that point to no real customer, product, warehouse or calendar day."""
+    """Count the fact rows that point to no real customer, product, warehouse or calendar day.
+
+    Such rows show as 'Unknown' on the screens, or drop out of reports by date.
+    """
     return unresolved_fact_references(Landing(spark, data_dir), calendar(spark))
 
 

@@ -32,7 +32,10 @@ def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def dq_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that break each configured value rule."""
+    """Count the rows that break each configured value rule.
+
+    Every delivered row counts, copies and deletions too. The rules are in ``rules.json``.
+    """
     landing = Landing(spark, data_dir)
     return union_all(
         rule_violations(landing.table(name), rules) for name, rules in value_rules().items()
@@ -74,5 +77,9 @@ def quarantine_orders(warehouse: Warehouse, source: FeedRows, load: Load) -> Dat
 def dq_quarantine_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Score incoming order changes and set aside those that cannot be loaded."""
+    """Score incoming order changes and set aside those that cannot be loaded.
+
+    A change is set aside if it lacks its order number or date, or has a negative total. It never
+    stops the load.
+    """
     return quarantine_orders(Warehouse(spark, warehouse_dir), Landing(spark, data_dir), FULL_LOAD)

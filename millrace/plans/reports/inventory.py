@@ -65,7 +65,11 @@ def inventory_month_end_value(
     first_month: date = date(2024, 1, 1),
     last_month: date = date(2025, 12, 1),
 ) -> DataFrame:
-    """Value each warehouse's stock at every month end, carrying old readings forward."""
+    """Value each warehouse's stock at every month end, carrying old readings forward.
+
+    A product may go uncounted for months. ``carried_forward`` says how many of a warehouse's
+    products rest on a reading from before that month.
+    """
     return month_end_values(Landing(spark, data_dir), first_month, last_month)
 
 
@@ -92,7 +96,11 @@ def stock_movements(daily_stock: DataFrame) -> DataFrame:
 
 
 def inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive stock movements from the differences between successive daily snapshots."""
+    """Derive stock movements from the differences between successive daily snapshots.
+
+    The sources deliver only counts. A position's first one is its 'opening', and its changes add up
+    to its last quantity.
+    """
     return stock_movements(STOCK.rows(Landing(spark, data_dir)))
 
 
@@ -123,5 +131,8 @@ def shortfalls(source: Records) -> DataFrame:
 
 
 def reorder_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stock positions that need reordering, with what is already on order."""
+    """List the stock positions that need reordering, with what is already on order.
+
+    Purchases name no warehouse, so the quantity on order is that of the whole product.
+    """
     return shortfalls(Landing(spark, data_dir))

@@ -49,7 +49,11 @@ def ageing(source: Records, as_of: date) -> DataFrame:
 
 
 def receivables_ageing(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
-    """Age the outstanding invoice amounts of each customer."""
+    """Age the outstanding invoice amounts of each customer.
+
+    The bands count days since the invoice date and tell collections whom to call first. Only ERPs
+    that record payments take part.
+    """
     return ageing(Landing(spark, data_dir), as_of)
 
 
@@ -58,17 +62,18 @@ def predict_delays(settled: DataFrame, invoices: DataFrame) -> DataFrame:
 
     This is a Bühlmann-Straub credibility model. A customer's mean delay is pulled towards the
     typical customer's, the more so the fewer invoices it rests on and the less customers differ
-    compared with how much one customer's delays vary. Only three overall moments are collected.
+    compared with how much one customer's delays vary. Every customer counts alike in these
+    three moments, and spreads are averaged before squaring, so a very large or erratic one
+    hardly affects the others' predictions.
     """
     customers = settled.groupBy("customer_id").agg(
         F.count("*").cast("double").alias("n"),
         F.avg("actual_days").alias("mean"),
-        F.var_pop("actual_days").alias("spread"),
+        F.stddev("actual_days").alias("spread"),
     )
     n, mean = F.col("n"), F.col("mean")
-    noise = or_zero(F.try_divide(F.sum(n * F.col("spread")), F.sum(n - 1)))
-    scatter = F.sum(n * mean * mean) - F.sum(n * mean) ** 2 / F.sum(n)
-    signal = F.try_divide(scatter - (F.count("*") - 1) * noise, F.sum(n) - F.sum(n * n) / F.sum(n))
+    noise = or_zero(F.avg("spread")) ** 2
+    signal = F.var_samp(mean) - noise * F.avg(1 / n)
     [(typical, within, between)] = customers.agg(
         F.coalesce(F.avg(mean), F.lit(DEFAULT_DELAY_DAYS)), noise, or_zero(signal)
     ).collect()
@@ -97,5 +102,9 @@ def payment_delays(source: Records, train_before: date) -> DataFrame:
 def invoice_payment_delay_model(
     spark: SparkSession, data_dir: str, train_before: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Learn from settled invoices how long customers take to pay, and predict the newer ones."""
+    """Learn from settled invoices how long customers take to pay, and predict the newer ones.
+
+    The model is trained on invoices dated before ``train_before`` only, so ``actual_days`` of the
+    others is a fair test of it.
+    """
     return payment_delays(Landing(spark, data_dir), train_before)

@@ -54,7 +54,10 @@ def order_lifecycles(source: Records) -> DataFrame:
 def order_to_cash(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the order-to-cash table: one row per order with amounts and lags."""
+    """Store and return the order-to-cash table: one row per order with amounts and lags.
+
+    The lags run from the order's day to its first shipment, first invoice and last payment.
+    """
     lifecycles = order_lifecycles(Landing(spark, data_dir))
     return Warehouse(spark, warehouse_dir).store("gold_order_to_cash", lifecycles)
 
@@ -85,7 +88,10 @@ def line_fulfilment(source: Records) -> DataFrame:
 
 
 def order_line_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the open backlog and the over-deliveries per order line."""
+    """Show the open backlog and the over-deliveries per order line.
+
+    A line is 'open', 'partial', 'complete' or 'over' by the sum of the shipments that serve it.
+    """
     return line_fulfilment(Landing(spark, data_dir))
 
 
@@ -161,5 +167,9 @@ def costed_lines(source: Records) -> DataFrame:
 
 
 def sales_lines_asof_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost each order line with the product version that was valid when the order was placed."""
+    """Cost each order line with the product version that was valid when the order was placed.
+
+    Today's cost would misstate the margin of old orders. Before a product's first version, or while
+    it was deleted, the line has no cost.
+    """
     return costed_lines(Landing(spark, data_dir))

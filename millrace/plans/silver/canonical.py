@@ -10,9 +10,10 @@ from millrace.functions.conditions import present
 from millrace.functions.dates import END_OF_TIME, instant
 from millrace.model import CUSTOMER, ENTITIES, ORDER, SHIPMENT, Entity
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, Narrowing, lookup
+from millrace.operators.joins import lookup
 from millrace.operators.keys import with_unique_keys
 from millrace.operators.latest import CHANGE_ORDER, change_rank, latest, newer_than
+from millrace.operators.narrowing import KeySet, Narrowing
 from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together

@@ -57,7 +57,11 @@ def _versioned(
 def silver_sales_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The live orders of all ERPs in one shape, scored for quality and kept by merges."""
+    """The live orders of all ERPs in one shape, scored for quality and kept by merges.
+
+    An order is known by its ERP and number, so equal numbers in two ERPs stay apart. The score is
+    50 if the order names no customer, else 100.
+    """
     return _merged(spark, data_dir, warehouse_dir, ORDER).selectExpr(
         *ORDER.key,
         "customer_id AS customer_natural_key",
@@ -74,7 +78,11 @@ def silver_sales_orders(
 def silver_invoices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The live invoices of all ERPs, with payment status where the ERP records payments."""
+    """The live invoices of all ERPs, with payment status where the ERP records payments.
+
+    An invoice is 'Paid' once its payments reach its amount. Overpayments show as a negative
+    outstanding amount.
+    """
     return _merged(spark, data_dir, warehouse_dir, INVOICE).selectExpr(
         *INVOICE.key,
         "order_number AS order_natural_key",
@@ -92,7 +100,10 @@ def silver_invoices(
 def silver_inventory(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The valid stock readings after their corrections and deletions."""
+    """The valid stock readings after their corrections and deletions.
+
+    A row with a negative quantity is set aside, so the reading keeps its last valid values.
+    """
     return _merged(spark, data_dir, warehouse_dir, INVENTORY).select(
         "inventory_id",
         "natural_key",
@@ -110,7 +121,10 @@ def silver_inventory(
 def silver_shipments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The live shipment lines with the ship-to address of their order's customer."""
+    """The live shipment lines with the ship-to address of their order's customer.
+
+    A line whose order or customer is unknown is kept, without an address.
+    """
     warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
     merge_shipments(warehouse, landing, landing, FULL_LOAD)
     shipments = Silver(warehouse).live(SHIPMENT)
@@ -159,7 +173,10 @@ def silver_locations(
 def soft_delete_close(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Close the last version of each order that its source deleted, and list those versions."""
+    """Close the last version of each order that its source deleted, and list those versions.
+
+    Reports can so still see what an order was and until when. One that came back is not listed.
+    """
     warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
     merge_records(warehouse, landing, ORDER, FULL_LOAD)
     close_deleted(warehouse, landing, ORDER, Load("close", AS_OF))
@@ -219,7 +236,11 @@ def silver_accounts(silver: Silver) -> DataFrame:
 def run_silver_transform(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage every feed, build all canonical tables from the stage, and account for each change."""
+    """Stage every feed, build all canonical tables from the stage, and account for each change.
+
+    Per table it reports the changes read, those rejected for a missing key, and the live and the
+    deleted records.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     load_bronze(warehouse, Landing(spark, data_dir), list(all_feeds().values()), FULL_LOAD)
     load_silver(warehouse, FULL_LOAD)

@@ -42,7 +42,11 @@ def recent_orders(source: Records, days: int) -> DataFrame:
 def silver_dedup_window(
     spark: SparkSession, data_dir: str, days: int = DEDUP_WINDOW_DAYS
 ) -> DataFrame:
-    """Deduplicate the orders of the look-back window and count the rows dropped for each."""
+    """Deduplicate the orders of the look-back window and count the rows dropped for each.
+
+    The newest row wins, even if it is a deletion. The window ends at its feed's newest change
+    rather than at the clock, so a feed that has paused still has one.
+    """
     return recent_orders(Landing(spark, data_dir), days)
 
 
@@ -68,7 +72,11 @@ def golden_orders(source: Records) -> DataFrame:
 def cross_erp_order_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge orders that several ERPs hold into golden rows that remember their sources."""
+    """Merge orders that several ERPs hold into golden rows that remember their sources.
+
+    This keeps an order that two systems hold from being counted twice. ``totals_differ`` marks the
+    orders on whose amount they disagree.
+    """
     merged = golden_orders(Landing(spark, data_dir))
     return Warehouse(spark, warehouse_dir).store("silver_golden_order", merged)
 
@@ -132,5 +140,9 @@ def converted_orders(source: Records, as_of: datetime) -> DataFrame:
 def orders_in_base_currency(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Convert order totals to US dollars and say where each rate came from."""
+    """Convert order totals to US dollars and say where each rate came from.
+
+    ``rate_source`` is 'base' for dollar orders, 'order' for the order's own rate, 'latest' where
+    that is unusable and the currency's newest quote stands in, and 'none' without either.
+    """
     return converted_orders(Landing(spark, data_dir), as_of)

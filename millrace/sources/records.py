@@ -13,8 +13,8 @@ from millrace.functions.conditions import fails, not_null, passes
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
-from millrace.operators.joins import Narrowing
 from millrace.operators.latest import latest
+from millrace.operators.narrowing import Narrowing
 from millrace.sources.payloads import letter, sender
 from millrace.storage.warehouse import Position
 

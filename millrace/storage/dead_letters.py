@@ -1,6 +1,7 @@
 """The dead-letter table: rows that could not be loaded, and jobs that failed as a whole."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 from threading import Lock
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import instant
 from millrace.operators.frames import constant_rows, union_all
-from millrace.storage.table import Draft, Table
+from millrace.storage.table import ConcurrentLoadError, Draft, Table
 
 # What a caller says about each letter; the table adds ids, times and the retry count.
 CONTENT = ["source_system", "source_table", "source_id", "payload", "error_message"]
@@ -18,7 +19,7 @@ CONTENT = ["source_system", "source_table", "source_id", "payload", "error_messa
 class DeadLetters:
     """Letters are identified by their step and content, so a rerun files nothing twice.
 
-    The steps of one load may file letters at the same time.
+    Unlike the other tables, this one takes additions from several writers at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,9 +76,11 @@ class DeadLetters:
         return self._add(table.appending(new))
 
     def _add(self, draft: Draft) -> int:
-        with self._publishing:
-            table = self.table()
-            if draft.part.rows or not table.exists:
-                table.publish(draft)
-                table.merge_small_parts()
-        return draft.part.rows
+        """Additions do not depend on each other, so one that loses a race is published again."""
+        while True:
+            with self._publishing, suppress(ConcurrentLoadError):
+                table = self.table()
+                if draft.part.rows or not table.exists:
+                    table.merge_small_parts()
+                    table.publish(draft)
+                return draft.part.rows

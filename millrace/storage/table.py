@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from millrace import settings
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, Narrowing, lookup
+from millrace.operators.joins import lookup
+from millrace.operators.narrowing import KeySet, Narrowing
 from millrace.storage.files import Folder
 from millrace.storage.scratch import Scratch, write_measured
 

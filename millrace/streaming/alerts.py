@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import date_key, hour_start
-from millrace.operators.joins import KeySet, in_range_of
+from millrace.operators.narrowing import KeySet, in_range_of
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -81,7 +81,7 @@ def start_failure_alerts(streams: Streams) -> StreamingQuery:
 def stream_job_failure_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Take in the log records that have arrived since the last run, and return all alerts."""
+    """Take in new run log records, and return one alert per job and hour with failures."""
     streams = Streams.open(spark, data_dir, warehouse_dir)
     start_failure_alerts(streams).awaitTermination()
     return alert_table(streams.warehouse).read()

@@ -40,7 +40,7 @@ def start_feed_arrivals(streams: Streams) -> StreamingQuery:
         if table.has_load(load.id):
             # The state of a batch is only saved by computing it, so a repeat must run too.
             batch.write.format("noop").mode("append").save()
-        warehouse.load_table(table, load, lambda *_: table.upserting(batch.hint("rebalance")))
+        warehouse.load_table(table, load, lambda *_: table.upserting(batch.repartition("feed")))
 
     return streams.each_batch("feed_arrivals", hours, update, mode="update")
 
@@ -48,7 +48,7 @@ def start_feed_arrivals(streams: Streams) -> StreamingQuery:
 def stream_feed_arrivals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the rows that have arrived since the last run, and return all hours so far."""
+    """Add newly arrived rows to each feed's hourly count and lag, and return all hours so far."""
     streams = Streams.open(spark, data_dir, warehouse_dir)
     start_feed_arrivals(streams).awaitTermination()
     return arrival_table(streams.warehouse).read()

@@ -12,8 +12,8 @@ from millrace.functions.dates import ticks
 from millrace.functions.statuses import spells_exactly
 from millrace.model import INVOICE, ORDER
 from millrace.operators.frames import union_all
-from millrace.operators.joins import KeySet, in_range_of
 from millrace.operators.latest import without_copies
+from millrace.operators.narrowing import KeySet, in_range_of
 from millrace.sources.records import Records
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.model import INVENTORY
-from millrace.operators.joins import KeySet
+from millrace.operators.narrowing import KeySet
 from millrace.plans.gold.facts import POSITION, STOCK_MEASURES
 from millrace.plans.reports.inventory import present_levels
 from millrace.plans.silver.canonical import merge_records, silver_table

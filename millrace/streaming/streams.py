@@ -18,6 +18,7 @@ from millrace.sources.records import FeedRows, Records, admission, conform, in_c
 from millrace.storage.files import Folder
 from millrace.storage.warehouse import Load, Position, Warehouse
 
+_BATCH_LIMITS = {"maxBytesPerTrigger": str(1024**4)}
 # By default Spark would ignore a file that was written a week before the newest one it has seen.
 _FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -35,7 +36,7 @@ class Streams(FeedRows):
     landing: Landing
     warehouse: Warehouse
     interval: str | None = None
-    limits: dict[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": str(64 << 30)})
+    limits: dict[str, str] = field(default_factory=_BATCH_LIMITS.copy)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> "Streams":

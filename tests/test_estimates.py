@@ -9,7 +9,7 @@ import pytest
 
 from millrace.plans.operations.runs import job_duration_quantiles_approx, job_log_latest
 from millrace.plans.quality.profiles import feed_key_profile_approx
-from millrace.plans.reports.receivables import invoice_payment_delay_model
+from millrace.plans.reports.receivables import invoice_payment_delay_model, predict_delays
 from millrace.sources.landing import Landing
 from tests.compare import run_sql, statement_of, values_of
 from tests.feeds import at, awkward_tables, write_tables
@@ -69,6 +69,15 @@ def test_payment_delays_beat_the_customer_mean_on_held_out_invoices(spark, sampl
     assert all(0 <= row.predicted_days <= 365 for row in predicted)
 
 
+def test_a_large_erratic_customer_does_not_blur_the_others(spark):
+    steady = [(f"c{habit}", habit + jitter) for habit in range(10, 90) for jitter in (-1, 1)]
+    erratic = [("large", days) for days in (0, 365)] * 500
+    settled = spark.createDataFrame(steady + erratic, "customer_id string, actual_days int")
+    invoices = spark.createDataFrame([("c10",), ("c89",), (None,)], "customer_id string")
+    predicted = dict(predict_delays(settled, invoices).collect())
+    assert predicted == pytest.approx({"c10": 10, "c89": 89, None: 50}, abs=2)
+
+
 def test_predictions_do_not_see_the_payments_they_predict(spark, awkward, tmp_path):
     tables = awkward_tables()
     for row in tables["sage_invoices"]:

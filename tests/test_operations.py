@@ -70,7 +70,7 @@ def test_replay_stages_only_usable_payloads_and_only_once(spark, warehouse, tmp_
     assert stage.read().count() == len(replayed) and "watermark" not in stage.state
 
 
-def test_a_retry_pass_is_stored_and_logged(spark, warehouse, awkward):
+def test_a_retry_pass_is_stored_logged_and_not_repeated(spark, warehouse, awkward):
     result = retry_dead_letters(spark, awkward, warehouse.root)
     stored, shown = warehouse.dead_letters.read(), result.columns[:-2]
     assert rows_of(stored, *shown) == rows_of(result, *shown)
@@ -80,6 +80,9 @@ def test_a_retry_pass_is_stored_and_logged(spark, warehouse, awkward):
     retried = result.where("retried").count()
     assert logged(warehouse, FULL_LOAD.id) == {"retry_dead_letters": ("Success", retried)}
 
+    repeated = retry_dead_letters(spark, awkward, warehouse.root)
+    assert rows_of(repeated, *shown) == rows_of(result, *shown)
+
 
 def test_statistics_of_days_outside_the_log_stay(spark, warehouse, awkward):
     log = Landing(spark, awkward).table("job_log")

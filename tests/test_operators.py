@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from millrace.operators import batching, joins, similarity
 from millrace.operators.asof import as_of
 from millrace.operators.components import component_roots
-from millrace.operators.joins import KeySet, lookup
+from millrace.operators.joins import lookup
 from millrace.operators.keys import with_dense_keys, with_unique_keys
+from millrace.operators.narrowing import KeySet
 from millrace.operators.ordered import SLICE, Following, LastBefore, MaxBefore, SumBefore, ordered
 from millrace.operators.percentiles import exact_percentiles
 from millrace.operators.versions import audit_intervals
+from millrace.settings import SLICE_ROWS
 from millrace.storage.scratch import Scratch
 from tests.compare import rows_of, values_of
 
@@ -26,6 +28,14 @@ def hour(number: int | None) -> datetime | None:
     return None if number is None else datetime(2025, 1, 1) + timedelta(hours=number)
 
 
+def with_partitions(spark, partitions: int):
+    """A session whose shuffles keep exactly that many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def test_sliced_folds_equal_plain_windows(strained):
     random = Random(0)
     rows = [
@@ -57,9 +67,7 @@ def test_sliced_folds_equal_plain_windows(strained):
 
 @pytest.mark.parametrize("partitions", [1, 7, 40])
 def test_dense_keys_follow_the_order_whatever_the_partitioning(spark, partitions):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session = with_partitions(spark, partitions)
     names = [f"n{number}" for number in range(500)] + ["", "é", "\U0001f600", "￥"]
     rows = [(name, None) for name in names] + [("kept", 3)]
     frame = session.createDataFrame(rows, "name string, id bigint")
@@ -103,8 +111,10 @@ def test_as_of_equals_brute_force_for_quiet_and_busy_records(strained):
     assert rows_of(matched, "row", "version.change_id") == expected
 
 
-@pytest.mark.parametrize("size", [1, 7, 40])
-def test_batches_equal_cutting_one_after_another(strained, monkeypatch, size):
+@pytest.mark.parametrize(("size", "partitions"), [(1, 3), (7, 20), (40, 1)])
+def test_batches_equal_cutting_one_after_another(spark, monkeypatch, size, partitions):
+    session = with_partitions(spark, partitions)
+    session.conf.set(SLICE_ROWS, 4)
     monkeypatch.setattr(batching, "FAN_IN", 4)
     random, histogram, expected = Random(size), [], Counter()
     for feed, length in [("long", 400), ("short", 3)]:
@@ -118,8 +128,8 @@ def test_batches_equal_cutting_one_after_another(strained, monkeypatch, size):
         for number, batch in enumerate(batches, start=1):
             timed = [time for time in batch if time] or [None]
             expected[feed, number, len(batch), timed[0], timed[-1]] += 1
-    frame = strained.createDataFrame(histogram, "feed string, time timestamp_ntz, frequency bigint")
-    planned = batching.plan_batches(frame, "feed", "time", size)
+    frame = session.createDataFrame(histogram, "feed string, time timestamp_ntz, frequency bigint")
+    planned = batching.plan_batches(frame, size)
     assert rows_of(planned, *planned.columns) == expected
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
 from millrace.operators.keys import with_unique_keys
+from millrace.settings import AS_OF
 from millrace.storage import table as table_module
 from millrace.storage.scratch import Scratch, shared_folder
 from millrace.storage.table import REJECTION, REMOVED, ConcurrentLoadError
-from millrace.storage.warehouse import Load
+from millrace.storage.warehouse import Load, Warehouse
 from tests.compare import logged, rows_of, values_of
 
 
@@ -108,6 +109,15 @@ def test_a_failure_is_logged_at_every_level_and_filed_once(warehouse):
     assert letters == {("step", None, message): 1}
 
 
+def test_a_letter_that_loses_a_race_is_still_filed(spark, warehouse, monkeypatch):
+    outdated = warehouse.dead_letters.table()
+    Warehouse(spark, warehouse.root).dead_letters.file_failure("rival", "1", ValueError(), AS_OF)
+    views = iter([outdated, outdated, warehouse.dead_letters.table()])
+    monkeypatch.setattr(warehouse.dead_letters, "table", lambda: next(views))
+    warehouse.dead_letters.file_failure("own", "2", ValueError(), AS_OF)
+    assert values_of(warehouse.table("dead_letter").read(), "step") == ["own", "rival"]
+
+
 def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark):
     shared = Path(shared_folder(spark))
     (shared / "someone-elses").write_text("keep")

@@ -17,7 +17,7 @@ from millrace.operators.narrowing import KeySet, Narrowing
 from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together
-from millrace.sources.records import Records
+from millrace.sources.records import Records, with_derived
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -70,13 +70,15 @@ def _with_validity(records: DataFrame, load: Load) -> DataFrame:
     )
 
 
-def _winners(table: Table, changes: DataFrame, load: Load, scratch: Scratch) -> DataFrame:
+def _winners(
+    table: Table, entity: Entity, changes: DataFrame, load: Load, scratch: Scratch
+) -> DataFrame:
     """Each record's newest change, if it outranks the stored row, ready to be stored."""
-    rows = latest(changes, table.key)
+    rows = latest(changes, entity.key)
     if table.exists:
-        carry = [table.surrogate_key] if table.surrogate_key else []
-        rows = newer_than(rows, table.read_near(changes, table.key, scratch), table.key, carry)
-    return _with_validity(rows, load)
+        carry = [entity.surrogate_key] if entity.surrogate_key else []
+        rows = newer_than(rows, table.read_near(changes, entity.key, scratch), entity.key, carry)
+    return _with_validity(with_derived(rows, entity), load)
 
 
 def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
@@ -88,7 +90,7 @@ def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: L
     table = silver_table(warehouse, entity)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        rows = _winners(table, source.changes(entity, since), load, scratch)
+        rows = _winners(table, entity, source.conformed(entity, since), load, scratch)
         if entity.surrogate_key:
             rows = with_unique_keys(rows, entity.surrogate_key, table.last_key)
         return table.upserting(rows)
@@ -111,7 +113,7 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
         return lookup(placed, customers, ["customer_id"]).drop("customer_id")
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        new = _winners(table, source.changes(SHIPMENT, since), load, scratch)
+        new = _winners(table, SHIPMENT, source.conformed(SHIPMENT, since), load, scratch)
         if not table.exists:
             return table.upserting(addressed(new, known.live(ORDER)))
         new = scratch.pin(new).rows

@@ -28,8 +28,8 @@ class Records(ABC):
     """
 
     @abstractmethod
-    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        """Every change of the entity, from all of its feeds."""
+    def conformed(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        """Every change of the entity, from all of its feeds, in the columns that those supply."""
 
     @abstractmethod
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
@@ -39,11 +39,15 @@ class Records(ABC):
         """Where the store now stands for these entities; empty if it keeps no track."""
         return {}
 
+    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        """Every change of the entity, with its derived columns."""
+        return with_derived(self.conformed(entity, since), entity)
+
     def latest(
         self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
     ) -> DataFrame:
         """The newest change of each record, deletions included, or ``only`` some of those."""
-        records = latest(self.changes(entity, since), entity.key)
+        records = with_derived(latest(self.conformed(entity, since), entity.key), entity)
         return only(records) if only else records
 
     def live(
@@ -80,7 +84,7 @@ class FeedRows(Records):
             for feed in feeds or erp_feeds()
         )
 
-    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
+    def conformed(self, entity: Entity, since: Position | None = None) -> DataFrame:
         def from_feed(feed: Feed) -> DataFrame:
             rows = self.read(feed, since)
             if claim := feed.claim(entity.name):
@@ -89,7 +93,7 @@ class FeedRows(Records):
                 rows = rows.where(passes(feed.checks))
             return conform(rows, feed, entity)
 
-        return with_derived(union_all(map(from_feed, feeds_of(entity.name))), entity)
+        return union_all(map(from_feed, feeds_of(entity.name)))
 
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
         letters = []

@@ -198,7 +198,9 @@ class Table:
         whole = len(tail) == len(self.head.parts)
         rows = self._resolve(tail)
         rows = rows.where(f"NOT {REMOVED}") if whole else rows
-        rows = rows.hint("rebalance", *filter(None, [self.partition_by]))
+        # Rows stay in order of arrival, which is what lets scans skip the old ones.
+        partition = [self.partition_by] if self.partition_by else []
+        rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, _WRITTEN_IN)
         overrides = not whole and any(part.overrides for part in tail)
         draft = self._write(rows, {}, overrides, replaces=tail)
         draft.part = draft.part._replace(commit=max(part.commit for part in tail))

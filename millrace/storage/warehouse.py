@@ -92,7 +92,7 @@ class Warehouse:
                 "load_id": load.id,
                 "loaded_at": load.at.isoformat(),
                 "rows_written": draft.part.rows,
-                "rows_rejected": sum(rejected),
+                "rows_rejected": sum(rejected) + draft.metrics.get("rejected", 0),
             }
             self.publish(table, draft, load)
             run.rows = draft.part.rows

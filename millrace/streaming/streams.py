@@ -14,7 +14,7 @@ from millrace.model import Entity
 from millrace.operators.frames import union_all
 from millrace.sources.landing import CONTROL_SCHEMAS, Landing
 from millrace.sources.payloads import letter
-from millrace.sources.records import FeedRows, Records, admission, conform, in_charge, with_derived
+from millrace.sources.records import FeedRows, Records, admission, conform, in_charge
 from millrace.storage.files import Folder
 from millrace.storage.warehouse import Load, Position, Warehouse
 
@@ -103,8 +103,8 @@ class Batch(Records):
     def __init__(self, rows: DataFrame):
         self._rows = rows
 
-    def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
-        return with_derived(self._rows.where("letter IS NULL").drop("letter"), entity)
+    def conformed(self, entity: Entity, since: Position | None = None) -> DataFrame:
+        return self._rows.where("letter IS NULL").drop("letter")
 
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
         return [self._rows.where("letter IS NOT NULL").select("letter.*")]

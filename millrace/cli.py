@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from millrace import catalog
-from millrace.plans.gold.facts import FACTS
+from millrace.plans.gold.facts import FACTS, SALES
 from millrace.plans.loads.jobs import load_warehouse
 from millrace.plans.operations.upkeep import health_reports, maintain
+from millrace.plans.quality.reconciliation import stored_lineage
 from millrace.session import build_session
 from millrace.sources.landing import Landing
 from millrace.storage.run_log import utc_now
@@ -62,6 +64,13 @@ def _health(spark: SparkSession, options: argparse.Namespace) -> None:
         report.show(truncate=False)
 
 
+def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how far some orders have come, and which layer lost them."""
+    landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    lineage = stored_lineage(warehouse, landing, SALES)
+    lineage.where(F.col("order_number").isin(options.orders)).show(truncate=False)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a landing folder, and write its result or show the first rows."""
     job = catalog.jobs()[options.job]
@@ -100,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_health, "warehouse")
 
+    trace = command(_trace, "landing", "warehouse")
+    trace.add_argument("orders", nargs="+", metavar="ORDER_NUMBER")
+
     run = command(_run, "landing")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--warehouse", metavar="FOLDER", help="where to keep the job's tables")

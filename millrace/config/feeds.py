@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 
 from millrace.config import ConfigError, read_config
+from millrace.model import ENTITIES
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class Feed:
         named |= {self.watermark_column, self.amount_column} - {None}
         if missing := sorted(named - set(self.types)):
             raise ConfigError(f"feed {self.name} has no column {', '.join(missing)}")
+        if unknown := sorted(self.entities.keys() - ENTITIES.keys()):
+            raise ConfigError(f"feed {self.name} supplies the unknown entity {', '.join(unknown)}")
 
     @property
     def types(self) -> dict[str, str]:

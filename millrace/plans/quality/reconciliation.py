@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import any_of, is_true, passes, present
@@ -11,10 +11,23 @@ from millrace.functions.money import amount, or_zero, total
 from millrace.model import ORDER, ORDER_LINE
 from millrace.operators.frames import union_all
 from millrace.operators.latest import CHANGE_ORDER, change_rank
-from millrace.plans.gold.facts import LINE_CHECKS, ORDER_CHECKS, line_measures
+from millrace.plans.gold.facts import LINE_CHECKS, ORDER_CHECKS, Fact, line_measures
+from millrace.plans.silver.canonical import Silver
 from millrace.settings import DOCUMENT_CUTOFF
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records, newest_per_feed
+from millrace.storage.warehouse import Warehouse
+
+
+def _verdict(staged: Column, in_silver: Column, in_gold: Column, is_stale: Column) -> list[Column]:
+    lost_at = F.when(staged == 0, "bronze").when(~in_silver, "silver").when(~in_gold, "gold")
+    return [
+        staged.alias("staged_changes"),
+        in_silver.alias("in_silver"),
+        in_gold.alias("in_gold"),
+        lost_at.alias("lost_at"),
+        is_stale.alias("is_stale"),
+    ]
 
 
 def lineage_trace(
@@ -23,7 +36,8 @@ def lineage_trace(
     """Trace each order from its feed to gold, and name the first layer that lost it.
 
     Staging is taken to be one watermark load at the cutoff and one afterwards. An order is
-    stale if its newest change came too late for the watermark.
+    stale if its newest change came too late for the watermark. This needs no warehouse;
+    ``stored_lineage`` asks the same of a real one.
     """
     changes = Landing(spark, data_dir).changes(ORDER)
     is_early = F.col("extracted_at") < instant(cutoff)
@@ -39,21 +53,30 @@ def lineage_trace(
         (~F.col("is_deleted") & passes(ORDER_CHECKS)).alias("loadable"),
     )
     if_staged = F.when(F.col("staged"), change_rank())
-    staged = F.count_if("staged")
     in_silver, in_gold = (is_true(F.max_by(flag, if_staged)) for flag in ("exists", "loadable"))
-    lost_at = F.when(staged == 0, "bronze").when(~in_silver, "silver").when(~in_gold, "gold")
-    return (
-        traced.distinct()
-        .groupBy(ORDER.key)
-        .agg(
-            F.count("*").alias("source_changes"),
-            staged.alias("staged_changes"),
-            in_silver.alias("in_silver"),
-            in_gold.alias("in_gold"),
-            lost_at.alias("lost_at"),
-            (~F.max_by("staged", change_rank())).alias("is_stale"),
-        )
-    )
+    verdict = _verdict(F.count_if("staged"), in_silver, in_gold, ~F.max_by("staged", change_rank()))
+    return traced.distinct().groupBy(ORDER.key).agg(F.count("*").alias("source_changes"), *verdict)
+
+
+def stored_lineage(warehouse: Warehouse, source: Records, fact: Fact) -> DataFrame:
+    """Look for each of the source's orders in the stored stage, silver and sales fact tables."""
+
+    def tally(records: Records, count: str, newest: str) -> DataFrame:
+        per_order = records.conformed(ORDER).where(present(ORDER.key)).groupBy(ORDER.key)
+        changes = F.count_distinct("change_id").alias(count)
+        return per_order.agg(changes, F.max(change_rank()).alias(newest))
+
+    silver = Silver(warehouse)
+    orders = tally(source, "source_changes", "newest")
+    for layer in (
+        tally(silver, "staged", "newest_staged"),
+        silver.live(ORDER).selectExpr(*ORDER.key, "true AS is_live"),
+        fact.table(warehouse).read().selectExpr(*ORDER.key, "true AS is_loaded").distinct(),
+    ):
+        orders = orders.join(layer, ORDER.key, "left")
+    is_stale = ~F.equal_null("newest", "newest_staged")
+    verdict = _verdict(or_zero("staged"), is_true("is_live"), is_true("is_loaded"), is_stale)
+    return orders.select(*ORDER.key, "source_changes", *verdict)
 
 
 def reconciled_layers(source: Records, sales_lines: DataFrame) -> DataFrame:

@@ -101,6 +101,11 @@ def test_a_mapping_of_a_missing_column_is_refused_before_any_load(spark, warehou
     assert not warehouse.table("extract_custom_inventory").exists
 
 
+def test_a_misspelt_entity_is_refused():
+    with pytest.raises(ConfigError, match="unknown entity sales_orders"):
+        replace(ORDERS, entities={"sales_orders": {}})
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_a_new_erp_needs_only_configuration(spark, tmp_path, monkeypatch, file_format):
     mapping = {"order_number": "nr", "total_amount": "cents * 0.01"}

@@ -112,8 +112,8 @@ def _in_menus(lines: list[Line]) -> np.ndarray:
 def _region(page: LineReader, dense: list[Line]) -> set[Block]:
     """The container of most of the dense text, with all blocks inside it.
 
-    That is an ``article`` if there is one around it. Otherwise dense containers of the same
-    kind beside it belong to it, as when adverts cut an article into pieces.
+    That is an ``article`` if there is one around it. Otherwise containers of one kind, with the
+    same tags and classes all the way up, count together, as when adverts cut a text into pieces.
     """
     weight, n_lines = Counter(), Counter(line.block for line in page.lines)
     for line in dense:
@@ -121,14 +121,17 @@ def _region(page: LineReader, dense: list[Line]) -> set[Block]:
     for block in reversed(page.blocks[1:]):
         weight[block.parent] += weight[block]
         n_lines[block.parent] += n_lines[block]
-    root = page.blocks[0]
-    holders = [block for block in page.blocks if 2 * weight[block] > weight[root]]
-    if articles := [block for block in holders if block.tag == "article"]:
-        region = {articles[0]}
-    else:
-        main = [root, *(b for b in holders if b.tag in CONTAINERS and n_lines[b] > 1)][-1]
-        kind = (main.parent, main.tag, main.classes)
-        region = {b for b in page.blocks if weight[b] and (b.parent, b.tag, b.classes) == kind}
+    root, holders = page.blocks[0], [block for block in page.blocks if weight[block]]
+    kinds, kind_of, kind_weight = {}, {None: None}, Counter()
+    for block in holders:
+        path = (kind_of[block.parent], block.tag, block.classes)
+        kind_of[block] = kinds.setdefault(path, len(kinds))
+        kind_weight[kind_of[block]] += weight[block]
+    region = {b for b in holders if b.tag == "article" and 2 * weight[b] > weight[root]}
+    if not region:
+        major = [block for block in holders if 2 * kind_weight[kind_of[block]] > weight[root]]
+        main = max((kind_of[b] for b in major if b.tag in CONTAINERS and n_lines[b] > 1), default=0)
+        region = {block for block in major if kind_of[block] == main}
     for block in page.blocks:
         if block.parent in region:
             region.add(block)

@@ -6,7 +6,9 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAIRS_PER_TILE = 1_000_000
+PAIRS_PER_TILE = 50_000
+# More tiles than this many for each partition would only copy rows without evening the load.
+TILES_PER_PARTITION = 8
 
 
 def lookup(
@@ -33,16 +35,30 @@ def lookup(
     return rows.join(members.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """A many-to-many join whose large groups are shared out between tasks.
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """A many-to-many inner or left join whose large groups are shared out between tasks.
 
-    Both sides carry ``pairs``, the size of their group's output. A left row goes to one tile
-    of its group by the hash of ``spread_by``, and a right row to all of them. The number of
-    partitions is fixed, since Spark would merge them by their small input, not their output.
+    Both sides carry ``pairs``, the size of their group's output, or null if that is small. A left
+    row goes to one tile of its group by the hash of ``spread_by``, and a right row to all of
+    them. The number of partitions is fixed, since Spark would merge them by their small input,
+    not their output.
     """
-    tiles = F.ceil(F.col("pairs") / PAIRS_PER_TILE)
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = left.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles))
-    every = right.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    one, every = (side.drop("pairs").repartition(partitions, on, "tile") for side in (one, every))
-    return one.join(every.hint("merge"), [on, "tile"]).drop("tile")
+    wanted = F.greatest(F.ceil(F.col("pairs") / PAIRS_PER_TILE), F.lit(1))
+    tiles = F.least(wanted, F.lit(TILES_PER_PARTITION * partitions))
+    tile = [on, "_tile"] if isinstance(on, str) else [*on, "_tile"]
+    theirs = {column: f"_right_{column}" for column in tile}
+    one = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles))
+    every = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    one, every = (side.drop("pairs").repartition(partitions, *tile) for side in (one, every))
+    matches = [F.col(own) == F.col(other) for own, other in theirs.items()]
+    matches += [] if where is None else [where]
+    joined = one.join(every.withColumnsRenamed(theirs).hint("merge"), matches, how)
+    return joined.drop("_tile", *theirs.values())

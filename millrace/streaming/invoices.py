@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.config.workflows import lifecycles
-from millrace.functions.conditions import all_of, present
+from millrace.functions.conditions import present
 from millrace.functions.dates import ticks
 from millrace.functions.statuses import spells_exactly
 from millrace.model import INVOICE, ORDER
 from millrace.operators.frames import union_all
+from millrace.operators.joins import PAIRS_PER_TILE, lookup, tiled_join
 from millrace.operators.latest import without_copies
 from millrace.operators.narrowing import KeySet, in_range_of
 from millrace.sources.records import Records
@@ -100,27 +101,37 @@ def _by_shipping_period(events: DataFrame) -> DataFrame:
     return events.withColumn("period", F.explode(periods))
 
 
-def _matches(events: DataFrame, window: timedelta) -> DataFrame:
+def _matches(events: DataFrame, window: timedelta, scratch: Scratch) -> DataFrame:
     """Each shipment with the invoice changes that follow it within the window.
 
     The range condition becomes an equi-join on the shipping period, so a long-lived order is
-    never compared with all its history.
+    never compared with all its history. The pairs of a crowded period are shared between tasks.
     """
-    shipments = events.where("NOT is_invoice").alias("shipment")
-    invoices = events.where("is_invoice").alias("invoice")
-    same_period = all_of(F.col(f"shipment.{name}") == F.col(f"invoice.{name}") for name in _PERIOD)
-    shipped_at = F.col("shipment.last_modified")
-    in_time = F.col("invoice.last_modified").between(shipped_at, shipped_at + window)
-    return shipments.join(invoices, same_period & in_time, "left").selectExpr(
-        "shipment.source_system",
-        "shipment.change_id AS order_change_id",
-        "invoice.change_id AS invoice_change_id",
-        "shipment.order_number",
-        "shipment.last_modified AS shipped_at",
-        "invoice.invoice_number",
-        "invoice.last_modified AS invoiced_at",
-        "invoice.invoice_amount",
-        "shipment.period",
+    pairs = F.expr("double(count_if(is_invoice)) * count_if(NOT is_invoice) AS pairs")
+    crowded = events.groupBy(_PERIOD).agg(pairs).where(F.col("pairs") > PAIRS_PER_TILE)
+    sized = lookup(events, scratch.pin(crowded).rows, _PERIOD)
+    shipments = sized.where("NOT is_invoice").selectExpr(
+        *_PERIOD, "pairs", "change_id AS order_change_id", "last_modified AS shipped_at"
+    )
+    invoices = sized.where("is_invoice").selectExpr(
+        *_PERIOD,
+        "pairs",
+        "change_id AS invoice_change_id",
+        "invoice_number",
+        "last_modified AS invoiced_at",
+        "invoice_amount",
+    )
+    in_time = F.col("invoiced_at").between(F.col("shipped_at"), F.col("shipped_at") + window)
+    return tiled_join(shipments, invoices, _PERIOD, "order_change_id", "left", in_time).select(
+        "source_system",
+        "order_change_id",
+        "invoice_change_id",
+        "order_number",
+        "shipped_at",
+        "invoice_number",
+        "invoiced_at",
+        "invoice_amount",
+        "period",
     )
 
 
@@ -148,10 +159,11 @@ def start_invoice_matching(streams: Streams, window: timedelta = MATCH_WINDOW) -
 
         def rematch(since: Position, scratch: Scratch) -> Draft:
             if not matches.exists:
-                return matches.replacing(_matches(_by_shipping_period(events.read()), window))
+                everything = _by_shipping_period(events.read())
+                return matches.replacing(_matches(everything, window, scratch))
             nearby = _by_shipping_period(in_range_of(events.read(), batch, "period", margin=1))
             touched = KeySet.of(_by_shipping_period(batch), _PERIOD, scratch)
-            return matches.upserting(_matches(touched.keep(nearby), window))
+            return matches.upserting(_matches(touched.keep(nearby), window, scratch))
 
         warehouse.load_table(events, load, remember)
         warehouse.load_table(matches, load, rematch)

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.model import ORDER
 from millrace.plans.loads.restart import PlannedStop
@@ -14,7 +15,7 @@ from millrace.storage.warehouse import Warehouse
 from millrace.streaming import alerts, arrivals, invoices, orders, stock
 from millrace.streaming.streams import Streams
 from tests.compare import assert_matches_statement
-from tests.feeds import awkward_tables, dealt, write_tables
+from tests.feeds import awkward_tables, change, dealt, write_tables
 
 
 class DyingWarehouse(Warehouse):
@@ -77,3 +78,15 @@ def test_a_backlog_is_taken_in_bounded_batches_and_null_keys_are_filed(spark, wa
     assert_matches_statement(job, job(spark, landing.folder, warehouse.root), landing.folder)
     keyless = landing.changes(ORDER).where("order_number IS NULL").distinct()
     assert warehouse.dead_letters.read().count() == keyless.count() > 0
+
+
+def test_the_pairs_of_a_hot_order_are_spread_over_tasks(spark, tmp_path):
+    days = ["2025-01-01"] * 1500 + ["2025-01-01T13:00"] * 5
+    shipped = [change(day, order_id="hot", status="Shipped") for day in days]
+    billed = [change("2025-01-01T12:00", order_id="hot", invoice_id="I") for _ in range(1500)]
+    tables = {"sage_sales_orders": shipped, "sage_invoices": billed}
+    folder = write_tables(tmp_path, tables | {"sap_sales_orders": [], "sap_invoices": []})
+    matches = invoices.stream_order_invoice_match(spark, folder)
+    per_task = [size for _, size in matches.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 1500 * 1500 + 5 and max(per_task) < 0.3 * sum(per_task)
+    assert matches.where("invoice_change_id IS NULL").distinct().count() == 5

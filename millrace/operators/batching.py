@@ -1,23 +1,19 @@
 """Cutting changes into bounded batches without ever splitting those that share a time."""
 
-from collections.abc import Iterator
 from datetime import datetime
 from itertools import accumulate
-from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace import settings
 from millrace.functions.dates import instant
+from millrace.operators.frames import union_all
+from millrace.operators.joins import lookup
+from millrace.operators.ordered import Following, LastBefore, SumBefore, ordered, ordered_in_ranges
 from millrace.storage.scratch import Scratch
 
-# How many slices a partition is cut into at most, and how many summaries one task chains.
-FAN_IN = 128
+# One task looks up the batch ends among this many consecutive changes.
+RANGE_CHANGES = 1 << 16
 
 
 def batch_end(changes: DataFrame, time: str, size: int) -> datetime | None:
@@ -48,106 +44,67 @@ def plan_batches(histogram: DataFrame, size: int) -> DataFrame:
     Returns ``batch_no`` from 1, ``row_count``, ``first_time`` and ``last_time`` per batch.
 
     A batch closes with the first row that brings it to ``size``, so each boundary depends on
-    the one before. To find them in parallel, progress is written as the single number
-    ``closed batches * size + fill of the open batch``. Every slice of the sorted times first
-    works out what it would add to that for each possible fill. Chaining these summaries gives
-    the true progress at the start of every slice, and then the slices cut their own rows.
+    the one before. To find them in parallel, every time first learns where a batch that started
+    with it would end. These hops are then joined into hops across ever larger blocks of changes,
+    of which only those that can enter a block are kept, so each level is half the one below.
+    Following the hops back down from the first change visits every true boundary. All of it is
+    joins of narrow rows, whatever the size of a batch.
     """
-    slices = Scratch(histogram.sparkSession).pin(_slices(histogram, size), last=F.max("slice"))
-    starts = _starts(slices.rows, size, slices.metrics["last"] or 0)
-    pieces = _pieces(slices.rows.join(starts, ["feed", "slice"], "left"), size)
-    return pieces.groupBy("feed", "batch_no").agg(
-        F.sum("row_count").alias("row_count"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
+    scratch = Scratch(histogram.sparkSession)
+    batches = scratch.pin(_possible_batches(histogram, size, scratch), last=F.max("start"))
+    levels, hops = [], batches.rows.selectExpr("feed", "previous", "start", "next", "1L AS batches")
+    while (block := size << len(levels)) <= (batches.metrics["last"] or 0):
+        hops = scratch.pin(_across(hops, block, size)).rows if levels else hops
+        levels.append(hops.where(f"next DIV {2 * block} = start DIV {2 * block}"))
+    starts = batches.rows.where("start = 0").selectExpr("feed", "start", "1L AS batch_no")
+    for inner_hops in reversed(levels):
+        both = "stack(2, start, batch_no, next, batch_no + batches) AS (start, batch_no)"
+        starts = lookup(starts, inner_hops, ["feed", "start"]).selectExpr("feed", both).dropna()
+    return starts.join(batches.rows, ["feed", "start"]).selectExpr(
+        "feed", "batch_no", "next - start AS row_count", "first_time", "last_time"
     )
 
 
-def _slices(histogram: DataFrame, size: int) -> DataFrame:
-    """One row per slice: its ``times``, their ``frequencies``, and its ``progress`` by fill."""
-    least_rows = settings.tuning(histogram.sparkSession, settings.SLICE_ROWS)
-
-    def progress(frequencies: np.ndarray) -> np.ndarray:
-        ends, opened, closed = np.cumsum(frequencies), -np.arange(size), np.zeros(size, np.int64)
-        while (full := opened + size <= ends[-1]).any():
-            opened[full] = ends[np.searchsorted(ends, opened[full] + size)]
-            closed += full
-        return closed * size + ends[-1] - opened
-
-    def packed(rows: pa.Table, number: int) -> pa.RecordBatch:
-        frequencies = rows["frequency"].to_numpy()
-        times = pa.ListArray.from_arrays([0, len(rows)], rows["time"].combine_chunks())
-        columns = {"feed": [rows["feed"][0].as_py()], "slice": [number], "times": times}
-        columns |= {"frequencies": [frequencies], "progress": [progress(frequencies)]}
-        return pa.record_batch(columns)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        partition = pa.Table.from_batches(received)
-        for feed in partition["feed"].unique():
-            rows = partition.filter(pc.equal(partition["feed"], feed))
-            step = max(least_rows, ceil(len(rows) / FAN_IN))
-            first_number = TaskContext.get().partitionId() * FAN_IN
-            for number, offset in enumerate(range(0, len(rows), step), first_number):
-                yield packed(rows.slice(offset, step), number)
-
-    schema = """feed string, slice bigint, times array<timestamp_ntz>,
-        frequencies array<bigint>, progress array<bigint>"""
-    return histogram.orderBy("time").mapInArrow(pack, schema)
-
-
-def _starts(slices: DataFrame, size: int, last_slice: int) -> DataFrame:
-    """The progress at the ``start`` of each slice, by chaining summaries in a tree."""
-
-    def after(progress: Column, child: Column) -> Column:
-        fill = progress % size
-        return progress - fill + F.get(child["progress"], fill.cast("int"))
-
-    zero = F.lit(0).cast("bigint")
-    parents = slices.groupBy("feed", F.floor(F.col("slice") / FAN_IN).alias("parent")).agg(
-        F.sort_array(F.collect_list(F.struct("slice", "progress"))).alias("children")
+def _possible_batches(histogram: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """For each time, the batch that would begin with it.
+
+    ``start`` counts the changes before it, ``next`` those up to its end, and ``previous`` is the
+    start of the time before.
+    """
+    stored = scratch.pin(histogram)
+    times = ordered(stored.rows, ["feed"], ["time"], scratch, size=stored.size)
+    folds = {
+        "start": SumBefore("frequency"),
+        "before": LastBefore("frequency"),
+        "after": Following(F.struct("time")),
+    }
+    spans = scratch.pin(times.scan(**folds).rows.select("feed", "time", "frequency", *folds)).rows
+    closing = spans.selectExpr(
+        "feed", "start AS place", "false AS asks", "struct(time, start + frequency AS next) AS span"
+    )
+    opening = spans.selectExpr("*", f"start + {size - 1} AS place", "true AS asks")
+    ranges = F.expr(f"place DIV {RANGE_CHANGES}")
+    line = ordered_in_ranges(union_all([closing, opening]), ["feed"], ["place", "asks"], ranges)
+    closed = line.scan(last=LastBefore("span")).rows.where("asks")
+    return closed.selectExpr(
+        "feed",
+        "start - coalesce(before, 0) AS previous",
+        "start",
+        "last.next",
+        "IF(last.time IS NULL, NULL, coalesce(time, after.time)) AS first_time",
+        "last.time AS last_time",
     )
-    if last_slice < FAN_IN:
-        started = parents.withColumn("start", zero)
-    else:
-        chained = F.transform(
-            F.sequence(zero, F.lit(size - 1)), lambda fill: F.aggregate("children", fill, after)
-        )
-        upper = parents.select("feed", F.col("parent").alias("slice"), chained.alias("progress"))
-        above = _starts(upper, size, last_slice // FAN_IN).withColumnRenamed("slice", "parent")
-        started = parents.join(above, ["feed", "parent"], "left")
-    starts = F.aggregate(
-        "children",
-        F.array("start"),
-        lambda known, child: F.array_append(known, after(F.element_at(known, -1), child)),
+
+
+def _across(hops: DataFrame, block: int, size: int) -> DataFrame:
+    """From hops that leave their half of a block, those that leave the block."""
+    can_enter = hops.where(f"previous < start DIV {block} * {block} + {size}")
+    onward = hops.selectExpr("feed", "start AS next", "next AS further", "batches AS more")
+    is_inside = F.expr(f"next DIV {block} = start DIV {block}")
+    return lookup(can_enter, onward, ["feed", "next"], where=is_inside).selectExpr(
+        "feed",
+        "previous",
+        "start",
+        "coalesce(further, next) AS next",
+        "batches + coalesce(more, 0) AS batches",
     )
-    paired = started.select("feed", "children.slice", starts.alias("start"))
-    return paired.select("feed", F.inline(F.arrays_zip("slice", "start"))).dropna()
-
-
-def _pieces(slices: DataFrame, size: int) -> DataFrame:
-    """The part of each batch that lies in each slice."""
-
-    def cut(row: pa.StructScalar) -> pa.Table:
-        frequencies = row["frequencies"].values
-        ends = np.cumsum(frequencies.to_numpy())
-        closed, fill = divmod(row["start"].as_py(), size)
-        bounds = [-fill]
-        while bounds[-1] + size <= ends[-1]:
-            bounds.append(ends[np.searchsorted(ends, bounds[-1] + size)])
-        numbers = closed + np.searchsorted(bounds, ends)
-        rows = pa.table({"batch_no": numbers, "count": frequencies, "time": row["times"].values})
-        totals = [("count", "sum"), ("time", "min"), ("time", "max")]
-        pieces = rows.group_by("batch_no", use_threads=False).aggregate(totals)
-        pieces = pieces.select(["batch_no", "count_sum", "time_min", "time_max"])
-        return pieces.add_column(0, "feed", pa.repeat(row["feed"], len(pieces)))
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield from cut(row).to_batches()
-
-    schema = """feed string, batch_no bigint, row_count bigint,
-        first_time timestamp_ntz, last_time timestamp_ntz"""
-    return slices.drop("progress").mapInArrow(cut_all, schema)

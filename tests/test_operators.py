@@ -111,11 +111,11 @@ def test_as_of_equals_brute_force_for_quiet_and_busy_records(strained):
     assert rows_of(matched, "row", "version.change_id") == expected
 
 
-@pytest.mark.parametrize(("size", "partitions"), [(1, 3), (7, 20), (40, 1)])
+@pytest.mark.parametrize(("size", "partitions"), [(1, 3), (7, 8), (40, 1), (10**12, 2)])
 def test_batches_equal_cutting_one_after_another(spark, monkeypatch, size, partitions):
     session = with_partitions(spark, partitions)
     session.conf.set(SLICE_ROWS, 4)
-    monkeypatch.setattr(batching, "FAN_IN", 4)
+    monkeypatch.setattr(batching, "RANGE_CHANGES", 100)
     random, histogram, expected = Random(size), [], Counter()
     for feed, length in [("long", 400), ("short", 3)]:
         times = [(hour(n), random.choice([1, 1, 1, 2, 5, 90])) for n in [None, *range(length)]]

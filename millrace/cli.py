@@ -3,19 +3,21 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import catalog
 from millrace.plans.gold.facts import FACTS, SALES
 from millrace.plans.loads.jobs import load_warehouse
-from millrace.plans.operations.upkeep import health_reports, maintain
+from millrace.plans.operations.upkeep import Thresholds, health_reports, maintain
 from millrace.plans.quality.reconciliation import stored_lineage
+from millrace.plans.silver.rebuild import rebuild_silver
 from millrace.session import build_session
 from millrace.sources.landing import Landing
 from millrace.storage.run_log import utc_now
+from millrace.storage.scratch import write_measured
 from millrace.storage.warehouse import Load, Warehouse
 from millrace.streaming import alerts, arrivals, invoices, orders, stock
 from millrace.streaming.streams import Streams
@@ -41,7 +43,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load,
         facts=[FACTS[name] for name in options.facts],
         batch_size=options.batch_size,
-        recheck_from=load.at - timedelta(options.recheck_days) if options.recheck_days else None,
+        years=tuple(options.calendar_years),
+        strict=options.strict_watermark,
     )
     print(f"load {load.id} wrote {written} rows")
 
@@ -52,30 +55,51 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.name](Streams(landing, warehouse, options.interval)).awaitTermination()
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the canonical orders, invoices and stock readings from the staged payloads."""
+    print(f"rebuilt {rebuild_silver(Warehouse(spark, options.warehouse), Load())} records")
+
+
+def _thresholds(options: argparse.Namespace) -> Thresholds:
+    return Thresholds(*(getattr(options, f.name, f.default) for f in fields(Thresholds)))
+
+
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Work off dead letters, re-key waiting facts and update the statistics."""
-    maintain(Warehouse(spark, options.warehouse), Load(), options.compact)
+    """Work off dead letters, re-key waiting facts, update statistics and purge watermarks."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for task, count in maintain(warehouse, Load(), _thresholds(options), options.compact).items():
+        print(f"{task}: {count}")
+
+
+def _deliver(reports: dict[str, DataFrame], options: argparse.Namespace) -> None:
+    """Write each report whole as Parquet, and print its size, its place and its first rows."""
+    folder = options.output or f"{options.warehouse}/reports/{utc_now():%Y%m%dT%H%M%S%f}"
+    for name, report in reports.items():
+        size = write_measured(report, f"{folder}/{name}", {"rows": F.count("*")})["rows"]
+        print(f"{name}: {size} rows in {folder}/{name}")
+        if size:
+            report.sparkSession.read.parquet(f"{folder}/{name}").show(truncate=False)
 
 
 def _health(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the diagnostics of a loaded warehouse."""
-    for title, report in health_reports(Warehouse(spark, options.warehouse), utc_now()).items():
-        print(title)
-        report.show(truncate=False)
+    """Write the diagnostics of a loaded warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _deliver(health_reports(warehouse, utc_now(), _thresholds(options)), options)
 
 
 def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show how far some orders have come, and which layer lost them."""
+    """Write how far some orders, or all, have come, and which layer lost them."""
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    lineage = stored_lineage(warehouse, landing, SALES)
-    lineage.where(F.col("order_number").isin(options.orders)).show(truncate=False)
+    is_asked_for = F.col("order_number").isin(options.orders) | F.lit(not options.orders)
+    _deliver({"lineage": stored_lineage(warehouse, landing, SALES).where(is_asked_for)}, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a landing folder, and write its result or show the first rows."""
     job = catalog.jobs()[options.job]
-    stores = "warehouse_dir" in inspect.signature(job).parameters
-    result = job(spark, options.landing, **({"warehouse_dir": options.warehouse} if stores else {}))
+    given = {"warehouse_dir": options.warehouse, "load": options.load_id and Load(options.load_id)}
+    taken = {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
+    result = job(spark, options.landing, **taken)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -98,7 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--load-id", help="the id of a failed load, to complete it")
     load.add_argument("--facts", nargs="+", choices=FACTS, default=[], help="refresh only these")
     load.add_argument("--batch-size", type=int, help="stage only about this many changes per feed")
-    load.add_argument("--recheck-days", type=float, help="also stage late rows of the last days")
+    load.add_argument("--calendar-years", type=int, nargs=2, default=[], metavar=("FIRST", "LAST"))
+    load.add_argument("--strict-watermark", action="store_true", help="leave out late changes")
 
     stream = command(_stream, "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS)
@@ -107,14 +132,24 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command(_maintain, "warehouse")
     upkeep.add_argument("--compact", action="store_true", help="rewrite each table as one folder")
 
-    command(_health, "warehouse")
+    health = command(_health, "warehouse")
+    for threshold in fields(Thresholds):
+        acts = threshold.name in ("retention_days", "max_retries")
+        for checking in [upkeep] if acts else [upkeep, health]:
+            flag = f"--{threshold.name.replace('_', '-')}"
+            checking.add_argument(flag, type=int, default=threshold.default, help="%(default)s")
 
     trace = command(_trace, "landing", "warehouse")
-    trace.add_argument("orders", nargs="+", metavar="ORDER_NUMBER")
+    trace.add_argument("orders", nargs="*", metavar="ORDER_NUMBER")
+    for reporting in (health, trace):
+        reporting.add_argument("--output", metavar="FOLDER", help="instead of WAREHOUSE/reports")
+
+    command(_rebuild, "warehouse")
 
     run = command(_run, "landing")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--warehouse", metavar="FOLDER", help="where to keep the job's tables")
+    run.add_argument("--load-id", help="run one load under this id, or complete it")
     run.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
     return parser
 

@@ -19,6 +19,7 @@ class Feed:
         entities: per canonical entity, an optional ``where`` filter and the ``columns``
             expressions for canonical columns that the feed lacks under the same name.
         options: options for the Spark reader of ``format``.
+        keeps_payload: whether each staged row is also stored as JSON, for audit and rebuilds.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Feed:
     entities: dict[str, dict] = field(default_factory=dict)
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    keeps_payload: bool = True
 
     def __post_init__(self) -> None:
         named = {*self.record_key, *(self.natural_key or ()), *self.column_mapping}

@@ -33,6 +33,11 @@ class Entity:
     tracked: list[str] = field(default_factory=list)
     surrogate_key: str | None = None
 
+    @property
+    def number_column(self) -> str:
+        """The column of the key that holds the document's number or the member's id."""
+        return next(name for name in self.key if name != "source_system")
+
 
 def _texts(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, TEXT)

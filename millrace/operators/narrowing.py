@@ -1,6 +1,6 @@
 """Picking the few rows that matter out of a large table while it is scanned."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import settings
+from millrace.functions.conditions import all_of, any_of
 from millrace.storage.scratch import Pinned, Scratch
 
 KEY_HASH = "_key_hash"
 
-# Picks some of a table's rows by their own columns, as the methods of a KeySet do.
-Narrowing = Callable[[DataFrame], DataFrame]
+# A key column's values are described to a scan by about this many ranges at most.
+MAX_RANGES = 32
+_PREFIX_LENGTHS = range(1, 17)
 
 
 def key_hash(columns: Sequence[str]) -> Column:
@@ -27,10 +29,16 @@ class KeySet:
     The keys are kept as hashes. Those have a fixed width, so their count proves whether they
     are safe to broadcast. A collision adds all rows of one more key to the set and never loses
     a row.
+
+    Attributes:
+        bounds: a condition of constants that all the keys meet. It reaches the scan, which skips
+            the files, row groups and pages that lie outside.
     """
 
     columns: Sequence[str]
     hashes: Pinned
+    bounds: Column
+    scratch: Scratch
 
     @classmethod
     def of(
@@ -38,7 +46,19 @@ class KeySet:
     ) -> "KeySet":
         """The keys, nulls included, that occur in more than the given number of rows."""
         counted = rows.groupBy(key_hash(columns).alias(KEY_HASH)).count()
-        return cls(columns, scratch.pin(counted.where(F.col("count") > more_than).select(KEY_HASH)))
+        hashes = counted.where(F.col("count") > more_than).select(KEY_HASH)
+        return cls(columns, scratch.pin(hashes), F.lit(True), scratch)
+
+    @classmethod
+    def bounded(cls, rows: DataFrame, columns: Sequence[str], scratch: Scratch) -> "KeySet":
+        """All the keys, with the ranges that they lie in as ``bounds``."""
+        prefixes = {
+            name: F.array(*(F.approx_count_distinct(_prefix(name, n)) for n in _PREFIX_LENGTHS))
+            for name in columns
+        }
+        keys = scratch.pin(rows.select(*columns).distinct(), **prefixes)
+        hashes = keys._replace(rows=keys.rows.select(key_hash(columns).alias(KEY_HASH)))
+        return cls(columns, hashes, all_of(_ranges(keys, name) for name in columns), scratch)
 
     @property
     def size(self) -> int:
@@ -50,6 +70,7 @@ class KeySet:
         A set that is too large to broadcast is folded into a Bloom filter of as many 64-bit
         words as there may be hashes. That lets few rows through up to some ten keys per word.
         """
+        rows = rows.where(self.bounds)
         if self._is_small:
             return self._join(rows, "left_semi")
         word, bits = self._place_in_filter(F.col(KEY_HASH))
@@ -60,11 +81,11 @@ class KeySet:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. Only those that come ``near`` are ever shuffled."""
-        return self._join(rows if self._is_small else self.near(rows), "left_semi")
+        return self.near(rows) if self._is_small else self._join(self.near(rows), "left_semi")
 
     def omit(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that ``keep`` leaves out."""
-        return self._join(rows, "left_anti")
+        return self._join(rows, "left_anti", self.bounds)
 
     @property
     def _broadcast_limit(self) -> int:
@@ -81,9 +102,25 @@ class KeySet:
         bits = (F.call_function("shiftleft", one, place) for place in places)
         return F.pmod(hashed, self._broadcast_limit), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str, *conditions: Column) -> DataFrame:
         hashes = F.broadcast(self.hashes.rows) if self._is_small else self.hashes.rows
-        return rows.join(hashes, key_hash(self.columns) == F.col(KEY_HASH), how)
+        return rows.join(hashes, [key_hash(self.columns) == F.col(KEY_HASH), *conditions], how)
+
+
+def _prefix(column: str, length: int) -> Column:
+    """What neighbouring values share: the length of their text, and its beginning."""
+    if not length:
+        return F.isnull(column)
+    return F.expr(f"xxhash64(length(string({column})), left(string({column}), {length}))")
+
+
+def _ranges(keys: Pinned, column: str) -> Column:
+    """One range per prefix, of the greatest length that leaves few enough of them."""
+    counts = zip(_PREFIX_LENGTHS, keys.metrics[column] or ())
+    length = max((length for length, count in counts if count <= MAX_RANGES), default=0)
+    spans = keys.rows.groupBy(_prefix(column, length)).agg(F.min(column), F.max(column)).collect()
+    value = F.col(column)
+    return any_of(value.isNull() if low is None else value.between(low, up) for _, low, up in spans)
 
 
 def in_range_of(rows: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:

@@ -1,33 +1,26 @@
 """Jobs that replay the feeds' history into the stage tables."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config.feeds import all_feeds, erp_feeds
 from millrace.operators.frames import union_all
-from millrace.plans.bronze.staging import Stage, load_bronze, stage_feed, stage_loads
-from millrace.settings import AS_OF, DOCUMENT_CUTOFF
-from millrace.sources.landing import Landing
-from millrace.storage.warehouse import Load, Warehouse
-
-
-def bronze_load(
-    spark: SparkSession,
-    data_dir: str,
-    feed_name: str,
-    warehouse_dir: str | None = None,
-    cutoff: datetime = DOCUMENT_CUTOFF,
-) -> DataFrame:
-    """Stage one feed as of the cutoff and again as of now, and return its stage table."""
-    warehouse, feed = Warehouse(spark, warehouse_dir), all_feeds()[feed_name]
-    for load, seen in Landing(spark, data_dir).replay(cutoff):
-        stage_feed(warehouse, seen, feed, load)
+from millrace.plans.bronze.staging import Stage, load_bronze, stage_loads
+from millrace.settings import DOCUMENT_CUTOFF
+from millrace.sources.replay import JobCall, load_number
+from millrace.storage.warehouse import Load
+
+
+def _staged(call: JobCall, feed_name: str) -> DataFrame:
+    """Stage one feed strictly under its watermark, and return its stage table."""
+    feed = all_feeds()[feed_name]
+    warehouse = call.run(partial(load_bronze, feeds=[feed], strict=True), DOCUMENT_CUTOFF)
     staged = Stage(warehouse).read(feed)
     return staged.selectExpr(
         "change_id",
-        "try_cast(load_id AS int) AS load_no",
+        f"{load_number()} AS load_no",
         "source_system",
         "natural_key",
         "last_modified",
@@ -37,53 +30,52 @@ def bronze_load(
 
 
 def bronze_load_sage_sales_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the Sage sales orders incrementally under their watermark."""
-    return bronze_load(spark, data_dir, "sage_sales_orders", warehouse_dir)
+    return _staged(JobCall.open(spark, data_dir, warehouse_dir, load), "sage_sales_orders")
 
 
 def bronze_load_sage_invoices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the Sage invoices and payments incrementally under their watermark."""
-    return bronze_load(spark, data_dir, "sage_invoices", warehouse_dir)
+    return _staged(JobCall.open(spark, data_dir, warehouse_dir, load), "sage_invoices")
 
 
 def bronze_load_sap_sales_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the SAP sales orders incrementally under their watermark."""
-    return bronze_load(spark, data_dir, "sap_sales_orders", warehouse_dir)
+    return _staged(JobCall.open(spark, data_dir, warehouse_dir, load), "sap_sales_orders")
 
 
 def bronze_load_sap_invoices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the SAP invoices incrementally under their watermark."""
-    return bronze_load(spark, data_dir, "sap_invoices", warehouse_dir)
+    return _staged(JobCall.open(spark, data_dir, warehouse_dir, load), "sap_invoices")
 
 
 def bronze_load_custom_inventory(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the stock readings incrementally; those with a negative quantity are rejected."""
-    return bronze_load(spark, data_dir, "custom_inventory", warehouse_dir)
+    return _staged(JobCall.open(spark, data_dir, warehouse_dir, load), "custom_inventory")
 
 
 def run_bronze_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage all ERP feeds twice and report each load's counts and resulting watermark.
 
     The second load takes only changes after the first one's watermark. Changes that arrive behind
     it are passed by; ``bronze_late_row_recovery`` brings those in.
     """
-    warehouse, feeds = Warehouse(spark, warehouse_dir), erp_feeds()
-    for load, seen in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF):
-        load_bronze(warehouse, seen, feeds, load)
+    call, feeds = JobCall.open(spark, data_dir, warehouse_dir, load), erp_feeds()
+    warehouse = call.run(partial(load_bronze, feeds=feeds, strict=True), DOCUMENT_CUTOFF)
     return stage_loads(warehouse, feeds).selectExpr(
-        "try_cast(load_id AS int) AS load_no",
+        f"{load_number()} AS load_no",
         "source_system",
         "source_table",
         "rows_written AS rows_staged",
@@ -93,20 +85,20 @@ def run_bronze_load(
 
 
 def bronze_late_row_recovery(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage the late changes that strict watermark loads passed by, and list them.
 
     Afterwards the stage tables hold every valid change of their feeds exactly once.
     """
-    warehouse, feeds = Warehouse(spark, warehouse_dir), erp_feeds()
-    landing, recovery = Landing(spark, data_dir), Load("recovery", AS_OF)
-    for load, seen in landing.replay(DOCUMENT_CUTOFF):
-        load_bronze(warehouse, seen, feeds, load)
-    load_bronze(warehouse, landing, feeds, recovery, recheck_from=DOCUMENT_CUTOFF)
+    call, feeds = JobCall.open(spark, data_dir, warehouse_dir, load), erp_feeds()
+    for last, seen in call.loads(DOCUMENT_CUTOFF):
+        load_bronze(call.warehouse, seen, feeds, last, strict=True)
+    recovery = Load(f"{last.id}/recovery", last.at)
+    load_bronze(call.warehouse, call.landing, feeds, recovery)
     columns = ["change_id", "natural_key", "last_modified", "extracted_at"]
     return union_all(
-        Stage(warehouse)
+        Stage(call.warehouse)
         .read(feed)
         .where(F.col("load_id") == recovery.id)
         .select(F.lit(feed.name).alias("feed"), *columns)

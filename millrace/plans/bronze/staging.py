@@ -1,7 +1,7 @@
-"""Watermark loads from the landing folder into the stage tables."""
+"""Incremental loads from the landing folder into the stage tables."""
 
+import json
 from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,20 +13,22 @@ from millrace.functions.dates import instant
 from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
+from millrace.operators.frames import constant_rows
 from millrace.operators.latest import without_copies
-from millrace.operators.narrowing import in_range_of
+from millrace.plans.bronze.arrivals import Due, by_arrival, by_watermark, stored_time
 from millrace.session import together
-from millrace.sources.payloads import letter, sender
+from millrace.sources.landing import Landing
+from millrace.sources.payloads import letter, sender, to_payload
 from millrace.sources.records import FeedRows
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
 _LOAD_STATE = """
-    state struct<
+    struct<
         source_system: string, source_table: string, watermark_column: string,
         watermark: timestamp_ntz, load_id: string, loaded_at: timestamp_ntz,
-        rows_written: bigint, rows_rejected: bigint>
+        rows_written: bigint, rows_rejected: bigint, rows_passed_by: bigint>
 """
 
 
@@ -34,6 +36,11 @@ def stage_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"bronze_{feed.name}")
 
 
+def watermark_history(warehouse: Warehouse) -> Table:
+    """One record per load of each feed, with the watermark that it left."""
+    return warehouse.table("watermark_history")
+
+
 class Stage(FeedRows):
     """The staged rows of a warehouse."""
 
@@ -54,6 +61,7 @@ def with_load_metadata(rows: DataFrame, feed: Feed, load: Load) -> DataFrame:
     """A feed's rows in the shape of its stage table."""
     return rows.selectExpr(*feed.types).withColumns(
         {
+            "raw_payload": F.when(F.lit(feed.keeps_payload), to_payload(feed.types)),
             "source_system": sender(feed),
             "natural_key": joined_key(feed.natural_key or feed.record_key),
             "last_modified": F.col(feed.watermark_column),
@@ -73,75 +81,92 @@ def not_yet_staged(changes: DataFrame, table: Table, scratch: Scratch) -> DataFr
 
 def stage_feed(
     warehouse: Warehouse,
-    source: FeedRows,
+    landing: Landing,
     feed: Feed,
     load: Load,
     batch_size: int | None = None,
-    recheck_from: datetime | None = None,
+    strict: bool = False,
 ) -> int:
-    """Stage each change that is later than the feed's watermark once; return their number.
+    """Stage each change that has arrived since the last load once; return their number.
 
     The watermark moves to the greatest change time staged, not to the clock, and is published
     in the same commit as the rows. Rows that break the feed's checks become dead letters.
 
     Args:
         batch_size: take only this many of the earliest changes, and all that tie with the last.
-        recheck_from: also take rows extracted from this time on that the watermark has passed
-            by, which is how late arrivals are recovered.
+        strict: take only changes later than the watermark, and count the new ones that are not.
+            The next load without it brings those in.
     """
-    table = stage_table(warehouse, feed)
-    stored_mark = table.state.get("watermark")
-    watermark = datetime.fromisoformat(stored_mark) if stored_mark else None
-    changed_at = F.col(feed.watermark_column)
-
-    def due() -> DataFrame:
-        if watermark is None:
-            return source.read(feed)
-        is_due = changed_at > instant(watermark)
-        if recheck_from:
-            is_due |= F.col("extracted_at") >= instant(recheck_from)
-        return source.read(feed).where(is_due)
+    table, changed_at = stage_table(warehouse, feed), F.col(feed.watermark_column)
 
-    def prepare(since: Position, scratch: Scratch) -> Draft:
-        arrived = due()
-        valid = arrived.where(passes(feed.checks))
-        if watermark and feed.format == "parquet":
-            # Spark skips no row groups by zone-less times, but it does by ids, which rise as well.
-            valid = in_range_of(valid, arrived, "change_id")
+    def append(due: Due, scratch: Scratch) -> Draft:
+        valid = due.rows.where(passes(feed.checks))
+        if due.may_be_staged:
+            valid = not_yet_staged(valid, table, scratch)
         rows = without_copies(valid)
-        if watermark is None or recheck_from:
-            valid = rows = not_yet_staged(rows, table, scratch)
         if batch_size and (end := batch_end(valid, feed.watermark_column, batch_size)):
             rows = rows.where(changed_at.isNull() | (changed_at <= instant(end)))
-        draft = table.appending(with_load_metadata(rows, feed, load), newest=F.max(changed_at))
-        reached = max(filter(None, [watermark, draft.metrics["newest"]]), default=None)
-        draft.state |= {
+        arrived = F.max(F.least("extracted_at", instant(load.at)))
+        staged = with_load_metadata(rows, feed, load)
+        return table.appending(staged, watermark=F.max(changed_at), arrived=arrived)
+
+    def reject(due: Due) -> int:
+        failing = due.rows.where(fails(feed.checks))
+        letters = [failing.withColumns(letter(feed, feed.checks))] if feed.checks else []
+        return warehouse.dead_letters.file(table.name, letters, load.at)
+
+    def advanced(draft: Draft, name: str) -> dict[str, str | None]:
+        reached = max(filter(None, [stored_time(table, name), draft.metrics[name]]), default=None)
+        return {name: reached.isoformat() if reached else None}
+
+    def prepare(since: Position, scratch: Scratch) -> Draft:
+        due = (by_watermark if strict else by_arrival)(landing, feed, table)
+        steps = [partial(append, due, scratch), partial(reject, due)]
+        draft, rejected = together(warehouse.spark, steps)
+        draft.metrics["rejected"] = rejected
+        draft.state |= advanced(draft, "watermark") | {
             "source_system": feed.source_system,
             "source_table": feed.source_table,
             "watermark_column": feed.watermark_column,
-            "watermark": reached.isoformat() if reached else None,
+            "rows_passed_by": due.passed_by,
         }
+        if not batch_size or draft.part.rows < batch_size:
+            draft.state |= due.progress | advanced(draft, "arrived")
         return draft
 
-    def rejects(since: Position) -> list[DataFrame]:
-        return [due().where(fails(feed.checks)).withColumns(letter(feed, feed.checks))]
-
-    return warehouse.load_table(table, load, prepare, rejects=rejects if feed.checks else None)
+    return warehouse.load_table(table, load, prepare)
 
 
 def load_bronze(
-    warehouse: Warehouse, source: FeedRows, feeds: Sequence[Feed], load: Load, **options
+    warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed], load: Load, **options
 ) -> int:
     """Stage feeds side by side under one load id; ``options`` are those of ``stage_feed``."""
     with warehouse.step("bronze_load", load) as run:
-        steps = (partial(stage_feed, warehouse, source, feed, load, **options) for feed in feeds)
+        steps = (partial(stage_feed, warehouse, landing, feed, load, **options) for feed in feeds)
         run.rows = sum(together(warehouse.spark, steps))
+        _record_watermarks(warehouse, feeds)
         return run.rows
 
 
+def _record_watermarks(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
+    """Add each feed's last load to the watermark history, unless that has it already."""
+    history = watermark_history(warehouse)
+    states = {feed.name: stage_table(warehouse, feed).state for feed in feeds}
+    new = {name: s for name, s in states.items() if history.state.get(name) != s["load_id"]}
+    if not new:
+        return
+    parsed = F.from_json(F.lit(json.dumps(list(new.values()))), f"array<{_LOAD_STATE}>")
+    records = constant_rows(warehouse.spark, {"state": F.explode(parsed)}).select("state.*")
+    draft = history.appending(
+        records.withColumnsRenamed({"watermark": "last_watermark_value", "loaded_at": "updated_at"})
+    )
+    draft.state |= {name: state["load_id"] for name, state in new.items()}
+    history.publish_addition(draft)
+
+
 def stage_loads(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """One row per published load of each feed, with its counts and the watermark it left."""
     tables = [stage_table(warehouse, feed) for feed in feeds]
     folders = [table.commits.path for table in tables if table.exists]
-    states = warehouse.spark.read.schema(_LOAD_STATE).json(folders).select("state.*")
+    states = warehouse.spark.read.schema(f"state {_LOAD_STATE}").json(folders).select("state.*")
     return states.where("load_id IS NOT NULL").distinct()

@@ -1,6 +1,7 @@
 """Jobs that maintain the dimensions and their keys."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,56 +22,53 @@ from millrace.plans.gold.dimensions import (
 from millrace.settings import AS_OF, DIMENSION_CUTOFFS, DOCUMENT_CUTOFF
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
+from millrace.sources.replay import JobCall, load_number
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimension: Dimension
-) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
-    for load, seen in Landing(spark, data_dir).replay(*DIMENSION_CUTOFFS):
-        merge_dimension(warehouse, seen, dimension, load)
+def _replayed(call: JobCall, dimension: Dimension) -> DataFrame:
+    warehouse = call.run(partial(merge_dimension, dimension=dimension), *DIMENSION_CUTOFFS)
     return dimension.table(warehouse).read()
 
 
 def gold_dim_product(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The product dimension after successive loads, with history of name, cost and category."""
-    return _replayed(spark, data_dir, warehouse_dir, DIM_PRODUCT)
+    return _replayed(JobCall.open(spark, data_dir, warehouse_dir, load), DIM_PRODUCT)
 
 
 def gold_dim_customer(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The customer dimension after successive loads, with history of address and region."""
-    return _replayed(spark, data_dir, warehouse_dir, DIM_CUSTOMER)
+    return _replayed(JobCall.open(spark, data_dir, warehouse_dir, load), DIM_CUSTOMER)
 
 
 def gold_dim_vendor(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The vendor dimension after successive loads, with history of name and payment terms."""
-    return _replayed(spark, data_dir, warehouse_dir, DIM_VENDOR)
+    return _replayed(JobCall.open(spark, data_dir, warehouse_dir, load), DIM_VENDOR)
 
 
 def gold_dim_location(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The location dimension after successive loads, with history of name, region and country."""
-    return _replayed(spark, data_dir, warehouse_dir, DIM_LOCATION)
+    return _replayed(JobCall.open(spark, data_dir, warehouse_dir, load), DIM_LOCATION)
 
 
 def gold_dim_currency(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """One row per currency with its newest exchange rate, after two merges."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
-        merge_currencies(warehouse, batch, load, as_of=AS_OF)
-    return currency_table(warehouse).read().drop("quote")
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, batch in call.loads(DOCUMENT_CUTOFF, only_new=True):
+        merge_currencies(call.warehouse, batch, load, as_of=max(load.at, AS_OF))
+    return currency_table(call.warehouse).read().drop("quote")
 
 
 def scd2_classify_changes(
@@ -112,14 +110,13 @@ def extend_key_map(warehouse: Warehouse, source: Records, entity: Entity, load:
 
 
 def surrogate_key_assignment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Give order lines dense, repeatable surrogate keys that later loads leave unchanged.
 
     Each load numbers its new lines in key order from the last key given. Deleted lines keep theirs.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
-        extend_key_map(warehouse, batch, ORDER_LINE, load)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    warehouse = call.run(partial(extend_key_map, entity=ORDER_LINE), DOCUMENT_CUTOFF, only_new=True)
     keys = key_map(warehouse, ORDER_LINE).read()
-    return keys.selectExpr(*ORDER_LINE.key, "surrogate_key", "try_cast(load_id AS int) AS load_no")
+    return keys.selectExpr(*ORDER_LINE.key, "surrogate_key", f"{load_number()} AS load_no")

@@ -12,6 +12,7 @@ from millrace.functions.text import or_unknown
 from millrace.model import CUSTOMER, LOCATION, ORDER, PRODUCT, PURCHASE_LINE, VENDOR, Entity
 from millrace.operators.frames import constant_rows, union_all
 from millrace.operators.keys import with_dense_keys
+from millrace.operators.narrowing import KeySet
 from millrace.operators.versions import open_versions, supersede
 from millrace.plans.silver.orders import rate_quote
 from millrace.settings import (
@@ -57,11 +58,17 @@ class Dimension:
         """The current version of each real member."""
         return versions.where(f"is_current AND {self.key} <> {UNKNOWN_KEY}")
 
-    def current_keys(self, warehouse: Warehouse) -> DataFrame:
+    def current_keys(self, warehouse: Warehouse, only: KeySet | None = None) -> DataFrame:
         """The surrogate key that a new fact row gets for each natural id."""
-        members = self.current(self.table(warehouse).read())
+        members = self.current(self.table(warehouse).read(only=only))
         return members.selectExpr(f"natural_key AS {self.id_column}", self.key)
 
+    def keys_for(self, warehouse: Warehouse, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """At least those ``current_keys`` whose members a batch of fact rows names."""
+        table, named = self.table(warehouse), rows.selectExpr(f"{self.id_column} AS natural_key")
+        only = table.keys_of(named, ["natural_key"], scratch) if table.is_large else None
+        return self.current_keys(warehouse, only)
+
 
 DIM_PRODUCT = Dimension(
     PRODUCT,
@@ -145,16 +152,17 @@ def merge_currencies(
 
     There is no history: a newer quote overwrites the rate. The winning quote is stored with
     the row, so an older one that arrives late does not. Quotes dated from ``as_of`` on, by
-    default the load's time, are not trusted. The table is so small that it is rewritten whole.
+    default the load's time, wait in a table of their own, and count from the first load after
+    their date even if it brings nothing new. The dimension is so small that it is rewritten whole.
     """
-    table, as_of = currency_table(warehouse), as_of or load.at
-    code = F.col("currency_code")
-    is_base = code == BASE_CURRENCY
+    table, waiting = currency_table(warehouse), warehouse.table("gold_future_quotes")
+    code, as_of = F.col("currency_code"), as_of or load.at
+    is_base, is_due = code == BASE_CURRENCY, F.col("quote.ordered_at") < dates.instant(as_of)
     rate = F.when(is_base, 1).otherwise(F.col("quote.exchange_rate"))
     quoted_at = F.when(is_base, dates.instant(as_of)).otherwise(F.col("quote.ordered_at"))
 
     def mentions(entity: Entity, since: Position) -> DataFrame:
-        quotes = [rate_quote(as_of).alias("quote")] if entity is ORDER else []
+        quotes = [rate_quote(dates.END_OF_TIME).alias("quote")] if entity is ORDER else []
         return source.changes(entity, since).where(~is_base).select(code, *quotes)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
@@ -164,13 +172,15 @@ def merge_currencies(
             "quote": F.lit(None).cast(_QUOTE),
         }
         seen = [constant_rows(warehouse.spark, base), *(mentions(e, since) for e in entities)]
-        if table.exists:
-            seen.append(table.read().select(*base))
-        merged = (
-            union_all(seen)
-            .groupBy(code)
-            .agg(F.max("currency_key").alias("currency_key"), F.max("quote").alias("quote"))
-        )
+        if ORDER in entities:
+            _hold_back(mentions(ORDER, since).where(~is_due), waiting)
+        seen += [waiting.read()] if waiting.exists else []
+        seen += [table.read().select(*base)] if table.exists else []
+        newest = F.max(F.when(is_due, F.col("quote"))).alias("quote")
+        per_code = union_all(seen).groupBy(code)
+        merged = per_code.agg(F.max("currency_key").alias("currency_key"), newest)
+        if table.exists and not inputs and merged.subtract(seen[-1]).isEmpty():
+            return table.appending(table.read().limit(0))
         rows = merged.withColumns(
             {
                 "currency_name": F.when(is_base, BASE_CURRENCY_NAME).otherwise(code),
@@ -181,7 +191,15 @@ def merge_currencies(
         keyed = with_dense_keys(rows, "currency_key", table.key, table.last_key, scratch)
         return table.replacing(keyed)
 
-    return warehouse.load_table(table, load, prepare, source.position(*entities))
+    if inputs := source.position(*entities):
+        inputs[waiting.name] = waiting.read().where(is_due).count() if waiting.exists else 0
+    return warehouse.load_table(table, load, prepare, inputs)
+
+
+def _hold_back(quotes: DataFrame, waiting: Table) -> None:
+    new = quotes.subtract(waiting.read()) if waiting.exists else quotes.distinct()
+    if (draft := waiting.appending(new)).part.rows:
+        waiting.publish_addition(draft)
 
 
 def calendar(spark: SparkSession, years: tuple[int, int] = CALENDAR_YEARS) -> DataFrame:
@@ -208,9 +226,13 @@ def calendar_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold_dim_date")
 
 
-def load_calendar(warehouse: Warehouse, load: Load, years: tuple[int, int] = CALENDAR_YEARS) -> int:
-    """Store the calendar, unless it already covers exactly these years."""
+def load_calendar(warehouse: Warehouse, load: Load, years: tuple[int, int] | None = None) -> int:
+    """Store the calendar, unless it already covers exactly these years.
+
+    Without years, a stored calendar keeps its own and a new one gets ``CALENDAR_YEARS``.
+    """
     table = calendar_table(warehouse)
+    years = years or tuple(table.state.get("inputs", {}).values()) or CALENDAR_YEARS
     span = {"first_year": years[0], "last_year": years[1]}
     return warehouse.load_table(
         table, load, lambda *_: table.replacing(calendar(warehouse.spark, years)), span

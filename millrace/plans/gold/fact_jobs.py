@@ -1,6 +1,7 @@
 """Jobs that load, merge and repair single fact tables."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,17 @@ from millrace.plans.gold.facts import (
 from millrace.plans.gold.loading import load_gold, merge_fact, repair_late_members
 from millrace.plans.silver.canonical import Silver, merge_records
 from millrace.settings import DIMENSION_CUTOFFS, DOCUMENT_CUTOFF, UNKNOWN_KEY
-from millrace.sources.landing import FULL_LOAD, Landing
-from millrace.storage.warehouse import Warehouse
+from millrace.sources.replay import JobCall
+from millrace.storage.warehouse import Load, Warehouse
 
 
-def star_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None, fact: Fact) -> Warehouse:
+def star_of(call: JobCall, fact: Fact) -> Warehouse:
     """A warehouse with one fact and its dimensions, loaded straight from all rows of the feeds."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_gold(warehouse, Landing(spark, data_dir), FULL_LOAD, [fact])
-    return warehouse
+    return call.run(partial(load_gold, facts=[fact]))
 
 
-def _loaded(spark: SparkSession, data_dir: str, warehouse_dir: str | None, fact: Fact) -> DataFrame:
-    return fact.table(star_of(spark, data_dir, warehouse_dir, fact)).read()
+def _loaded(call: JobCall, fact: Fact) -> DataFrame:
+    return fact.table(star_of(call, fact)).read()
 
 
 def _references(fact: Fact) -> list[str]:
@@ -50,14 +49,14 @@ def _references(fact: Fact) -> list[str]:
 
 
 def gold_fact_sales_header(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The sales fact at order grain, keyed to the current customers and locations.
 
     Each order stands as one line of one unit of the unknown product. Orders without a date or with
     a negative total are rejected.
     """
-    return _loaded(spark, data_dir, warehouse_dir, SALES_HEADER).selectExpr(
+    return _loaded(JobCall.open(spark, data_dir, warehouse_dir, load), SALES_HEADER).selectExpr(
         *SALES_HEADER.grain,
         "order_line_number",
         "date_key",
@@ -74,14 +73,14 @@ def gold_fact_sales_header(
 
 
 def gold_fact_sales_line(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The sales fact at order-line grain; date, customer and currency come from the order.
 
     Lines without a dated live order, or with a negative quantity, price or amount, are rejected. An
     id that names no member gets the key -1, and the line stays.
     """
-    return _loaded(spark, data_dir, warehouse_dir, SALES).selectExpr(
+    return _loaded(JobCall.open(spark, data_dir, warehouse_dir, load), SALES).selectExpr(
         *SALES.grain,
         "date_key",
         "order_date",
@@ -97,25 +96,25 @@ def gold_fact_sales_line(
 
 
 def gold_fact_inventory(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The inventory fact: closing stock and its value per product, warehouse and day.
 
     The closing stock is the day's last reading. A day without a reading has no row.
     """
-    return _loaded(spark, data_dir, warehouse_dir, STOCK).selectExpr(
+    return _loaded(JobCall.open(spark, data_dir, warehouse_dir, load), STOCK).selectExpr(
         *POSITION, "date_key", *_references(STOCK), *STOCK_MEASURES, "inventory_value"
     )
 
 
 def gold_fact_procurement(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The procurement fact at purchase-line grain, keyed to vendors and products.
 
     Lines without a date or with a negative quantity are rejected.
     """
-    return _loaded(spark, data_dir, warehouse_dir, PROCUREMENT).selectExpr(
+    return _loaded(JobCall.open(spark, data_dir, warehouse_dir, load), PROCUREMENT).selectExpr(
         *PROCUREMENT.grain,
         "date_key",
         "po_date",
@@ -130,14 +129,14 @@ def gold_fact_procurement(
 
 
 def gold_fact_shipment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The shipment fact at line grain, priced from the order line that each line serves.
 
     Lines without a date or with a negative quantity are rejected. One whose order or order line is
     missing stays, without a customer or a price.
     """
-    return _loaded(spark, data_dir, warehouse_dir, SHIPMENTS).selectExpr(
+    return _loaded(JobCall.open(spark, data_dir, warehouse_dir, load), SHIPMENTS).selectExpr(
         *SHIPMENTS.grain,
         "date_key",
         "ship_date",
@@ -152,21 +151,22 @@ def gold_fact_shipment(
 
 
 def fact_incremental_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Merge a new batch into the stored order fact and report what became of every order.
 
     The batch passes through the canonical orders, which remember deletions and change times.
     So a late older row changes nothing, and only the orders that did change are rebuilt.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    fact = replace(ORDER_BOOK, name="order_totals", dimensions=[])
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    warehouse, fact = call.warehouse, replace(ORDER_BOOK, name="order_totals", dimensions=[])
     values = ["date_key", "customer_id", "total_amount", "order_status"]
-    snapshots = []
-    for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
+    for load, batch in call.loads(DOCUMENT_CUTOFF, only_new=True):
+        before = fact.table(warehouse)
         merge_records(warehouse, batch, ORDER, load)
         merge_fact(warehouse, Silver(warehouse), fact, load)
-        snapshots.append(fact.table(warehouse).read().select(*fact.grain, *values, fact.key))
+    after = fact.table(warehouse).read().select(*fact.grain, *values, fact.key)
+    snapshots = before.read().select(after.columns) if before.exists else after.limit(0), after
     change = F.col("change_type")
     action = (
         F.when(change == "new", "insert")
@@ -181,20 +181,21 @@ def fact_incremental_merge(
 
 
 def late_dimension_repair(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Load orders while the customer dimension lags, let it catch up, and re-key the orders.
 
     The result lists the orders that had to wait, whether or not their customer came.
     """
-    warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
-    (early, lagging), (late, complete) = landing.replay(DIMENSION_CUTOFFS[0])
-    merge_dimension(warehouse, lagging, DIM_CUSTOMER, early)
-    merge_fact(warehouse, landing, ORDER_BOOK, early)
-    merge_dimension(warehouse, complete, DIM_CUSTOMER, late)
-    repair_late_members(warehouse, ORDER_BOOK, DIM_CUSTOMER, late)
-
-    came_late = (F.col("valid_from") > instant(early.at)) | (F.col("customer_key") == UNKNOWN_KEY)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    warehouse = call.warehouse
+    for load, seen in call.loads(DIMENSION_CUTOFFS[0]):
+        merge_dimension(warehouse, seen, DIM_CUSTOMER, load)
+        merge_fact(warehouse, call.landing, ORDER_BOOK, load)
+        repair_late_members(warehouse, ORDER_BOOK, load)
+
+    is_newer = F.col("valid_from") > instant(DIMENSION_CUTOFFS[0])
+    came_late = is_newer | (F.col("customer_key") == UNKNOWN_KEY)
     latecomers = DIM_CUSTOMER.table(warehouse).read().where(came_late)
     orders = ORDER_BOOK.table(warehouse).read().where("customer_id IS NOT NULL")
     return lookup(orders, latecomers, ["customer_key"], "inner").selectExpr(

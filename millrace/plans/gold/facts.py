@@ -43,6 +43,7 @@ class Fact:
             on records that agree with it in them. An incremental load rebuilds by scope.
         checks: conditions by name; a row that breaks one is rejected.
         priced: whether it refers to the currency dimension.
+        quantity: the column that counts its goods.
     """
 
     name: str
@@ -55,16 +56,25 @@ class Fact:
     checks: dict[str, str]
     dimensions: list[Dimension]
     priced: bool = True
+    quantity: str = "quantity_ordered"
 
     def table(self, warehouse: Warehouse) -> Table:
-        name = f"gold_fact_{self.name}"
-        return warehouse.table(name, self.grain, partition_by="month_key", surrogate_key=self.key)
+        """Within a month, rows are in the order in which incremental loads look for them."""
+        order = self.date if self.date in self.scope else self.entities[-1].number_column
+        layout = {"partition_by": "month_key", "cluster_by": order, "surrogate_key": self.key}
+        return warehouse.table(f"gold_fact_{self.name}", self.grain, **layout)
 
     def rows(self, source: Records) -> DataFrame:
         """The rows that a load from the source would store, before any keys are added."""
         built = self.build(*(source.live(entity) for entity in self.entities))
         return built.where(passes(self.checks))
 
+    def unpriced_rows(self, source: Records) -> DataFrame:
+        """The same rows, without the joins that price a shipment line but never add or drop one."""
+        if self.entities[0] is SHIPMENT:
+            return source.live(SHIPMENT).where(passes(self.checks))
+        return self.rows(source)
+
 
 def line_measures(lines: DataFrame) -> DataFrame:
     """Order lines under the column names of the sales fact."""
@@ -198,6 +208,7 @@ STOCK = Fact(
     checks={"missing_position": not_null(POSITION), "missing_date": "snapshot_date IS NOT NULL"},
     dimensions=[DIM_PRODUCT, DIM_LOCATION],
     priced=False,
+    quantity="quantity_on_hand",
 )
 
 PROCUREMENT = Fact(
@@ -225,6 +236,7 @@ SHIPMENTS = Fact(
     scope=ORDER.key,
     checks={"missing_date": "ship_date IS NOT NULL", "negative_quantity": "quantity_shipped >= 0"},
     dimensions=[DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION],
+    quantity="quantity_shipped",
 )
 
 STAR = (SALES, PROCUREMENT, SHIPMENTS, STOCK)

@@ -18,7 +18,6 @@ from millrace.operators.versions import compare_snapshots
 from millrace.plans.gold.dimensions import (
     DIMENSIONS,
     PRICED_ENTITIES,
-    Dimension,
     currency_table,
     load_calendar,
     merge_currencies,
@@ -28,7 +27,7 @@ from millrace.plans.gold.facts import STAR, Fact
 from millrace.session import together
 from millrace.settings import UNKNOWN_KEY
 from millrace.sources.payloads import to_payload
-from millrace.sources.records import Records
+from millrace.sources.records import REBUILDS, Records
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import REJECTION, REMOVED, Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -40,17 +39,18 @@ def merge_fact(warehouse: Warehouse, source: Records, fact: Fact, load: Load) ->
     Only differences are written. A row keeps its surrogate key for life, and its key to a
     dimension for as long as it names the same member. Rejected rows become dead letters.
     """
-    table = fact.table(warehouse)
+    table, inputs = fact.table(warehouse), source.position(*fact.entities)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        touched = _touched_scopes(table, source, fact, since, scratch).keep if since else None
+        resumes = since and inputs and since.get(REBUILDS) == inputs.get(REBUILDS)
+        touched = _touched_scopes(table, source, fact, since, scratch) if resumes else None
         built = fact.build(*(source.live(entity, only=touched) for entity in fact.entities))
-        rows = _judged(_with_dimension_keys(warehouse, built, fact), fact, load)
         if table.exists:
-            stored = table.read(only=touched)
-            accepted, rejected = rows.where(F.isnull(REJECTION)), rows.where(F.isnotnull(REJECTION))
-            rows = union_all([_differences(stored, accepted, fact, built.columns), rejected])
-        keyed = with_unique_keys(_by_month(rows), fact.key, table.last_key)
+            rows = _revised(warehouse, table.read(only=touched), built, fact, load, scratch)
+        else:
+            members = [dimension.current_keys(warehouse) for dimension in fact.dimensions]
+            rows = _judged(_with_dimension_keys(warehouse, built, fact, members), fact, load)
+        keyed = with_unique_keys(table.clustered(rows), fact.key, table.last_key)
         draft = table.upserting(keyed, rejected=F.count(REJECTION))
         if draft.metrics["rejected"]:
             letters = table.set_aside(draft).select(
@@ -64,7 +64,14 @@ def merge_fact(warehouse: Warehouse, source: Records, fact: Fact, load: Load) ->
         return draft
 
     rejects = partial(source.rejects, fact.entities[0])
-    return warehouse.load_table(table, load, prepare, source.position(*fact.entities), rejects)
+    # A first load sees every member there is, which leaves nothing to repair.
+    members_seen = {} if table.exists else _member_position(warehouse, fact)
+    return warehouse.load_table(table, load, prepare, inputs | members_seen, rejects)
+
+
+def _member_position(warehouse: Warehouse, fact: Fact) -> Position:
+    tables = [dimension.table(warehouse) for dimension in fact.dimensions]
+    return {table.name: table.last_change for table in tables}
 
 
 def _touched_scopes(
@@ -76,13 +83,34 @@ def _touched_scopes(
     if not set(fact.scope) <= set(own_key):
         moved = changed[0].select(own_key)
         changed.append(table.read_near(moved, own_key, scratch).join(moved, own_key, "left_semi"))
-    return KeySet.of(union_all(rows.select(fact.scope) for rows in changed), fact.scope, scratch)
+    scopes = union_all(rows.select(fact.scope) for rows in changed)
+    return table.keys_of(scopes, fact.scope, scratch)
 
 
-def _with_dimension_keys(warehouse: Warehouse, rows: DataFrame, fact: Fact) -> DataFrame:
+def _revised(
+    warehouse: Warehouse,
+    stored: DataFrame,
+    built: DataFrame,
+    fact: Fact,
+    load: Load,
+    scratch: Scratch,
+) -> DataFrame:
+    """How a rebuilt part of a fact differs from what is stored, and its rejected rows."""
+    if any(dimension.table(warehouse).is_large for dimension in fact.dimensions):
+        built = scratch.pin(built).rows
+    members = [dimension.keys_for(warehouse, built, scratch) for dimension in fact.dimensions]
+    judged = _judged(_with_dimension_keys(warehouse, built, fact, members), fact, load)
+    rows = scratch.pin(judged).rows
+    accepted, rejected = rows.where(F.isnull(REJECTION)), rows.where(F.isnotnull(REJECTION))
+    return union_all([_differences(stored, accepted, fact, built.columns), rejected])
+
+
+def _with_dimension_keys(
+    warehouse: Warehouse, rows: DataFrame, fact: Fact, members: Sequence[DataFrame]
+) -> DataFrame:
     keys = [dimension.key for dimension in fact.dimensions]
-    for dimension in fact.dimensions:
-        rows = lookup(rows, dimension.current_keys(warehouse), [dimension.id_column])
+    for dimension, current_keys in zip(fact.dimensions, members):
+        rows = lookup(rows, current_keys, [dimension.id_column])
     if fact.priced:
         currencies = currency_table(warehouse).read().select("currency_code", "currency_key")
         rows = lookup(rows, currencies, ["currency_code"])
@@ -98,11 +126,6 @@ def _judged(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
     return judged.withColumns({"month_key": month_key, "first_load_id": F.lit(load.id)})
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month into few files that are sorted by day. Spark splits a large month."""
-    return rows.hint("rebalance", "month_key").sortWithinPartitions("month_key", "date_key")
-
-
 def _differences(
     stored: DataFrame, rebuilt: DataFrame, fact: Fact, compared: Sequence[str]
 ) -> DataFrame:
@@ -126,18 +149,32 @@ def _differences(
     )
 
 
-def repair_late_members(warehouse: Warehouse, fact: Fact, dimension: Dimension, load: Load) -> int:
-    """Point rows at members that have arrived since they were loaded; no other row is written."""
+def repair_late_members(warehouse: Warehouse, fact: Fact, load: Load) -> int:
+    """Point rows at members that have arrived since they were loaded; no other row is written.
+
+    The fact is only searched for the ids of members that are new since the last repair.
+    """
     table = fact.table(warehouse)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        waiting = table.read().where(F.col(dimension.key) == UNKNOWN_KEY)
-        members = dimension.current_keys(warehouse)
-        repaired = lookup(waiting.drop(dimension.key), members, [dimension.id_column], "inner")
-        return table.upserting(_by_month(repaired.select(waiting.columns)))
-
-    repair = Load(f"{load.id}/repair-{dimension.entity.name}", load.at)
-    return warehouse.load_table(table, repair, prepare)
+        newcomers, waiting = {}, [table.read().limit(0)]
+        for dimension in fact.dimensions:
+            versions, named = dimension.table(warehouse), [dimension.id_column]
+            firsts = versions.read(since.get(versions.name, 0)).where("version_number = 1")
+            ids = table.keys_of(firsts.selectExpr(f"natural_key AS {named[0]}"), named, scratch)
+            if ids.size:
+                newcomers[dimension.key] = dimension
+                waiting.append(table.read(only=ids).where(F.col(dimension.key) == UNKNOWN_KEY))
+        rows = found = scratch.pin(union_all(waiting).distinct()).rows
+        for key, dimension in newcomers.items():
+            members = dimension.keys_for(warehouse, found, scratch).withColumnRenamed(key, "_found")
+            repaired = F.coalesce(F.nullif(key, F.lit(UNKNOWN_KEY)), "_found", key)
+            rows = lookup(rows, members, [dimension.id_column]).withColumn(key, repaired)
+            rows = rows.drop("_found")
+        return table.upserting(table.clustered(rows))
+
+    repair = Load(f"{load.id}/repair", load.at)
+    return warehouse.load_table(table, repair, prepare, _member_position(warehouse, fact))
 
 
 def entities_behind(facts: Sequence[Fact]) -> list[Entity]:
@@ -147,9 +184,27 @@ def entities_behind(facts: Sequence[Fact]) -> list[Entity]:
 
 
 def load_gold(
-    warehouse: Warehouse, source: Records, load: Load, facts: Sequence[Fact] = STAR
+    warehouse: Warehouse,
+    source: Records,
+    load: Load,
+    facts: Sequence[Fact] = STAR,
+    years: tuple[int, int] | None = None,
+    repair: bool = True,
 ) -> int:
-    """Load the dimensions that the facts refer to, then the facts; return the rows written."""
+    """Load the dimensions that the facts refer to, then the facts; return the rows written.
+
+    Args:
+        years: the first and last year of the calendar, as for ``load_calendar``.
+        repair: give stored rows with an unknown member its key, if it has arrived now.
+    """
+
+    def load_fact(fact: Fact) -> int:
+        was_stored = fact.table(warehouse).exists
+        written = merge_fact(warehouse, source, fact, load)
+        if repair and was_stored:
+            written += repair_late_members(warehouse, fact, load)
+        return written
+
     entities = entities_behind(facts)
     steps = [
         partial(merge_dimension, warehouse, source, dimension, load)
@@ -159,9 +214,8 @@ def load_gold(
     if any(fact.priced for fact in facts):
         priced = [entity for entity in PRICED_ENTITIES if entity in entities]
         steps.append(partial(merge_currencies, warehouse, source, load, priced))
-    steps.append(partial(load_calendar, warehouse, load))
+    steps.append(partial(load_calendar, warehouse, load, years))
     with warehouse.step("gold_load", load) as run:
         run.rows = sum(together(warehouse.spark, steps))
-        merges = (partial(merge_fact, warehouse, source, fact, load) for fact in facts)
-        run.rows += sum(together(warehouse.spark, merges))
+        run.rows += sum(together(warehouse.spark, (partial(load_fact, fact) for fact in facts)))
         return run.rows

@@ -12,8 +12,7 @@ from millrace.model import INVOICE, ORDER
 from millrace.operators.frames import constant_rows, union_all
 from millrace.plans.bronze.staging import Stage, stage_feed, stage_table
 from millrace.plans.silver.canonical import merge_records, silver_table
-from millrace.sources.landing import FULL_LOAD, Landing
-from millrace.sources.records import FeedRows
+from millrace.sources.landing import Landing
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Warehouse
 
@@ -44,7 +43,7 @@ class Step(NamedTuple):
     current: str
 
 
-def document_steps(warehouse: Warehouse, source: FeedRows, load: Load) -> list[Step]:
+def document_steps(warehouse: Warehouse, source: Landing, load: Load) -> list[Step]:
     """Stage the order and invoice feeds one by one, then merge their canonical tables."""
     staging = [
         Step(
@@ -67,7 +66,7 @@ def document_steps(warehouse: Warehouse, source: FeedRows, load: Load) -> list[S
     return staging + merging
 
 
-def _attempt(number: int, warehouse: Warehouse, source: FeedRows, load: Load) -> list[DataFrame]:
+def _attempt(number: int, warehouse: Warehouse, source: Landing, load: Load) -> list[DataFrame]:
     """Run steps up to a planned stop. Each gives its outcome and a snapshot of its table."""
     tallies = []
     for step in document_steps(warehouse, source, load):
@@ -98,9 +97,9 @@ def restart_failed_load(
 
     The restart shares nothing with the first attempt but the load id and the stored state.
     """
-    landing = Landing(spark, data_dir)
+    landing, load = Landing(spark, data_dir), Load()
     stopping = StoppingWarehouse(spark, warehouse_dir, stop_in)
-    tallies = _attempt(1, stopping, landing, FULL_LOAD)
-    tallies += _attempt(2, Warehouse(spark, stopping.root), landing, FULL_LOAD)
+    tallies = _attempt(1, stopping, landing, load)
+    tallies += _attempt(2, Warehouse(spark, stopping.root), landing, load)
     per_step = union_all(tallies).groupBy("attempt", "step", "status")
     return per_step.agg(F.sum("added").alias("rows_added"), F.sum("visible").alias("rows_visible"))

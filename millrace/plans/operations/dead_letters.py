@@ -16,8 +16,8 @@ from millrace.operators.latest import without_copies
 from millrace.plans.bronze.staging import not_yet_staged, stage_table, with_load_metadata
 from millrace.session import together
 from millrace.settings import MAX_RETRIES
-from millrace.sources.landing import FULL_LOAD, Landing
 from millrace.sources.payloads import from_payload, object_fields
+from millrace.sources.replay import JobCall
 from millrace.storage.scratch import Scratch
 from millrace.storage.warehouse import Load, Warehouse
 
@@ -54,16 +54,18 @@ def count_retry(warehouse: Warehouse, load: Load, max_retries: int = MAX_RETRIES
 
 
 def retry_dead_letters(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Make one retry pass over the delivered dead letters.
 
     A letter that has used up its retries is closed as abandoned, so the open ones stay worth a
     look.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.dead_letters.adopt(Landing(spark, data_dir).table("dead_letter"))
-    return count_retry(warehouse, FULL_LOAD).select(
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, seen in call.loads():
+        call.warehouse.dead_letters.adopt(seen.table("dead_letter"))
+        letters = count_retry(call.warehouse, load)
+    return letters.select(
         "dead_letter_id",
         "source_system",
         "source_table",
@@ -160,13 +162,15 @@ def replay_letters(
 
 
 def dead_letter_replay(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Send the usable payloads of the delivered dead letters back to staging.
 
     Each open letter ends as 'no_payload', 'unknown_source', 'malformed' (no complete JSON object),
     'invalid' (no key or no real change time) or 'replayed'.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.dead_letters.adopt(Landing(spark, data_dir).table("dead_letter"))
-    return replay_letters(warehouse, FULL_LOAD)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, seen in call.loads():
+        call.warehouse.dead_letters.adopt(seen.table("dead_letter"))
+        outcomes = replay_letters(call.warehouse, load)
+    return outcomes

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import boundaries_between, instant
 from millrace.operators.latest import last_per
 from millrace.operators.percentiles import exact_percentiles
-from millrace.settings import AS_OF
-from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.settings import AS_OF, SLOW_MS, SLOW_WINDOW_DAYS
+from millrace.sources.landing import Landing
+from millrace.sources.replay import JobCall
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Load, Warehouse
@@ -34,7 +35,8 @@ def _runs(log: DataFrame) -> DataFrame:
     return last_per(log, ["job_id"], _RECORD_ORDER)
 
 
-def _successes(log: DataFrame) -> DataFrame:
+def successes(log: DataFrame) -> DataFrame:
+    """The runs whose last record is a success with an end, and their durations."""
     return _timed(_runs(log).where("status = 'Success' AND end_time IS NOT NULL"))
 
 
@@ -66,7 +68,7 @@ def daily_statistics(log: DataFrame, scratch: Scratch) -> DataFrame:
     """Durations, exact percentiles and rows of the successful runs per job and day."""
     day, duration = ["job_name", "run_date"], F.col("duration_ms")
     histogram = (
-        _successes(log)
+        successes(log)
         .groupBy("job_name", F.to_date("start_time").alias("run_date"), duration)
         .agg(F.count("*").alias("frequency"), F.sum("rows_processed").alias("processed"))
     )
@@ -84,9 +86,13 @@ def daily_statistics(log: DataFrame, scratch: Scratch) -> DataFrame:
     return exact_percentiles(scratch.pin(histogram).rows, day, "duration_ms", percents, totals)
 
 
+def statistics_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("job_statistics", ["job_name", "run_date"])
+
+
 def update_statistics(warehouse: Warehouse, log: DataFrame, load: Load) -> Table:
     """Upsert the statistics of the days that the log covers; older days stay as they are."""
-    table = warehouse.table("job_statistics", ["job_name", "run_date"])
+    table = statistics_table(warehouse)
     warehouse.load_table(
         table, load, lambda since, scratch: table.upserting(daily_statistics(log, scratch))
     )
@@ -94,11 +100,13 @@ def update_statistics(warehouse: Warehouse, log: DataFrame, load: Load) -> Table
 
 
 def job_stats_daily(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Fill the daily performance table: durations, percentiles and rows per job and day."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return update_statistics(warehouse, _job_log(spark, data_dir), FULL_LOAD).read()
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, seen in call.loads():
+        table = update_statistics(call.warehouse, seen.table("job_log"), load)
+    return table.read()
 
 
 def success_rates(log: DataFrame) -> DataFrame:
@@ -131,7 +139,7 @@ def job_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slow_jobs(
-    log: DataFrame, as_of: datetime, days: int = 7, threshold_ms: int = 5000
+    log: DataFrame, as_of: datetime, days: int = SLOW_WINDOW_DAYS, threshold_ms: int = SLOW_MS
 ) -> DataFrame:
     """The jobs whose recent successes took longer than the threshold on average, slowest first."""
     duration = F.col("duration_ms")
@@ -161,7 +169,7 @@ def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Duration percentiles per job, from mergeable summaries with a rank error of 1 / accuracy."""
     ranks = F.percentile_approx("duration_ms", [percent / 100 for percent in PERCENTS], accuracy)
     return (
-        _successes(log)
+        successes(log)
         .groupBy("job_name")
         .agg(
             F.count("*").alias("run_count"),
@@ -191,7 +199,7 @@ def duration_model(log: DataFrame, recent_from: datetime) -> DataFrame:
     recent_runs = F.count_if(~trains)
     expected = recent_runs * base + slope * F.sum(F.when(~trains, rows))
     return (
-        _successes(log)
+        successes(log)
         .groupBy("job_name")
         .agg(
             F.count(x).alias("training_runs"),

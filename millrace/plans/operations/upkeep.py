@@ -1,29 +1,95 @@
 """Daily care of a loaded warehouse, and the reports that say whether it is well."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace import settings
+from millrace.config.feeds import Feed, all_feeds
 from millrace.operators.frames import union_all
 from millrace.operators.versions import audit_intervals
 from millrace.plans.gold.dimensions import DIMENSIONS, calendar_table
 from millrace.plans.gold.facts import FACTS, SALES, STAR
 from millrace.plans.gold.loading import repair_late_members
 from millrace.plans.operations.dead_letters import count_retry, replay_letters
-from millrace.plans.operations.runs import slow_jobs, success_rates, update_statistics
-from millrace.plans.operations.watermarks import published_watermarks, purge_watermarks, staleness
+from millrace.plans.operations.runs import (
+    slow_jobs,
+    statistics_table,
+    success_rates,
+    update_statistics,
+)
+from millrace.plans.operations.watermarks import feed_staleness, purge_watermarks
 from millrace.plans.quality.constraints import constraint_violations
 from millrace.plans.quality.reconciliation import reconciled_layers
 from millrace.plans.quality.references import data_gaps, star_references
 from millrace.plans.silver.canonical import Silver
-from millrace.settings import UNKNOWN_KEY
+from millrace.session import together
 from millrace.storage.scratch import Scratch
 from millrace.storage.warehouse import Load, Warehouse
 
 
-def maintain(warehouse: Warehouse, load: Load, compact: bool = False) -> None:
-    """Work off dead letters, re-key waiting facts, and update statistics and watermark history.
+@dataclass(frozen=True)
+class Thresholds:
+    """What counts as a problem, and how long things are kept and tried.
+
+    Attributes:
+        slow_ms: a job is slow if its successes of the last ``window_days`` average more.
+        stale_hours: a feed is stale if its last load is more clock hours ago.
+        retention_days: older watermark records are removed.
+        max_retries: an open dead letter is abandoned after so many.
+    """
+
+    slow_ms: int = settings.SLOW_MS
+    window_days: int = settings.SLOW_WINDOW_DAYS
+    stale_hours: int = settings.STALE_HOURS
+    retention_days: int = settings.WATERMARK_RETENTION_DAYS
+    max_retries: int = settings.MAX_RETRIES
+
+
+def upkeep_pass(
+    warehouse: Warehouse,
+    log: DataFrame,
+    feeds: Sequence[Feed],
+    load: Load,
+    limits: Thresholds = Thresholds(),
+) -> dict[str, int]:
+    """Check health, purge watermarks and retry dead letters as of the load's time.
+
+    Every slow job and stale feed is stored in ``report_slow_jobs`` and ``report_stale_feeds``.
+    Returns how many items each task found.
+    """
+
+    def report(task: str, rows: DataFrame) -> dict[str, int]:
+        return {task: warehouse.store(f"report_{task}", rows, load).count()}
+
+    def purge() -> dict[str, int]:
+        return {"watermarks_deleted": purge_watermarks(warehouse, load, limits.retention_days)}
+
+    def retry() -> dict[str, int]:
+        counts = (0, 0)
+        if warehouse.dead_letters.table().exists:
+            letters = count_retry(warehouse, load, limits.max_retries)
+            counts = letters.agg(F.count_if("retried"), F.count_if("abandoned")).first()
+        return dict(zip(["letters_retried", "letters_abandoned"], counts))
+
+    with warehouse.step("upkeep", load) as run:
+        slow = slow_jobs(log, load.at, limits.window_days, limits.slow_ms)
+        aged = feed_staleness(warehouse, feeds, load.at, limits.stale_hours)
+        reports = {"slow_jobs": slow, "stale_feeds": aged.where("status = 'STALE'")}
+        tasks = [*(partial(report, *named) for named in reports.items()), purge, retry]
+        found = {task: n for done in together(warehouse.spark, tasks) for task, n in done.items()}
+        run.rows = sum(found.values())
+        return found
+
+
+def maintain(
+    warehouse: Warehouse, load: Load, limits: Thresholds = Thresholds(), compact: bool = False
+) -> dict[str, int]:
+    """Replay dead letters, re-key waiting facts, update statistics, and make an ``upkeep_pass``.
 
     Run it between loads, not beside one. With ``compact``, every table is also rewritten as
     one folder, which costs a full pass but spares readers the overrides.
@@ -31,16 +97,23 @@ def maintain(warehouse: Warehouse, load: Load, compact: bool = False) -> None:
     with warehouse.step("maintenance", load):
         if warehouse.dead_letters.table().exists:
             replay_letters(warehouse, load)
-            count_retry(warehouse, load)
         for fact in FACTS.values():
             if fact.table(warehouse).exists:
-                for dimension in fact.dimensions:
-                    repair_late_members(warehouse, fact, dimension, load)
-        update_statistics(warehouse, warehouse.run_log.read(), load)
-        purge_watermarks(warehouse, published_watermarks(warehouse), load)
+                repair_late_members(warehouse, fact, load)
+        update_statistics(warehouse, warehouse.run_log.read(_first_open_day(warehouse)), load)
+        recent = warehouse.run_log.read(load.at.date() - timedelta(limits.window_days))
+        found = upkeep_pass(warehouse, recent, list(all_feeds().values()), load, limits)
         if compact:
             for table in warehouse.tables():
                 table.compact()
+        return found
+
+
+def _first_open_day(warehouse: Warehouse) -> date:
+    """The day before the last one with statistics, as its runs may have been going on then."""
+    table = statistics_table(warehouse)
+    last = table.read().agg(F.max("run_date")).first()[0] if table.exists else None
+    return last - timedelta(1) if last else date.min
 
 
 def unsound_members(warehouse: Warehouse) -> DataFrame:
@@ -49,29 +122,33 @@ def unsound_members(warehouse: Warehouse) -> DataFrame:
         dimension.table(warehouse)
         .read()
         .withColumns({"dimension": F.lit(dimension.entity.name), "key": F.col(dimension.key)})
-        .where(F.col("key") != UNKNOWN_KEY)
+        .where(F.col("key") != settings.UNKNOWN_KEY)
         for dimension in DIMENSIONS
     )
     audit = audit_intervals(versions, ["natural_key", "dimension"], "key", Scratch(warehouse.spark))
     return audit.where("NOT is_sound")
 
 
-def health_reports(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
-    """The diagnostics by title, on the stored tables and the run log of a fully loaded star."""
+def health_reports(
+    warehouse: Warehouse, as_of: datetime, limits: Thresholds = Thresholds()
+) -> dict[str, DataFrame]:
+    """The diagnostics by name, on the stored tables and the run log of a fully loaded star."""
     log, letters = warehouse.run_log.read(), warehouse.dead_letters.read()
     days = {
         f"fact_{fact.name}": fact.table(warehouse).read().withColumnRenamed(fact.date, "full_date")
         for fact in STAR
     }
     layers = reconciled_layers(Silver(warehouse), SALES.table(warehouse).read())
+    feeds = list(all_feeds().values())
     return {
-        "Watermarks": staleness(published_watermarks(warehouse), as_of),
-        "Slow jobs": slow_jobs(log, as_of),
-        "Weeks below the success target": success_rates(log).where("NOT meets_target"),
-        "Open dead letters": letters.where("resolved_at IS NULL").groupBy("step").count(),
-        "Calendar gaps": data_gaps(calendar_table(warehouse).read(), days),
-        "Broken constraints": constraint_violations(warehouse).where("violations > 0"),
-        "Foreign keys": star_references(warehouse),
-        "Unsound dimension members": unsound_members(warehouse),
-        "Days with orders missing from gold": layers.where("missing_orders > 0"),
+        "watermarks": feed_staleness(warehouse, feeds, as_of, limits.stale_hours),
+        "slow_jobs": slow_jobs(log, as_of, limits.window_days, limits.slow_ms),
+        "weeks_below_success_target": success_rates(log).where("NOT meets_target"),
+        "open_dead_letters": letters.where("resolved_at IS NULL").groupBy("step").count(),
+        "calendar_gaps": data_gaps(calendar_table(warehouse).read(), days),
+        "broken_constraints": constraint_violations(warehouse).where("violations > 0"),
+        "foreign_keys": star_references(warehouse),
+        "unresolved_keys": star_references(warehouse, real_members=True).where("orphan_rows > 0"),
+        "unsound_members": unsound_members(warehouse),
+        "days_with_missing_orders": layers.where("missing_orders > 0"),
     }

@@ -1,20 +1,21 @@
 """How current the sources are, and retention of watermark records."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.config.feeds import all_feeds
+from millrace.config.feeds import Feed
 from millrace.functions.conditions import is_true
 from millrace.functions.dates import boundaries_between, instant, whole_seconds
+from millrace.operators.frames import constant_rows, union_all
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
-from millrace.plans.bronze.staging import stage_loads
-from millrace.settings import WATERMARK_RETENTION_DAYS
+from millrace.plans.bronze.staging import watermark_history
+from millrace.settings import STALE_HOURS, WATERMARK_RETENTION_DAYS
 from millrace.sources.landing import Landing
 from millrace.storage.scratch import Scratch
-from millrace.storage.table import Table
 from millrace.storage.warehouse import Load, Warehouse
 
 SOURCE = ["source_system", "source_table"]
@@ -36,14 +37,9 @@ def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def published_watermarks(warehouse: Warehouse) -> DataFrame:
-    """One record per load of each stage table, with the watermark that it left."""
-    return stage_loads(warehouse, list(all_feeds().values())).selectExpr(
-        *SOURCE, "watermark_column", "watermark AS last_watermark_value", "loaded_at AS updated_at"
-    )
-
-
-def staleness(watermarks: DataFrame, as_of: datetime, threshold_hours: int = 24) -> DataFrame:
+def staleness(
+    watermarks: DataFrame, as_of: datetime, threshold_hours: int = STALE_HOURS
+) -> DataFrame:
     """Each source's newest watermark record with its age in clock hours, oldest first.
 
     A source that was never updated is stale too.
@@ -55,18 +51,34 @@ def staleness(watermarks: DataFrame, as_of: datetime, threshold_hours: int = 24)
     return aged.orderBy("updated_at", *SOURCE)
 
 
-def watermark_history(warehouse: Warehouse) -> Table:
-    return warehouse.table("watermark_history")
+def feed_staleness(
+    warehouse: Warehouse, feeds: Sequence[Feed], as_of: datetime, threshold_hours: int = STALE_HOURS
+) -> DataFrame:
+    """The ``staleness`` of the stored history, in which a feed without any record is stale.
+
+    ``is_in_future`` marks a watermark ahead of the clock, behind which strict loads stage nothing.
+    """
+    history = watermark_history(warehouse)
+    sources = (
+        F.struct(*(F.lit(getattr(feed, name)).cast("string").alias(name) for name in SOURCE))
+        for feed in feeds
+    )
+    never = dict.fromkeys(["updated_at", "last_watermark_value"], F.lit(None).cast("timestamp_ntz"))
+    expected = constant_rows(warehouse.spark, {}).select(F.inline(F.array(*sources)))
+    records = [expected.withColumns(never), *([history.read()] if history.exists else [])]
+    aged = staleness(union_all(records), as_of, threshold_hours)
+    return aged.withColumn("is_in_future", is_true(F.col("last_watermark_value") > instant(as_of)))
 
 
-def purge_watermarks(
-    warehouse: Warehouse, history: DataFrame, load: Load, days: int = WATERMARK_RETENTION_DAYS
-) -> int:
-    """Store a watermark history without its expired records; log and return their number.
+def purge_watermarks(warehouse: Warehouse, load: Load, days: int = WATERMARK_RETENTION_DAYS) -> int:
+    """Remove the expired records from the stored watermark history; log and return their number.
 
     A source's newest record never expires, since losing it would force a full reload.
     """
     table = watermark_history(warehouse)
+    if not table.exists:
+        return 0
+    history = table.read()
     # As a struct, a feed without a source system of its own still finds its records.
     records = history.withColumn("source", F.struct(*SOURCE))
     newest = records.groupBy("source").agg(F.max("updated_at").alias("newest"))
@@ -75,6 +87,7 @@ def purge_watermarks(
     judged = judged.select(*history.columns, is_true(expired).alias("expired"))
     with warehouse.step("cleanup_old_watermarks", load) as run, Scratch(warehouse.spark) as scratch:
         pinned = scratch.pin(judged, expired=F.count_if("expired"))
-        table.publish(table.replacing(pinned.rows.where("NOT expired").drop("expired")))
         run.rows = pinned.metrics["expired"]
+        if run.rows:
+            table.publish(table.replacing(pinned.rows.where("NOT expired").drop("expired")))
         return run.rows

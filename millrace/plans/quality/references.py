@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import not_null, passes
+from millrace.functions.conditions import not_null
 from millrace.model import (
     CUSTOMER,
     ENTITIES,
@@ -23,12 +23,13 @@ from millrace.model import (
     Entity,
 )
 from millrace.operators.frames import totals_per, union_all
-from millrace.plans.gold.dimensions import calendar, calendar_table, currency_table
+from millrace.plans.gold.dimensions import DIMENSIONS, calendar, calendar_table, currency_table
 from millrace.plans.gold.facts import PROCUREMENT, SALES, SHIPMENTS, STAR, STOCK, Fact
 from millrace.plans.gold.loading import load_gold
-from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.sources.landing import Landing
 from millrace.sources.records import Records, supplied_by
-from millrace.storage.warehouse import Warehouse
+from millrace.sources.replay import JobCall
+from millrace.storage.warehouse import Load, Warehouse
 
 
 class Reference(NamedTuple):
@@ -115,8 +116,11 @@ def _by_table_and_key(audit: DataFrame) -> DataFrame:
     )
 
 
-def star_references(warehouse: Warehouse) -> DataFrame:
-    """Audit every key from the stored facts to the stored dimensions, which nothing enforces."""
+def star_references(warehouse: Warehouse, real_members: bool = False) -> DataFrame:
+    """Audit every key from the stored facts to the stored dimensions, which nothing enforces.
+
+    With ``real_members``, a row that points to the unknown member is an orphan too.
+    """
     tables, references = {}, {}
     for fact in STAR:
         child = fact.table(warehouse)
@@ -127,28 +131,25 @@ def star_references(warehouse: Warehouse) -> DataFrame:
         for key, parent in parents.items():
             references[f"fact_{fact.name}.{key}"] = Reference(child.name, [key], parent.name, [key])
     stored = {name: table.read() for name, table in tables.items()}
+    for dimension in DIMENSIONS if real_members else ():
+        name = dimension.table(warehouse).name
+        stored[name] = stored[name].where(F.col(dimension.key) > 0)
     return _by_table_and_key(audit_references(stored, references))
 
 
 def dq_star_foreign_keys(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Load the star and verify all its foreign keys; the unknown member is a valid target."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_gold(warehouse, Landing(spark, data_dir), FULL_LOAD)
-    return star_references(warehouse)
+    return star_references(JobCall.open(spark, data_dir, warehouse_dir, load).run(load_gold))
 
 
 def fact_days(source: Records, facts: Sequence[Fact] = STAR) -> dict[str, DataFrame]:
     """By table name, the ``full_date`` of every row that a load of the fact would store."""
-
-    def rows(fact: Fact) -> DataFrame:
-        # Pricing a shipment line neither adds nor drops one, so its joins are left out.
-        if fact is SHIPMENTS:
-            return source.live(SHIPMENT).where(passes(fact.checks))
-        return fact.rows(source)
-
-    return {f"fact_{f.name}": rows(f).select(F.col(f.date).alias("full_date")) for f in facts}
+    return {
+        f"fact_{fact.name}": fact.unpriced_rows(source).select(F.col(fact.date).alias("full_date"))
+        for fact in facts
+    }
 
 
 def _outside(days: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,9 +11,10 @@ from millrace.functions.conditions import breaks, broken_checks, fails, passes
 from millrace.model import ORDER
 from millrace.operators.frames import union_all
 from millrace.operators.latest import without_copies
-from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.sources.landing import Landing
 from millrace.sources.payloads import to_payload
 from millrace.sources.records import FeedRows, conform, with_derived
+from millrace.sources.replay import JobCall
 from millrace.storage.warehouse import Load, Warehouse
 
 ORDER_ADMISSION = {
@@ -75,11 +76,14 @@ def quarantine_orders(warehouse: Warehouse, source: FeedRows, load: Load) -> Dat
 
 
 def dq_quarantine_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Score incoming order changes and set aside those that cannot be loaded.
 
     A change is set aside if it lacks its order number or date, or has a negative total. It never
     stops the load.
     """
-    return quarantine_orders(Warehouse(spark, warehouse_dir), Landing(spark, data_dir), FULL_LOAD)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, seen in call.loads():
+        quarantined = quarantine_orders(call.warehouse, seen, load)
+    return quarantined

@@ -1,17 +1,25 @@
-"""How well vendors deliver."""
+"""How well vendors deliver, and how far each purchase has come."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config.workflows import lifecycles
+from millrace.functions.conditions import present
 from millrace.functions.money import total
 from millrace.functions.statuses import workflow_state
 from millrace.functions.text import or_unknown
 from millrace.model import PURCHASE_LINE, VENDOR
 from millrace.operators.joins import lookup
+from millrace.operators.latest import change_rank
 from millrace.plans.gold.facts import PROCUREMENT
+from millrace.settings import AS_OF
 from millrace.sources.landing import Landing
 from millrace.sources.records import Records
+from millrace.storage.warehouse import Warehouse
+
+OTHER_STATE = "Other"
 
 
 def _over_received_lines(quantity: str) -> Column:
@@ -60,3 +68,44 @@ def vendor_scores(source: Records) -> DataFrame:
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score vendors on spend, fill rate and lead time from the purchase lines' histories."""
     return vendor_scores(Landing(spark, data_dir))
+
+
+def purchase_lifecycles(source: Records, as_of: datetime) -> DataFrame:
+    """Each live line with when it first reached each state, and since when it is in its own.
+
+    The history is only aggregated, never sorted: the present run of a state starts with the first
+    change after the last one that shows another state.
+    """
+    lifecycle, key = lifecycles()[PURCHASE_LINE.name], PURCHASE_LINE.key
+    state = F.coalesce(workflow_state(lifecycle), F.lit(OTHER_STATE)).alias("state")
+    changes = source.changes(PURCHASE_LINE).where(present([*key, "last_modified"]))
+    history = changes.where("NOT is_deleted").select(*key, state, change_rank().alias("rank"))
+    time = F.col("rank.last_modified")
+
+    def in_state(name: str, value: Column) -> Column:
+        return F.when(F.col("state") == name, value)
+
+    reached = {
+        f"{name.lower().removesuffix('ed')}ed_at": F.min(in_state(name, time))
+        for name in lifecycle.transitions
+    }
+    lasts = (F.max(in_state(name, F.col("rank"))) for name in (*lifecycle.transitions, OTHER_STATE))
+    breaks = history.groupBy(key).agg(F.sort_array(F.array(*lasts), asc=False)[1].alias("broken"))
+    in_last_run = F.isnull("broken") | (F.col("rank") > F.col("broken"))
+    times = reached | {"state_since": F.min(F.when(in_last_run, time))}
+    per_line = lookup(history, breaks, key).groupBy(key)
+    milestones = per_line.agg(*(value.alias(name) for name, value in times.items()))
+    lines = source.live(PURCHASE_LINE).select(*key, "vendor_id", "product_sku", state)
+    waited = F.datediff(F.lit(as_of.date()), F.to_date("state_since"))
+    return lines.join(milestones, key, "left").withColumn("days_in_state", waited)
+
+
+def purchase_order_lifecycle(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store and return each purchase line's way through the configured workflow.
+
+    Skipped states stay null, steps back erase nothing, and an unknown status is the state 'Other'.
+    """
+    lines = purchase_lifecycles(Landing(spark, data_dir), as_of)
+    return Warehouse(spark, warehouse_dir).store("gold_purchase_lifecycle", lines)

@@ -1,17 +1,6 @@
-WITH early_sales AS (
-    SELECT source_system, order_number, line_number, customer_id, product_sku
-    FROM (
-        SELECT * FROM sales_order_lines WHERE extracted_at < '2025-10-01'
-        QUALIFY NOT is_deleted AND 1 = row_number() OVER (
-            PARTITION BY source_system, order_number, line_number
-            ORDER BY last_modified DESC NULLS LAST, change_id DESC)
-    )
-    JOIN early_orders USING (source_system, order_number)
-    WHERE order_date IS NOT NULL AND (quantity < 0 OR unit_price < 0 OR line_amount < 0) IS NOT TRUE
-),
 -- A member's current version is the last of its two snapshots that opened one.
-customers AS (
-    SELECT *, min(load) OVER (PARTITION BY party_id) AS known_since FROM (
+WITH customers AS (
+    SELECT * FROM (
         SELECT * FROM (
             SELECT * FROM (SELECT *, unnest(if(extracted_at < '2025-10-01', [1, 2], [2])) AS load
                 FROM party_master WHERE party_type = 'customer')
@@ -23,7 +12,7 @@ customers AS (
     QUALIFY load = max(load) OVER (PARTITION BY party_id)
 ),
 products AS (
-    SELECT *, min(load) OVER (PARTITION BY product_sku) AS known_since FROM (
+    SELECT * FROM (
         SELECT * FROM (
             SELECT * REPLACE (coalesce(product_name, 'Unknown') AS product_name)
             FROM (SELECT *, unnest(if(extracted_at < '2025-10-01', [1, 2], [2])) AS load
@@ -35,13 +24,9 @@ products AS (
     )
     QUALIFY load = max(load) OVER (PARTITION BY product_sku)
 )
--- A line that was loaded before its member was known keeps pointing to the unknown member.
 SELECT s.source_system, s.order_number, s.line_number, coalesce(party_name, 'Unknown') AS customer_name,
     region, segment, order_date, total_amount, order_status,
     coalesce(product_name, 'Unknown') AS product_name, quantity_ordered
 FROM fact_sales s
-LEFT JOIN early_sales e USING (source_system, order_number, line_number)
 LEFT JOIN customers c ON party_id = s.customer_id
-    AND (c.known_since = 1 OR e.customer_id IS DISTINCT FROM s.customer_id)
 LEFT JOIN products p ON p.product_sku = s.product_sku
-    AND (p.known_since = 1 OR e.product_sku IS DISTINCT FROM s.product_sku)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import present
 from millrace.functions.dates import END_OF_TIME, instant
 from millrace.model import CUSTOMER, ENTITIES, ORDER, SHIPMENT, Entity
+from millrace.operators.deletions import closed_versions
 from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
 from millrace.operators.keys import with_unique_keys
-from millrace.operators.latest import CHANGE_ORDER, change_rank, latest, newer_than
-from millrace.operators.narrowing import KeySet, Narrowing
+from millrace.operators.latest import CHANGE_ORDER, latest, newer_than
+from millrace.operators.narrowing import KeySet
 from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together
-from millrace.sources.records import Records, with_derived
+from millrace.sources.records import REBUILDS, Records, with_derived
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -29,11 +30,19 @@ _SHIP_TO = {
     "city": "ship_to_city",
     "postal_code": "ship_to_postal_code",
 }
+# What is remembered of a deletion besides its record's key.
+_DELETION = ["source_system", "feed", *CHANGE_ORDER, "is_deleted", "extracted_at"]
 
 
 def silver_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The newest change of every record. Deleted records stay, closed, so none is revived."""
-    return warehouse.table(f"silver_{entity.name}", entity.key, surrogate_key=entity.surrogate_key)
+    """The last version of every record. Deleted records stay, closed, so none is revived."""
+    layout = {"surrogate_key": entity.surrogate_key, "cluster_by": entity.number_column}
+    return warehouse.table(f"silver_{entity.name}", entity.key, **layout)
+
+
+def deletions_table(warehouse: Warehouse, entity: Entity) -> Table:
+    """Every deletion so far, since a late change may fall between any two of them."""
+    return warehouse.table(f"silver_{entity.name}_deletions", cluster_by=entity.number_column)
 
 
 def history_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -45,55 +54,108 @@ class Silver(Stage):
     """A warehouse's stored records, with its staged rows as their history."""
 
     def latest(
-        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+        self, entity: Entity, since: Position | None = None, only: KeySet | None = None
     ) -> DataFrame:
         table = silver_table(self.warehouse, entity)
         return table.read((since or {}).get(table.name, 0), only)
 
     def position(self, *entities: Entity) -> Position:
         tables = [silver_table(self.warehouse, entity) for entity in entities]
-        return super().position(*entities) | {table.name: table.last_change for table in tables}
+        changed = {table.name: table.last_change for table in tables}
+        rebuilds = sum(table.state.get(REBUILDS, 0) for table in tables)
+        return super().position(*entities) | changed | {REBUILDS: rebuilds}
 
     def rejects(self, entity: Entity, since: Position | None = None) -> list[DataFrame]:
         return []
 
 
-def _with_validity(records: DataFrame, load: Load) -> DataFrame:
-    is_current, changed_at = ~F.col("is_deleted"), F.col("last_modified")
+def _as_current(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
-            "valid_from": F.when(is_current, changed_at),
-            "valid_to": F.when(is_current, instant(END_OF_TIME)).otherwise(changed_at),
-            "is_current": is_current,
-            "load_id": F.lit(load.id),
+            "valid_from": F.col("last_modified"),
+            "valid_to": instant(END_OF_TIME),
+            "version_change_id": F.col("change_id"),
         }
     )
 
 
-def _winners(
-    table: Table, entity: Entity, changes: DataFrame, load: Load, scratch: Scratch
+def _loaded(records: DataFrame, load: Load) -> DataFrame:
+    return records.withColumns({"is_current": ~F.col("is_deleted"), "load_id": F.lit(load.id)})
+
+
+def changed_records(
+    warehouse: Warehouse,
+    entity: Entity,
+    changes: DataFrame,
+    load: Load,
+    scratch: Scratch,
+    afresh: bool = False,
+) -> DataFrame:
+    """The rows that changes add to or alter in a canonical table, or make of an empty one.
+
+    Their deletions are remembered first. Doing that again after a failure does no harm.
+    """
+    table, log = silver_table(warehouse, entity), deletions_table(warehouse, entity)
+    key = entity.key
+    deletions = changes.where(F.col("is_deleted") & present(key))
+    deletions = deletions.select(*dict.fromkeys([*key, *_DELETION]))
+    log.merge_small_parts()
+    draft = (log.replacing if afresh else log.appending)(log.clustered(deletions))
+    if draft.part.rows or afresh:
+        log.publish(draft)
+
+    rows, stored, touched = latest(changes, key), None, None
+    carry = [entity.surrogate_key] if entity.surrogate_key else []
+    if table.exists and not afresh:
+        touched = table.keys_of(changes, key, scratch) if table.is_large else None
+        stored = table.read(only=touched)
+        rows = newer_than(rows, stored, key, carry)
+    parts = [_as_current(rows.where("NOT is_deleted"))]
+    if log.head.parts:
+        parts.append(_closed(log.read(only=touched), changes, stored, key, carry, scratch))
+    return _loaded(with_derived(union_all(parts), entity), load)
+
+
+def _closed(
+    deletions: DataFrame,
+    changes: DataFrame,
+    stored: DataFrame | None,
+    key: list[str],
+    carry: list[str],
+    scratch: Scratch,
 ) -> DataFrame:
-    """Each record's newest change, if it outranks the stored row, ready to be stored."""
-    rows = latest(changes, entity.key)
-    if table.exists:
-        carry = [entity.surrogate_key] if entity.surrogate_key else []
-        rows = newer_than(rows, table.read_near(changes, entity.key, scratch), entity.key, carry)
-    return _with_validity(with_derived(rows, entity), load)
+    """The closed rows that differ from the stored ones, whose versions count as changes too."""
+    deleted = KeySet.of(deletions, key, scratch)
+    versions = deleted.near(changes.where("NOT is_deleted"))
+    if stored is None:
+        return closed_versions(versions, deletions, key)
+    stored = scratch.pin(deleted.near(stored)).rows
+    as_changes = {"last_modified": F.col("valid_from"), "change_id": F.col("version_change_id")}
+    known = stored.where("version_change_id IS NOT NULL").withColumns(as_changes)
+    closed = closed_versions(versions.unionByName(known.select(changes.columns)), deletions, key)
+    state = F.struct(*CHANGE_ORDER, "version_change_id", "valid_to")
+    compared = closed.join(stored.select(*key, *carry, state.alias("_was")), key, "left")
+    return compared.where(~state.eqNullSafe(F.col("_was"))).drop("_was")
+
+
+def ready_to_store(records: DataFrame, table: Table) -> DataFrame:
+    """Records in the table's order, and with a surrogate key if it has one and they lack it."""
+    rows, column = table.clustered(records), table.surrogate_key
+    return with_unique_keys(rows, column, table.last_key) if column else rows
 
 
 def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
     """Upsert the source's new changes and return the number of records written.
 
-    A change is only written if it outranks the stored row, so the table is the same in
-    whatever order and batches the changes arrive. Rows without a key become dead letters.
+    A deleted record is closed: it shows its last version, valid until the first deletion after
+    that. The table is the same in whatever order and batches the changes arrive. Rows without a
+    key become dead letters.
     """
     table = silver_table(warehouse, entity)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        rows = _winners(table, entity, source.conformed(entity, since), load, scratch)
-        if entity.surrogate_key:
-            rows = with_unique_keys(rows, entity.surrogate_key, table.last_key)
-        return table.upserting(rows)
+        rows = changed_records(warehouse, entity, source.conformed(entity, since), load, scratch)
+        return table.upserting(ready_to_store(rows, table))
 
     rejects = partial(source.rejects, entity)
     return warehouse.load_table(table, load, prepare, source.position(entity), rejects)
@@ -113,26 +175,29 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
         return lookup(placed, customers, ["customer_id"]).drop("customer_id")
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        new = _winners(table, SHIPMENT, source.conformed(SHIPMENT, since), load, scratch)
+        new = changed_records(warehouse, SHIPMENT, source.conformed(SHIPMENT, since), load, scratch)
         if not table.exists:
-            return table.upserting(addressed(new, known.live(ORDER)))
+            return table.upserting(table.clustered(addressed(new, known.live(ORDER))))
         new = scratch.pin(new).rows
-        touched = _touched_orders(new, known, since, scratch).keep if since else None
+        touched = _touched_orders(table, new, known, since, scratch) if since else None
         stored, orders = table.read(only=touched), known.live(ORDER, only=touched)
         others = stored.join(new, SHIPMENT.key, "left_anti").withColumn("_was", address)
         lines = addressed(union_all([new, others.drop(*_SHIP_TO.values())]), orders)
-        return table.upserting(lines.where(~F.equal_null("_was", address)).drop("_was"))
+        altered = lines.where(~F.equal_null("_was", address)).drop("_was")
+        return table.upserting(table.clustered(altered))
 
     inputs = source.position(SHIPMENT) | known.position(ORDER, CUSTOMER)
     return warehouse.load_table(table, load, prepare, inputs, partial(source.rejects, SHIPMENT))
 
 
-def _touched_orders(lines: DataFrame, known: Records, since: Position, scratch: Scratch) -> KeySet:
+def _touched_orders(
+    table: Table, lines: DataFrame, known: Records, since: Position, scratch: Scratch
+) -> KeySet:
     """The orders that the lines name, that have changed, or whose customer has."""
     customers = known.latest(CUSTOMER, since).selectExpr("natural_key AS customer_id")
-    theirs = known.latest(ORDER, only=KeySet.of(customers, ["customer_id"], scratch).keep)
+    theirs = known.latest(ORDER, only=table.keys_of(customers, ["customer_id"], scratch))
     touched = (rows.select(ORDER.key) for rows in (lines, known.latest(ORDER, since), theirs))
-    return KeySet.of(union_all(touched), ORDER.key, scratch)
+    return table.keys_of(union_all(touched), ORDER.key, scratch)
 
 
 def version_records(
@@ -153,7 +218,7 @@ def version_records(
         if not since:
             return table.replacing(versions(source.changes(entity)))
         touched = source.changes(entity, since).where(present(entity.key)).select(entity.key)
-        history = KeySet.of(touched, entity.key, scratch).keep(source.changes(entity))
+        history = table.keys_of(touched, entity.key, scratch).keep(source.changes(entity))
         return table.upserting(versions(history), clearing=touched.distinct())
 
     rejects = partial(source.rejects, entity) if quarantine else None
@@ -168,35 +233,7 @@ def append_new_records(warehouse: Warehouse, table: Table, changes: DataFrame, l
         if table.exists:
             held = table.read_near(changes, table.key, scratch).select(table.key)
             rows = rows.join(held, table.key, "left_anti")
-        return table.appending(_with_validity(rows, load))
-
-    return warehouse.load_table(table, load, prepare)
-
-
-def close_deleted(warehouse: Warehouse, source: Records, entity: Entity, load: Load) -> int:
-    """Turn the stored deletions into closed versions that show each record as it last was.
-
-    The version runs from the last real change to the first deletion after it. The row keeps
-    the rank of its last deletion, so later merges treat it as before.
-    """
-    table, key, rank = silver_table(warehouse, entity), entity.key, change_rank()
-    values = [name for name in (*entity.columns, *entity.derive()) if name not in key]
-
-    def prepare(since: Position, scratch: Scratch) -> Draft:
-        stored = table.read()
-        deleted = stored.where("is_deleted").drop(*values, "valid_from", "valid_to")
-        history = scratch.pin(KeySet.of(deleted, key, scratch).keep(source.changes(entity))).rows
-        last_seen = latest(history.where("NOT is_deleted"), key)
-        deletions = history.where("is_deleted").select(*key, *CHANGE_ORDER)
-        ends = (
-            lookup(deletions, last_seen.select(*key, rank.alias("_seen")), key)
-            .where(F.isnull("_seen") | (rank > F.col("_seen")))
-            .groupBy(key)
-            .agg(F.min_by("last_modified", rank).alias("valid_to"))
-        )
-        versions = last_seen.selectExpr(*key, *values, "last_modified AS valid_from")
-        closed = deleted.join(ends, key).join(versions, key, "left")
-        return table.upserting(closed.select(stored.columns))
+        return table.appending(_loaded(_as_current(rows), load))
 
     return warehouse.load_table(table, load, prepare)
 

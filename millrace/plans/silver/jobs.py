@@ -1,5 +1,7 @@
 """Jobs that build the canonical tables from the feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,46 +25,37 @@ from millrace.plans.bronze.staging import load_bronze
 from millrace.plans.silver.canonical import (
     Silver,
     append_new_records,
-    close_deleted,
     history_table,
     load_silver,
     merge_records,
     merge_shipments,
     version_records,
 )
-from millrace.settings import AS_OF, DOCUMENT_CUTOFF
-from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.settings import DOCUMENT_CUTOFF
 from millrace.sources.records import newest_per_feed
-from millrace.storage.warehouse import Load, Warehouse
+from millrace.sources.replay import JobCall
+from millrace.storage.warehouse import Load
 
 
-def _merged(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: Entity
-) -> DataFrame:
+def _merged(call: JobCall, entity: Entity) -> DataFrame:
     """Merge the rows from before the cutoff, then the rest, and return the live records."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for load, batch in Landing(spark, data_dir).replay(DOCUMENT_CUTOFF, only_new=True):
-        merge_records(warehouse, batch, entity, load)
+    warehouse = call.run(partial(merge_records, entity=entity), DOCUMENT_CUTOFF, only_new=True)
     return Silver(warehouse).live(entity)
 
 
-def _versioned(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: Entity
-) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
-    version_records(warehouse, Landing(spark, data_dir), entity, FULL_LOAD)
-    return history_table(warehouse, entity).read()
+def _versioned(call: JobCall, entity: Entity) -> DataFrame:
+    return history_table(call.run(partial(version_records, entity=entity)), entity).read()
 
 
 def silver_sales_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The live orders of all ERPs in one shape, scored for quality and kept by merges.
 
     An order is known by its ERP and number, so equal numbers in two ERPs stay apart. The score is
     50 if the order names no customer, else 100.
     """
-    return _merged(spark, data_dir, warehouse_dir, ORDER).selectExpr(
+    return _merged(JobCall.open(spark, data_dir, warehouse_dir, load), ORDER).selectExpr(
         *ORDER.key,
         "customer_id AS customer_natural_key",
         "order_date",
@@ -76,14 +69,14 @@ def silver_sales_orders(
 
 
 def silver_invoices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The live invoices of all ERPs, with payment status where the ERP records payments.
 
     An invoice is 'Paid' once its payments reach its amount. Overpayments show as a negative
     outstanding amount.
     """
-    return _merged(spark, data_dir, warehouse_dir, INVOICE).selectExpr(
+    return _merged(JobCall.open(spark, data_dir, warehouse_dir, load), INVOICE).selectExpr(
         *INVOICE.key,
         "order_number AS order_natural_key",
         "invoice_date",
@@ -98,13 +91,13 @@ def silver_invoices(
 
 
 def silver_inventory(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The valid stock readings after their corrections and deletions.
 
     A row with a negative quantity is set aside, so the reading keeps its last valid values.
     """
-    return _merged(spark, data_dir, warehouse_dir, INVENTORY).select(
+    return _merged(JobCall.open(spark, data_dir, warehouse_dir, load), INVENTORY).select(
         "inventory_id",
         "natural_key",
         "product_sku",
@@ -119,15 +112,14 @@ def silver_inventory(
 
 
 def silver_shipments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """The live shipment lines with the ship-to address of their order's customer.
 
     A line whose order or customer is unknown is kept, without an address.
     """
-    warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
-    merge_shipments(warehouse, landing, landing, FULL_LOAD)
-    shipments = Silver(warehouse).live(SHIPMENT)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    shipments = Silver(call.run(partial(merge_shipments, known=call.landing))).live(SHIPMENT)
     return shipments.selectExpr(
         *SHIPMENT.key,
         "order_number AS order_natural_key",
@@ -143,44 +135,43 @@ def silver_shipments(
 
 
 def silver_customers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Customer history with a new version at each change of address."""
-    return _versioned(spark, data_dir, warehouse_dir, CUSTOMER)
+    return _versioned(JobCall.open(spark, data_dir, warehouse_dir, load), CUSTOMER)
 
 
 def silver_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Product history with a new version at each change of cost or price."""
-    return _versioned(spark, data_dir, warehouse_dir, PRODUCT)
+    return _versioned(JobCall.open(spark, data_dir, warehouse_dir, load), PRODUCT)
 
 
 def silver_vendors(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Vendor history with a new version at each change of name or payment terms."""
-    return _versioned(spark, data_dir, warehouse_dir, VENDOR)
+    return _versioned(JobCall.open(spark, data_dir, warehouse_dir, load), VENDOR)
 
 
 def silver_locations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Location history with a new version at each change of name, region or country."""
-    return _versioned(spark, data_dir, warehouse_dir, LOCATION)
+    return _versioned(JobCall.open(spark, data_dir, warehouse_dir, load), LOCATION)
 
 
 def soft_delete_close(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Close the last version of each order that its source deleted, and list those versions.
 
     Reports can so still see what an order was and until when. One that came back is not listed.
     """
-    warehouse, landing = Warehouse(spark, warehouse_dir), Landing(spark, data_dir)
-    merge_records(warehouse, landing, ORDER, FULL_LOAD)
-    close_deleted(warehouse, landing, ORDER, Load("close", AS_OF))
-    closed = Silver(warehouse).latest(ORDER).where("is_deleted")
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    silver = Silver(call.run(partial(merge_records, entity=ORDER)))
+    closed = silver.latest(ORDER).where("is_deleted")
     return closed.select(
         *ORDER.key,
         "customer_id",
@@ -193,23 +184,25 @@ def soft_delete_close(
 
 
 def silver_append_new_keys(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Append the orders of each feed's latest monthly load that the table does not hold yet.
 
     This is the insert-only alternative to merging: a stored order is never updated.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table("silver_sales_order_first_seen", ORDER.key)
-    orders = Landing(spark, data_dir).changes(ORDER)
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    table = call.warehouse.table("silver_sales_order_first_seen", ORDER.key)
+    orders = call.landing.changes(ORDER)
     changes = orders.withColumn("load_month", month_start("extracted_at"))
     in_latest_load = any_of(
         (F.col("feed") == feed) & (F.col("extracted_at") >= instant(newest.date().replace(day=1)))
         for feed, newest in newest_per_feed(orders, "extracted_at").items()
     )
-    append_new_records(warehouse, table, changes.where(~in_latest_load), Load("earlier", AS_OF))
-    append_new_records(warehouse, table, changes.where(in_latest_load), Load("latest", AS_OF))
-    appended = table.read().where("load_id = 'latest'")
+    for latest, _ in call.loads():
+        earlier = Load(f"{latest.id}/earlier", latest.at)
+        append_new_records(call.warehouse, table, changes.where(~in_latest_load), earlier)
+        append_new_records(call.warehouse, table, changes.where(in_latest_load), latest)
+    appended = table.read().where(F.col("load_id") == latest.id)
     return appended.selectExpr(
         *ORDER.key,
         "customer_id AS customer_natural_key",
@@ -234,14 +227,15 @@ def silver_accounts(silver: Silver) -> DataFrame:
 
 
 def run_silver_transform(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: Load | None = None
 ) -> DataFrame:
     """Stage every feed, build all canonical tables from the stage, and account for each change.
 
     Per table it reports the changes read, those rejected for a missing key, and the live and the
     deleted records.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_bronze(warehouse, Landing(spark, data_dir), list(all_feeds().values()), FULL_LOAD)
-    load_silver(warehouse, FULL_LOAD)
-    return silver_accounts(Silver(warehouse))
+    call = JobCall.open(spark, data_dir, warehouse_dir, load)
+    for load, seen in call.loads():
+        load_bronze(call.warehouse, seen, list(all_feeds().values()), load)
+        load_silver(call.warehouse, load)
+    return silver_accounts(Silver(call.warehouse))

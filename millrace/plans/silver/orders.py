@@ -50,8 +50,11 @@ def silver_dedup_window(
     return recent_orders(Landing(spark, data_dir), days)
 
 
-def golden_orders(source: Records) -> DataFrame:
-    """One row per order number: the ERP that changed it last wins, then the one listed first."""
+def golden_orders(source: Records, *details: str) -> DataFrame:
+    """One row per order number: the ERP that changed it last wins, then the one listed first.
+
+    ``details`` are further columns to take from the winner.
+    """
     systems = F.lit([feed.source_system for feed in feeds_of(ORDER.name)])
     precedence = F.struct("last_modified", -F.array_position(systems, F.col("source_system")))
     values = ["customer_id", "order_date", "total_amount", "order_status", "last_modified"]
@@ -61,7 +64,7 @@ def golden_orders(source: Records) -> DataFrame:
         source.live(ORDER)
         .groupBy("order_number")
         .agg(
-            F.max_by(F.struct("source_system", *values), precedence).alias("winner"),
+            F.max_by(F.struct("source_system", *values, *details), precedence).alias("winner"),
             F.array_intersect(systems, F.collect_set("source_system")).alias("sources"),
             (F.min(total) != F.max(total)).alias("totals_differ"),
         )
@@ -113,8 +116,8 @@ def rate_quote(as_of: datetime) -> Column:
     return F.when(usable, F.struct("ordered_at", "change_id", "exchange_rate"))
 
 
-def converted_orders(source: Records, as_of: datetime) -> DataFrame:
-    """Live orders in the base currency, at their own rate or else their currency's newest."""
+def converted(orders: DataFrame, source: Records, as_of: datetime) -> DataFrame:
+    """Add ``amount_usd`` at each order's own rate, or else its currency's newest in the source."""
     is_base = F.col("currency_code") == BASE_CURRENCY
     foreign = source.changes(ORDER).where(~is_base)
     newest = F.max(rate_quote(as_of))["exchange_rate"].alias("newest")
@@ -127,13 +130,8 @@ def converted_orders(source: Records, as_of: datetime) -> DataFrame:
         .when(F.isnotnull("newest"), "latest")
         .otherwise("none")
     )
-    rated = lookup(source.live(ORDER), rates, ["currency_code"]).select(
-        *ORDER.key,
-        "currency_code",
-        "total_amount",
-        rate.cast("decimal(18,8)").alias("exchange_rate"),
-        origin.alias("rate_source"),
-    )
+    applied = {"exchange_rate": rate.cast("decimal(18,8)"), "rate_source": origin}
+    rated = lookup(orders, rates, ["currency_code"]).withColumns(applied).drop("newest")
     return rated.withColumn("amount_usd", worth("total_amount", "exchange_rate"))
 
 
@@ -145,4 +143,7 @@ def orders_in_base_currency(
     ``rate_source`` is 'base' for dollar orders, 'order' for the order's own rate, 'latest' where
     that is unusable and the currency's newest quote stands in, and 'none' without either.
     """
-    return converted_orders(Landing(spark, data_dir), as_of)
+    landing = Landing(spark, data_dir)
+    return converted(landing.live(ORDER), landing, as_of).select(
+        *ORDER.key, "currency_code", "total_amount", "exchange_rate", "rate_source", "amount_usd"
+    )

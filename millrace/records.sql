@@ -237,6 +237,46 @@ fact_inventory AS (
     QUALIFY 1 = row_number() OVER (
         PARTITION BY product_sku, warehouse_code, snapshot_date ORDER BY last_updated DESC, change_id DESC)
 ),
+-- The facts after a load of the rows extracted before October 2025.
+early_facts (fact_name, source_system, document_number, line_number, product_sku, warehouse_code,
+        fact_date, quantity) AS (
+    SELECT 'sales', source_system, order_number, line_number, NULL, NULL, NULL, quantity
+    FROM (
+        SELECT * FROM sales_order_lines WHERE extracted_at < '2025-10-01' AND line_number IS NOT NULL
+        QUALIFY NOT is_deleted AND 1 = row_number() OVER (
+            PARTITION BY source_system, order_number, line_number
+            ORDER BY last_modified DESC NULLS LAST, change_id DESC)
+    )
+    JOIN early_orders USING (source_system, order_number)
+    WHERE order_date IS NOT NULL AND (quantity < 0 OR unit_price < 0 OR line_amount < 0) IS NOT TRUE
+    UNION ALL
+    SELECT 'procurement', source_system, po_number, line_number, NULL, NULL, NULL, quantity_ordered
+    FROM purchase_order_lines
+    WHERE extracted_at < '2025-10-01' AND source_system || po_number || line_number IS NOT NULL
+    QUALIFY NOT is_deleted AND po_date IS NOT NULL
+        AND (quantity_ordered < 0 OR quantity_received < 0) IS NOT TRUE AND 1 = row_number() OVER (
+            PARTITION BY source_system, po_number, line_number
+            ORDER BY last_modified DESC NULLS LAST, change_id DESC)
+    UNION ALL
+    SELECT 'shipment', source_system, shipment_number, line_number, NULL, NULL, NULL, quantity_shipped
+    FROM shipment_lines
+    WHERE extracted_at < '2025-10-01' AND source_system || shipment_number || line_number IS NOT NULL
+    QUALIFY NOT is_deleted AND ship_date IS NOT NULL AND (quantity_shipped < 0) IS NOT TRUE
+        AND 1 = row_number() OVER (
+            PARTITION BY source_system, shipment_number, line_number
+            ORDER BY last_modified DESC NULLS LAST, change_id DESC)
+    UNION ALL
+    SELECT 'inventory', NULL, NULL, NULL, product_sku, warehouse_code, last_updated::DATE, quantity_on_hand
+    FROM (
+        SELECT * FROM valid_readings WHERE extracted_at < '2025-10-01' AND inventory_id IS NOT NULL
+        QUALIFY NOT is_deleted AND 1 = row_number() OVER (
+            PARTITION BY inventory_id ORDER BY updated_at DESC NULLS LAST, change_id DESC)
+    )
+    WHERE product_sku IS NOT NULL AND warehouse_code IS NOT NULL AND last_updated IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY product_sku, warehouse_code, last_updated::DATE
+        ORDER BY last_updated DESC, change_id DESC)
+),
 stock_levels AS (
     SELECT * FROM live_readings
     WHERE product_sku IS NOT NULL AND warehouse_code IS NOT NULL AND last_updated <= extracted_at

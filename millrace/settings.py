@@ -22,6 +22,9 @@ UNKNOWN_KEY = -1
 BATCH_SIZE = 10_000
 DEDUP_WINDOW_DAYS = 30
 MAX_RETRIES = 3
+SLOW_MS = 5000
+SLOW_WINDOW_DAYS = 7
+STALE_HOURS = 24
 WATERMARK_RETENTION_DAYS = 30
 
 SLICE_ROWS = "spark.millrace.sliceRows"

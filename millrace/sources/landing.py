@@ -1,20 +1,17 @@
 """The landing folder, where the extracts of the ERPs arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace import settings
 from millrace.config.feeds import Feed, all_feeds
 from millrace.functions.dates import instant
 from millrace.sources.records import FeedRows
-from millrace.storage.warehouse import Load, Position
-
-# The one load that takes in a whole landing folder at once.
-FULL_LOAD = Load("full", settings.AS_OF)
+from millrace.storage.files import Folder
+from millrace.storage.warehouse import Position
 
 CONTROL_SCHEMAS = {
     "job_log": """
@@ -34,7 +31,8 @@ CONTROL_SCHEMAS = {
 class Landing(FeedRows):
     """A folder with one file or subfolder ``<feed>.<format>`` per feed.
 
-    It can be limited to the rows extracted from ``start`` and before ``end``.
+    It can be limited to the rows extracted from ``start`` and before ``end``, in all feeds but
+    those named in ``whole``.
     """
 
     spark: SparkSession
@@ -42,6 +40,7 @@ class Landing(FeedRows):
     start: datetime | None = None
     end: datetime | None = None
     checked: bool = True
+    whole: Sequence[str] = ()
 
     def path(self, name: str, file_format: str = "parquet") -> str:
         return f"{self.folder}/{name}.{file_format}"
@@ -56,6 +55,26 @@ class Landing(FeedRows):
         else:
             path = self.path(feed.name, feed.format)
             rows = self.spark.read.load(path, feed.format, feed.schema, **feed.options)
+        return self._limited(rows, feed)
+
+    def files(self, feed: Feed) -> dict[str, list[int]]:
+        """The size and time of each of a feed's files, by its path."""
+        return Folder(self.spark, self.path(feed.name, feed.format)).data_files()
+
+    def read_files(self, feed: Feed, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a feed's files."""
+        if not paths:
+            return self.spark.createDataFrame([], feed.schema).limit(0)
+        options = {"basePath": self.path(feed.name, feed.format), **feed.options}
+        rows = self.spark.read.load(list(paths), feed.format, feed.schema, **options)
+        return self._limited(rows, feed)
+
+    def shows_all(self, feed: Feed) -> bool:
+        return feed.name in self.whole or not (self.start or self.end)
+
+    def _limited(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        if self.shows_all(feed):
+            return rows
         if self.start:
             rows = rows.where(F.col("extracted_at") >= instant(self.start))
         if self.end:
@@ -72,15 +91,3 @@ class Landing(FeedRows):
         if name in CONTROL_SCHEMAS:
             return self.spark.read.schema(CONTROL_SCHEMAS[name]).parquet(self.path(name))
         return self.read(all_feeds()[name])
-
-    def replay(
-        self, *cutoffs: datetime, only_new: bool = False
-    ) -> Iterator[tuple[Load, "Landing"]]:
-        """Loads '1', '2', ... as they would have run at the cutoffs, then one at the present.
-
-        Each comes with the rows it would have seen, or with ``only_new`` those that arrived
-        since the load before. The last one has no upper limit.
-        """
-        for number, (start, end) in enumerate(zip((None, *cutoffs), (*cutoffs, None)), start=1):
-            load = Load(str(number), end or settings.AS_OF)
-            yield load, replace(self, start=start if only_new else None, end=end)

@@ -14,10 +14,13 @@ from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.frames import union_all
 from millrace.operators.latest import latest
-from millrace.operators.narrowing import Narrowing
+from millrace.operators.narrowing import KeySet
 from millrace.sources.payloads import letter, sender
 from millrace.storage.warehouse import Position
 
+# An entry of a position. When it has moved, records may have vanished without a deletion.
+REBUILDS = "rebuilds"
+
 
 class Records(ABC):
     """A store of canonical changes, and the records that follow from them.
@@ -44,14 +47,14 @@ class Records(ABC):
         return with_derived(self.conformed(entity, since), entity)
 
     def latest(
-        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+        self, entity: Entity, since: Position | None = None, only: KeySet | None = None
     ) -> DataFrame:
         """The newest change of each record, deletions included, or ``only`` some of those."""
         records = with_derived(latest(self.conformed(entity, since), entity.key), entity)
-        return only(records) if only else records
+        return only.keep(records) if only else records
 
     def live(
-        self, entity: Entity, since: Position | None = None, only: Narrowing | None = None
+        self, entity: Entity, since: Position | None = None, only: KeySet | None = None
     ) -> DataFrame:
         """The records whose newest change is not a deletion."""
         return self.latest(entity, since, only).where("NOT is_deleted")

@@ -20,9 +20,23 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
-        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        entries = self._fs.listStatus(self._hadoop_path(self.path)) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> dict[str, list[int]]:
+        """The size and time of each file here or below that Spark would read, by its path."""
+        found, folders = {}, [self._hadoop_path(self.path)]
+        while folders:
+            for entry in self._fs.listStatus(folders.pop()):
+                path = entry.getPath().toString()
+                if path.rpartition("/")[2].startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    found[path] = [entry.getLen(), entry.getModificationTime()]
+        return found
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -32,7 +46,7 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a file appear whole, by renaming a hidden one; never replace an existing file."""
-        hidden = self._child(f".{uuid4().hex}.tmp")
+        hidden = self._hadoop_path(self._child(name).getParent(), f".{uuid4().hex}.tmp")
         stream = self._fs.create(hidden, False)
         try:
             stream.write(text.encode())

@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,10 @@ class Run:
 
 
 class RunLog:
-    """Records are JSON files written without a Spark job, so they outlive a failing cluster."""
+    """Records are JSON files written without a Spark job, so they outlive a failing cluster.
+
+    The records of a run lie in the folder of the day that it started on.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -52,8 +55,10 @@ class RunLog:
             raise
         self._record(run, "Success")
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(SCHEMA).json(self._folder.path)
+    def read(self, first_day: date = date.min) -> DataFrame:
+        """The records of the runs that started on or after a day."""
+        days = [day for day in self._folder.names() if day >= first_day.isoformat()]
+        return self._spark.read.schema(SCHEMA).json([f"{self._folder.path}/{day}" for day in days])
 
     def _record(self, run: Run, status: str, error_message: str | None = None) -> None:
         now = utc_now().isoformat()
@@ -69,4 +74,5 @@ class RunLog:
             "created_at": now,
             "load_id": run.load_id,
         }
-        self._folder.create(f"{now[:10]}-{run.job_id}-{status}.json", json.dumps(record))
+        name = f"{run.start_time.date()}/{run.job_id}-{status}.json"
+        self._folder.create(name, json.dumps(record))

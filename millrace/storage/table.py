@@ -10,7 +10,9 @@ the same key.
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 from millrace import settings
 from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
-from millrace.operators.narrowing import KeySet, Narrowing
+from millrace.operators.narrowing import KeySet
 from millrace.storage.files import Folder
 from millrace.storage.scratch import Scratch, write_measured
 
@@ -32,7 +34,6 @@ REJECTION = "_rejection"
 _WRITTEN_IN = "_commit"
 
 MAX_PARTS = 32
-REMEMBERED_LOADS = 1000
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -50,7 +51,10 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table as of one publication. Number 0 is the table before its first load."""
+    """A table as of one publication. Number 0 is the table before its first load.
+
+    ``load_ids`` are only those that the table's index of loads may not hold yet.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -59,6 +63,7 @@ class Commit:
     parts: Sequence[Part] = ()
     load_ids: Sequence[str] = ()
     state: dict[str, Any] = field(default_factory=dict)
+    cluster_by: str | None = None
 
 
 @dataclass
@@ -79,6 +84,8 @@ class Table:
         key: an upsert replaces all stored rows that share these columns with one of its own.
         partition_by: a column that gets one folder per value.
         surrogate_key: a column whose greatest value so far is kept as ``last_key``.
+        cluster_by: a column of which each file holds a narrow range, so that a batch's keys
+            rule most files out.
     """
 
     def __init__(
@@ -88,14 +95,17 @@ class Table:
         key: Sequence[str] = (),
         partition_by: str | None = None,
         surrogate_key: str | None = None,
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.commits = Folder(spark, f"{path}/commits")
+        self._loads = Folder(spark, f"{path}/loads")
         self.head = self._newest_commit()
         self.key = list(self.head.key or key)
         self.partition_by = self.head.partition_by or partition_by
+        self.cluster_by = self.head.cluster_by or cluster_by
         self.surrogate_key = surrogate_key
 
     @property
@@ -115,10 +125,17 @@ class Table:
         """The number of the last commit that brought rows."""
         return max((part.commit for part in self.head.parts), default=0)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether it pays to narrow the table to a batch while it is scanned."""
+        stored = sum(part.rows for part in self.head.parts)
+        return stored > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)
+
     def has_load(self, load_id: str) -> bool:
-        return load_id in self.head.load_ids
+        """Whether the load was ever published, however long ago."""
+        return load_id in self.head.load_ids or self._loads.has(_load_file(load_id))
 
-    def read(self, since: int = 0, only: Narrowing | None = None) -> DataFrame:
+    def read(self, since: int = 0, only: KeySet | None = None) -> DataFrame:
         """The published rows as a snapshot, which later loads do not change.
 
         Args:
@@ -130,12 +147,53 @@ class Table:
         rows = self._resolve([part for part in self.head.parts if part.commit > since], only)
         return rows.where(f"{_WRITTEN_IN} > {since} AND NOT {REMOVED}").drop(REMOVED, _WRITTEN_IN)
 
+    def keys_of(self, batch: DataFrame, columns: Sequence[str], scratch: Scratch) -> KeySet:
+        """The batch's keys in the form that suits the size of this table."""
+        return (KeySet.bounded if self.is_large else KeySet.of)(batch, columns, scratch)
+
     def read_near(self, batch: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
         """At least the rows that agree with some row of the batch in the given columns."""
-        stored = sum(part.rows for part in self.head.parts)
-        if stored <= settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS):
-            return self.read()
-        return self.read(only=KeySet.of(batch, columns, scratch).near)
+        return self.read(only=self.keys_of(batch, columns, scratch) if self.is_large else None)
+
+    def as_query(self) -> str:
+        """SQL for the rows that are published whenever it is run, to define a view with.
+
+        The commits are listed before the data, so every folder that they name is complete.
+        """
+        if not self.exists:
+            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
+        path, schema = self.path.replace("`", "``"), StructType.fromJson(self.head.schema)
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        same_key = " AND ".join(f"own.{name} = newer.{name}" for name in self.key)
+        unless_overridden = f"""
+            LEFT ANTI JOIN (
+                SELECT {", ".join(self.key)}, max({_WRITTEN_IN}) AS newest FROM published
+                WHERE array_contains((SELECT overriding FROM head), 'part=' || part) GROUP BY ALL
+            ) newer ON {same_key} AND own.{_WRITTEN_IN} < newer.newest"""
+        return f"""
+            WITH head AS (
+                SELECT transform(parts, p -> p[0]) AS folders,
+                    transform(filter(parts, p -> p[3] = 'true'), p -> p[0]) AS overriding
+                FROM (
+                    SELECT max(from_json(value, 'number bigint, parts array<array<string>>')).parts
+                    FROM text.`{path}/commits`
+                ) AS newest_commit(parts)
+            ),
+            published AS (
+                SELECT {", ".join(typed)}, part FROM parquet.`{path}/data`
+                WHERE array_contains((SELECT folders FROM head), 'part=' || part)
+                    AND {self.partition_by or "part"} IS NOT NULL
+            )
+            SELECT * EXCEPT (part, {REMOVED}, {_WRITTEN_IN})
+            FROM published own {unless_overridden if self.key else ""}
+            WHERE NOT {REMOVED}"""
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows in the order in which they should be written. Spark splits a large partition."""
+        if not self.partition_by:
+            return rows.orderBy(self.cluster_by, *self.key)
+        gathered = rows.hint("rebalance", self.partition_by)
+        return gathered.sortWithinPartitions(self.partition_by, self.cluster_by)
 
     def appending(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write additional rows. In a table with a key, their keys must be new."""
@@ -168,15 +226,18 @@ class Table:
         """Make a draft visible, unless the table has changed since it was opened."""
         head = self.head
         parts = [part for part in head.parts if part not in draft.replaces]
-        load_ids = [*head.load_ids, load_id] if load_id else head.load_ids
+        for published in head.load_ids:
+            with suppress(FileExistsError):
+                self._loads.create(_load_file(published), _commit_file(head.number))
         commit = Commit(
             number=head.number + 1,
             schema=StructType([f for f in draft.schema if f.name != REJECTION]).jsonValue(),
             key=self.key,
             partition_by=self.partition_by,
             parts=[*parts, draft.part] if draft.part.rows else parts,
-            load_ids=load_ids[-REMEMBERED_LOADS:],
+            load_ids=[load_id] if load_id else [],
             state=head.state | draft.state,
+            cluster_by=self.cluster_by,
         )
         try:
             self.commits.create(_commit_file(commit.number), json.dumps(asdict(commit)))
@@ -184,6 +245,14 @@ class Table:
             raise ConcurrentLoadError(f"{self.name} was changed by another load") from error
         self.head = commit
 
+    def publish_addition(self, draft: Draft) -> None:
+        """Publish appended rows that depend on no others, after whatever was published since."""
+        while True:
+            with suppress(ConcurrentLoadError):
+                self.merge_small_parts()
+                return self.publish(draft)
+            self.head = self._newest_commit()
+
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers have no overrides to apply."""
         if len(self.head.parts) > 1:
@@ -198,9 +267,12 @@ class Table:
         whole = len(tail) == len(self.head.parts)
         rows = self._resolve(tail)
         rows = rows.where(f"NOT {REMOVED}") if whole else rows
-        # Rows stay in order of arrival, which is what lets scans skip the old ones.
-        partition = [self.partition_by] if self.partition_by else []
-        rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, _WRITTEN_IN)
+        if self.cluster_by:
+            rows = self.clustered(rows)
+        else:
+            # Rows stay in order of arrival, which is what lets scans skip the old ones.
+            partition = [self.partition_by] if self.partition_by else []
+            rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, _WRITTEN_IN)
         overrides = not whole and any(part.overrides for part in tail)
         draft = self._write(rows, {}, overrides, replaces=tail)
         draft.part = draft.part._replace(commit=max(part.commit for part in tail))
@@ -222,11 +294,15 @@ class Table:
         if self.surrogate_key:
             metrics["last_key"] = F.greatest(F.max(self.surrogate_key), F.lit(self.last_key))
         measured = write_measured(rows, f"{self.path}/data/{folder}", metrics, self.partition_by)
+        if self.partition_by and not (self.exists or measured["rows"]):
+            # Spark writes no file then, but a view over the table needs one for its columns.
+            empty = rows.drop(self.partition_by).limit(0)
+            empty.write.parquet(f"{self.path}/data/{folder}/{self.partition_by}=0")
         part = Part(folder, measured["rows"], self.head.number + 1, overrides)
         state = {"last_key": measured["last_key"]} if self.surrogate_key else {}
         return Draft(part, rows.schema, measured, replaces, state)
 
-    def _resolve(self, parts: Sequence[Part], only: Narrowing | None = None) -> DataFrame:
+    def _resolve(self, parts: Sequence[Part], only: KeySet | None = None) -> DataFrame:
         """The rows of some parts that no later one among them overrides."""
         schema = StructType.fromJson(self.head.schema)
 
@@ -234,11 +310,17 @@ class Table:
             rows = self._scan(chosen, schema)
             return rows.where(F.isnotnull(self.partition_by)) if self.partition_by else rows
 
-        rows = only(published(parts)) if only else published(parts)
+        rows = only.keep(published(parts)) if only else published(parts)
         overriding = [part for part in parts[1:] if part.overrides]
         if not overriding:
             return rows
-        newest = published(overriding).groupBy(self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
+        rivals = published(overriding)
+        if only and set(only.columns) <= set(self.key):
+            rivals = only.near(rivals)
+        elif only and self.is_large:
+            # A later row may have moved out of the set, and must still override the picked one.
+            rivals = self.keys_of(rows, self.key, only.scratch).near(rivals)
+        newest = rivals.groupBy(self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
         is_older = F.col(_WRITTEN_IN) < F.col("_newest")
         return lookup(rows, newest, self.key, "left_anti", where=is_older)
 
@@ -267,6 +349,10 @@ def _commit_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _load_file(load_id: str) -> str:
+    return sha256(load_id.encode()).hexdigest()
+
+
 def _small_tail(parts: Sequence[Part]) -> Sequence[Part]:
     """The newest parts, from the first one that is no larger than all after it together."""
     for start, part in enumerate(parts[:-2]):

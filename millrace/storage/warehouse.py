@@ -103,10 +103,10 @@ class Warehouse:
         table.publish(draft, load.id)
         logger.info("load %s wrote %d rows to %s", load.id, draft.part.rows, table.name)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Replace a derived table as a logged step and return what was stored."""
         table = self.table(name)
-        self.load_table(table, Load(), lambda *_: table.replacing(rows))
+        self.load_table(table, load or Load(), lambda *_: table.replacing(rows))
         return table.read()
 
     def _file_failure(self, run: Run, error: Exception, load: Load) -> None:

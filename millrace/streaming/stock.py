@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.model import INVENTORY
-from millrace.operators.narrowing import KeySet
-from millrace.plans.gold.facts import POSITION, STOCK_MEASURES
+from millrace.operators.frames import union_all
+from millrace.operators.latest import last_per
+from millrace.plans.gold.facts import POSITION, READING_ORDER, STOCK_MEASURES
 from millrace.plans.reports.inventory import present_levels
 from millrace.plans.silver.canonical import merge_records, silver_table
 from millrace.sources.records import Records
@@ -22,27 +23,32 @@ def levels_table(warehouse: Warehouse) -> Table:
 def update_levels(warehouse: Warehouse, batch: Records, load: Load) -> None:
     """Merge a batch of readings, then work out again the positions that it can have changed.
 
-    Those are the positions that its rows name, and those now shown by a reading that it
-    corrects, moves or deletes. All readings are kept, so the one before can take over.
+    A position shows the later of its stored level and its new readings. Only where the batch
+    corrects, moves or deletes the reading on show are older ones read, for one to take over.
     """
     merge_records(warehouse, batch, INVENTORY, load)
     readings, levels = silver_table(warehouse, INVENTORY), levels_table(warehouse)
 
     def shown(rows: DataFrame) -> DataFrame:
         last = present_levels(rows.where("is_current"))
-        return last.select(*POSITION, "inventory_id", "last_updated", *STOCK_MEASURES)
+        return last.select(*POSITION, "inventory_id", *READING_ORDER, *STOCK_MEASURES)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         if not levels.exists:
             return levels.replacing(shown(readings.read()))
-        changes = batch.changes(INVENTORY)
-        shaken = levels.read(only=KeySet.of(changes, INVENTORY.key, scratch).keep)
-        positions = changes.select(POSITION).union(shaken.select(POSITION))
-        touched = scratch.pin(positions.dropna().distinct()).rows
-        nearby = readings.read(only=KeySet.of(touched, POSITION, scratch).keep)
-        return levels.upserting(shown(nearby), clearing=touched)
+        changed = readings.read(since.get(readings.name, 0))
+        shaken = levels.read(only=levels.keys_of(changed, INVENTORY.key, scratch))
+        shaken = scratch.pin(shaken.select(POSITION))
+        fresh = shown(changed)
+        standing = levels.read(only=levels.keys_of(fresh, POSITION, scratch))
+        rivals = [fresh, standing.join(shaken.rows, POSITION, "left_anti")]
+        if shaken.size:
+            older = readings.read(only=readings.keys_of(shaken.rows, POSITION, scratch))
+            rivals.append(shown(older))
+        last = last_per(union_all(rivals), POSITION, READING_ORDER)
+        return levels.upserting(last, clearing=shaken.rows)
 
-    warehouse.load_table(levels, load, prepare)
+    warehouse.load_table(levels, load, prepare, {readings.name: readings.last_change})
 
 
 def start_stock_levels(streams: Streams) -> StreamingQuery:
@@ -58,4 +64,4 @@ def stream_stock_levels(
     """Take in the readings that have arrived since the last run, and return the present levels."""
     streams = Streams.open(spark, data_dir, warehouse_dir)
     start_stock_levels(streams).awaitTermination()
-    return levels_table(streams.warehouse).read()
+    return levels_table(streams.warehouse).read().drop("change_id")

@@ -10,6 +10,8 @@ from millrace.session import build_session
 from millrace.storage.warehouse import Warehouse
 from tests.feeds import awkward_tables, write_tables
 
+pytest.register_assert_rewrite("tests.compare")
+
 # Makes a few hundred rows take the plans that billions would: long keys are sliced, tables are
 # narrowed before merges, and nothing is broadcast for merely looking small. The time zone has
 # clock changes, which zone-less timestamps must not notice.
@@ -54,6 +56,8 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder with the sample feeds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,17 +1,21 @@
 """Watermark loads, their failures, and sources that are only configuration."""
 
 import json
+import os
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from millrace.config import CONFIG_DIR_VARIABLE, ConfigError, read_config
 from millrace.config.feeds import all_feeds
 from millrace.plans.bronze.extracts import bronze_raw_payload, extract_mapped
-from millrace.plans.bronze.staging import stage_feed, stage_table
+from millrace.plans.bronze.staging import load_bronze, stage_feed, stage_table
 from millrace.plans.loads.restart import PlannedStop, StoppingWarehouse
+from millrace.plans.operations.watermarks import feed_staleness
 from millrace.plans.silver.jobs import silver_sales_orders
+from millrace.settings import AS_OF
 from millrace.sources.landing import Landing
 from millrace.storage.warehouse import Load
 from tests.compare import logged, rows_of, values_of
@@ -28,7 +32,7 @@ def deliver(spark, tmp_path):
     return delivered
 
 
-def test_watermark_is_strict_and_a_recheck_recovers_what_it_passed(warehouse, deliver):
+def test_a_strict_load_counts_what_it_passes_and_the_next_recovers_it(warehouse, deliver):
     first = change("2025-01-02", order_id="first")
     assert stage_feed(warehouse, deliver(ORDERS, first, first), ORDERS, Load()) == 1
     landing = deliver(
@@ -38,8 +42,9 @@ def test_watermark_is_strict_and_a_recheck_recovers_what_it_passed(warehouse, de
         change(None, "2025-01-05", order_id="untimed"),
         change("2025-01-02T00:00:00.000001", "2025-01-05", order_id="newer"),
     )
-    assert stage_feed(warehouse, landing, ORDERS, Load()) == 1
-    assert stage_feed(warehouse, landing, ORDERS, Load(), recheck_from=at("2025-01-01")) == 3
+    assert stage_feed(warehouse, landing, ORDERS, Load(), strict=True) == 1
+    assert stage_table(warehouse, ORDERS).state["rows_passed_by"] == 3
+    assert stage_feed(warehouse, landing, ORDERS, Load()) == 3
     table = stage_table(warehouse, ORDERS)
     assert values_of(table.read(), "natural_key") == ["first", "late", "newer", "tied", "untimed"]
     assert table.state["watermark"] == "2025-01-02T00:00:00.000001"
@@ -47,8 +52,32 @@ def test_watermark_is_strict_and_a_recheck_recovers_what_it_passed(warehouse, de
 
 def test_untimed_rows_are_staged_once_while_there_is_no_watermark(warehouse, deliver):
     landing = deliver(ORDERS, change(None, "2025-01-01"))
-    assert [stage_feed(warehouse, landing, ORDERS, Load()) for _ in range(2)] == [1, 0]
-    assert stage_table(warehouse, ORDERS).state["watermark"] is None
+    sizes = [stage_feed(warehouse, landing, ORDERS, Load(), strict=True) for _ in range(2)]
+    assert sizes == [1, 0] and stage_table(warehouse, ORDERS).state["watermark"] is None
+
+
+def test_a_change_dated_2099_stops_nothing_and_is_flagged(warehouse, deliver):
+    times = [("2099-01-01", "2025-01-02"), ("2025-01-03", None), ("2020-01-01", "2020-01-01")]
+    for changed, extracted in times:
+        landing = deliver(ORDERS, change(changed, extracted))
+        assert load_bronze(warehouse, landing, [ORDERS], Load(at=AS_OF)) == 1
+    report = feed_staleness(warehouse, [ORDERS, READINGS], AS_OF)
+    assert set(rows_of(report, "source_table", "status", "is_in_future")) == {
+        ("sales_orders", "OK", True),
+        ("inventory", "STALE", False),
+    }
+
+
+def test_only_new_files_are_read_and_a_row_sent_again_is_not_staged_again(warehouse, deliver):
+    old = change("2025-01-01", order_id="old")
+    landing = deliver(ORDERS, old)
+    stage_feed(warehouse, landing, ORDERS, Load())
+    [taken] = Path(landing.path(ORDERS.name)).iterdir()
+    stamp = taken.stat()
+    # The file is ruined on purpose, without a sign, so that reading it again would fail.
+    taken.write_bytes(bytes(stamp.st_size))
+    os.utime(taken, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    assert stage_feed(warehouse, deliver(ORDERS, old, change("2025-01-02")), ORDERS, Load()) == 1
 
 
 def test_a_failed_load_leaves_no_trace_but_its_log_and_letter(spark, warehouse, deliver):
@@ -77,10 +106,11 @@ def test_a_rejected_row_is_filed_once_and_does_not_move_the_watermark(warehouse,
     assert json.loads(letter.payload)["quantity_reserved"] == -0.0001
 
 
-def test_capped_loads_drain_a_backlog_without_splitting_ties(warehouse, deliver):
+@pytest.mark.parametrize("strict", [False, True])
+def test_capped_loads_drain_a_backlog_without_splitting_ties(warehouse, deliver, strict):
     days = [1, 2, 2, 2, 3, 4, 5]
     landing = deliver(ORDERS, *(change(f"2025-01-0{day}") for day in days))
-    sizes = [stage_feed(warehouse, landing, ORDERS, Load(), batch_size=2) for _ in range(4)]
+    sizes = [stage_feed(warehouse, landing, ORDERS, Load(), 2, strict) for _ in range(4)]
     assert sizes == [4, 2, 1, 0]
 
 

@@ -4,15 +4,15 @@ import json
 from decimal import Decimal
 
 from millrace.config.feeds import all_feeds
-from millrace.plans.bronze.staging import stage_table
+from millrace.plans.bronze.staging import stage_table, watermark_history
 from millrace.plans.gold.dimensions import calendar, currency_table
 from millrace.plans.operations.dead_letters import dead_letter_replay, retry_dead_letters
 from millrace.plans.operations.runs import update_statistics
-from millrace.plans.operations.watermarks import purge_watermarks, staleness, watermark_history
+from millrace.plans.operations.watermarks import purge_watermarks, staleness
 from millrace.plans.quality.constraints import constraint_violations
 from millrace.plans.quality.references import data_gaps
 from millrace.settings import AS_OF
-from millrace.sources.landing import FULL_LOAD, Landing
+from millrace.sources.landing import Landing
 from millrace.storage.warehouse import Load
 from tests.compare import logged, rows_of, values_of
 from tests.feeds import at, write_tables
@@ -71,16 +71,16 @@ def test_replay_stages_only_usable_payloads_and_only_once(spark, warehouse, tmp_
 
 
 def test_a_retry_pass_is_stored_logged_and_not_repeated(spark, warehouse, awkward):
-    result = retry_dead_letters(spark, awkward, warehouse.root)
+    result = retry_dead_letters(spark, awkward, warehouse.root, Load("pass"))
     stored, shown = warehouse.dead_letters.read(), result.columns[:-2]
     assert rows_of(stored, *shown) == rows_of(result, *shown)
     others = ["dead_letter_id", "payload", "error_message", "created_at"]
     delivered = Landing(spark, awkward).table("dead_letter")
     assert rows_of(stored, *others) == rows_of(delivered, *others)
     retried = result.where("retried").count()
-    assert logged(warehouse, FULL_LOAD.id) == {"retry_dead_letters": ("Success", retried)}
+    assert logged(warehouse, "pass") == {"retry_dead_letters": ("Success", retried)}
 
-    repeated = retry_dead_letters(spark, awkward, warehouse.root)
+    repeated = retry_dead_letters(spark, awkward, warehouse.root, Load("pass"))
     assert rows_of(repeated, *shown) == rows_of(result, *shown)
 
 
@@ -102,10 +102,11 @@ def test_purging_keeps_each_sources_newest_watermark(spark, warehouse):
         (None, "idle", at("2024-01-01"), None),
         (None, "idle", at("2024-02-01"), None),
     ]
-    assert purge_watermarks(warehouse, spark.createDataFrame(records, _MARKS), FULL_LOAD) == 2
+    warehouse.store(watermark_history(warehouse).name, spark.createDataFrame(records, _MARKS))
+    assert purge_watermarks(warehouse, Load(at=AS_OF)) == 2
     remaining = watermark_history(warehouse).read()
     assert set(remaining.collect()) == {records[1], records[2], records[4]}
-    assert purge_watermarks(warehouse, remaining, FULL_LOAD) == 0
+    assert purge_watermarks(warehouse, Load(at=AS_OF)) == 0
 
 
 def test_staleness_counts_clock_hours_oldest_first(spark):

@@ -12,6 +12,7 @@ from millrace.plans.gold.fact_jobs import star_of
 from millrace.plans.gold.facts import PROCUREMENT
 from millrace.plans.reports.receivables import receivables_ageing
 from millrace.sources.landing import Landing
+from millrace.sources.replay import JobCall
 from millrace.storage.scratch import Scratch
 from millrace.storage.warehouse import Warehouse
 
@@ -68,5 +69,6 @@ def test_a_large_batch_narrows_a_table_before_its_overrides_are_joined(strained,
 
 
 def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, awkward, plan_of):
-    stored = PROCUREMENT.table(star_of(spark, awkward, None, PROCUREMENT)).read()
+    call = JobCall(Landing(spark, awkward), Warehouse(spark))
+    stored = PROCUREMENT.table(star_of(call, PROCUREMENT)).read()
     assert re.search(r"PartitionFilters: .*= 202512", plan_of(stored.where("month_key = 202512")))

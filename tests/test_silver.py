@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from millrace.model import CUSTOMER, ORDER
 from millrace.plans.quality.rules import quarantine_orders
-from millrace.plans.silver.canonical import Silver, append_new_records, close_deleted, merge_records
+from millrace.plans.silver.canonical import Silver, append_new_records, merge_records
 from millrace.plans.silver.orders import order_status_canonical
 from millrace.sources.landing import Landing
 from millrace.storage.warehouse import Load
@@ -27,9 +27,8 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, warehouse, tm
         change("2025-01-03", order_id="gone", is_deleted=True),
         change("2025-01-05", order_id="gone", is_deleted=True),
     )
-    older = [change("2025-01-04", order_id=name, status="Closed") for name in ("kept", "gone")]
+    older = [change("2024-12-04", order_id=name, status="Closed") for name in ("kept", "gone")]
     assert merge_records(warehouse, first, ORDER, Load()) == 2
-    assert close_deleted(warehouse, first, ORDER, Load()) == 1
     assert merge_records(warehouse, orders(spark, tmp_path / "late", *older), ORDER, Load()) == 0
     assert merge_records(warehouse, first, ORDER, Load()) == 0
     stored = Silver(warehouse).latest(ORDER)
@@ -40,6 +39,20 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, warehouse, tm
     assert values_of(stored.where("is_deleted"), "valid_to") == [at("2025-01-03")]
 
 
+def test_a_late_change_between_two_deletions_becomes_the_closed_version(spark, warehouse, tmp_path):
+    def closed_after(name: str, *rows) -> tuple:
+        merge_records(warehouse, orders(spark, tmp_path / name, *rows), ORDER, Load())
+        [row] = Silver(warehouse).latest(ORDER).collect()
+        return row.is_current, row.order_status, row.valid_from, row.valid_to
+
+    deletions = [change(f"2025-01-0{day}", order_id="A", is_deleted=True) for day in (3, 7)]
+    assert closed_after("first", *deletions) == (False, None, None, at("2025-01-03"))
+    between = change("2025-01-04", order_id="A", status="Closed")
+    assert closed_after("second", between) == (False, "Closed", at("2025-01-04"), at("2025-01-07"))
+    sooner = change("2025-01-05", order_id="A", is_deleted=True)
+    assert closed_after("third", sooner) == (False, "Closed", at("2025-01-04"), at("2025-01-05"))
+
+
 def test_rows_that_belong_to_no_record_become_dead_letters(spark, warehouse, tmp_path):
     parties = [("customer", "C"), ("customer", None), ("vendor", None), ("robot", "R"), (None, "N")]
     rows = [change("2025-01-01", party_type=kind, party_id=name) for kind, name in parties]

@@ -39,6 +39,36 @@ def test_rows_and_state_appear_only_on_publication(spark, warehouse):
     assert values_of(snapshot, "id") == [1]
 
 
+def test_a_load_is_still_known_after_a_thousand_others(spark, warehouse):
+    table = warehouse.table("t")
+    empty = table.appending(numbers(spark, []))
+    for number in range(1002):
+        table.publish(empty, f"load/{number}")
+    assert [warehouse.table("t").has_load(f"load/{n}") for n in (0, 1001, 1002)] == [1, 1, 0]
+
+
+def test_a_view_follows_publications_but_never_drafts(spark, warehouse):
+    table = warehouse.table("t", ["id"], partition_by="value")
+    table.publish(table.upserting(numbers(spark, [])))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW following AS {table.as_query()}")
+    assert spark.table("following").isEmpty()
+    table.publish(table.upserting(numbers(spark, [1, 2, 3], 7)))
+    draft = table.upserting(numbers(spark, [1, 2], 8).withColumn(REMOVED, F.col("id") == 2))
+    assert sorted(spark.table("following").collect()) == [(1, 7), (2, 7), (3, 7)]
+    table.publish(draft)
+    assert sorted(spark.table("following").collect()) == [(1, 8), (3, 7)]
+    table.compact()
+    assert sorted(spark.table("following").collect()) == [(1, 8), (3, 7)]
+
+
+def test_narrowing_by_another_column_does_not_revive_a_moved_row(strained):
+    table = Warehouse(strained).table("t", ["id"])
+    table.publish(table.upserting(numbers(strained, [1, 2], 7)))
+    table.publish(table.upserting(numbers(strained, [1], 8)))
+    near = table.read_near(numbers(strained, [0], 7), ["value"], Scratch(strained))
+    assert near.collect() == [(2, 7)]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     first, second = warehouse.table("t"), warehouse.table("t")
     first.publish(first.appending(numbers(spark, [1])))

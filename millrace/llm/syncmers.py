@@ -40,33 +40,43 @@ class Syncmers:
         A tie for the least substring counts for the edge. A text too short to be sure of an anchor
         is also one as a whole, and an empty text has one row whose ``anchor`` is null.
         """
-        k, s, reach = self.k, self.s, self.k - self.s
+        k, s = self.k, self.s
+        reach, sure = k - s, 2 * k - s
         raw = documents.select(*keys, F.expr("CAST(coalesce(text, '') AS binary) AS _raw"))
         offsets = F.expr(f"sequence(0, greatest(length(_raw) - {k}, 0), {BLOCK_BYTES})")
+        block = F.expr(f"substring(_raw, _offset + 1, {BLOCK_BYTES + k - 1})")
+
+        def hashed(piece: Column) -> Column:
+            """As an argument the block is read once; as a column it is copied for each byte."""
+            starts = F.sequence(F.lit(1), F.greatest(F.length(piece) - s + 1, F.lit(1)))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(piece, start, s)))
+
         blocks = raw.withColumn("_offset", F.explode(offsets)).select(
             *keys,
             "_offset",
-            F.expr(f"length(_raw) < {2 * k - s} AS _is_short"),
-            F.expr(f"substring(_raw, _offset + 1, {BLOCK_BYTES + k - 1}) AS _block"),
-        )
-        ranks = F.transform(
-            F.expr(f"sequence(1, greatest(length(_block) - {s - 1}, 1))"),
-            lambda start: F.xxhash64(F.substring("_block", start, s)),
+            F.length("_raw").alias("_length"),
+            F.expr(f"IF(length(_raw) BETWEEN 1 AND {sure - 1}, xxhash64(_raw), NULL) AS _whole"),
+            F.transform(F.array(block), hashed)[0].alias("_ranks"),
         )
         # Start -1 stands for a short text as a whole.
-        starts = f"sequence(IF(_is_short, -1, 0), greatest(length(_block) - {k}, -1))"
-        runs = blocks.withColumn("_ranks", ranks).withColumn("_start", F.explode(F.expr(starts)))
+        starts = f"sequence(IF(_length < {sure}, -1, 0), greatest(size(_ranks) - {reach + 1}, -1))"
+        runs = blocks.withColumn("_start", F.explode(F.expr(starts)))
+
+        def ranks(places: Sequence[int]) -> list[Column]:
+            return [F.get("_ranks", F.col("_start") + place) for place in places]
 
-        def is_least(edge: int) -> str:
-            others = (inner for inner in range(reach + 1) if inner != edge)
-            return " AND ".join(f"_ranks[_start + {edge}] <= _ranks[_start + {i}]" for i in others)
+        def edge_beats(inner: Sequence[int]) -> Column:
+            rivals = inner if len(inner) > 1 else [0, *inner, reach]
+            return F.least(*ranks([0, reach])) <= F.least(*ranks(rivals))
 
-        chosen = runs.where(f"IF(_start < 0, true, {is_least(0)} OR {is_least(reach)})")
-        run = f"IF(_start < 0, _block, substring(_block, _start + 1, {k}))"
-        return chosen.select(
+        # A few inner substrings rule most runs out. Testing them all one by one would make the
+        # generated method too long for the JVM to compile.
+        is_closed = edge_beats(range(1, reach)[:4]) & edge_beats(range(1, reach)[4:])
+        is_whole, covering = F.col("_start") < 0, ranks([*range(0, reach, s), reach])
+        return runs.where(is_whole | is_closed).select(
             *keys,
             F.expr("_offset + greatest(_start, 0) AS position"),
-            F.expr(f"IF(length(_block) > 0, xxhash64({run}), NULL) AS anchor"),
+            F.when(is_whole, F.col("_whole")).otherwise(F.xxhash64(*covering)).alias("anchor"),
         )
 
     def fingerprints(self, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:

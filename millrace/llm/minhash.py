@@ -9,18 +9,16 @@ differ. The more alike the texts, the fewer of those collide and the better the
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from millrace.llm.batches import lists_of, map_texts, slices, struct_of, whole_text
+from millrace.llm.batches import lists_of, map_texts, struct_of
 from millrace.llm.words import hash_strings, mix, ngram_hashes, sorted_set, split_words
 
 SAMPLES = 512
@@ -63,16 +61,23 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64).reshape(len(samples), -1)
 
 
+def _overlaps(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    is_shared = pc.is_in(pa.array(np.concatenate(others)), pa.array(shingles))
+    starts = np.cumsum([0, *map(len, others)])[:-1]
+    return np.add.reduceat(is_shared.to_numpy(zero_copy_only=False), starts, dtype=np.int64)
+
+
 def _rows(matrix: np.ndarray) -> pa.ListArray:
     return lists_of(matrix.view(np.int64).ravel(), [matrix.shape[1]] * len(matrix))
 
 
-def estimated_similarity(sketch: str, other: str) -> Column:
-    """The Jaccard similarity that two odd sketches indicate, from 0 to 1."""
-    words = range(SKETCH_BITS // 64)
-    odd = reduce(add, (F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other)[i])) for i in words))
-    differing = -SKETCH_BITS / 2 * F.log(1 - 2 * odd / SKETCH_BITS)
-    return F.greatest(1 - differing / (2 * SAMPLES), F.lit(0.0))
+def estimated_similarities(sketches: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity, from 0 to 1, that each two rows of odd sketches indicate."""
+    odd = np.zeros((len(sketches), len(sketches)), np.uint16)
+    for words in sketches.view(np.uint64).T:
+        odd += np.bitwise_count(words[:, None] ^ words)
+    differing = -SKETCH_BITS / 2 * np.log(np.maximum(1 - odd * (2 / SKETCH_BITS), 1e-9))
+    return np.maximum(1 - differing / (2 * SAMPLES), 0.0)
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,7 @@ class Resemblance:
         if self.shingle_words < 1 or not 0.5 <= self.threshold <= 1:
             raise ValueError("shingles need a word, and odd sketches a threshold from 0.5 to 1")
 
-    @property
+    @cached_property
     def band_rows(self) -> int:
         """The most samples to a band, and so the fewest chance candidates, within ``BAND_MISS``."""
         return max(
@@ -95,7 +100,7 @@ class Resemblance:
             if (1 - self.threshold**rows) ** (SAMPLES // rows) <= BAND_MISS
         )
 
-    @property
+    @cached_property
     def least_estimate(self) -> float:
         """The threshold, less the margin for the errors of sampling and of folding into bits."""
         sampling = self.threshold * (1 - self.threshold) / SAMPLES
@@ -108,22 +113,39 @@ class Resemblance:
         returns = "n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"
         return map_texts(text, self._signatures, returns)
 
-    def holds(self, text: Column | str, other: Column | str) -> Column:
-        """Whether the full sets of two texts reach the threshold, compared in whole numbers."""
-        bar = Fraction(str(self.threshold))
-
-        def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-            verdicts = []
-            for rows in slices(left, right):
-                texts = pa.concat_arrays([left[rows], right[rows]]).dictionary_encode()
-                sets = shingle_sets(texts.dictionary, self.shingle_words)
-                for a, b in texts.indices.to_numpy().reshape(2, -1).T:
-                    union = len(sorted_set(np.concatenate([sets[a], sets[b]])))
-                    shared = len(sets[a]) + len(sets[b]) - union
-                    verdicts.append(0 < union * bar.numerator <= shared * bar.denominator)
-            return pa.array(verdicts, pa.bool_())
-
-        return F.arrow_udf(compare, "boolean")(whole_text(text), whole_text(other))
+    def merged(self, members: pa.Table, hub: int) -> np.ndarray:
+        """The ``root`` of each of a few members, once those that resemble share one.
+
+        Members of different roots whose ``sketch`` is close enough are compared by the full sets
+        of their ``text``, in whole numbers. The hub goes first, and those that it takes in are
+        never compared with each other.
+        """
+        roots = members["root"].to_numpy().copy()
+        sketches = pc.list_flatten(members["sketch"]).to_numpy().reshape(len(roots), -1)
+        is_open = estimated_similarities(sketches) >= self.least_estimate
+        is_open &= roots[:, None] != roots
+        if not is_open.any():
+            return roots
+        needed = pc.if_else(is_open.any(axis=1), members["text"].combine_chunks(), "")
+        sets = shingle_sets(needed, self.shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        bar = Fraction(self.threshold).limit_denominator()
+
+        def absorb(member: int) -> None:
+            rivals = np.flatnonzero(is_open[member] & (roots != roots[member]))
+            is_open[:, member] = False
+            if len(rivals):
+                shared = _overlaps(sets[member], [sets[rival] for rival in rivals])
+                unions = sizes[member] + sizes[rivals] - shared
+                alike = rivals[shared * bar.denominator >= unions * bar.numerator]
+                joined = roots[np.append(alike, member)]
+                roots[np.isin(roots, joined)] = hub if hub in joined else roots[member]
+
+        for member in np.flatnonzero(members["doc_id"].to_numpy() == hub):
+            absorb(member)
+        for member in np.flatnonzero(roots != hub):
+            absorb(member)
+        return roots
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)

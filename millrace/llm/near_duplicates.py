@@ -1,24 +1,28 @@
 """Groups of near duplicates: banded MinHash candidates, verified by odd sketches and full sets.
 
-Equal sets are reduced to one before banding. In each band's bucket, every member is first
-compared with one central member, which joins a crowd of near copies in linear work. What that
-leaves open is settled exactly: members outside the bucket's largest group are compared with all
-members of other groups, in tiles. No bucket is capped, and no pair within a group is ever formed.
+Equal sets are reduced to one before banding. Each bucket names its most central member as its hub,
+and all buckets of one hub form a crowd. A task verifies one bounded block of a crowd together with
+the hub, and returns one link per member, so near copies are joined in linear work however many
+they are. What that leaves open is settled exactly: the members that did not join the hub meet the
+other blocks in bounded tiles. No bucket is capped, and pairs never become rows.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.minhash import Resemblance, estimated_similarity
+from millrace.llm.minhash import Resemblance
 from millrace.llm.sizing import broadcast_if_small
 from millrace.operators.components import component_roots
-from millrace.operators.joins import lookup, tiled_join
+from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per
 from millrace.operators.narrowing import KeySet
 from millrace.storage.scratch import Scratch
 
+# A block holds about this many shingles, or this many members if they are short.
+BLOCK_SHINGLES = 1 << 20
+BLOCK_MEMBERS = 256
+
 
 def duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """For every row with an integer ``doc_id`` and a ``text``, the group that it belongs to.
@@ -30,14 +34,15 @@ def duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resemblanc
     share an id are one document, which is linked wherever any of its texts is. A row without an
     id takes no part: it has no component and is kept. Other columns are ignored.
     """
-    spark, texts = documents.sparkSession, documents.select("doc_id", "text")
+    spark = documents.sparkSession
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     with Scratch(spark) as scratch:
-        signatures = texts.select("doc_id", resemblance.signature("text").alias("signature"))
-        signed = scratch.pin(signatures.select("doc_id", "signature.*")).rows
+        signatures = texts.withColumn("signature", resemblance.signature("text"))
+        signed = scratch.pin(signatures.select("doc_id", "text_hash", "signature.*")).rows
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        roots = _roots(linkable, texts, resemblance, scratch)
-        groups = _with_component(signed, roots).selectExpr(
-            "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+        roots = component_roots(_links(linkable, texts, resemblance, scratch), scratch)
+        groups = lookup(signed, roots.withColumnRenamed("node", "doc_id"), ["doc_id"]).selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
         )
         return Scratch(spark).pin(groups).rows
 
@@ -60,104 +65,87 @@ def without_near_duplicates(
     return kept.select("row.*")
 
 
-def _roots(
+def _links(
     signed: DataFrame, texts: DataFrame, resemblance: Resemblance, scratch: Scratch
 ) -> DataFrame:
-    """Each linked document as a ``node``, with the least id of its group as ``root``."""
-    least_id_last = signed.withColumn("precedence", F.bitwise_not("doc_id"))
-    distinct = last_per(least_id_last, ["digest"], ["precedence"])
+    """Enough pairs of ids ``a`` and ``b`` to connect all documents that resemble each other."""
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = lookup(signed, originals, ["digest"], "inner").selectExpr("doc_id AS a", "b")
-
-    members = scratch.pin(_shared_buckets(distinct)).rows
-    involved = KeySet.of(members, ["doc_id"], scratch)
-    judge = _Judge(
-        resemblance,
-        scratch.pin(involved.near(signed.select("doc_id", "sketch")).distinct()).rows,
-        scratch.pin(involved.near(texts).distinct()).rows,
-    )
-    links = judge.confirm(judge.screen(_spokes(members)))
-    roots = component_roots(links.union(copies), scratch)
-
-    unsettled = scratch.pin(judge.with_sketches(_unsettled(_with_component(members, roots))))
-    bridges = scratch.pin(judge.confirm(judge.screen_across(unsettled.rows)))
-    if not bridges.size:
-        return roots
-    return component_roots(bridges.rows.union(roots.selectExpr("node AS a", "root AS b")), scratch)
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = lookup(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    least_id_last = signed.withColumn("precedence", F.bitwise_not("doc_id"))
+    distinct = last_per(least_id_last, ["digest"], ["precedence", "text_hash"])
+
+    crowds = scratch.pin(_crowds(scratch.pin(_shared_buckets(distinct)).rows)).rows
+    identity = ["doc_id", "text_hash"]
+    involved = KeySet.of(crowds, ["doc_id"], scratch).near(texts)
+    sketches = distinct.select(*identity, "sketch")
+    evidence = last_per(involved, identity, identity).join(sketches, identity).drop("text_hash")
+
+    members = lookup(_in_blocks(crowds), evidence, ["doc_id"], "inner")
+    is_open = F.expr("blocks > 1 AND root <> hub")
+    verified = scratch.pin(_verified(members, ["block"], resemblance), open=F.count_if(is_open))
+    links = copies.union(verified.rows.select("doc_id", "root"))
+    if not verified.metrics["open"]:
+        return links
+    large = verified.rows.where("blocks > 1 AND doc_id <> hub")
+    tiles = _in_tiles(lookup(large, evidence, ["doc_id"], "inner"), large.where(is_open))
+    bridged = _verified(tiles, ["block", "chunk"], resemblance).where("root <> former_root")
+    return links.union(bridged.select("former_root", "root"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """Each ``doc_id`` with every ``bucket`` that it shares with another, and the bucket's size."""
-    entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    entries = signed.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return lookup(entries, sizes, ["bucket"], "inner")
 
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """Pairs of each member with its bucket's hub: the one that meets most others in all bands.
+def _crowds(members: DataFrame) -> DataFrame:
+    """Each member with its buckets' hubs: the documents that meet most others in all bands.
 
     Among edited copies of one text, that is the one nearest to the original.
     """
     met = members.withColumn("met", F.sum("size").over(Window.partitionBy("doc_id")))
-    hubs = met.groupBy("bucket").agg(F.expr("max_by(doc_id, struct(met, ~doc_id)) AS b"))
-    spokes = lookup(members, hubs, ["bucket"], "inner").selectExpr("doc_id AS a", "b")
-    return spokes.where("a <> b").distinct()
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and how many ``pairs`` are open there."""
-    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("share"))
-    mixed = shares.groupBy("bucket").agg(
-        F.expr("max_by(component, struct(share, component)) AS largest"),
-        F.expr("sum(share) * (sum(share) - max(share)) AS pairs"),
-    )
-    return lookup(members, mixed.where("pairs > 0"), ["bucket"], "inner").selectExpr(
-        "bucket", "pairs", "doc_id", "component", "component <> largest AS is_outsider"
-    )
-
-
-@dataclass(frozen=True)
-class _Judge:
-    """Tests pairs of ids ``a`` and ``b``: cheaply by their sketches, then by their texts."""
-
-    resemblance: Resemblance
-    sketches: DataFrame
-    texts: DataFrame
-
-    def with_sketches(self, members: DataFrame) -> DataFrame:
-        return lookup(members, self.sketches, ["doc_id"], "inner")
-
-    def screen(self, pairs: DataFrame) -> DataFrame:
-        return self._promising(_for_both(pairs, self.sketches, "sketch")).select("a", "b")
-
-    def screen_across(self, unsettled: DataFrame) -> DataFrame:
-        """Sketches are compared inside the join, so only promising pairs become rows."""
-        everyone = unsettled.withColumnsRenamed({"doc_id": "a", "sketch": "sketch_a"})
-        outsiders = unsettled.where("is_outsider").selectExpr(
-            "bucket", "pairs", "doc_id AS b", "component AS other", "sketch AS sketch_b"
-        )
-        across = tiled_join(everyone, outsiders, "bucket", "a").where(
-            "NOT is_outsider OR component < other"
-        )
-        pairs = self._promising(across).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        return pairs.distinct()
+    hubs = met.groupBy("bucket").agg(F.expr("max_by(doc_id, struct(met, ~doc_id)) AS hub"))
+    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS)).alias("weight")
+    return lookup(members, hubs, ["bucket"], "inner").select("hub", "doc_id", weight).distinct()
+
+
+def _parts_per_hub(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("hub").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias(name))
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(parts)), parts)
+
+
+def _all_of(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _in_blocks(crowds: DataFrame) -> DataFrame:
+    """Each member in one block of its crowd, and the hub in all of them."""
+    sized = lookup(crowds, _parts_per_hub(crowds, "blocks"), ["hub"], "inner")
+    blocks = F.when(F.expr("doc_id = hub"), _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    return sized.withColumns({"block": F.explode(blocks), "root": F.col("doc_id")})
+
+
+def _in_tiles(members: DataFrame, outsiders: DataFrame) -> DataFrame:
+    """Each block of a crowd together with each chunk of the members that did not join the hub."""
+    sized = lookup(members, _parts_per_hub(outsiders, "chunks"), ["hub"], "inner")
+    hosts = sized.withColumns({"block": _one_of("blocks"), "chunk": F.explode(_all_of("chunks"))})
+    visits = {"block": F.explode(_all_of("blocks")), "chunk": _one_of("chunks")}
+    guests = sized.where("root <> hub").withColumns(visits)
+    return hosts.unionByName(guests.where(F.col("block") != _one_of("blocks")))
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        compared = _for_both(pairs, self.texts, "text")
-        return compared.where(self.resemblance.holds("text_a", "text_b")).select("a", "b")
 
-    def _promising(self, pairs: DataFrame) -> DataFrame:
-        estimate = estimated_similarity("sketch_a", "sketch_b")
-        return pairs.where(estimate >= self.resemblance.least_estimate)
+def _verified(members: DataFrame, part: list[str], resemblance: Resemblance) -> DataFrame:
+    """The members of each part of a crowd with their ``former_root`` and their new ``root``."""
+    carried = ["hub", "doc_id", "weight", "blocks"]
 
+    def verify(rows: pa.Table) -> pa.Table:
+        roots = resemblance.merged(rows, rows["hub"][0].as_py())
+        columns = {name: rows[name] for name in carried}
+        return pa.table(columns | {"former_root": rows["root"], "root": roots})
 
-def _for_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame:
-    for end in "ab":
-        values = documents.selectExpr(f"doc_id AS {end}", f"{column} AS {column}_{end}")
-        pairs = lookup(pairs, values, [end], "inner")
-    return pairs
+    returns = ", ".join(f"{name} bigint" for name in (*carried, "former_root", "root"))
+    return members.groupBy("hub", *part).applyInArrow(verify, returns)

@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
-from millrace.llm.words import hash_strings, mix, ngram_hashes, sorted_set, split_words
+from millrace.llm.words import Words, hash_strings, mix, ngram_hashes, sorted_set, split_words
 from millrace.storage.scratch import Scratch
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 # An n-gram in fewer labelled texts than this says more about those texts than about their class.
 MIN_TEXTS = 3
+# A set of n-grams says less the longer its text is, so long texts are scored in passages.
+PASSAGE_WORDS = 500
 FOLDS = 4
 MAX_EPOCHS = 30
 TOLERANCE = 0.05
@@ -41,13 +43,12 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return shape
 
 
-def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def indicators(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number with each feature that it has, in order.
 
     Features are runs of up to two words and of up to three word shapes. A word that repeats the
     one before it has a shape of its own.
     """
-    words = split_words(texts)
     spellings = hash_strings(pc.utf8_lower(words.distinct))[words.codes]
     shapes = _shapes(words.distinct)[words.codes]
     shapes[1:][(np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)] = 0
@@ -137,16 +138,24 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text, however long, has label 1.
 
+        Its margin is the mean over passages of equal length, of at least ``PASSAGE_WORDS`` words.
         Null and empty texts have no features, and share the score of the intercept alone.
         """
         return batches.map_texts(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        owners, features = indicators(texts)
+        words = split_words(texts)
+        lengths = np.bincount(words.owners, minlength=len(texts))
+        cuts = np.maximum(lengths // PASSAGE_WORDS, 1)
+        firsts, owners = np.cumsum(cuts) - cuts, words.owners
+        places = np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+        in_passage = firsts[owners] + places * cuts[owners] // lengths[owners]
+        passages, features = indicators(words._replace(owners=in_passage))
         values = self.ratios[features]
-        norms = np.sqrt(np.bincount(owners, values**2, len(texts)))
-        products = np.bincount(owners, values * self.weights[features], len(texts))
-        return pa.array(_sigmoid(products / np.where(norms, norms, 1.0) + self.intercept))
+        norms = np.sqrt(np.bincount(passages, values**2, cuts.sum()))
+        products = np.bincount(passages, values * self.weights[features], cuts.sum())
+        margins = np.add.reduceat(products / np.where(norms, norms, 1.0), firsts) / cuts
+        return pa.array(_sigmoid(margins + self.intercept))
 
 
 def fit_quality(
@@ -191,7 +200,7 @@ def _texts_per_feature(rows: DataFrame) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * FEATURES, np.int64)
         for part in batches.text_batches(parts):
-            owners, features = indicators(part["text"])
+            owners, features = indicators(split_words(part["text"]))
             places = part["label"].to_numpy()[owners] * FEATURES + features
             counts += np.bincount(places, minlength=len(counts))
         yield batches.vector_entries(counts)
@@ -206,7 +215,7 @@ def _sample(rows: DataFrame, most_rows: int, most_bytes: int) -> tuple[np.ndarra
     fitting = sum(total <= most_bytes for total in accumulate(size for _, size in first))
 
     def feature_lists(texts: pa.Array) -> pa.Array:
-        owners, features = indicators(texts)
+        owners, features = indicators(split_words(texts))
         lengths = np.bincount(owners, minlength=len(texts))
         return batches.lists_of(features.astype(np.int32), lengths)
 

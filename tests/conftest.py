@@ -12,6 +12,16 @@ from tests.feeds import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+LOCAL_SESSION = {
+    # A task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[*, 2]",
+    "spark.driver.memory": "4g",
+    # Tests run much different code once, which is not worth optimising.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Makes a few hundred rows take the plans that billions would: long keys are sliced, tables are
 # narrowed before merges, and nothing is broadcast for merely looking small. The time zone has
 # clock changes, which zone-less timestamps must not notice.
@@ -27,19 +37,8 @@ LARGE_SCALE_PLANS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "millrace-tests",
-        {
-            # A task gets a second attempt, as it would on a cluster.
-            "spark.master": "local[*, 2]",
-            "spark.driver.memory": "4g",
-            # Tests run much different code once, which is not worth optimising.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("millrace-tests", LOCAL_SESSION | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -42,6 +42,8 @@ HEADER_WORDS = frozenset({"banner", "header", "masthead"})
 # Class names such as "has-sidebar" or "tag-cookies" describe the layout or the topic.
 _DESCRIPTIVE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and thousands would make ``int`` raise an error.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,7 +57,7 @@ class Block:
     marks: frozenset[str] = frozenset()
 
 
-@dataclass
+@dataclass(eq=False)
 class Line:
     """The text between two block boundaries, and the tags since the line before."""
 
@@ -98,7 +100,7 @@ class LineReader(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._links = self._linked_chars = 0
-        self.feed(html)
+        self.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
         # What is left unparsed at the end is a tag or comment that was cut off, or else text.
         if not re.match(r"<[A-Za-z/!?]", self.rawdata):
             self.close()

@@ -8,6 +8,9 @@ short paragraphs at their edges.
 """
 
 from collections import Counter
+from collections.abc import Iterable
+from functools import cached_property
+from itertools import compress, dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ from millrace.llm.html_lines import CONTAINERS, HEADER_WORDS, HEADINGS, Block, L
 
 # Lines with more than this share of their text in links are menus, if they come in numbers.
 MENU_LINK_SHARE = 0.6
+# The text that follows the page's title counts this many times as much as any other.
+TITLE_BONUS = 3
 
 
 def main_text(html: Column | str, sigma: float = 1.0) -> Column:
@@ -64,13 +69,8 @@ def _article(html: str, sigma: float) -> str:
     # On a log scale, one very long paragraph does not become a cluster of its own.
     density = np.log1p(smoothed(ratios * eligible, sigma))
     is_dense = eligible & (density >= min(cluster_threshold(density), density[eligible].max()))
-    region = _region(page, [line for line, dense in zip(page.lines, is_dense) if dense])
-    lines = [line for line, fits in zip(page.lines, eligible) if fits]
-    first = next(place for place, line in enumerate(lines) if line.block in region)
-    kept = [line for line in lines if line.block in region]
-    if not any(line.block.tag == "h1" for line in kept):
-        kept[:0] = [line for line in lines[:first] if line.block.tag == "h1"][-1:]
-    return " ".join(line.text for line in kept)
+    lines = list(compress(page.lines, eligible))
+    return " ".join(line.text for line in _widened(page, lines, compress(page.lines, is_dense)))
 
 
 def _outside_furniture(page: LineReader) -> np.ndarray:
@@ -109,30 +109,84 @@ def _in_menus(lines: list[Line]) -> np.ndarray:
     return (links[1:-1] > 0) & (links[:-2] + links[1:-1] + links[2:] > 1)
 
 
-def _region(page: LineReader, dense: list[Line]) -> set[Block]:
-    """The container of most of the dense text, with all blocks inside it.
+class _Outline:
+    """Where in a page's tree the dense text lies.
 
-    That is an ``article`` if there is one around it. Otherwise containers of one kind, with the
-    same tags and classes all the way up, count together, as when adverts cut a text into pieces.
+    Attributes:
+        kind: a number shared by blocks that have the same tags and classes all the way up.
+        weight: the characters of dense text inside each block.
+        home: for each block, the nearest container around it that holds more than one line.
     """
-    weight, n_lines = Counter(), Counter(line.block for line in page.lines)
-    for line in dense:
-        weight[line.block] += len(line.text)
-    for block in reversed(page.blocks[1:]):
-        weight[block.parent] += weight[block]
-        n_lines[block.parent] += n_lines[block]
-    root, holders = page.blocks[0], [block for block in page.blocks if weight[block]]
-    kinds, kind_of, kind_weight = {}, {None: None}, Counter()
-    for block in holders:
-        path = (kind_of[block.parent], block.tag, block.classes)
-        kind_of[block] = kinds.setdefault(path, len(kinds))
-        kind_weight[kind_of[block]] += weight[block]
-    region = {b for b in holders if b.tag == "article" and 2 * weight[b] > weight[root]}
-    if not region:
-        major = [block for block in holders if 2 * kind_weight[kind_of[block]] > weight[root]]
-        main = max((kind_of[b] for b in major if b.tag in CONTAINERS and n_lines[b] > 1), default=0)
-        region = {block for block in major if kind_of[block] == main}
-    for block in page.blocks:
-        if block.parent in region:
-            region.add(block)
-    return region
+
+    def __init__(self, page: LineReader, dense: list[Line]):
+        root, *inner = self.blocks = page.blocks
+        self.weight, n_lines = Counter(), Counter(line.block for line in page.lines)
+        for line in dense:
+            self.weight[line.block] += len(line.text)
+        for block in reversed(inner):
+            self.weight[block.parent] += self.weight[block]
+            n_lines[block.parent] += n_lines[block]
+        self.kind, self.home, paths = {root: -1}, {root: root}, {}
+        for block in inner:
+            path = (self.kind[block.parent], block.tag, block.classes)
+            self.kind[block] = paths.setdefault(path, len(paths))
+            is_home = block.tag == "article" or (block.tag in CONTAINERS and n_lines[block] > 1)
+            self.home[block] = block if is_home else self.home[block.parent]
+
+    def pieces(self, main: Block, own_text: Counter) -> set[Block]:
+        """The ``article`` around the main container, or else that and the likes of it."""
+        outer = main
+        while outer.parent and outer.tag != "article":
+            outer = outer.parent
+        if outer.tag == "article":
+            return {outer}
+        while main.parent and main.parent.tag not in ("body", "html") and own_text[main.parent]:
+            main = main.parent
+        if not (main.classes or main.tag == "section"):
+            return {main}
+        return {b for b in self.blocks if self.kind[b] == self.kind[main] and self.weight[b]}
+
+    def parts(self, pieces: set[Block]) -> dict[Block, Block]:
+        """Each block inside the pieces, with the piece or the child of a piece that holds it."""
+        parts = {}
+        for block in self.blocks:
+            if block in pieces or block.parent in pieces:
+                parts[block] = block
+            elif block.parent in parts:
+                parts[block] = parts[block.parent]
+        return parts
+
+    def is_box(self, part: Block) -> bool:
+        """Whether a child is a container of a kind that holds the lesser part of its parent."""
+        if part.tag not in ("div", "center") or part.parent.tag == "article":
+            return False
+        return 2 * self._kind_weight[self.kind[part]] < self.weight[part.parent]
+
+    @cached_property
+    def _kind_weight(self) -> Counter:
+        totals = Counter()
+        for block in self.blocks:
+            totals[self.kind[block]] += self.weight[block]
+        return totals
+
+
+def _widened(page: LineReader, lines: list[Line], selected: Iterable[Line]) -> list[Line]:
+    """The title, and the lines of the container with most dense text but for boxes at its edges."""
+    dense = list(selected)
+    outline, own_text = _Outline(page, dense), Counter()
+    prose = {line for line in dense if line.block.tag not in HEADINGS} or set(dense)
+    for line in filter(prose.__contains__, dense):
+        own_text[outline.home[line.block]] += len(line.text)
+    from_title = dropwhile(lambda line: line.block.tag != "h1", lines)
+    titled = next((outline.home[line.block] for line in from_title if line in prose), None)
+    main = max(own_text, key=lambda home: own_text[home] * (TITLE_BONUS if home is titled else 1))
+    pieces = outline.pieces(main, own_text)
+    parts = outline.parts(pieces)
+    core = {block for block, part in parts.items() if part in pieces or not outline.is_box(part)}
+    core.update(block for block in parts if outline.home[block] is main and main not in pieces)
+    places = [place for place, line in enumerate(lines) if line.block in core]
+    first, last = (places[0], places[-1]) if places else (0, len(lines))
+    kept = [line for line in lines[first : last + 1] if line.block in parts]
+    if not any(line.block.tag == "h1" for line in kept):
+        kept[:0] = [line for line in lines[:first] if line.block.tag == "h1"][-1:]
+    return kept

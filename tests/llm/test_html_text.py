@@ -13,6 +13,7 @@ from tests.llm.corpus import by_id, frame, prose, with_clashes
 ONE, TWO, OTHER = prose(1, 80), prose(2, 70), prose(3, 12)
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
 BODY = f"<p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
+COMMENTS = f"<div><b>A reader</b><p>{TWO}</p></div>" * 6
 ARTICLE = f"{ONE} Short. {TWO}"
 
 PAGES = {
@@ -21,6 +22,7 @@ PAGES = {
     "no markup": ("just  some\ntext & more &amp", "just some text & more &"),
     "only furniture": (f"<nav><ul>{MENU}</ul></nav><footer>{ONE}</footer>", ""),
     "references": ("<p>a&lt;b &#233;&#x1F600; &amp;amp; x<i>y</i>z<br>w", "a<b é😀 &amp; xyz w"),
+    "endless references": (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
     "scripts": (
         f'<title>t</title><style>p{{}}</style><script>a="</p>"</script><!-- {TWO} --><p>{ONE}',
         ONE,
@@ -48,6 +50,28 @@ PAGES = {
         f'<ul>{MENU}</ul><div class="t">{BODY}</div><div class="u">Buy</div><div class="t">{BODY}',
         f"{ARTICLE} {ARTICLE}",
     ),
+    "nameless comments that outweigh the article": (
+        f"<ul>{MENU}</ul><div><h1>Title</h1>{BODY}</div><div><h3>Said</h3>{COMMENTS}</div>",
+        f"Title {ARTICLE}",
+    ),
+    "no container": (
+        f"<body><div>{OTHER}</div><h1>Title</h1>{BODY}<div>{OTHER}</div><div>{OTHER}</div>",
+        f"Title {ARTICLE}",
+    ),
+    "table layout": (
+        f"""<table><tr><td><ul>{MENU}</ul><td><h2>Title</h2>{ONE}<br><br>Short.<br>{TWO}
+        <td><h3>More</h3><p>{TWO}</p><tr><td colspan=3>{OTHER}</table>""",
+        f"Title {ARTICLE}",
+    ),
+    "paragraphs as divisions": (
+        f"<ul>{MENU}</ul><div><div>{ONE}</div><div>{TWO}</div><div>End.</div></div><p>{OTHER}",
+        f"{ONE} {TWO} End.",
+    ),
+    "sections after a lead": (
+        f"""<ul>{MENU}</ul><div><h1>Title</h1><p>{OTHER}</p><section><h2>A</h2>{BODY}</section>
+        <section><h2>B</h2><p>End.</p></section></div><div>{OTHER}</div>""",
+        f"Title {OTHER} A {ARTICLE} B End.",
+    ),
     "layout named like furniture": (
         f'<form><div class="sidebar-layout"><article class="tag-cookies"><h1>Title</h1>{BODY}',
         f"Title {ARTICLE}",

@@ -1,7 +1,7 @@
 """Picking the few rows that matter out of a large table while it is scanned."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,12 @@ class KeySet:
         hashes = counted.where(F.col("count") > more_than).select(KEY_HASH)
         return cls(columns, scratch.pin(hashes), F.lit(True), scratch)
 
+    @classmethod
+    def stored(cls, keys: Pinned, columns: Sequence[str], scratch: Scratch) -> "KeySet":
+        """The keys of rows that lie in files already, and are no more than their ``size``."""
+        hashes = keys._replace(rows=keys.rows.select(key_hash(columns).alias(KEY_HASH)))
+        return cls(columns, hashes, F.lit(True), scratch)
+
     @classmethod
     def bounded(cls, rows: DataFrame, columns: Sequence[str], scratch: Scratch) -> "KeySet":
         """All the keys, with the ranges that they lie in as ``bounds``."""
@@ -57,8 +63,8 @@ class KeySet:
             for name in columns
         }
         keys = scratch.pin(rows.select(*columns).distinct(), **prefixes)
-        hashes = keys._replace(rows=keys.rows.select(key_hash(columns).alias(KEY_HASH)))
-        return cls(columns, hashes, all_of(_ranges(keys, name) for name in columns), scratch)
+        bounds = all_of(_ranges(keys, name) for name in columns)
+        return replace(cls.stored(keys, columns, scratch), bounds=bounds)
 
     @property
     def size(self) -> int:

@@ -19,7 +19,7 @@ from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together
 from millrace.sources.records import REBUILDS, Records, with_derived
-from millrace.storage.scratch import Scratch
+from millrace.storage.scratch import Pinned, Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
 
@@ -98,9 +98,9 @@ def changed_records(
     table, log = silver_table(warehouse, entity), deletions_table(warehouse, entity)
     key = entity.key
     deletions = changes.where(F.col("is_deleted") & present(key))
-    deletions = deletions.select(*dict.fromkeys([*key, *_DELETION]))
+    deletions = deletions.select(*dict.fromkeys([*key, *_DELETION])).sortWithinPartitions(key)
     log.merge_small_parts()
-    draft = (log.replacing if afresh else log.appending)(log.clustered(deletions))
+    draft = (log.replacing if afresh else log.appending)(deletions)
     if draft.part.rows or afresh:
         log.publish(draft)
 
@@ -112,12 +112,14 @@ def changed_records(
         rows = newer_than(rows, stored, key, carry)
     parts = [_as_current(rows.where("NOT is_deleted"))]
     if log.head.parts:
-        parts.append(_closed(log.read(only=touched), changes, stored, key, carry, scratch))
+        known = Pinned(log.read(only=touched), log.stored_rows, {})
+        known = scratch.pin(known.rows) if touched else known
+        parts.append(_closed(known, changes, stored, key, carry, scratch))
     return _loaded(with_derived(union_all(parts), entity), load)
 
 
 def _closed(
-    deletions: DataFrame,
+    logged: Pinned,
     changes: DataFrame,
     stored: DataFrame | None,
     key: list[str],
@@ -125,7 +127,7 @@ def _closed(
     scratch: Scratch,
 ) -> DataFrame:
     """The closed rows that differ from the stored ones, whose versions count as changes too."""
-    deleted = KeySet.of(deletions, key, scratch)
+    deletions, deleted = logged.rows, KeySet.stored(logged, key, scratch)
     versions = deleted.near(changes.where("NOT is_deleted"))
     if stored is None:
         return closed_versions(versions, deletions, key)
@@ -138,9 +140,9 @@ def _closed(
     return compared.where(~state.eqNullSafe(F.col("_was"))).drop("_was")
 
 
-def ready_to_store(records: DataFrame, table: Table) -> DataFrame:
+def ready_to_store(records: DataFrame, table: Table, at_most: int) -> DataFrame:
     """Records in the table's order, and with a surrogate key if it has one and they lack it."""
-    rows, column = table.clustered(records), table.surrogate_key
+    rows, column = table.clustered(records, at_most), table.surrogate_key
     return with_unique_keys(rows, column, table.last_key) if column else rows
 
 
@@ -154,8 +156,10 @@ def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: L
     table = silver_table(warehouse, entity)
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        rows = changed_records(warehouse, entity, source.conformed(entity, since), load, scratch)
-        return table.upserting(ready_to_store(rows, table))
+        changes = source.conformed(entity, since)
+        build = partial(changed_records, warehouse, entity, changes, load, scratch)
+        rows, at_most = together(warehouse.spark, [build, changes.count])
+        return table.upserting(ready_to_store(rows, table, at_most))
 
     rejects = partial(source.rejects, entity)
     return warehouse.load_table(table, load, prepare, source.position(entity), rejects)
@@ -175,16 +179,18 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
         return lookup(placed, customers, ["customer_id"]).drop("customer_id")
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        new = changed_records(warehouse, SHIPMENT, source.conformed(SHIPMENT, since), load, scratch)
+        changes = source.conformed(SHIPMENT, since)
+        new = changed_records(warehouse, SHIPMENT, changes, load, scratch)
+        at_most = changes.count() + table.stored_rows
         if not table.exists:
-            return table.upserting(table.clustered(addressed(new, known.live(ORDER))))
+            return table.upserting(table.clustered(addressed(new, known.live(ORDER)), at_most))
         new = scratch.pin(new).rows
         touched = _touched_orders(table, new, known, since, scratch) if since else None
         stored, orders = table.read(only=touched), known.live(ORDER, only=touched)
         others = stored.join(new, SHIPMENT.key, "left_anti").withColumn("_was", address)
         lines = addressed(union_all([new, others.drop(*_SHIP_TO.values())]), orders)
         altered = lines.where(~F.equal_null("_was", address)).drop("_was")
-        return table.upserting(table.clustered(altered))
+        return table.upserting(table.clustered(altered, at_most))
 
     inputs = source.position(SHIPMENT) | known.position(ORDER, CUSTOMER)
     return warehouse.load_table(table, load, prepare, inputs, partial(source.rejects, SHIPMENT))

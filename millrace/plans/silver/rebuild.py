@@ -50,12 +50,12 @@ def rebuild_silver(warehouse: Warehouse, load: Load, entities: Sequence[Entity]
         table = silver_table(warehouse, entity)
 
         def prepare(since: Position, scratch: Scratch) -> Draft:
-            changes = scratch.pin(source.conformed(entity)).rows
-            rows = changed_records(warehouse, entity, changes, load, scratch, afresh=True)
+            changes = scratch.pin(source.conformed(entity))
+            rows = changed_records(warehouse, entity, changes.rows, load, scratch, afresh=True)
             if entity.surrogate_key and table.exists:
                 keys = table.read().select(*entity.key, entity.surrogate_key)
                 rows = rows.join(keys, entity.key, "left")
-            draft = table.replacing(ready_to_store(rows, table))
+            draft = table.replacing(ready_to_store(rows, table, changes.size))
             draft.state[REBUILDS] = table.state.get(REBUILDS, 0) + 1
             return draft
 

@@ -128,8 +128,12 @@ class Table:
     @property
     def is_large(self) -> bool:
         """Whether it pays to narrow the table to a batch while it is scanned."""
-        stored = sum(part.rows for part in self.head.parts)
-        return stored > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)
+        return self._pays_to_narrow(self.stored_rows)
+
+    @property
+    def stored_rows(self) -> int:
+        """The rows in all published folders, overridden ones included."""
+        return sum(part.rows for part in self.head.parts)
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load was ever published, however long ago."""
@@ -188,10 +192,15 @@ class Table:
             FROM published own {unless_overridden if self.key else ""}
             WHERE NOT {REMOVED}"""
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows in the order in which they should be written. Spark splits a large partition."""
+    def clustered(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Rows in the order in which they should be written. Spark splits a large partition.
+
+        Args:
+            at_most: a bound on their number. Few rows are not worth a shuffle into ranges.
+        """
         if not self.partition_by:
-            return rows.orderBy(self.cluster_by, *self.key)
+            is_many = at_most is None or self._pays_to_narrow(at_most)
+            return (rows.sort if is_many else rows.sortWithinPartitions)(self.cluster_by, *self.key)
         gathered = rows.hint("rebalance", self.partition_by)
         return gathered.sortWithinPartitions(self.partition_by, self.cluster_by)
 
@@ -263,6 +272,9 @@ class Table:
         if len(self.head.parts) > MAX_PARTS:
             self._merge(_small_tail(self.head.parts))
 
+    def _pays_to_narrow(self, rows: int) -> bool:
+        return rows > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)
+
     def _merge(self, tail: Sequence[Part]) -> None:
         whole = len(tail) == len(self.head.parts)
         rows = self._resolve(tail)

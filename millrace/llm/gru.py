@@ -9,6 +9,7 @@ are long.
 import heapq
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from math import prod
 
 import numpy as np
@@ -16,17 +17,23 @@ import numpy as np
 # Gradients flow back through a window of this many steps; the state itself is carried on.
 WINDOW = 16
 _SCORED_PER_WINDOW = 8192
+# Up to this size, the exponential of a logit neither overflows nor vanishes.
+_SAFE_LOGIT = 70
+
+
+def _spans(edges: np.ndarray) -> list[slice]:
+    return [slice(*pair) for pair in pairwise(edges.tolist())]
 
 
 def _log_softmax_at(logits: np.ndarray, targets: np.ndarray, as_gradient: bool) -> np.ndarray:
     """The log chance of each column's target. If asked, ``logits`` become the loss's gradient."""
-    chosen = (targets, np.arange(len(targets)))
-    logits -= logits.max(axis=0)
-    picked = logits[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    cells = logits.ravel()
+    chosen = targets * len(targets) + np.arange(len(targets))
+    picked = cells.take(chosen)
+    totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
     if as_gradient:
-        logits /= totals
-        logits[chosen] -= 1
+        cells[chosen] -= totals
+        logits *= 1 / totals
     return picked - np.log(totals)
 
 
@@ -65,7 +72,7 @@ class Gru:
             weights[:, -1] = np.log(sizes / sizes.mean())
         return replace(network, parameters=parameters)
 
-    @property
+    @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
         """Embeddings, then the weights from input, from state, to classes and to symbols.
 
@@ -88,29 +95,32 @@ class Gru:
     def _class_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds))
 
+    @cached_property
+    def _weights(self) -> list[np.ndarray]:
+        return self._views(self.parameters)
+
     def log_likelihoods(self, symbols: np.ndarray) -> np.ndarray:
         """The natural log of the chance of each sequence, all of which close with ``end``.
 
         Sequences are packed whole into lanes, and the state runs on from window to window.
         """
-        stops = np.flatnonzero(symbols == self.end) + 1
-        lengths = np.diff(stops, prepend=0)
-        n_lanes = int(min(len(symbols) // lengths.max(), _SCORED_PER_WINDOW // WINDOW))
-        free, first_cells = [(0, lane) for lane in range(n_lanes)], np.empty(len(lengths), int)
-        for sequence in np.argsort(-lengths, kind="stable"):
+        sequences = np.split(symbols, np.flatnonzero(symbols == self.end)[:-1] + 1)
+        lengths = [len(sequence) for sequence in sequences]
+        n_lanes = min(len(symbols) // max(lengths), _SCORED_PER_WINDOW // WINDOW)
+        free, places = [(0, lane) for lane in range(n_lanes)], {}
+        for number in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
             step, lane = free[0]
-            first_cells[sequence] = step * n_lanes + lane
-            heapq.heapreplace(free, (step + lengths[sequence], lane))
-        cells = np.repeat(first_cells - (stops - lengths) * n_lanes, lengths)
-        cells += np.arange(0, len(symbols) * n_lanes, n_lanes)
-        grid = np.full((max(free)[0] + 1, n_lanes), self.end, np.int32)
-        grid[1:].ravel()[cells] = symbols
-
-        logs = np.empty(grid[1:].shape, self.parameters.dtype)
+            places[number] = (slice(step, step + lengths[number]), lane)
+            heapq.heapreplace(free, (step + lengths[number], lane))
+        grid = np.full((max(free)[0] + 1, n_lanes), self.end, symbols.dtype, order="F")
+        for number, place in places.items():
+            grid[1:][place] = sequences[number]
+
+        logs = np.empty(grid[1:].shape, self.parameters.dtype, order="F")
         state, steps = np.zeros((self.width, n_lanes), logs.dtype), _SCORED_PER_WINDOW // n_lanes
         for first in range(0, len(logs), steps):
             logs[first : first + steps], state = self.run(grid[first : first + steps + 1], state)
-        return np.add.reduceat(logs.ravel()[cells], stops - lengths, dtype=np.float64)
+        return np.array([logs[places[number]].sum(dtype=float) for number in range(len(lengths))])
 
     def trained(self, symbols: np.ndarray, lanes: int, rate: float) -> "Gru":
         """The network after one pass of Adam over all symbols, with a rate that falls to zero."""
@@ -138,20 +148,28 @@ class Gru:
 
         If ``gradient`` is given, it is set to that of their negative sum.
         """
-        embeddings, from_input, from_state, _, _ = self._views(self.parameters)
+        embeddings, from_input, from_state, _, _ = self._weights
+        window = np.ascontiguousarray(window, np.intp)
         inputs, width = window[:-1], self.width
         goes_on = (inputs != self.end).astype(state.dtype)
         embedded = np.ones((len(inputs), width + 1, inputs.shape[1]), state.dtype)
         embedded[:, :width] = embeddings.take(inputs, axis=0).transpose(0, 2, 1)
         outputs = np.ones((*inputs.shape, width + 1), state.dtype)
         trace = []
-        for step, drive in enumerate(from_input @ embedded):
+        for step, inflow in enumerate(embedded):
             before = state * goes_on[step]
-            echo = from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(drive[: 2 * width] + echo[: 2 * width])
-            recalled = gates[width:] * echo[2 * width :]
-            proposal = np.tanh(drive[2 * width :] + recalled)
-            retained = gates[:width] * (before - proposal)
+            drive, echo = from_input @ inflow, from_state @ before
+            gates, proposal, recalled = drive[: 2 * width], drive[2 * width :], echo[2 * width :]
+            # The update and the reset gate, each the sigmoid of twice its sum.
+            gates += echo[: 2 * width]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            recalled *= gates[width:]
+            proposal += recalled
+            np.tanh(proposal, out=proposal)
+            retained = before - proposal
+            retained *= gates[:width]
             state = proposal + retained
             outputs[step, :, :width] = state.T
             if gradient is not None:
@@ -166,22 +184,29 @@ class Gru:
         self, outputs: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log chance of each target, and in training the loss's gradient at each output."""
-        *_, to_class, to_symbol = self._views(self.parameters)
+        *_, to_class, to_symbol = self._weights
         learns = gradient is not None
-        order = np.argsort(self._class_of[targets], kind="stable")
-        outputs, targets = outputs.take(order, axis=0), targets[order]
-        classes = self._class_of[targets]
-        logits = to_class @ outputs.T
+        # Outputs lie between -1 and 1, so the weights bound the logits.
+        is_safe = max(np.linalg.norm(w, np.inf) for w in (to_class, to_symbol)) < _SAFE_LOGIT
+
+        def logits_of(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            logits = weights @ rows.T
+            return logits if is_safe else logits - logits.max(axis=0)
+
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        outputs, targets = outputs.take(order, axis=0), targets.take(order)
+        classes = self._class_of.take(targets).astype(np.intp)
+        logits = logits_of(to_class, outputs)
         logs = _log_softmax_at(logits, classes, learns)
         if learns:
             *_, class_gradient, symbol_gradient = self._views(gradient)
             class_gradient[:], symbol_gradient[:] = logits @ outputs, 0
             errors = logits.T @ to_class[:, :-1]
         cuts = np.searchsorted(classes, np.arange(len(self.bounds)))
-        for present in np.flatnonzero(np.diff(cuts)):
-            rows, members = (slice(*edges[present : present + 2]) for edges in (cuts, self.bounds))
-            logits = to_symbol[members] @ outputs[rows].T
-            logs[rows] += _log_softmax_at(logits, targets[rows] - members.start, learns)
+        within = targets - self.bounds.take(classes)
+        for rows, members in zip(_spans(cuts), _spans(self.bounds)):
+            logits = logits_of(to_symbol[members], outputs[rows])
+            logs[rows] += _log_softmax_at(logits, within[rows], learns)
             if learns:
                 symbol_gradient[members] = logits @ outputs[rows]
                 errors[rows] += logits.T @ to_symbol[members, :-1]
@@ -198,7 +223,7 @@ class Gru:
         errors: np.ndarray,
         gradient: np.ndarray,
     ) -> None:
-        _, from_input, from_state, _, _ = self._views(self.parameters)
+        _, from_input, from_state, _, _ = self._weights
         embedding_gradient, input_gradient, state_gradient, _, _ = self._views(gradient)
         input_gradient[:] = state_gradient[:] = 0
         width = self.width
@@ -219,6 +244,6 @@ class Gru:
             at_sums[2 * width :] *= gates[width:]
             state_gradient += at_sums @ before.T
             carried = (from_state.T @ at_sums + at_state * gates[:width]) * goes_on[step]
-        symbols = inputs.ravel().astype(np.intp)
+        symbols = inputs.ravel()
         for unit, values in enumerate(at_embeddings.reshape(width, -1)):
             embedding_gradient[:, unit] = np.bincount(symbols, values, len(embedding_gradient))

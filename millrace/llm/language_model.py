@@ -32,7 +32,8 @@ POOLS = 256
 LISTED_BYTES = 64
 WAVE_GROWTH = 8
 
-_SLICE_BYTES = 8 << 20
+# Texts are counted and run through the network in lots of this size, which fills the lanes.
+_LOT_BYTES = 8 << 20
 # Lanes and learning rate: many small steps to get started, then larger and calmer ones.
 _FIRST_WAVE, _LATER_WAVES = (32, 0.02), (512, 0.01)
 # Changes of weights are averaged as whole multiples of this.
@@ -65,16 +66,23 @@ class Lexicon:
         symbols: the symbol of each pool, and then of the first listed words.
         masses: for each symbol, the sum of count plus one over its words. A pool also holds one
             unseen word.
+        hashes: the hashes of the listed words in ascending order.
+        places: for each of those, the word's place in the list.
     """
 
     words: pa.Array
     counts: np.ndarray
     symbols: np.ndarray
     masses: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
 
     def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place in the list, or -1, and its symbol."""
-        places = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
+        hashes = hash_strings(words)
+        order, places = np.argsort(hashes), np.empty(len(words), np.intp)
+        places[order] = self.places.take(np.searchsorted(self.hashes, hashes[order]), mode="clip")
+        places[pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)] = -1
         has_own = (places >= 0) & (places < len(self.symbols) - POOLS)
         return places, self.symbols[np.where(has_own, places + POOLS, _pools(words))]
 
@@ -162,9 +170,13 @@ def fit_language_model(
 
 def _counts(texts: DataFrame) -> DataFrame:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches.text_batches(parts, _SLICE_BYTES):
-            words, codes, _ = _tokens(part["text"])
-            yield pa.record_batch({"word": words, "pool": _pools(words), "n": np.bincount(codes)})
+        for lot in batches.text_batches(parts, _LOT_BYTES):
+            split = (_tokens(part["text"]) for part in batches.text_batches([lot]))
+            distinct, counts = zip(*((words, np.bincount(codes)) for words, codes, _ in split))
+            merged = pa.concat_arrays(distinct).dictionary_encode()
+            words = merged.dictionary
+            totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+            yield pa.record_batch({"word": words, "pool": _pools(words), "n": totals})
 
     partial = texts.select("text").mapInArrow(count, "word string, pool int, n bigint")
     return partial.groupBy("word", "pool").agg(F.sum("n").alias("count"))
@@ -182,7 +194,9 @@ def _lexicon(counts: DataFrame, n_listed: int, n_own: int) -> Lexicon:
         words, totals = pa.array([END]), np.zeros(1, np.int64)
     masses = np.concatenate([pooled, totals[:n_own] + 1])
     by_mass = np.argsort(-masses, kind="stable")
-    return Lexicon(words, totals, np.argsort(by_mass).astype(np.int32), masses[by_mass])
+    symbols = np.argsort(by_mass).astype(np.min_scalar_type(len(masses)))
+    hashes = hash_strings(words)
+    return Lexicon(words, totals, symbols, masses[by_mass], np.sort(hashes), np.argsort(hashes))
 
 
 def _after_wave(
@@ -192,7 +206,7 @@ def _after_wave(
 
     def train(replica: pa.Table) -> pa.Table:
         stream = []
-        for part in batches.text_batches(replica.sort_by("draw").to_batches(), _SLICE_BYTES):
+        for part in batches.text_batches(replica.sort_by("draw").to_batches()):
             words, codes, _ = _tokens(part["text"])
             stream.append(lexicon.find(words)[1][codes])
         trained = network.trained(np.concatenate(stream), lanes, rate)
@@ -207,22 +221,31 @@ def _after_wave(
 def _scored_in_tasks(texts: DataFrame, network: Gru, lexicon: Lexicon) -> DataFrame:
     """Each text's sums as far as a task can tell them, and the words whose counts it lacks."""
 
-    def score(part: pa.Array) -> pa.Array:
+    def tally(part: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
         words, codes, owners = _tokens(part)
         places, symbols = lexicon.find(words)
         counts = np.where(places >= 0, lexicon.counts[places], 0)
-        is_unlisted = (places < 0)[codes]
-        n_unlisted = np.bincount(owners[is_unlisted], minlength=len(part))
-        return batches.struct_of(
-            n_tokens=np.bincount(owners),
-            n_known=np.bincount(owners[(counts > 0)[codes]], minlength=len(part)),
-            log_counts=np.bincount(owners, np.log10(counts + 1)[codes]),
-            log_masses=np.bincount(owners, np.log10(lexicon.masses[symbols])[codes]),
-            log_chances=network.log_likelihoods(symbols[codes]) / math.log(10),
-            unlisted=batches.lists_of(words.take(codes[is_unlisted]), n_unlisted),
-        )
+        codes, starts = codes.astype(np.intp), np.searchsorted(owners, np.arange(len(part)))
+
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_word.take(codes), starts)
+
+        unlisted = words.take(codes[(places < 0).take(codes)])
+        sums = {
+            "n_tokens": np.diff(starts, append=len(codes)),
+            "n_known": per_text(counts > 0),
+            "log_counts": per_text(np.log10(counts + 1)),
+            "log_masses": per_text(np.log10(lexicon.masses)[symbols]),
+            "unlisted": batches.lists_of(unlisted, per_text(places < 0)),
+        }
+        return pa.record_batch(sums), symbols.take(codes)
+
+    def score(lot: pa.Array) -> pa.Array:
+        sums, streams = zip(*(tally(lot[rows]) for rows in batches.slices(lot)))
+        chances = pa.array(network.log_likelihoods(np.concatenate(streams)) / math.log(10))
+        return pa.concat_batches(sums).append_column("log_chances", chances).to_struct_array()
 
     returns = """n_tokens bigint, n_known bigint, log_counts double, log_masses double,
-        log_chances double, unlisted array<string>"""
-    sums = batches.map_texts("text", score, returns, _SLICE_BYTES)
+        unlisted array<string>, log_chances double"""
+    sums = batches.map_texts("text", score, returns, _LOT_BYTES)
     return texts.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")

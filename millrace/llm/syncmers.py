@@ -7,7 +7,7 @@ passage has the same anchors wherever it stands. About 2 in ``k - s + 1`` runs a
 any passage of ``2k - s`` bytes holds one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,11 @@ from millrace.operators.joins import lookup
 BLOCK_BYTES = 4096
 
 
+def _read_once(raw: Column, function: Callable[[Column], Column]) -> Column:
+    """Pass bytes as a lambda's argument; from a column, Spark would copy them at every use."""
+    return F.transform(F.array(raw), function)[0]
+
+
 @dataclass(frozen=True)
 class Syncmers:
     """Picks anchors from the UTF-8 bytes of whole texts.
@@ -42,24 +47,27 @@ class Syncmers:
         """
         k, s = self.k, self.s
         reach, sure = k - s, 2 * k - s
-        raw = documents.select(*keys, F.expr("CAST(coalesce(text, '') AS binary) AS _raw"))
-        offsets = F.expr(f"sequence(0, greatest(length(_raw) - {k}, 0), {BLOCK_BYTES})")
-        block = F.expr(f"substring(_raw, _offset + 1, {BLOCK_BYTES + k - 1})")
 
-        def hashed(piece: Column) -> Column:
-            """As an argument the block is read once; as a column it is copied for each byte."""
-            starts = F.sequence(F.lit(1), F.greatest(F.length(piece) - s + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(piece, start, s)))
+        def cut(raw: Column) -> Column:
+            last = F.greatest(F.length(raw) - k + 1, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(BLOCK_BYTES))
+            return F.transform(starts, lambda start: F.substring(raw, start, BLOCK_BYTES + k - 1))
+
+        def hashed(block: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(block) - s + 1, F.lit(1)))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(block, start, s)))
 
-        blocks = raw.withColumn("_offset", F.explode(offsets)).select(
+        pieces = _read_once(F.coalesce("text", F.lit("")).cast("binary"), cut)
+        is_short = F.expr(f"_number = 0 AND length(_block) < {sure}")
+        blocks = documents.select(*keys, F.posexplode(pieces).alias("_number", "_block")).select(
             *keys,
-            "_offset",
-            F.length("_raw").alias("_length"),
-            F.expr(f"IF(length(_raw) BETWEEN 1 AND {sure - 1}, xxhash64(_raw), NULL) AS _whole"),
-            F.transform(F.array(block), hashed)[0].alias("_ranks"),
+            (F.col("_number") * BLOCK_BYTES).alias("_offset"),
+            is_short.alias("_is_short"),
+            F.when(is_short & (F.length("_block") > 0), F.xxhash64("_block")).alias("_whole"),
+            _read_once(F.col("_block"), hashed).alias("_ranks"),
         )
         # Start -1 stands for a short text as a whole.
-        starts = f"sequence(IF(_length < {sure}, -1, 0), greatest(size(_ranks) - {reach + 1}, -1))"
+        starts = f"sequence(IF(_is_short, -1, 0), greatest(size(_ranks) - {reach + 1}, -1))"
         runs = blocks.withColumn("_start", F.explode(F.expr(starts)))
 
         def ranks(places: Sequence[int]) -> list[Column]:

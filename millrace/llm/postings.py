@@ -17,7 +17,7 @@ from millrace.operators.narrowing import KeySet
 from millrace.storage.scratch import Pinned, Scratch
 
 # A word is a run of a-z, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(letter for letter in map(chr, range(128)) if not letter.isalnum())
 # The term that follows a document's last word, so that the index lists every document.
 END = ""
 
@@ -27,16 +27,23 @@ _STEPS = 3
 
 
 def words_of(text: Column | str) -> Column:
-    """The words of a text, with A-Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """The words of a text, with A-Z in lower case. Null has none.
+
+    One pass turns all separators into spaces, since splitting at a space needs no pattern.
+    """
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        ascii_uppercase + SEPARATORS,
+        ascii_lowercase + " " * len(SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def postings_of(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """One row per word of every ``text``: its ``term``, ``document`` and ``position`` from 0.
 
-    Every row of ``documents`` gets a ``document`` number of its own, and is traced by its
-    ``doc_id`` and ``text_hash``. Numbers are fixed by writing the result, so do that once.
+    Every row of ``documents`` gets a ``document`` number of its own, and its ``END`` posting
+    holds its ``doc_id`` and ``text_hash``. Numbers are fixed by writing the result once.
 
     Args:
         vocabulary: index only each ``term`` of this, as made by ``vocabulary_of``.
@@ -48,7 +55,8 @@ def postings_of(documents: DataFrame, vocabulary: DataFrame | None = None) -> Da
         "text",
     )
     terms = F.posexplode(F.array_append(words_of("text"), END)).alias("position", "term")
-    postings = numbered.select("document", "doc_id", "text_hash", terms)
+    origin = {name: F.when(F.col("term") == END, F.col(name)) for name in ("doc_id", "text_hash")}
+    postings = numbered.select("document", *origin, terms).withColumns(origin)
     return postings if vocabulary is None else lookup(postings, vocabulary, ["term"], "left_semi")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
+from millrace.operators.narrowing import KeySet
 from millrace.operators.ordered import SumBefore, ordered
 from millrace.storage.scratch import Scratch
 
@@ -18,7 +19,7 @@ PART_CHARS = 1 << 18
 # What a message counts for besides its text, which bounds the messages of a part too.
 MESSAGE_CHARS = 64
 
-_ORDER = ["unnumbered", "turn", "speaker", "digest"]
+_PLACE = ["unnumbered", "turn", "speaker"]
 
 
 def rotate_perspectives(
@@ -51,16 +52,14 @@ def rotate_perspectives(
         F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    messages = scratch.pin(said.distinct().withColumn("digest", F.sha2("text", 256)))
-    dialogue = ordered(messages.rows, ["conversation"], _ORDER, scratch, size=messages.size)
-    placed = dialogue.scan(before=SumBefore(F.length("text") + MESSAGE_CHARS)).rows
-    parts = placed.groupBy("conversation", F.expr(f"before DIV {part_chars:d} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("messages")
-    )
-    speakers = messages.rows.where(F.col("speaker") != NARRATOR)
-    participants = speakers.selectExpr("conversation", "speaker AS participant").distinct()
-    views = lookup(parts, participants, ["conversation"], "inner").select(
-        "conversation.conv_id", "participant", "part", F.transform("messages", _seen).alias("seen")
+    lengths = said.groupBy("conversation").agg(F.sum(_cost()).alias("chars"))
+    long = KeySet.of(lengths.where(F.col("chars") > part_chars), ["conversation"], scratch)
+    parts = _whole(long.omit(said))
+    if long.size:
+        parts = parts.unionByName(_in_parts(long.keep(said), part_chars, scratch))
+    in_order = F.sort_array(F.transform("messages", _sortable))
+    views = parts.select(
+        "conversation.conv_id", "participant", "part", F.transform(in_order, _seen).alias("seen")
     )
     rendered = views.select(
         "conv_id",
@@ -74,6 +73,38 @@ def rotate_perspectives(
     return rendered.withColumn("loss_chars", masked)
 
 
+def _cost() -> Column:
+    return F.length("text") + MESSAGE_CHARS
+
+
+def _gathered() -> Column:
+    return F.collect_set(F.struct(*_PLACE, "text")).alias("messages")
+
+
+def _whole(said: DataFrame) -> DataFrame:
+    """Conversations that fit into one part take one shuffle, and name their own participants."""
+    speakers = F.array_except("messages.speaker", F.lit([NARRATOR]))
+    dialogues = said.groupBy("conversation").agg(_gathered())
+    return dialogues.withColumns({"part": F.expr("0L"), "participant": F.explode(speakers)})
+
+
+def _in_parts(said: DataFrame, part_chars: int, scratch: Scratch) -> DataFrame:
+    """Longer ones are cut by a running total, which many tasks share if it is very long."""
+    messages = scratch.pin(said.distinct().withColumn("digest", F.sha2("text", 256)))
+    order = [*_PLACE, "digest"]
+    dialogues = ordered(messages.rows, ["conversation"], order, scratch, size=messages.size)
+    placed = dialogues.scan(before=SumBefore(_cost())).rows
+    parts = placed.groupBy("conversation", F.expr(f"before DIV {part_chars:d} AS part"))
+    speakers = messages.rows.where(F.col("speaker") != NARRATOR)
+    participants = speakers.selectExpr("conversation", "speaker AS participant").distinct()
+    return lookup(parts.agg(_gathered()), participants, ["conversation"], "inner")
+
+
+def _sortable(message: Column) -> Column:
+    place = (message[name].alias(name) for name in _PLACE)
+    return F.struct(*place, F.sha2(message["text"], 256), message["text"].alias("text"))
+
+
 def _seen(message: Column) -> Column:
     """A message as the row's participant sees it."""
     is_own = message["speaker"] == F.col("participant")

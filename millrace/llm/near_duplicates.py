@@ -35,7 +35,7 @@ def duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resemblanc
     id takes no part: it has no component and is kept. Other columns are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
     with Scratch(spark) as scratch:
         signatures = texts.withColumn("signature", resemblance.signature("text"))
         signed = scratch.pin(signatures.select("doc_id", "text_hash", "signature.*")).rows
@@ -55,7 +55,7 @@ def without_near_duplicates(
     Of several rows with that id, and of rows without an id that have the same text, one stays.
     """
     copies = duplicate_groups(documents, resemblance).where("NOT kept").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
     kept = lookup(rows, broadcast_if_small(copies, 8 * copies.count()), ["doc_id"], "left_anti")
     repeated = KeySet.of(rows, ["doc_id"], Scratch(documents.sparkSession), more_than=1)
     if repeated.size:
@@ -82,14 +82,12 @@ def _links(
 
     members = lookup(_in_blocks(crowds), evidence, ["doc_id"], "inner")
     is_open = F.expr("blocks > 1 AND root <> hub")
-    verified = scratch.pin(_verified(members, ["block"], resemblance), open=F.count_if(is_open))
+    verified = scratch.pin(_within_blocks(members, resemblance), open=F.count_if(is_open))
     links = copies.union(verified.rows.select("doc_id", "root"))
     if not verified.metrics["open"]:
         return links
     large = verified.rows.where("blocks > 1 AND doc_id <> hub")
-    tiles = _in_tiles(lookup(large, evidence, ["doc_id"], "inner"), large.where(is_open))
-    bridged = _verified(tiles, ["block", "chunk"], resemblance).where("root <> former_root")
-    return links.union(bridged.select("former_root", "root"))
+    return links.union(_across_blocks(_in_tiles(large), resemblance))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -129,23 +127,35 @@ def _in_blocks(crowds: DataFrame) -> DataFrame:
     return sized.withColumns({"block": F.explode(blocks), "root": F.col("doc_id")})
 
 
-def _in_tiles(members: DataFrame, outsiders: DataFrame) -> DataFrame:
+def _in_tiles(members: DataFrame) -> DataFrame:
     """Each block of a crowd together with each chunk of the members that did not join the hub."""
-    sized = lookup(members, _parts_per_hub(outsiders, "chunks"), ["hub"], "inner")
+    chunks = _parts_per_hub(members.where("root <> hub"), "chunks")
+    sized = lookup(members, chunks, ["hub"], "inner")
     hosts = sized.withColumns({"block": _one_of("blocks"), "chunk": F.explode(_all_of("chunks"))})
     visits = {"block": F.explode(_all_of("blocks")), "chunk": _one_of("chunks")}
     guests = sized.where("root <> hub").withColumns(visits)
     return hosts.unionByName(guests.where(F.col("block") != _one_of("blocks")))
 
 
-def _verified(members: DataFrame, part: list[str], resemblance: Resemblance) -> DataFrame:
-    """The members of each part of a crowd with their ``former_root`` and their new ``root``."""
-    carried = ["hub", "doc_id", "weight", "blocks"]
+def _within_blocks(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members with their new ``root``, and with their text if other blocks may need it."""
 
-    def verify(rows: pa.Table) -> pa.Table:
-        roots = resemblance.merged(rows, rows["hub"][0].as_py())
-        columns = {name: rows[name] for name in carried}
-        return pa.table(columns | {"former_root": rows["root"], "root": roots})
+    def verify(block: pa.Table) -> pa.Table:
+        columns = {name: block[name] for name in ("hub", "doc_id", "weight", "blocks")}
+        is_only = block["blocks"][0].as_py() == 1
+        for name in ("sketch", "text"):
+            columns[name] = pa.nulls(len(block), block[name].type) if is_only else block[name]
+        return pa.table(columns | {"root": resemblance.merged(block, block["hub"][0].as_py())})
 
-    returns = ", ".join(f"{name} bigint" for name in (*carried, "former_root", "root"))
-    return members.groupBy("hub", *part).applyInArrow(verify, returns)
+    returns = members.drop("block").schema.toNullable()
+    return members.groupBy("hub", "block").applyInArrow(verify, returns)
+
+
+def _across_blocks(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Links between the roots that a tile joins."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        before, after = tile["root"].to_numpy(), resemblance.merged(tile, tile["hub"][0].as_py())
+        return pa.table({"a": before, "b": after}).filter(before != after)
+
+    return tiles.groupBy("hub", "block", "chunk").applyInArrow(verify, "a bigint, b bigint")

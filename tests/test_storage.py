@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.config import ConfigError
 from millrace.operators.keys import with_unique_keys
+from millrace.operators.narrowing import KeySet
 from millrace.settings import AS_OF
 from millrace.storage import table as table_module
 from millrace.storage.scratch import Scratch, shared_folder
@@ -163,3 +164,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_batch_that_is_much_of_a_table_needs_no_ranges_or_second_key_set(strained, monkeypatch):
+    table, scratch = Warehouse(strained).table("t", ["id"]), Scratch(strained)
+    table.publish(table.upserting(strained.range(6000).selectExpr("id", "id AS value")))
+    table.publish(table.upserting(strained.range(500).selectExpr("id", "id + 9000 AS value")))
+    keys = table.keys_of(strained.range(2000).toDF("value"), ["value"], scratch)
+    assert table.read().where(keys.bounds).count() == 6000
+    monkeypatch.setattr(scratch, "pin", lambda *_, **__: pytest.fail("keys were written again"))
+    assert values_of(table.read(only=keys), "id") == list(range(500, 2000))
+
+
+def test_ranges_chosen_from_a_sample_hold_every_key(spark):
+    rare = "concat('B', repeat('x', int(id DIV 200)))"
+    keys = spark.range(30_000).selectExpr(f"IF(id % 200 = 0, {rare}, concat('A', id)) AS name")
+    bounds = KeySet.bounded(keys, ["name"], Scratch(spark), among=10**9).bounds
+    assert keys.union(spark.sql("SELECT 'C'")).where(bounds).count() == 30_000

@@ -19,6 +19,7 @@ from millrace.plans.gold.dimensions import (
 from millrace.plans.gold.facts import ORDER_BOOK
 from millrace.plans.loads.jobs import load_warehouse, run_incremental_load
 from millrace.plans.serving.jobs import view_sales_orders_list
+from millrace.plans.serving.security import register_role_views
 from millrace.plans.serving.views import definition
 from millrace.plans.silver.rebuild import rebuild_silver
 from millrace.settings import DOCUMENT_CUTOFF
@@ -131,3 +132,17 @@ def test_a_rebuild_applies_a_new_mapping_and_the_fact_follows(
     assert warehouse.table("bronze_sage_sales_orders").head == staged
     load_warehouse(warehouse, landing, Load(), [ORDER_BOOK])
     assert values_of(ORDER_BOOK.table(warehouse).read(), "order_number") == ["A"]
+
+
+def test_a_denied_view_has_the_screens_columns_but_opens_no_file(spark, warehouse, deliver, capsys):
+    line = change("2025-01-01", source_system="sage", order_number="A", line_number=1)
+    folder = deliver(sage_sales_orders=[order("A", "2025-01-01")], sales_order_lines=[line])
+    load_warehouse(warehouse, Landing(spark, folder), Load())
+    screen = "view_sales_orders_list"
+    granted, denied = (
+        spark.table(register_role_views(warehouse, role)[screen]) for role in ("sales", "visitor")
+    )
+    assert (granted.count(), denied.count()) == (1, 0) and denied.dtypes == granted.dtypes
+    denied.explain("extended")
+    assert "parquet" not in capsys.readouterr().out
+    assert definition(warehouse, screen, history_safe=True).count("gold_dim_customer/data") == 1

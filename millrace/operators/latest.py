@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
+from millrace.operators.narrowing import KeySet
+from millrace.storage.scratch import Scratch
 
 # Changes are ordered by their time, null being oldest, and then by their id.
 CHANGE_ORDER = ("last_modified", "change_id")
@@ -33,6 +35,19 @@ def without_copies(changes: DataFrame, *within: str) -> DataFrame:
     return last_per(changes, ["change_id", *within], ["change_id"])
 
 
+def without_copies_in_place(changes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``without_copies``, shuffling only the ids and the rows whose id occurs more than once.
+
+    The rows are read more than once, so they should come straight from files.
+    """
+    counts = changes.groupBy("change_id").count()
+    ids = scratch.pin(counts.where("count > 1").select("change_id"))
+    if not ids.size:
+        return changes
+    repeated = KeySet.stored(ids, ["change_id"], scratch)
+    return repeated.omit(changes).unionByName(without_copies(repeated.keep(changes)))
+
+
 def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest change of each record, be it a deletion. Rows without a key have no record."""
     return last_per(changes.where(present(key)), key, CHANGE_ORDER)

@@ -14,7 +14,7 @@ from millrace.functions.text import joined_key
 from millrace.model import Entity
 from millrace.operators.batching import batch_end
 from millrace.operators.frames import constant_rows
-from millrace.operators.latest import without_copies
+from millrace.operators.latest import without_copies, without_copies_in_place
 from millrace.plans.bronze.arrivals import Due, by_arrival, by_watermark, stored_time
 from millrace.session import together
 from millrace.sources.landing import Landing
@@ -101,9 +101,14 @@ def stage_feed(
 
     def append(due: Due, scratch: Scratch) -> Draft:
         valid = due.rows.where(passes(feed.checks))
-        if due.may_be_staged:
+        if due.may_be_staged and table.exists:
             valid = not_yet_staged(valid, table, scratch)
-        rows = without_copies(valid)
+            rows = without_copies(valid)
+        elif feed.format == "jdbc":
+            # A database may gain a copy between two reads.
+            rows = without_copies(valid)
+        else:
+            rows = without_copies_in_place(valid, scratch)
         if batch_size and (end := batch_end(valid, feed.watermark_column, batch_size)):
             rows = rows.where(changed_at.isNull() | (changed_at <= instant(end)))
         arrived = F.max(F.least("extracted_at", instant(load.at)))

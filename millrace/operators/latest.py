@@ -53,6 +53,14 @@ def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per(changes.where(present(key)), key, CHANGE_ORDER)
 
 
+def latest_in_order(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``latest``, sorted into ranges of the key by the same shuffle that gathers the changes.
+
+    Nothing is reduced before that shuffle, so it does not suit a record with very many changes.
+    """
+    return last_per(changes.where(present(key)).repartitionByRange(*key), key, CHANGE_ORDER)
+
+
 def newer_than(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:

@@ -171,6 +171,14 @@ def ordered(
     return Ordered(untied(rows.repartition(*keys)), keys, order, False)
 
 
+def has_long_key(rows: DataFrame, keys: Sequence[str], size: int) -> bool:
+    """Whether a sample of the ``size`` rows shows a key that is too long for one task."""
+    slice_rows = _slice_rows(rows.sparkSession, size)
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(*keys).sample(fraction=stride / slice_rows, seed=0)
+    return not sample.groupBy(*keys).count().where(F.col("count") > stride).isEmpty()
+
+
 def _slice_rows(spark: SparkSession, size: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)

@@ -13,8 +13,9 @@ from millrace.operators.deletions import closed_versions
 from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
 from millrace.operators.keys import with_unique_keys
-from millrace.operators.latest import CHANGE_ORDER, latest, newer_than
+from millrace.operators.latest import CHANGE_ORDER, latest, latest_in_order, newer_than
 from millrace.operators.narrowing import KeySet
+from millrace.operators.ordered import has_long_key
 from millrace.operators.versions import versions_from_history
 from millrace.plans.bronze.staging import Stage
 from millrace.session import together
@@ -83,6 +84,12 @@ def _loaded(records: DataFrame, load: Load) -> DataFrame:
     return records.withColumns({"is_current": ~F.col("is_deleted"), "load_id": F.lit(load.id)})
 
 
+def can_reduce_in_order(changes: DataFrame, table: Table, size: int) -> bool:
+    """Whether one shuffle can both find the newest changes and sort them for a new table."""
+    keyed = changes.where(present(table.key))
+    return table.pays_to_narrow(size) and not has_long_key(keyed, table.key, size)
+
+
 def changed_records(
     warehouse: Warehouse,
     entity: Entity,
@@ -90,10 +97,14 @@ def changed_records(
     load: Load,
     scratch: Scratch,
     afresh: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """The rows that changes add to or alter in a canonical table, or make of an empty one.
 
     Their deletions are remembered first. Doing that again after a failure does no harm.
+
+    Args:
+        in_order: make the rows of an empty table in the order in which it stores them.
     """
     table, log = silver_table(warehouse, entity), deletions_table(warehouse, entity)
     key = entity.key
@@ -104,7 +115,9 @@ def changed_records(
     if draft.part.rows or afresh:
         log.publish(draft)
 
-    rows, stored, touched = latest(changes, key), None, None
+    order = list(dict.fromkeys([table.cluster_by, *key]))
+    rows = latest_in_order(changes, order) if in_order else latest(changes, key)
+    stored, touched = None, None
     carry = [entity.surrogate_key] if entity.surrogate_key else []
     if table.exists and not afresh:
         touched = table.keys_of(changes, key, scratch) if table.is_large else None
@@ -114,7 +127,8 @@ def changed_records(
     if log.head.parts:
         known = Pinned(log.read(only=touched), log.stored_rows, {})
         known = scratch.pin(known.rows) if touched else known
-        parts.append(_closed(known, changes, stored, key, carry, scratch))
+        closed = _closed(known, changes, stored, key, carry, scratch)
+        parts.append(table.clustered(closed, known.size) if in_order else closed)
     return _loaded(with_derived(union_all(parts), entity), load)
 
 
@@ -140,9 +154,11 @@ def _closed(
     return compared.where(~state.eqNullSafe(F.col("_was"))).drop("_was")
 
 
-def ready_to_store(records: DataFrame, table: Table, at_most: int) -> DataFrame:
+def ready_to_store(
+    records: DataFrame, table: Table, at_most: int, in_order: bool = False
+) -> DataFrame:
     """Records in the table's order, and with a surrogate key if it has one and they lack it."""
-    rows, column = table.clustered(records, at_most), table.surrogate_key
+    rows, column = records if in_order else table.clustered(records, at_most), table.surrogate_key
     return with_unique_keys(rows, column, table.last_key) if column else rows
 
 
@@ -157,9 +173,10 @@ def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: L
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         changes = source.conformed(entity, since)
-        build = partial(changed_records, warehouse, entity, changes, load, scratch)
-        rows, at_most = together(warehouse.spark, [build, changes.count])
-        return table.upserting(ready_to_store(rows, table, at_most))
+        size = changes.count()
+        in_order = not table.exists and can_reduce_in_order(changes, table, size)
+        rows = changed_records(warehouse, entity, changes, load, scratch, in_order=in_order)
+        return table.upserting(ready_to_store(rows, table, size, in_order))
 
     rejects = partial(source.rejects, entity)
     return warehouse.load_table(table, load, prepare, source.position(entity), rejects)

@@ -31,12 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def write_measured(
-    rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    metrics: dict[str, Column],
+    partition_by: str | None = None,
+    **options: str,
 ) -> dict[str, Any]:
     """Write rows to a new Parquet folder, and take aggregates of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.options(**options).parquet(path, partitionBy=partition_by)
     return observation.get
 
 

@@ -34,6 +34,8 @@ REJECTION = "_rejection"
 _WRITTEN_IN = "_commit"
 
 MAX_PARTS = 32
+# Zstandard's fastest level packs payloads and ids far tighter than Spark's default codec.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -128,13 +130,17 @@ class Table:
     @property
     def is_large(self) -> bool:
         """Whether it pays to narrow the table to a batch while it is scanned."""
-        return self._pays_to_narrow(self.stored_rows)
+        return self.pays_to_narrow(self.stored_rows)
 
     @property
     def stored_rows(self) -> int:
         """The rows in all published folders, overridden ones included."""
         return sum(part.rows for part in self.head.parts)
 
+    def pays_to_narrow(self, rows: int) -> bool:
+        """Whether so many rows are worth storing in ranges, and skipping by them."""
+        return rows > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)
+
     def has_load(self, load_id: str) -> bool:
         """Whether the load was ever published, however long ago."""
         return load_id in self.head.load_ids or self._loads.has(_load_file(load_id))
@@ -209,7 +215,7 @@ class Table:
             at_most: a bound on their number. Few rows are not worth a shuffle into ranges.
         """
         if not self.partition_by:
-            is_many = at_most is None or self._pays_to_narrow(at_most)
+            is_many = at_most is None or self.pays_to_narrow(at_most)
             return (rows.sort if is_many else rows.sortWithinPartitions)(self.cluster_by, *self.key)
         gathered = rows.hint("rebalance", self.partition_by)
         return gathered.sortWithinPartitions(self.partition_by, self.cluster_by)
@@ -282,9 +288,6 @@ class Table:
         if len(self.head.parts) > MAX_PARTS:
             self._merge(_small_tail(self.head.parts))
 
-    def _pays_to_narrow(self, rows: int) -> bool:
-        return rows > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)
-
     def _merge(self, tail: Sequence[Part]) -> None:
         whole = len(tail) == len(self.head.parts)
         rows = self._resolve(tail)
@@ -315,11 +318,12 @@ class Table:
         metrics = {"rows": F.count(self.partition_by or "*"), **metrics}
         if self.surrogate_key:
             metrics["last_key"] = F.greatest(F.max(self.surrogate_key), F.lit(self.last_key))
-        measured = write_measured(rows, f"{self.path}/data/{folder}", metrics, self.partition_by)
+        path = f"{self.path}/data/{folder}"
+        measured = write_measured(rows, path, metrics, self.partition_by, **_COMPRESSION)
         if self.partition_by and not (self.exists or measured["rows"]):
             # Spark writes no file then, but a view over the table needs one for its columns.
             empty = rows.drop(self.partition_by).limit(0)
-            empty.write.parquet(f"{self.path}/data/{folder}/{self.partition_by}=0")
+            empty.write.parquet(f"{path}/{self.partition_by}=0")
         part = Part(folder, measured["rows"], self.head.number + 1, overrides)
         state = {"last_key": measured["last_key"]} if self.surrogate_key else {}
         return Draft(part, rows.schema, measured, replaces, state)

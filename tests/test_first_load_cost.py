@@ -1,16 +1,42 @@
 """A first load moves whole rows no more often than it must. All orders here are made up."""
 
+from pathlib import Path
+from threading import Lock
+
+import pyarrow.parquet as pq
 import pytest
 
+from millrace import settings
 from millrace.config.feeds import all_feeds
+from millrace.model import ORDER
 from millrace.plans.bronze.staging import stage_feed, stage_table
+from millrace.plans.silver.canonical import Silver, merge_records
 from millrace.sources.landing import Landing
-from millrace.storage.warehouse import Load
+from millrace.storage import scratch, table
+from millrace.storage.warehouse import Load, Warehouse
+from tests.compare import rows_of
 from tests.feeds import change, write_tables
 
 ORDERS = all_feeds()["sage_sales_orders"]
 
 
+@pytest.fixture
+def plans(monkeypatch, capsys) -> dict[str, str]:
+    """The plan of everything that is written, by its folder."""
+    found, write = {}, scratch.write_measured
+
+    def recording(rows, path, *arguments, **options):
+        with explaining:
+            rows.explain()
+            found[path] = capsys.readouterr().out
+        return write(rows, path, *arguments, **options)
+
+    explaining = Lock()
+    for module in (scratch, table):
+        monkeypatch.setattr(module, "write_measured", recording)
+    return found
+
+
 def test_changes_without_a_copy_are_staged_where_they_were_read(spark, warehouse, tmp_path):
     ids = [number * 37 % 101 for number in range(101)]
     rows = [change("2025-01-01", order_id="A", change_id=n) for n in [200, *ids, 200, 200]]
@@ -18,3 +44,26 @@ def test_changes_without_a_copy_are_staged_where_they_were_read(spark, warehouse
     assert stage_feed(warehouse, landing, ORDERS, Load()) == 102
     staged = [row.change_id for row in stage_table(warehouse, ORDERS).read().collect()]
     assert [n for n in staged if n != 200] == ids
+
+
+@pytest.mark.parametrize(("changes_of_one", "shuffles"), [(0, 1), (2000, 2)])
+def test_a_large_table_is_filled_by_one_shuffle_unless_a_record_is_hot(
+    spark, tmp_path, plans, changes_of_one, shuffles
+):
+    session = spark.newSession()
+    session.conf.set(settings.PRUNE_ABOVE_ROWS, "0")
+    session.conf.set(settings.SLICE_ROWS, "100")
+    days = ("2025-01-03", "2025-01-02")
+    rows = [change(day, order_id=str(n), status=day) for day in days for n in range(200)]
+    rows += [change("2025-01-01", order_id="7") for _ in range(changes_of_one)]
+    folder = write_tables(tmp_path / "landing", {ORDERS.name: rows, "sap_sales_orders": []})
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    merge_records(warehouse, Landing(session, folder), ORDER, Load())
+    stored = rows_of(Silver(warehouse).live(ORDER), "order_number", "order_status")
+    assert stored == {(str(n), days[0]): 1 for n in range(200)}
+    [path] = [path for path in plans if "/silver_sales_order/" in path]
+    assert plans[path].count("Exchange") == shuffles
+    files = sorted(Path(path).glob("*.parquet"))
+    numbers = [n for file in files for n in pq.read_table(file)["order_number"].to_pylist()]
+    assert numbers == sorted(numbers)
+    assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from millrace.config.feeds import Feed, erp_feeds
 from millrace.model import INVENTORY, INVOICE, ORDER, Entity
 from millrace.operators.frames import union_all
 from millrace.plans.bronze.staging import Stage, load_bronze
-from millrace.plans.silver.canonical import Silver, changed_records, ready_to_store, silver_table
+from millrace.plans.silver.canonical import (
+    Silver,
+    can_reduce_in_order,
+    changed_records,
+    ready_to_store,
+    silver_table,
+)
 from millrace.session import together
 from millrace.settings import DOCUMENT_CUTOFF
 from millrace.sources.payloads import from_payload
@@ -38,28 +45,53 @@ class Payloads(Stage):
         return super().read(feed, since).select(F.inline(F.array(restored)))
 
 
+class PinnedPayloads(Payloads):
+    """The same rows, parsed once however many steps read them."""
+
+    def __init__(self, warehouse: Warehouse, scratch: Scratch):
+        super().__init__(warehouse)
+        self._scratch = scratch
+        self._parsed: dict[str, DataFrame] = {}
+        self._parsing = Lock()
+
+    def read(self, feed: Feed, since: Position | None = None) -> DataFrame:
+        if since:
+            return super().read(feed, since)
+        with self._parsing:
+            if feed.name not in self._parsed:
+                self._parsed[feed.name] = self._scratch.pin(super().read(feed)).rows
+            return self._parsed[feed.name]
+
+
 def rebuild_silver(warehouse: Warehouse, load: Load, entities: Sequence[Entity] = REBUILT) -> int:
     """Replace canonical tables by what the configured mappings make of all stored payloads.
 
     No feed is read, and stage tables and watermarks stay as they are. A record keeps its
     surrogate key, and the next load compares the facts with these tables in full.
     """
-    source = Payloads(warehouse)
 
     def rebuild(entity: Entity) -> int:
-        table = silver_table(warehouse, entity)
+        table, parsed = silver_table(warehouse, entity), Scratch(warehouse.spark)
+        source = PinnedPayloads(warehouse, parsed)
 
         def prepare(since: Position, scratch: Scratch) -> Draft:
-            changes = scratch.pin(source.conformed(entity))
-            rows = changed_records(warehouse, entity, changes.rows, load, scratch, afresh=True)
-            if entity.surrogate_key and table.exists:
+            changes, has_keys = source.conformed(entity), entity.surrogate_key and table.exists
+            size = changes.count()
+            in_order = not has_keys and can_reduce_in_order(changes, table, size)
+            rows = changed_records(
+                warehouse, entity, changes, load, scratch, afresh=True, in_order=in_order
+            )
+            if has_keys:
                 keys = table.read().select(*entity.key, entity.surrogate_key)
                 rows = rows.join(keys, entity.key, "left")
-            draft = table.replacing(ready_to_store(rows, table, changes.size))
+            draft = table.replacing(ready_to_store(rows, table, size, in_order))
             draft.state[REBUILDS] = table.state.get(REBUILDS, 0) + 1
             return draft
 
-        return warehouse.load_table(table, load, prepare, rejects=lambda _: source.rejects(entity))
+        with parsed:
+            return warehouse.load_table(
+                table, load, prepare, rejects=lambda _: source.rejects(entity)
+            )
 
     with warehouse.step("silver_rebuild", load) as run:
         run.rows = sum(together(warehouse.spark, (partial(rebuild, e) for e in entities)))

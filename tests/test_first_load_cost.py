@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace import settings
-from millrace.config.feeds import all_feeds
+from millrace.config.feeds import all_feeds, feeds_of
 from millrace.model import ORDER
-from millrace.plans.bronze.staging import stage_feed, stage_table
+from millrace.plans.bronze.staging import load_bronze, stage_feed, stage_table
 from millrace.plans.silver.canonical import Silver, merge_records
+from millrace.plans.silver.rebuild import rebuild_silver
 from millrace.sources.landing import Landing
 from millrace.storage import scratch, table
 from millrace.storage.warehouse import Load, Warehouse
-from tests.compare import rows_of
+from tests.compare import rows_of, values_of
 from tests.feeds import change, write_tables
 
 ORDERS = all_feeds()["sage_sales_orders"]
@@ -67,3 +68,18 @@ def test_a_large_table_is_filled_by_one_shuffle_unless_a_record_is_hot(
     numbers = [n for file in files for n in pq.read_table(file)["order_number"].to_pylist()]
     assert numbers == sorted(numbers)
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_rebuild_parses_each_payload_once_for_records_and_dead_letters(
+    spark, warehouse, tmp_path, plans
+):
+    tables = {
+        ORDERS.name: [change("2025-01-01", order_id="A"), change("2025-01-01")],
+        "sap_sales_orders": [change("2025-01-01", vbeln="B")],
+    }
+    landing = Landing(spark, write_tables(tmp_path / "landing", tables))
+    load_bronze(warehouse, landing, feeds_of(ORDER.name), Load())
+    plans.clear()
+    assert rebuild_silver(warehouse, Load(), [ORDER]) == 2
+    assert values_of(warehouse.dead_letters.read(), "error_message") == ["missing_key"]
+    assert sum(plan.count("Generate inline") for plan in plans.values()) == len(tables)

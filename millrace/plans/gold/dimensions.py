@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import settings
 from millrace.functions import dates
+from millrace.functions.money import or_zero
 from millrace.functions.text import or_unknown
 from millrace.model import CUSTOMER, LOCATION, ORDER, PRODUCT, PURCHASE_LINE, VENDOR, Entity
 from millrace.operators.frames import constant_rows, union_all
@@ -30,6 +33,9 @@ from millrace.storage.warehouse import Load, Position, Warehouse
 # The entities whose rows name currencies.
 PRICED_ENTITIES = (ORDER, PURCHASE_LINE)
 
+# About what a key hash, and a member besides its id, take in the table of a broadcast join.
+_HASH_BYTES, _MEMBER_BYTES = 16, 64
+
 _QUOTE = "struct<ordered_at: timestamp_ntz, change_id: bigint, exchange_rate: decimal(18,8)>"
 
 
@@ -59,9 +65,17 @@ class Dimension:
         return versions.where(f"is_current AND {self.key} <> {UNKNOWN_KEY}")
 
     def current_keys(self, warehouse: Warehouse, only: KeySet | None = None) -> DataFrame:
-        """The surrogate key that a new fact row gets for each natural id."""
-        members = self.current(self.table(warehouse).read(only=only))
-        return members.selectExpr(f"natural_key AS {self.id_column}", self.key)
+        """The surrogate key that a new fact row gets for each natural id.
+
+        They are broadcast if their measured size is within what the session allows key hashes,
+        which spares the fact rows one shuffle per dimension.
+        """
+        table = self.table(warehouse)
+        members = self.current(table.read(only=only))
+        keys = members.selectExpr(f"natural_key AS {self.id_column}", self.key)
+        size = table.stored_rows * _MEMBER_BYTES + table.state.get("id_bytes", inf)
+        limit = _HASH_BYTES * settings.tuning(warehouse.spark, settings.BROADCAST_KEYS)
+        return F.broadcast(keys) if size <= limit else keys
 
     def keys_for(self, warehouse: Warehouse, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """At least those ``current_keys`` whose members a batch of fact rows names."""
@@ -132,7 +146,11 @@ def merge_dimension(warehouse: Warehouse, source: Records, dimension: Dimension,
             first_versions = open_versions(members, F.lit(1), load.at)
             rows = union_all([first_versions, _unknown_member(warehouse.spark, dimension)])
         rows = rows.select("natural_key", "version_number", key, *values, *validity)
-        return table.upserting(with_dense_keys(rows, key, ["natural_key"], table.last_key, scratch))
+        keyed = with_dense_keys(rows, key, ["natural_key"], table.last_key, scratch)
+        draft = table.upserting(keyed, id_bytes=or_zero(F.sum(F.octet_length("natural_key"))))
+        if not table.exists or "id_bytes" in table.state:
+            draft.state["id_bytes"] = table.state.get("id_bytes", 0) + draft.metrics["id_bytes"]
+        return draft
 
     return warehouse.load_table(table, load, prepare, source.position(dimension.entity))
 

@@ -10,13 +10,15 @@ from millrace import settings
 from millrace.config.feeds import all_feeds, feeds_of
 from millrace.model import ORDER
 from millrace.plans.bronze.staging import load_bronze, stage_feed, stage_table
+from millrace.plans.gold.facts import ORDER_BOOK
+from millrace.plans.gold.loading import load_gold
 from millrace.plans.silver.canonical import Silver, merge_records
 from millrace.plans.silver.rebuild import rebuild_silver
 from millrace.sources.landing import Landing
 from millrace.storage import scratch, table
 from millrace.storage.warehouse import Load, Warehouse
 from tests.compare import rows_of, values_of
-from tests.feeds import change, write_tables
+from tests.feeds import at, change, write_tables
 
 ORDERS = all_feeds()["sage_sales_orders"]
 
@@ -83,3 +85,22 @@ def test_a_rebuild_parses_each_payload_once_for_records_and_dead_letters(
     assert rebuild_silver(warehouse, Load(), [ORDER]) == 2
     assert values_of(warehouse.dead_letters.read(), "error_message") == ["missing_key"]
     assert sum(plan.count("Generate inline") for plan in plans.values()) == len(tables)
+
+
+@pytest.mark.parametrize(("id_length", "join"), [(5, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_facts_are_shuffled_only_for_a_dimension_that_measures_large(
+    spark, tmp_path, plans, id_length, join
+):
+    session, name, day = spark.newSession(), "C" * id_length, "2025-01-01"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.BROADCAST_KEYS, "100")
+    tables = {
+        ORDERS.name: [change(day, order_id="A", order_date=at(day), customer_id=name)],
+        "sap_sales_orders": [],
+        "party_master": [change(day, party_type="customer", party_id=name)],
+    }
+    landing, warehouse = Landing(session, write_tables(tmp_path, tables)), Warehouse(session)
+    load_gold(warehouse, landing, Load(), [ORDER_BOOK])
+    assert values_of(ORDER_BOOK.table(warehouse).read(), "customer_key") == [1]
+    [plan] = [plan for path, plan in plans.items() if "/gold_fact_order_book/" in path]
+    assert join in plan

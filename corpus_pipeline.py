@@ -2,12 +2,14 @@
 
 Every stage takes a session, the documents that the stage before kept, and the corpus folder. All
 but the last return some of those rows unchanged, with all their columns whatever they are called.
-Texts are read whole, and an empty table passes through every stage.
+Texts are read whole, and an empty table passes through every stage. The stages that run Python
+limit the session's Arrow batches with ``bound_batches``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.batches import bound_batches
 from millrace.llm.decontamination import without_contaminated
 from millrace.llm.jobs import GOOD_QUALITY, corpus_table, corpus_tokenizer, labelled_texts
 from millrace.llm.language import DIMENSIONS, fit_languages
@@ -25,6 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is scored as an empty one, and repeated rows stay or go together. Unless there are
     labels of both classes, nothing can be told apart and all rows stay.
     """
+    bound_batches(spark)
     model = fit_quality(labelled_texts(docs, corpus_table(spark, sf_dir, "labels")))
     return docs.where(model.score("text") >= GOOD_QUALITY) if model.discriminates else docs
 
@@ -35,6 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Those include null texts and all without a letter. A row without a ``lang`` is judged by its
     text like any other. If no language can be learned, every text with a letter stays.
     """
+    bound_batches(spark)
     profiles = fit_languages(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -46,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows become one. Texts without words and rows without an id are linked with nothing.
     """
+    bound_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -62,6 +67,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
+    bound_batches(spark)
     encoded = docs.withColumn("token_ids", corpus_tokenizer().encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

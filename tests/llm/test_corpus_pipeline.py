@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before kept."""
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -60,3 +61,14 @@ def test_with_nothing_to_learn_from_the_filters_keep_every_worded_text(spark, fo
     docs = corpus_table(spark, folder, "documents").where("lang IS NULL")
     assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == 3
     assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 2
+
+
+def test_python_gets_texts_a_few_megabytes_at_a_time(spark, folder):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    docs = session.range(400, numPartitions=1).selectExpr("repeat('ka ', 10000) AS text")
+    encoded = corpus_pipeline.encode_tokens(session, docs, folder)
+    handed = [row.bytes for row in encoded.select("text").mapInArrow(sizes, "bytes long").collect()]
+    assert sum(handed) >= 12_000_000 and max(handed) < 3 << 20

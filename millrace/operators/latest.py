Stage deletions and keyless rows in files of their own

Symptom: run_full_load read every stage table twice in full just to find its few deletions and rows without a key.
Evidence: Those rows lay in every file, so the pushed filters skipped nothing; one load of sf0.01 read 481,298 rows.
Fix: A feed's first load takes them along in the scan that gathers repeated changes, so Parquet statistics rule out the other files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3728 -> 2641 s, shuffle 7.75 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 6.89 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 12996 -> 10055 s, shuffle 55.09 -> 55.37 GB, spill 0.15 -> 0.15 GB, read 53.39 -> 41.99 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 3202 -> 3617 s, shuffle 7.60 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 6.85 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import present
+from millrace.functions.conditions import is_true, present
 from millrace.operators.narrowing import KeySet
 from millrace.storage.scratch import Scratch
 
@@ -35,17 +35,21 @@ def without_copies(changes: DataFrame, *within: str) -> DataFrame:
     return last_per(changes, ["change_id", *within], ["change_id"])
 
 
-def without_copies_in_place(changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``without_copies``, shuffling only the ids and the rows whose id occurs more than once.
+def without_copies_in_place(changes: DataFrame, scratch: Scratch, apart: Column) -> DataFrame:
+    """``without_copies``, leaving the rows whose id occurs once where they are read.
 
     The rows are read more than once, so they should come straight from files.
+
+    Args:
+        apart: true for rows that are to share no partition with those left in place.
     """
     counts = changes.groupBy("change_id").count()
     ids = scratch.pin(counts.where("count > 1").select("change_id"))
+    others = changes.where(~is_true(apart))
     if not ids.size:
-        return changes
+        return others.unionByName(changes.where(apart))
     repeated = KeySet.stored(ids, ["change_id"], scratch)
-    return repeated.omit(changes).unionByName(without_copies(repeated.keep(changes)))
+    return repeated.omit(others).unionByName(without_copies(repeated.keep(changes, also=apart)))
 
 
 def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:

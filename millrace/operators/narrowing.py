@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import settings
-from millrace.functions.conditions import all_of, any_of
+from millrace.functions.conditions import all_of, any_of, is_true
 from millrace.storage.scratch import Pinned, Scratch
 
 KEY_HASH = "_key_hash"
@@ -99,9 +99,18 @@ class KeySet:
         may_be_in = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
         return rows.join(F.broadcast(words), may_be_in, "left_semi")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set. Only those that come ``near`` are ever shuffled."""
-        return self.near(rows) if self._is_small else self._join(self.near(rows), "left_semi")
+    def keep(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """The rows whose key is in the set. Only those that come ``near`` are ever shuffled.
+
+        Args:
+            also: true for further rows to keep, whatever their key.
+        """
+        if also is None:
+            return self.near(rows) if self._is_small else self._join(self.near(rows), "left_semi")
+        if not self._is_small:
+            return self.keep(rows.where(~is_true(also))).unionByName(rows.where(also))
+        is_listed = key_hash(self.columns).isin(F.broadcast(self.hashes.rows))
+        return rows.where(also | (self.bounds & is_listed))
 
     def omit(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that ``keep`` leaves out."""

@@ -19,7 +19,7 @@ from millrace.plans.bronze.arrivals import Due, by_arrival, by_watermark, stored
 from millrace.session import together
 from millrace.sources.landing import Landing
 from millrace.sources.payloads import letter, sender, to_payload
-from millrace.sources.records import FeedRows
+from millrace.sources.records import FeedRows, admission
 from millrace.storage.scratch import Scratch
 from millrace.storage.table import Draft, Table
 from millrace.storage.warehouse import Load, Position, Warehouse
@@ -108,7 +108,9 @@ def stage_feed(
             # A database may gain a copy between two reads.
             rows = without_copies(valid)
         else:
-            rows = without_copies_in_place(valid, scratch)
+            # Silver searches for these rows, and its scans skip the files that hold none.
+            is_sought = F.col("is_deleted") | fails(admission(feed))
+            rows = without_copies_in_place(valid, scratch, apart=is_sought)
         if batch_size and (end := batch_end(valid, feed.watermark_column, batch_size)):
             rows = rows.where(changed_at.isNull() | (changed_at <= instant(end)))
         arrived = F.max(F.least("extracted_at", instant(load.at)))

@@ -49,6 +49,42 @@ def test_changes_without_a_copy_are_staged_where_they_were_read(spark, warehouse
     assert [n for n in staged if n != 200] == ids
 
 
+@pytest.mark.parametrize(("has_copies", "broadcast_keys"), [(False, 100), (True, 100), (True, 1)])
+def test_deletions_and_keyless_rows_are_staged_apart_from_ordinary_ones(
+    spark, tmp_path, has_copies, broadcast_keys
+):
+    session, day = spark.newSession(), "2025-01-01"
+    session.conf.set(settings.BROADCAST_KEYS, str(broadcast_keys))
+    ordinary = [change(day, order_id=name) for name in ("A", "A", "")]
+    ordinary.append(change(None, day, order_id="B", is_deleted=None))
+    sought = [change(day, order_id="A", is_deleted=True), change(day), change(day, is_deleted=None)]
+    twice = [change(day, order_id="C"), change(day, order_id="D", is_deleted=True), change(day)]
+    repeats = [*twice, *twice, twice[0] | {"is_deleted": True}] if has_copies else []
+    rows = [*ordinary, *sought, *repeats]
+    landing = Landing(session, write_tables(tmp_path / "landing", {ORDERS.name: rows}))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    stage_feed(warehouse, landing, ORDERS, Load())
+
+    def ids(changes: list[dict]) -> set[int]:
+        return {row["change_id"] for row in changes}
+
+    staged = stage_table(warehouse, ORDERS)
+    assert values_of(staged.read(), "change_id") == sorted(ids(rows))
+    files = [ids(pq.read_table(file).to_pylist()) for file in Path(staged.path).rglob("*.parquet")]
+    assert files and not any(held & ids(ordinary) and held & ids(sought) for held in files)
+
+
+def test_rows_are_set_apart_by_the_scan_that_gathers_the_copies(spark, tmp_path, plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [change("2025-01-01", order_id="A")] * 2 + [change("2025-01-01", is_deleted=True)]
+    landing = Landing(session, write_tables(tmp_path, {ORDERS.name: rows}))
+    assert stage_feed(Warehouse(session), landing, ORDERS, Load()) == 2
+    [plan] = [plan for path, plan in plans.items() if "/bronze_" in path]
+    assert sum("FileScan" in line and "order_id" in line for line in plan.splitlines()) == 2
+    assert plan.count("BroadcastHashJoin") == 2
+
+
 @pytest.mark.parametrize(("changes_of_one", "shuffles"), [(0, 1), (2000, 2)])
 def test_a_large_table_is_filled_by_one_shuffle_unless_a_record_is_hot(
     spark, tmp_path, plans, changes_of_one, shuffles

@@ -16,17 +16,12 @@ def closed_versions(versions: DataFrame, deletions: DataFrame, key: Sequence[str
     and ``valid_to`` is the time of the first deletion after it. The columns of ``deletions`` are
     those of the last one, so the row outranks every change that the record has had.
     """
-    rank, last = change_rank(), latest(versions, key)
-    after = lookup(deletions, last.select(*key, rank.alias("_seen")), key)
-    stamp = [name for name in deletions.columns if name not in key]
-    ends = (
-        after.where(F.isnull("_seen") | (rank > F.col("_seen")))
-        .groupBy(*key)
-        .agg(
-            F.min_by("last_modified", rank).alias("valid_to"),
-            F.max_by(F.struct(*stamp), rank).alias("_final"),
-        )
-    )
+    rank, stamp = change_rank(), [name for name in deletions.columns if name not in key]
     opening = {"valid_from": F.col("last_modified"), "version_change_id": F.col("change_id")}
-    shown = last.withColumns(opening).drop(*stamp)
-    return ends.select(*key, "valid_to", "_final.*").join(shown, list(key), "left")
+    last = latest(versions, key).withColumns(opening).withColumn("_seen", rank).drop(*stamp)
+    after = lookup(deletions, last, key).where(F.isnull("_seen") | (rank > F.col("_seen")))
+    ends = after.groupBy(*key).agg(
+        F.min_by("last_modified", rank).alias("valid_to"),
+        F.max_by(F.struct(*after.drop(*key, "_seen").columns), rank).alias("_final"),
+    )
+    return ends.select(*key, "valid_to", "_final.*")

@@ -108,6 +108,34 @@ def test_a_large_table_is_filled_by_one_shuffle_unless_a_record_is_hot(
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_one_scan_closes_the_deleted_records_whatever_their_changes(
+    spark, warehouse, tmp_path, plans
+):
+    def order(number: str | None, day: int | None, **values) -> dict:
+        return change(day and f"2025-01-0{day}", "2025-02-01", order_id=number, **values)
+
+    versions = [("closed", 1), ("closed", 3), ("back", 3), ("untimed", None), ("", 1), (None, 1)]
+    deletions = [("closed", day) for day in (2, 4, 5)]
+    deletions += [("back", 2), ("untimed", None), ("unseen", 2), ("", 1), (None, 2)]
+    rows = [order(number, day, status=f"day {day}") for number, day in versions]
+    rows += [order(number, day, is_deleted=True) for number, day in deletions]
+    tables = {ORDERS.name: rows * 2, "sap_sales_orders": []}
+    merge_records(warehouse, Landing(spark, write_tables(tmp_path, tables)), ORDER, Load())
+    first, second, third, fourth, fifth = (at(f"2025-01-0{day}") for day in range(1, 6))
+    closed = Silver(warehouse).latest(ORDER).where("is_deleted")
+    shown = ["order_number", "order_status", "valid_from", "valid_to", "last_modified"]
+    assert rows_of(closed, *shown) == {
+        ("closed", "day 3", third, fourth, fifth): 1,
+        ("untimed", "day None", None, None, None): 1,
+        ("unseen", None, None, second, second): 1,
+        ("", "day 1", first, first, first): 1,
+    }
+    assert values_of(Silver(warehouse).live(ORDER), "order_number") == ["back"]
+    [plan] = [plan for path, plan in plans.items() if "/silver_sales_order/" in path]
+    # The other scan finds the live records.
+    assert sum("FileScan" in line and "order_id" in line for line in plan.splitlines()) == 2
+
+
 def test_a_rebuild_parses_each_payload_once_for_records_and_dead_letters(
     spark, warehouse, tmp_path, plans
 ):

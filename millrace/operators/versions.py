@@ -18,12 +18,16 @@ def versions_from_history(
     tracked: Sequence[str],
     attributes: Sequence[str],
     scratch: Scratch,
+    size: int | None = None,
 ) -> DataFrame:
     """Turn the whole change history of records into numbered, half-open validity intervals.
 
     A version is an unbroken run of changes that agree in the tracked columns, and shows the
     attributes of its last change. A deletion ends it. Changes without a time count as of 1970,
     and of several at one instant only the last delivered counts.
+
+    Args:
+        size: a bound on the number of changes, if one is known.
     """
     changed_at = F.coalesce("last_modified", instant(START_OF_TIME))
     timed = changes.select(*key, *attributes, "is_deleted", "change_id", changed_at.alias("_at"))
@@ -32,7 +36,7 @@ def versions_from_history(
     ends = exists & ~state.eqNullSafe(F.col("_next.state"))
     opening_time = F.when(opens, F.col("_at"))
     history = (
-        ordered(timed.where(present(key)), key, ["_at"], scratch, tiebreak="change_id")
+        ordered(timed.where(present(key)), key, ["_at"], scratch, size=size, tiebreak="change_id")
         .scan(_previous=LastBefore(state), _next=Following(F.struct("_at", state.alias("state"))))
         .scan(_opened=SumBefore(opens.cast("int")), _opened_at=MaxBefore(opening_time))
     )

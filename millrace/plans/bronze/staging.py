@@ -56,6 +56,17 @@ class Stage(FeedRows):
         tables = [stage_table(self.warehouse, feed) for feed in feeds]
         return {table.name: table.last_change for table in tables}
 
+    def size_bound(self, entity: Entity, since: Position | None = None) -> int | None:
+        total = 0
+        for feed in feeds_of(entity.name):
+            table = stage_table(self.warehouse, feed)
+            rows = table.rows_since((since or {}).get(table.name, 0))
+            if feed.claim(entity.name) and table.pays_to_narrow(rows):
+                # The entity's share of a large feed may be small enough for a cheaper plan.
+                return None
+            total += rows
+        return total
+
 
 def with_load_metadata(rows: DataFrame, feed: Feed, load: Load) -> DataFrame:
     """A feed's rows in the shape of its stage table."""

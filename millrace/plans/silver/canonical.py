@@ -84,6 +84,11 @@ def _loaded(records: DataFrame, load: Load) -> DataFrame:
     return records.withColumns({"is_current": ~F.col("is_deleted"), "load_id": F.lit(load.id)})
 
 
+def planning_size(changes: DataFrame, bound: int | None) -> int:
+    """The number of changes to choose a plan by. They are counted only if no bound is known."""
+    return changes.count() if bound is None else bound
+
+
 def can_reduce_in_order(changes: DataFrame, table: Table, size: int) -> bool:
     """Whether one shuffle can both find the newest changes and sort them for a new table."""
     keyed = changes.where(present(table.key))
@@ -173,7 +178,7 @@ def merge_records(warehouse: Warehouse, source: Records, entity: Entity, load: L
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
         changes = source.conformed(entity, since)
-        size = changes.count()
+        size = planning_size(changes, source.size_bound(entity, since))
         in_order = not table.exists and can_reduce_in_order(changes, table, size)
         rows = changed_records(warehouse, entity, changes, load, scratch, in_order=in_order)
         return table.upserting(ready_to_store(rows, table, size, in_order))
@@ -198,7 +203,7 @@ def merge_shipments(warehouse: Warehouse, source: Records, known: Records, load:
     def prepare(since: Position, scratch: Scratch) -> Draft:
         changes = source.conformed(SHIPMENT, since)
         new = changed_records(warehouse, SHIPMENT, changes, load, scratch)
-        at_most = changes.count() + table.stored_rows
+        at_most = planning_size(changes, source.size_bound(SHIPMENT, since)) + table.stored_rows
         if not table.exists:
             return table.upserting(table.clustered(addressed(new, known.live(ORDER)), at_most))
         new = scratch.pin(new).rows
@@ -235,11 +240,13 @@ def version_records(
     attributes = ["source_system", *(name for name in entity.columns if name not in entity.key)]
 
     def prepare(since: Position, scratch: Scratch) -> Draft:
-        def versions(changes: DataFrame) -> DataFrame:
-            return versions_from_history(changes, entity.key, entity.tracked, attributes, scratch)
+        def versions(changes: DataFrame, size: int | None = None) -> DataFrame:
+            return versions_from_history(
+                changes, entity.key, entity.tracked, attributes, scratch, size
+            )
 
         if not since:
-            return table.replacing(versions(source.changes(entity)))
+            return table.replacing(versions(source.changes(entity), source.size_bound(entity)))
         touched = source.changes(entity, since).where(present(entity.key)).select(entity.key)
         history = table.keys_of(touched, entity.key, scratch).keep(source.changes(entity))
         return table.upserting(versions(history), clearing=touched.distinct())

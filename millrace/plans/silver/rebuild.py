@@ -15,6 +15,7 @@ from millrace.plans.silver.canonical import (
     Silver,
     can_reduce_in_order,
     changed_records,
+    planning_size,
     ready_to_store,
     silver_table,
 )
@@ -76,7 +77,7 @@ def rebuild_silver(warehouse: Warehouse, load: Load, entities: Sequence[Entity]
 
         def prepare(since: Position, scratch: Scratch) -> Draft:
             changes, has_keys = source.conformed(entity), entity.surrogate_key and table.exists
-            size = changes.count()
+            size = planning_size(changes, source.size_bound(entity))
             in_order = not has_keys and can_reduce_in_order(changes, table, size)
             rows = changed_records(
                 warehouse, entity, changes, load, scratch, afresh=True, in_order=in_order

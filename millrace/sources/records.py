@@ -42,6 +42,10 @@ class Records(ABC):
         """Where the store now stands for these entities; empty if it keeps no track."""
         return {}
 
+    def size_bound(self, entity: Entity, since: Position | None = None) -> int | None:
+        """At most how many changes the entity has; None if they have to be counted."""
+        return None
+
     def changes(self, entity: Entity, since: Position | None = None) -> DataFrame:
         """Every change of the entity, with its derived columns."""
         return with_derived(self.conformed(entity, since), entity)

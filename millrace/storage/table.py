@@ -137,6 +137,10 @@ class Table:
         """The rows in all published folders, overridden ones included."""
         return sum(part.rows for part in self.head.parts)
 
+    def rows_since(self, commit: int) -> int:
+        """The rows in the folders that ``read`` opens to find what came after a commit."""
+        return sum(part.rows for part in self.head.parts if part.commit > commit)
+
     def pays_to_narrow(self, rows: int) -> bool:
         """Whether so many rows are worth storing in ranges, and skipping by them."""
         return rows > settings.tuning(self.spark, settings.PRUNE_ABOVE_ROWS)

@@ -8,11 +8,11 @@ import pytest
 
 from millrace import settings
 from millrace.config.feeds import all_feeds, feeds_of
-from millrace.model import ORDER
-from millrace.plans.bronze.staging import load_bronze, stage_feed, stage_table
+from millrace.model import ORDER, PRODUCT, VENDOR
+from millrace.plans.bronze.staging import Stage, load_bronze, stage_feed, stage_table
 from millrace.plans.gold.facts import ORDER_BOOK
 from millrace.plans.gold.loading import load_gold
-from millrace.plans.silver.canonical import Silver, merge_records
+from millrace.plans.silver.canonical import Silver, load_silver, merge_records
 from millrace.plans.silver.rebuild import rebuild_silver
 from millrace.sources.landing import Landing
 from millrace.storage import scratch, table
@@ -151,6 +151,35 @@ def test_a_rebuild_parses_each_payload_once_for_records_and_dead_letters(
     assert sum(plan.count("Generate inline") for plan in plans.values()) == len(tables)
 
 
+def test_staged_changes_are_not_scanned_to_be_counted(spark, warehouse, tmp_path, monkeypatch):
+    day = "2025-01-01"
+    tables = {
+        ORDERS.name: [change(day, order_id="A"), change(None, day, order_id="A"), change(day)] * 2,
+        "sap_sales_orders": [],
+        "product_master": [change(day, product_sku=""), change(day)],
+    }
+    landing = Landing(spark, write_tables(tmp_path / "landing", tables))
+    load_bronze(warehouse, landing, feeds_of(ORDER.name, PRODUCT.name), Load())
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were counted"))
+    assert load_silver(warehouse, Load(), [ORDER, PRODUCT]) == 3
+    assert rebuild_silver(warehouse, Load(), [ORDER]) == 1
+    stored = rows_of(Silver(warehouse).live(ORDER), "order_number", "last_modified")
+    assert stored == {("A", at(day)): 1}
+    assert values_of(warehouse.dead_letters.read(), "error_message") == ["missing_key"] * 2
+
+
+def test_the_stage_bounds_new_changes_but_not_a_share_of_a_large_feed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.PRUNE_ABOVE_ROWS, "4")
+    stage, positions = Stage(Warehouse(session)), []
+    for kinds in (["customer"] * 3, ["customer", "vendor"]):
+        rows = [change("2025-01-01", party_type=kind, party_id="P") for kind in kinds]
+        landing = Landing(session, write_tables(tmp_path, {"party_master": rows}))
+        stage_feed(stage.warehouse, landing, all_feeds()["party_master"], Load())
+        positions.append(stage.position(VENDOR))
+    assert [stage.size_bound(VENDOR, since) for since in (None, *positions)] == [None, 2, 0]
+
+
 @pytest.mark.parametrize(("id_length", "join"), [(5, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
 def test_facts_are_shuffled_only_for_a_dimension_that_measures_large(
     spark, tmp_path, plans, id_length, join
